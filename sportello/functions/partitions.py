@@ -1,0 +1,29 @@
+"""How stored tables are split, so that a refresh reads and rewrites only a part of them."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Buckets of a new table keyed by customer. A table keeps the number that it was created with.
+CUSTOMER_BUCKETS = 16
+
+
+def month_partition(day: Column | str) -> Column:
+    """The month as a number such as 202408; 0 for undated rows."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
+def month_number(day: date) -> int:
+    """The partition in which `month_partition` puts a date."""
+    return day.year * 100 + day.month
+
+
+def customer_partition(buckets: int) -> Column:
+    """A hash bucket of the customer id."""
+    return F.pmod(F.xxhash64("cliente_id"), F.lit(buckets))
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
+    """The partitions that hold any of `rows`; the calendar or the bucket count bounds them."""
+    return sorted(part for (part,) in rows.select(partition).distinct().collect())
