@@ -1,0 +1,36 @@
+"""How far an incremental job has read the transactions, by their time of recording.
+
+A job's mark is the instant before which it has read everything. This relies on the raw layer never
+receiving a row stamped earlier than one that a job has already seen. Where writers can overlap,
+give the jobs an `until` that lies safely in the past.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sportello.functions.predicates import recorded_before
+from sportello.sources.warehouse import Notes
+
+
+def read_mark(notes: Notes) -> datetime:
+    """The mark in a table's notes; the beginning of time for a table that has read nothing."""
+    return datetime.fromisoformat(notes["read_before"]) if notes else datetime.min
+
+
+def mark_notes(mark: datetime) -> dict[str, str]:
+    return {"read_before": mark.isoformat()}
+
+
+def next_mark(transactions: DataFrame, mark: datetime, until: datetime | None) -> datetime:
+    """The mark after reading up to `until`, or by default all that has arrived."""
+    if until is not None:
+        return max(mark, until)
+    (newest,) = transactions.where(~recorded_before(mark)).agg(F.max("registrato_il")).first()
+    return mark if newest is None else newest + timedelta(microseconds=1)
+
+
+def recorded_between(transactions: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The rows that move a job's mark from `start` to `end`."""
+    return transactions.where(~recorded_before(start) & recorded_before(end))
