@@ -1,0 +1,181 @@
+"""Streams for operations, timed by ``registrato_il``: outages, card bursts and stuck payments."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sportello import codes
+from sportello.functions import predicates as P
+from sportello.functions.aggregates import ratio, total_or_zero
+from sportello.functions.dates import day_of
+from sportello.functions.partitions import month_partition
+from sportello.operators.joins import lookup
+from sportello.session import session_with
+from sportello.sources.raw import RawLayer
+from sportello.sources.warehouse import Warehouse, Write
+from sportello.streaming.feed import catch_up, read_feed
+from sportello.streaming.tables import Journal, LiveTable
+
+REJECTION_RATES = "live_tasso_rifiuti"
+CARD_BURSTS = "live_raffiche_carta"
+PENDING_TIMEOUTS = "live_attese"
+
+# The windows of all channels are a few thousand rows a year, however many transactions there are.
+WINDOW_STATE_PARTITIONS = 4
+
+# A burst is at least this many card payments, each within the gap of the one before.
+BURST_PAYMENTS = 3
+BURST_GAP_MINUTES = 10
+
+# The journal of statuses keeps all pending rows in one partition and the others by month.
+PENDING_PARTITION = 0
+
+
+def stream_channel_rejection_rates(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Volume and share of rejections per channel, in 24-hour windows that start every six hours."""
+    rates = LiveTable(warehouse, REJECTION_RATES, ["inizio", "canale"])
+    windows = (
+        transactions.groupBy(F.window("registrato_il", "24 hours", "6 hours"), "canale")
+        .agg(F.count("*").alias("num_movimenti"), F.count_if(P.is_rejected()).alias("num_rifiutati"))
+        .select(
+            F.col("window.start").alias("inizio"),
+            F.col("window.end").alias("fine"),
+            "canale",
+            "num_movimenti",
+            "num_rifiutati",
+            ratio("num_rifiutati", "num_movimenti").alias("tasso_rifiuto"),
+        )
+    )
+    catch_up(windows, warehouse, REJECTION_RATES, rates.upsert, output_mode="update")
+    return rates.read()
+
+
+def stream_card_bursts(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rapid runs of card payments on one account. A late payment can join two runs.
+
+    Payments in the same ten-minute slot always share a run, so the state has at most 144 rows per
+    account and day. A batch recomputes the runs of the account days that it touches; runs that
+    reach midnight are kept however short, and joined to the next day's on reading.
+    """
+    account_day = ["conto_id", "giorno"]
+    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", month_partition("giorno"))
+    daily_runs = LiveTable(warehouse, CARD_BURSTS, account_day)
+    is_burst = F.col("num_pagamenti") >= BURST_PAYMENTS
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = slots.touched_by(slots.append(_payment_slots(batch), batch_id), account_day)
+        reach = [(F.col("inizio") - _burst_gap()), (F.col("fine") + _burst_gap())]
+        near_midnight = reach[0].cast("date") != reach[1].cast("date")
+        daily_runs.upsert(_join_runs(touched, account_day).where(is_burst | near_midnight), batch_id)
+
+    payments = transactions.where(P.is_card_payment() & F.isnotnull("conto_id"))
+    needed = payments.select("conto_id", "registrato_il", "stato", "importo")
+    catch_up(needed, warehouse, CARD_BURSTS, on_batch)
+    return _join_runs(daily_runs.read(), ["conto_id"]).where(is_burst)
+
+
+def _burst_gap() -> Column:
+    return F.lit(timedelta(minutes=BURST_GAP_MINUTES))
+
+
+def _payment_slots(payments: DataFrame) -> DataFrame:
+    minute = F.hour("registrato_il") * 60 + F.minute("registrato_il")
+    slot = F.floor(minute / BURST_GAP_MINUTES).alias("slot")
+    return (
+        payments.groupBy("conto_id", day_of("registrato_il").alias("giorno"), slot)
+        .agg(
+            F.min("registrato_il").alias("inizio"),
+            F.max("registrato_il").alias("fine"),
+            F.count("*").alias("num_pagamenti"),
+            F.count_if(P.is_rejected()).alias("num_rifiutati"),
+            total_or_zero("importo").alias("tot_importo"),
+        )
+        .drop("slot")
+    )
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the runs of each group that overlap or lie within the gap of each other."""
+    in_order = Window.partitionBy(*keys).orderBy("inizio")
+    reached = F.max("fine").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("after_pause", F.col("inizio") > reached + _burst_gap())
+        .withColumn("run", F.count_if("after_pause").over(in_order))
+        .groupBy(*keys, "run")
+        .agg(
+            F.min("inizio").alias("inizio"),
+            F.max("fine").alias("fine"),
+            F.sum("num_pagamenti").alias("num_pagamenti"),
+            F.sum("num_rifiutati").alias("num_rifiutati"),
+            total_or_zero("tot_importo").alias("tot_importo"),
+        )
+        .drop("run")
+    )
+
+
+def stream_pending_timeouts(
+    transactions: DataFrame, warehouse: Warehouse, limit: timedelta = timedelta(hours=72)
+) -> DataFrame:
+    """The transactions that stayed pending for longer than `limit`, by the clock of the feed.
+
+    A late row can move the start or the end of a wait, and with it withdraw a report.
+    """
+    partition = F.when(F.col("pending"), PENDING_PARTITION).otherwise(month_partition(day_of("at")))
+    statuses = Journal(warehouse, f"{PENDING_TIMEOUTS}_stati", partition)
+    waits = LiveTable(warehouse, PENDING_TIMEOUTS, ["movimento_id"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        waits.upsert(_changed_waits(statuses, statuses.append(batch, batch_id)), batch_id)
+
+    is_pending = (F.col("stato") == codes.PENDING).alias("pending")
+    needed = transactions.select("movimento_id", F.col("registrato_il").alias("at"), is_pending)
+    catch_up(needed, warehouse, PENDING_TIMEOUTS, on_batch)
+
+    newest = statuses.read([PENDING_PARTITION, *warehouse.partitions(statuses.name)[-1:]])
+    waited_until = F.coalesce("risolto_il", newest.select(F.max("at")).scalar())
+    deadline = F.col("in_attesa_dal") + F.lit(limit)
+    overdue = waits.read().where(waited_until > deadline)
+    return overdue.select("movimento_id", "in_attesa_dal", deadline.alias("scadenza"), "risolto_il")
+
+
+def _changed_waits(statuses: Journal, added: Write) -> DataFrame:
+    """Start and end of the wait of each transaction that was ever pending and has a new row."""
+    key = ["movimento_id"]
+    starts = statuses.read([PENDING_PARTITION]).groupBy(*key).agg(F.min("at").alias("in_attesa_dal"))
+    changed = lookup(added.rows.select(*key), starts, key).distinct()
+    # No outcome before the earliest of these starts matters, which spares the older files.
+    in_time = F.col("at") >= changed.select(F.min("in_attesa_dal")).scalar()
+    resolves = ~F.col("pending") & (F.col("at") >= F.col("in_attesa_dal"))
+    return (
+        lookup(statuses.read().where(in_time), changed, key)
+        .groupBy(*key, "in_attesa_dal")
+        .agg(F.min(F.when(resolves, F.col("at"))).alias("risolto_il"))
+    )
+
+
+def run_stream_channel_rejection_rates(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Watch each channel's share of rejected transactions over sliding windows."""
+    warehouse = Warehouse(spark, target)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(WINDOW_STATE_PARTITIONS)})
+    feed = read_feed(RawLayer(session, source), "movimenti", warehouse)
+    return stream_channel_rejection_rates(feed, warehouse)
+
+
+def run_stream_card_bursts(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Detect rapid runs of card payments on one account as they arrive."""
+    raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
+    return stream_card_bursts(read_feed(raw, "movimenti", warehouse), warehouse)
+
+
+def run_stream_pending_timeouts(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Report the transactions that stayed pending for more than 72 hours."""
+    raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
+    return stream_pending_timeouts(read_feed(raw, "movimenti", warehouse), warehouse)
