@@ -15,25 +15,25 @@ from sportello.functions.aggregates import (
 )
 from sportello.functions.dates import day_of, days_between, each_month, month_of
 from sportello.ingest.change_log import last_changes
-from sportello.marts.flows import enriched_transactions
 from sportello.operators.frames import stack
-from sportello.operators.owners import with_owner
+from sportello.operators.owners import by_segment_and_month, with_owner
 from sportello.sources.raw import RawLayer
 from sportello.sources.scratch import materialize
 
 
-def segment_flow_time_series(enriched: DataFrame) -> DataFrame:
-    """Every segment over every month of the data, with running, moving and year-on-year measures."""
-    observed = materialize(
-        enriched.groupBy("segmento", month_of("data_operazione").alias("mese"))
-        .agg(
-            F.count("*").alias("num_movimenti"),
-            F.count_distinct("cliente_id").alias("num_clienti_attivi"),
-            inflows().alias("tot_entrate"),
-            outflows().alias("tot_uscite"),
-        )
-        .where(F.isnotnull("mese"))
+def segment_flow_time_series(
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Every segment over every month of the data, with running, moving and yearly comparisons."""
+    monthly = by_segment_and_month(
+        transactions.where(P.is_completed() & P.is_dated()),
+        accounts,
+        customers,
+        sums={"num_movimenti": F.count("*"), "tot_entrate": inflows(), "tot_uscite": outflows()},
+        distinct={"num_clienti_attivi": F.count_distinct("cliente_id")},
     )
+    observed = materialize(monthly)
+    measures = ("num_movimenti", "num_clienti_attivi", "tot_entrate", "tot_uscite")
     first, last = (observed.select(bound("mese")).scalar() for bound in (F.min, F.max))
     calendar = (
         observed.select("segmento", first.alias("first"), last.alias("last"))
@@ -43,7 +43,7 @@ def segment_flow_time_series(enriched: DataFrame) -> DataFrame:
     series = (
         stack([observed, calendar])
         .groupBy("segmento", "mese")
-        .agg(*(or_zero(F.max(name)).alias(name) for name in observed.columns[2:]))
+        .agg(*(or_zero(F.max(name)).alias(name) for name in measures))
         .withColumn("flusso_netto", money(F.col("tot_entrate") + F.col("tot_uscite")))
     )
     so_far = Window.partitionBy("segmento").orderBy("mese")
@@ -118,9 +118,7 @@ def late_arrival_profile(transactions: DataFrame) -> DataFrame:
 def run_segment_flow_time_series(spark: SparkSession, source: str) -> DataFrame:
     """A gap-free monthly series per segment, for trend charts."""
     raw = RawLayer(spark, source)
-    return segment_flow_time_series(
-        enriched_transactions(raw.transactions, raw.accounts, raw.customers)
-    )
+    return segment_flow_time_series(raw.transactions, raw.accounts, raw.customers)
 
 
 def run_flows_by_historic_segment(spark: SparkSession, source: str) -> DataFrame:

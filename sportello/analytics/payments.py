@@ -10,11 +10,10 @@ from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
 from sportello.functions.aggregates import inflows, money, outflows, ratio, total
 from sportello.functions.dates import trailing_months
-from sportello.operators.joins import lookup
+from sportello.operators.joins import lookup, measured
 from sportello.operators.owners import by_customer, owned, with_owner
 from sportello.operators.timeline import DayRange, with_range_sums
 from sportello.sources.raw import RawLayer
-from sportello.sources.scratch import materialize
 
 # The shortest and the longest gap, in days, that passes for one month.
 MONTHLY_GAP = (26, 35)
@@ -69,7 +68,7 @@ def unusual_debits(
     )
     history = F.col("num_precedenti")
     stands_out = -F.col("importo") * history > F.col("earlier_spend") * factor
-    suspect_days = materialize(
+    suspect_days = measured(
         histories.where((history >= min_history) & stands_out).select(*keys, history, "earlier_spend")
     )
     return (

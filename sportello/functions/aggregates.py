@@ -1,8 +1,8 @@
 """Aggregates over money. Amounts stay exact decimals; only means and ratios are doubles."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -59,6 +59,17 @@ def exact_mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, for ``agg`` or ``select``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def summed_again(partial: DataFrame, names: Iterable[str]) -> list[Column]:
+    """Sums of the named columns of partial sums, which keep their names and types."""
+    types = dict(partial.dtypes)
+    return [F.sum(name).cast(types[name]).alias(name) for name in names]
+
+
 def count_by_values(column: str, values: Mapping[str, str]) -> list[Column]:
     """A fixed pivot: for each name, the number of rows where `column` holds that name's value."""
     return [F.count_if(F.col(column) == value).alias(name) for name, value in values.items()]

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sportello.clock import add_months
 from sportello.functions.aggregates import money, ratio
 from sportello.functions.predicates import is_digital
 
@@ -31,6 +32,11 @@ def first_match(conditions: Mapping[str, Column], otherwise: str | None = None)
     return choice.otherwise(otherwise)
 
 
+def tidy_code(column: str) -> Column:
+    """The proper spelling of a code: upper case, without padding."""
+    return F.upper(F.trim(column))
+
+
 def value_tier(aum: Column, floors: Mapping[str, int] = VALUE_TIER_FLOORS) -> Column:
     """A customer's commercial value; unknown assets give the lowest tier."""
     return first_match({tier: aum >= floor for tier, floor in floors.items()}, LOWEST_VALUE_TIER)
@@ -50,14 +56,14 @@ def complaint_churn_risk(
 def engagement_status(
     last_day: Column,
     transactions: Column,
-    as_of: date | Column,
+    as_of: date,
     very_active: int = 50,
     active: int = 10,
 ) -> Column:
     """How much a customer uses the bank. Recent silence outweighs any volume before it."""
     conditions = {
         "DORMANT": last_day.isNull(),
-        "INATTIVO": last_day < F.add_months(F.lit(as_of), -SILENT_MONTHS),
+        "INATTIVO": last_day < add_months(as_of, -SILENT_MONTHS),
         "MOLTO_ATTIVO": transactions >= very_active,
         "ATTIVO": transactions >= active,
     }

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello.functions.rules import first_match
-from sportello.operators.frames import stack
+from sportello.operators.frames import stack, with_columns_once
 from sportello.operators.joins import lookup
 from sportello.session import in_parallel
 from sportello.sources.raw import RawLayer
@@ -33,7 +33,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         name: F.nullif(F.trim(F.get("pieces", index)), F.lit(""))
         for index, name in enumerate(TRANSACTION_FIELDS)
     }
-    judged = lines.withColumn("pieces", pieces).withColumns(fields).withColumn("verdetto", _verdict())
+    judged = lines
+    for step in ({"pieces": pieces}, fields, {"verdetto": _verdict()}):
+        judged = with_columns_once(judged, step)
     typed = [
         F.when(F.col("verdetto") == ACCEPTED, F.col(name).try_cast(kind)).alias(name)
         for name, kind in TRANSACTION_FIELDS.items()

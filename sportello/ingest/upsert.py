@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportello.functions.dates import day_of
-from sportello.functions.partitions import month_partition, partitions_of
 from sportello.functions.predicates import recorded_before
 from sportello.operators.ordered import top_per_group
+from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.scratch import materialize
 from sportello.sources.warehouse import Warehouse
@@ -39,18 +38,18 @@ def merge_transactions(warehouse: Warehouse, batch: DataFrame) -> None:
     The table is partitioned by month of recording. Revisions follow their originals closely, so
     only a few months hold a rival of the batch, and only those are rewritten.
     """
-    partition = month_partition(day_of("registrato_il"))
+    layout = by_month("registrato_il")
     if not warehouse.exists(CURRENT_TRANSACTIONS):
-        warehouse.replace(CURRENT_TRANSACTIONS, latest_versions(batch), partition)
+        warehouse.replace(CURRENT_TRANSACTIONS, latest_versions(batch), layout)
         return
     incoming = materialize(latest_versions(batch))
     # Where ids grow with time, this bound lets the scan skip the older files by their statistics.
     in_range = F.col("movimento_id") >= incoming.select(F.min("movimento_id")).scalar()
     candidates = warehouse.read(CURRENT_TRANSACTIONS).where(in_range)
     rivals = candidates.join(incoming, "movimento_id", "left_semi")
-    months = partitions_of(rivals.unionByName(incoming), partition)
+    months = layout.partitions_of(rivals.unionByName(incoming))
     merged = latest_versions(warehouse.read(CURRENT_TRANSACTIONS, months).unionByName(incoming))
-    warehouse.replace_partitions(CURRENT_TRANSACTIONS, merged, partition, months)
+    warehouse.replace_partitions(CURRENT_TRANSACTIONS, merged, layout, months)
 
 
 def run_transaction_upsert(

@@ -9,38 +9,40 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sportello.functions.aggregates import inflows, outflows, total
+from sportello.functions.aggregates import inflows, outflows, summed_again, total
 from sportello.functions.predicates import is_digital
 from sportello.operators.frames import stack
+from sportello.operators.owners import by_customer
 
 
-def ledger_entries(enriched: DataFrame, period: str, ledger: DataFrame | None) -> DataFrame:
-    """The entries for newly enriched transactions, given the `ledger` of their periods so far."""
+def ledger_entries(
+    completed: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    period: str,
+    ledger: DataFrame | None,
+) -> DataFrame:
+    """The entries for new completed transactions, given the `ledger` of their periods so far."""
     keys = [period, "segmento", "cliente_id"]
-    entries = enriched.groupBy(*keys).agg(
-        F.count("*").alias("num_movimenti"),
-        F.lit(1).cast("long").alias("num_clienti_attivi"),
-        inflows().alias("tot_entrate"),
-        outflows().alias("tot_uscite"),
-        total("importo").alias("flusso_netto"),
-        F.count_if(is_digital()).alias("num_digitali"),
-    )
-    if ledger is None:
-        return entries
-    counted = ledger.where(F.col("num_clienti_attivi") == 1).select(
-        *(F.col(key).alias(f"counted_{key}") for key in keys)
-    )
-    same_entry = [F.col(key).eqNullSafe(F.col(f"counted_{key}")) for key in keys]
-    return (
-        entries.join(counted, same_entry, "left")
-        .withColumn("num_clienti_attivi", F.isnull("counted_cliente_id").cast("long"))
-        .drop(*counted.columns)
-    )
+    flows = {
+        "tot_entrate": inflows(),
+        "tot_uscite": outflows(),
+        "flusso_netto": total("importo"),
+        "num_digitali": F.count_if(is_digital()),
+    }
+    entries = by_customer(completed, accounts, {"num_movimenti": F.count("*"), **flows}, by=[period])
+    entries, is_first = entries.join(customers, "cliente_id"), F.lit(True)
+    if ledger is not None:
+        firsts = ledger.where(F.col("num_clienti_attivi") == 1)
+        counted = firsts.select(F.struct(*keys).alias("counted"))
+        same_group = [F.col(key).eqNullSafe(F.col(f"counted.{key}")) for key in keys]
+        entries, is_first = entries.join(counted, same_group, "left"), F.isnull("counted")
+    active = is_first.cast("long").alias("num_clienti_attivi")
+    return entries.select(*keys, "num_movimenti", active, *flows)
 
 
 def add_up(parts: Iterable[DataFrame], period: str) -> DataFrame:
     """Totals per period and segment, of ledger entries and of earlier totals alike."""
     keys = [period, "segmento"]
-    rows = stack(parts).drop("cliente_id")
-    sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+    rows = stack(parts)
+    return rows.groupBy(*keys).agg(*summed_again(rows, rows.drop("cliente_id", *keys).columns))

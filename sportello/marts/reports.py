@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sportello.clock import EXTRACT_DATE
 from sportello.marts.customers import labelled_customers
 from sportello.operators.frames import stack
+from sportello.operators.joins import measured
 from sportello.operators.owners import held_by
 from sportello.sources.raw import RawLayer
 
@@ -46,7 +47,9 @@ def run_top_customers_by_aum(
     """The ten wealthiest customers with their engagement and complaint risk."""
     raw = RawLayer(spark, source)
     # The ranking needs only the register, so labels are computed for the winners alone.
-    winners = _wealthiest(raw.customers.select("cliente_id", "nome", "cognome", "segmento", "aum"), n)
-    accounts, complaints = held_by(raw.accounts, winners), held_by(raw.complaints, winners)
+    profiles = raw.customers.select("cliente_id", "nome", "cognome", "segmento", "aum")
+    winners = _wealthiest(profiles, n)
+    accounts = measured(held_by(raw.accounts, winners))
+    complaints = held_by(raw.complaints, winners)
     labelled = labelled_customers(winners, accounts, raw.transactions, complaints, as_of)
     return top_customers_by_aum(labelled, n)

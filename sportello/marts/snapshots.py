@@ -9,62 +9,49 @@ from pyspark.sql import functions as F
 from sportello.clock import add_months
 from sportello.functions.aggregates import or_zero, total
 from sportello.functions.rules import engagement_status
+from sportello.operators.frames import one_row_each
 from sportello.operators.owners import by_customer
 
 
-def engagement_snapshots(
+def with_activity_up_to(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame, days: Sequence[date]
 ) -> DataFrame:
-    """Every customer once per ``data_snapshot``, with the activity of the twelve months up to it.
+    """Add each customer's activity in the twelve months up to each of `days`; see `snapshot`.
 
-    The snapshots that a transaction belongs to are a consecutive range of the sorted `days`. So
-    transactions are read once and summed per customer and range before any of them is repeated.
+    The periods overlap, but all are summed side by side in one pass, so no row is copied.
     """
-    days = sorted(days)
-    starts = [add_months(end, -12) for end in days]
-    day = F.col("data_operazione")
-    in_ranges = transactions.where(day.between(starts[0], days[-1])).withColumns(
-        {
-            "first": sum((day > end).cast("int") for end in days),
-            "last": sum((day >= start).cast("int") for start in starts) - 1,
-        }
-    )
-    ranges = by_customer(
-        in_ranges.where(F.col("first") <= F.col("last")),
-        accounts,
-        sums={"rows": F.count("*"), "net": total("importo")},
-        maxima={"latest": F.max(day)},
-        by=["first", "last"],
-    )
-    activity = (
-        ranges.repartition("cliente_id")
-        .withColumn("snapshot", F.explode(F.sequence("first", "last")))
-        .groupBy("cliente_id", "snapshot")
-        .agg(
-            F.struct(
-                F.sum("rows").alias("rows"),
-                total("net").alias("net"),
-                F.max("latest").alias("latest"),
-            ).alias("activity")
-        )
-        .groupBy("cliente_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot", "activity"))).alias("activity"))
-    )
-    then = F.try_element_at("activity", F.col("snapshot"))
-    measures = {
-        "num_movimenti_12m": or_zero(then["rows"]),
-        "saldo_netto_12m": then["net"],
-        "data_ultimo_movimento": then["latest"],
-        "engagement_status": engagement_status(then["latest"], then["rows"], F.col("data_snapshot")),
+    dated = F.col("data_operazione")
+    sums, maxima = {}, {}
+    for day in days:
+        within = dated.between(add_months(day, -12), day)
+        sums[f"rows_{day:%Y%m%d}"] = F.count_if(within)
+        sums[f"net_{day:%Y%m%d}"] = total(F.when(within, F.col("importo")))
+        maxima[f"latest_{day:%Y%m%d}"] = F.max(F.when(within, dated))
+    in_any = transactions.where(dated.between(add_months(min(days), -12), max(days)))
+    return customers.join(by_customer(in_any, accounts, sums, maxima), "cliente_id", "left")
+
+
+def snapshot(day: date) -> dict[str, Column]:
+    """The measures of one of the days given to `with_activity_up_to`."""
+    rows, net, latest = (F.col(f"{name}_{day:%Y%m%d}") for name in ("rows", "net", "latest"))
+    return {
+        "num_movimenti_12m": or_zero(rows),
+        "saldo_netto_12m": net,
+        "data_ultimo_movimento": latest,
+        "engagement_status": engagement_status(latest, rows, day),
     }
-    return (
-        customers.join(activity, "cliente_id", "left")
-        .select("*", F.posexplode(F.lit(days)).alias("snapshot", "data_snapshot"))
-        .withColumns(measures)
-        .drop("snapshot", "activity")
-    )
 
 
-def was_customer() -> Column:
-    """The relationship had started by the date of the snapshot, or its start is unknown."""
-    return F.isnull("data_apertura") | (F.col("data_apertura") <= F.col("data_snapshot"))
+def engagement_snapshots(
+    customers: DataFrame, accounts: DataFrame, transactions: DataFrame, days: Sequence[date]
+) -> DataFrame:
+    """A row for each of `days` and each customer who had joined by then, or on an unknown date."""
+    snapshots = one_row_each(
+        {"data_snapshot": day, "cliente_id": F.col("cliente_id"), **snapshot(day)} for day in days
+    )
+    return (
+        with_activity_up_to(customers, accounts, transactions, days)
+        .select(snapshots, "data_apertura")
+        .where(F.isnull("data_apertura") | (F.col("data_apertura") <= F.col("data_snapshot")))
+        .drop("data_apertura")
+    )

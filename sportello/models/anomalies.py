@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from sportello import codes
 from sportello.functions.aggregates import or_zero
-from sportello.functions.rules import first_match
-from sportello.models.features import tidy_code
+from sportello.functions.rules import first_match, tidy_code
 from sportello.operators.joins import lookup
 from sportello.operators.owners import by_customer, with_customer
 from sportello.sources.raw import RawLayer

@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sportello.functions.dates import year_boundaries
+from sportello.functions.rules import tidy_code
 
 # Ages outside this range come from placeholder or mistyped birth dates.
 PLAUSIBLE_AGES = (18, 110)
 
-FOLDS = 5
+FOLDS = 3
 
 
 def fold_of(key: str) -> Column:
@@ -18,11 +19,6 @@ def fold_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int")
 
 
-def tidy_code(column: str) -> Column:
-    """A code without its variants in case and padding, which mean the same to a model."""
-    return F.upper(F.trim(column))
-
-
 def log_of_positive(column: str) -> Column:
     return F.when(F.col(column) > 0, F.ln(F.col(column).cast("double")))
 

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE, add_months, last_month_end, month_end, month_start
 from sportello.functions.aggregates import or_zero, ratio
-from sportello.functions.dates import month_of
-from sportello.functions.rules import ENGAGEMENT_LABELS, engagement_status
-from sportello.marts.flows import enriched_transactions
+from sportello.functions.predicates import is_completed
+from sportello.functions.rules import ENGAGEMENT_LABELS
+from sportello.marts.snapshots import snapshot, with_activity_up_to
 from sportello.operators.frames import one_row_each
-from sportello.operators.owners import by_customer
+from sportello.operators.owners import by_segment_and_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.scratch import materialize
 
 
 def segment_volume_forecast(
-    enriched: DataFrame, as_of: date, horizon: int = 3, base_months: int = 6
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    as_of: date,
+    horizon: int = 3,
+    base_months: int = 6,
 ) -> DataFrame:
     """Forecast transactions per segment for the coming months, and backtest the last full ones.
 
@@ -26,16 +31,13 @@ def segment_volume_forecast(
     the same months a year earlier. Sharing that seasonal factor keeps small segments steady.
     """
     last_day = last_month_end(as_of)
-    monthly = materialize(
-        enriched.where(F.col("data_operazione") <= last_day)
-        .groupBy("segmento", month_of("data_operazione").alias("month"))
-        .agg(F.count("*").alias("rows"))
-    )
-    recent = monthly.where(F.col("month") >= month_start(last_day, -12 - horizon - base_months))
-    bank_volume = dict(recent.groupBy("month").agg(F.sum("rows")).collect())
+    taken = transactions.where(is_completed() & (F.col("data_operazione") <= last_day))
+    monthly = materialize(by_segment_and_month(taken, accounts, customers, {"rows": F.count("*")}))
+    recent = monthly.where(F.col("mese") >= month_start(last_day, -12 - horizon - base_months))
+    bank_volume = dict(recent.groupBy("mese").agg(F.sum("rows")).collect())
 
     def volume(first: date, last: date) -> Column:
-        return or_zero(F.sum(F.when(F.col("month").between(first, last), F.col("rows"))))
+        return or_zero(F.sum(F.when(F.col("mese").between(first, last), F.col("rows"))))
 
     def outlook(origin: date, ahead: int) -> dict:
         month = month_start(origin, ahead)
@@ -87,8 +89,11 @@ def engagement_projection(
             path, F.transform("rates_into", lambda rates: sum(mix[i] * rates[i] for i in labels))
         )
 
+    ends = [month_end(last_month_end(as_of), -1), last_month_end(as_of)]
+    first, second = (snapshot(end)["engagement_status"] for end in ends)
     chains = (
-        _last_month_moves(customers, accounts, transactions, as_of)
+        with_activity_up_to(customers, accounts, transactions, ends)
+        .withColumns({"before": first, "after": second})
         .groupBy("segmento")
         .agg(
             F.array(*(having(after == label) for label in ENGAGEMENT_LABELS)).alias("mix"),
@@ -106,34 +111,12 @@ def engagement_projection(
     )
 
 
-def _last_month_moves(
-    customers: DataFrame, accounts: DataFrame, transactions: DataFrame, as_of: date
-) -> DataFrame:
-    """Each customer's engagement label ``before`` and ``after`` the last full month."""
-    ends = {"before": month_end(last_month_end(as_of), -1), "after": last_month_end(as_of)}
-    day = F.col("data_operazione")
-    years = {name: day.between(add_months(end, -12), end) for name, end in ends.items()}
-    activity = by_customer(
-        transactions.where(years["before"] | years["after"]),
-        accounts,
-        sums={f"rows_{name}": F.count_if(within) for name, within in years.items()},
-        maxima={f"latest_{name}": F.max(F.when(within, day)) for name, within in years.items()},
-    )
-    return customers.join(activity, "cliente_id", "left").withColumns(
-        {
-            name: engagement_status(F.col(f"latest_{name}"), F.col(f"rows_{name}"), end)
-            for name, end in ends.items()
-        }
-    )
-
-
 def run_segment_volume_forecast(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Each segment's transaction volume three months ahead, with a three-month backtest."""
     raw = RawLayer(spark, source)
-    enriched = enriched_transactions(raw.transactions, raw.accounts, raw.customers)
-    return segment_volume_forecast(enriched, as_of)
+    return segment_volume_forecast(raw.transactions, raw.accounts, raw.customers, as_of)
 
 
 def run_engagement_projection(

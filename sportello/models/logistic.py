@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sportello.models.features import FOLDS, fold_of
 from sportello.operators.frames import stack
+from sportello.operators.ordered import top_per_group
 from sportello.session import in_parallel
 from sportello.sources.scratch import materialize
 
-CODE_SLOTS = 64
+# The commonest values of a coded predictor get a weight each; the rest share the intercept.
+VALUES_PER_CODE = 20
 PENALTY = 0.01
 TOLERANCE = 1e-4
 
@@ -39,33 +41,36 @@ def held_out_probabilities(
 
     Rows with a null label train nothing; rows with null predictors are kept.
     """
-    encoded = _encode(materialize(examples), predictors)
+    examples = materialize(examples)
+    coded = [name for name, kind in examples.dtypes if name in predictors and kind == "string"]
+    numeric = [name for name in predictors if name not in coded]
+    columns = [*_filled(examples, numeric), *_indicators(examples, coded)]
+    inputs = {f"_input_{number}": column for number, column in enumerate(columns)}
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    encoded = assembler.transform(examples.withColumns(inputs))
 
     def fit_and_score(split: Split) -> DataFrame:
         training = encoded.where(split.training & F.isnotnull(label))
-        return _score(training, encoded.where(split.scored), label)
-
-    scored = stack(in_parallel(examples.sparkSession, fit_and_score, splits))
-    return scored.select(*examples.columns, "probabilita")
-
-
-def _encode(examples: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``: codes are hashed, and a missing number takes the mean."""
-    types = dict(examples.dtypes)
-    coded = [name for name in predictors if types[name] == "string"]
-    numbers = {f"_{name}": F.col(name).cast("double") for name in predictors if name not in coded}
-    means = examples.agg(*map(F.avg, numbers.values())).first()
-    filled = examples.withColumns(
-        {
-            name: F.coalesce(number, F.lit(mean or 0.0))
-            for (name, number), mean in zip(numbers.items(), means)
-        }
-    )
-    inputs = list(numbers)
-    if coded:
-        hasher = FeatureHasher(numFeatures=CODE_SLOTS, inputCols=coded, outputCol="_codes")
-        filled, inputs = hasher.transform(filled), [*inputs, "_codes"]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(filled)
+        scored = _score(training, encoded.where(split.scored), label)
+        return scored.select(*examples.columns, "probabilita")
+
+    return stack(in_parallel(examples.sparkSession, fit_and_score, splits))
+
+
+def _filled(examples: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Numeric predictors, with their mean in place of null."""
+    numbers = [F.col(name).cast("double") for name in names]
+    means = examples.select(*map(F.avg, numbers)).first()
+    return [F.coalesce(number, F.lit(mean or 0.0)) for number, mean in zip(numbers, means)]
+
+
+def _indicators(examples: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Coded predictors, as one flag for each of their commonest values."""
+    if not names:
+        return []
+    counts = examples.unpivot([], list(names), "name", "value").groupBy("name", "value").count()
+    common = top_per_group(counts.dropna(), ["name"], [F.desc("count"), "value"], VALUES_PER_CODE)
+    return [F.col(name).eqNullSafe(value) for name, value, _ in sorted(common.collect())]
 
 
 def _score(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sportello import codes
 from sportello.clock import EXTRACT_DATE, add_months
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import or_zero, ratio
-from sportello.functions.rules import SILENT_MONTHS
+from sportello.functions.aggregates import or_zero
+from sportello.functions.rules import SILENT_MONTHS, tidy_code
 from sportello.marts.customers import customer_complaint_kpis
-from sportello.models.features import profile_predictors, tidy_code
+from sportello.models.features import profile_predictors
 from sportello.models.logistic import Split, folds_by, held_out_probabilities
 from sportello.operators.joins import lookup
 from sportello.operators.owners import by_customer, owned

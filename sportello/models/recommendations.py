@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
-from sportello.functions.rules import value_tier
+from sportello.functions.rules import tidy_code, value_tier
 from sportello.models.backoff import Level, with_likeliest_labels
-from sportello.models.features import fold_of, plausible_age, tidy_code
+from sportello.models.features import fold_of, plausible_age
 from sportello.operators.joins import lookup
 from sportello.sources.raw import RawLayer
 

@@ -20,3 +20,12 @@ def one_row_each(records: Iterable[Mapping[str, Any]]) -> Column:
         for record in records
     ]
     return F.inline(F.array(*structs))
+
+
+def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that they are computed once per row.
+
+    Spark copies an ordinary column's expression into every later filter that mentions it, but
+    never that of a generator.
+    """
+    return frame.select("*", one_row_each([columns]))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sportello.sources.scratch import materialize
+
 # Hot keys are found in a sample, and the commonest of them are salted. Both numbers affect only
 # the balance of the join: all rows are joined, and adaptive execution splits what skew is left.
 PROBE_FRACTION = 0.02
@@ -18,6 +20,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """`frame` with its true size known, for a result that is usually far smaller than its inputs.
+
+    The optimizer sizes such a result like its inputs, so it is stored unless even those are small.
+    """
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

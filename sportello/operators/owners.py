@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sportello.functions.aggregates import named, summed_again
+from sportello.functions.dates import month_of
 from sportello.operators.joins import fits_broadcast, lookup
 
 
@@ -20,14 +22,14 @@ def held_by(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions on known accounts, each with its account's ``cliente_id``."""
-    return lookup(transactions, accounts.select("conto_id", "cliente_id"), ["conto_id"])
+    return lookup(transactions, _owners(accounts), ["conto_id"])
 
 
 def with_customer(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, *profile: str
 ) -> DataFrame:
     """Transactions of known customers, each with ``cliente_id`` and the `profile` columns."""
-    owners = accounts.select("conto_id", "cliente_id")
+    owners = _owners(accounts)
     profiles = customers.select("cliente_id", *profile)
     if fits_broadcast(owners):
         return lookup(lookup(transactions, owners, ["conto_id"]), profiles, ["cliente_id"])
@@ -50,19 +52,43 @@ def by_customer(
     `by` has values.
     """
     maxima = maxima or {}
-    measures = [measure.alias(name) for name, measure in {**sums, **maxima}.items()]
-    owners = accounts.select("conto_id", "cliente_id")
+    owners = _owners(accounts)
     if fits_broadcast(owners):
         joined = transactions.join(F.broadcast(owners), "conto_id")
-        return joined.groupBy("cliente_id", *by).agg(*measures)
-
-    per_account = transactions.groupBy("conto_id", *by).agg(*measures)
-    types = dict(per_account.dtypes)
+        return joined.groupBy("cliente_id", *by).agg(*named(sums), *named(maxima))
+    per_account = transactions.groupBy("conto_id", *by).agg(*named(sums), *named(maxima))
     return (
         per_account.join(owners, "conto_id")
         .groupBy("cliente_id", *by)
-        .agg(
-            *(F.sum(name).cast(types[name]).alias(name) for name in sums),
-            *(F.max(name).alias(name) for name in maxima),
-        )
+        .agg(*summed_again(per_account, sums), *(F.max(name).alias(name) for name in maxima))
+    )
+
+
+def by_segment_and_month(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    sums: Mapping[str, Column],
+    distinct: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Aggregate the transactions of known customers per ``segmento`` and calendar month ``mese``.
+
+    `sums` are as in `by_customer`; `distinct` are aggregates of ``cliente_id`` that ignore repeats.
+    """
+    distinct = distinct or {}
+    owners = _owners(accounts)
+    dated = transactions.withColumn("mese", month_of("data_operazione"))
+    if fits_broadcast(owners):
+        joined = with_customer(dated, accounts, customers, "segmento")
+        return joined.groupBy("segmento", "mese").agg(*named(sums), *named(distinct))
+    per_account = dated.groupBy("conto_id", "mese").agg(*named(sums))
+    segments = lookup(owners, customers.select("cliente_id", "segmento"), ["cliente_id"])
+    return (
+        per_account.join(segments, "conto_id")
+        .groupBy("segmento", "mese")
+        .agg(*summed_again(per_account, sums), *named(distinct))
     )
+
+
+def _owners(accounts: DataFrame) -> DataFrame:
+    return accounts.select("conto_id", "cliente_id")

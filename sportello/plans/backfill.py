@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sportello.clock import EXTRACT_DATE, last_month_end, month_end
-from sportello.functions.partitions import month_number, month_partition
-from sportello.marts.snapshots import engagement_snapshots, was_customer
+from sportello.marts.snapshots import engagement_snapshots
+from sportello.sources.layouts import by_month, month_partition
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
@@ -28,25 +27,15 @@ def backfill_engagement(
     One pass over the transactions yields several snapshots, which are committed together.
     """
     stored = set(warehouse.notes(SNAPSHOTS).get("months", []))
-    missing = sorted({month_end(day) for day in months if redo or month_number(day) not in stored})
-    for days in batched(missing, months_per_pass):
-        snapshots = engagement_snapshots(raw.customers, raw.accounts, raw.transactions, days)
-        written = [month_number(day) for day in days]
+    wanted = sorted({month_end(day) for day in months})
+    missing = [day for day in wanted if redo or month_partition(day) not in stored]
+    layout = by_month("data_snapshot", rebalance=False)
+    for first in range(0, len(missing), months_per_pass):
+        days = missing[first : first + months_per_pass]
+        rows = engagement_snapshots(raw.customers, raw.accounts, raw.transactions, days)
+        written = [month_partition(day) for day in days]
         stored.update(written)
-        warehouse.replace_partitions(
-            SNAPSHOTS,
-            snapshots.where(was_customer()).select(
-                "data_snapshot",
-                "cliente_id",
-                "num_movimenti_12m",
-                "saldo_netto_12m",
-                "data_ultimo_movimento",
-                "engagement_status",
-            ),
-            month_partition("data_snapshot"),
-            written,
-            {"months": sorted(stored)},
-        )
+        warehouse.replace_partitions(SNAPSHOTS, rows, layout, written, {"months": sorted(stored)})
     return missing
 
 

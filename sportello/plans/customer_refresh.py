@@ -9,6 +9,7 @@ from sportello.clock import EXTRACT_DATE
 from sportello.functions.predicates import recorded_before
 from sportello.ingest.change_log import changes_after, last_changes, surviving_profiles
 from sportello.marts import customers as marts
+from sportello.operators.joins import measured
 from sportello.operators.owners import held_by, owned
 from sportello.plans.arrivals import mark_notes, next_mark, read_mark, recorded_between
 from sportello.plans.rebuild import CUSTOMER_MART
@@ -48,7 +49,7 @@ def refresh_customer_360(raw: RawLayer, mart: CustomerTable, until: datetime | N
     last = last_changes(held_by(log, touched))
     unchanged = held_by(raw.customers, touched).join(last, "cliente_id", "left_anti")
     profiles = unchanged.unionByName(surviving_profiles(last))
-    accounts = materialize(held_by(raw.accounts, touched))
+    accounts = measured(held_by(raw.accounts, touched))
     rows = _mart_rows(raw, profiles, accounts, held_by(raw.complaints, touched), as_of, end)
     mart.merge(touched, rows, {"last_log_number": log_number, **mark_notes(end)})
 

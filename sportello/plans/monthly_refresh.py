@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello.functions.dates import month_of
-from sportello.functions.partitions import month_partition, partitions_of
+from sportello.functions.predicates import is_completed
 from sportello.marts.flow_ledger import add_up, ledger_entries
-from sportello.marts.flows import enriched_transactions
 from sportello.plans.arrivals import mark_notes, next_mark, read_mark, recorded_between
+from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
@@ -29,17 +29,16 @@ def refresh_monthly_flows(
     _post_last_load(warehouse)
     start = read_mark(warehouse.notes(MONTHLY_LEDGER))
     end = next_mark(raw.transactions, start, until)
-    arrived = recorded_between(raw.transactions, start, end)
+    arrived = recorded_between(raw.transactions, start, end).where(is_completed())
+    arrived = arrived.withColumn("mese", month_of("data_operazione"))
 
-    ledger = None
+    layout, ledger = by_month("mese"), None
     if warehouse.exists(MONTHLY_LEDGER):
         if end == start:
             return
-        months = partitions_of(arrived, month_partition("data_operazione"))
-        ledger = warehouse.read(MONTHLY_LEDGER, months)
-    enriched = enriched_transactions(arrived, raw.accounts, raw.customers)
-    entries = ledger_entries(enriched.withColumn("mese", month_of("data_operazione")), "mese", ledger)
-    warehouse.append(MONTHLY_LEDGER, entries, month_partition("mese"), mark_notes(end))
+        ledger = warehouse.read(MONTHLY_LEDGER, layout.partitions_of(arrived))
+    entries = ledger_entries(arrived, raw.accounts, raw.customers, "mese", ledger)
+    warehouse.append(MONTHLY_LEDGER, entries, layout, mark_notes(end))
     _post_last_load(warehouse)
 
 
@@ -56,7 +55,7 @@ def _post_last_load(warehouse: Warehouse) -> None:
     else:
         parts = [entries.withColumn("num_nuovi", F.lit(0).cast("long"))]
     totals = add_up(parts, "mese")
-    warehouse.replace_partitions(MONTHLY_FLOWS, totals, month_partition("mese"), months, mark)
+    warehouse.replace_partitions(MONTHLY_FLOWS, totals, by_month("mese"), months, mark)
 
 
 def run_monthly_flows_incremental_refresh(

@@ -12,6 +12,7 @@ from sportello.clock import EXTRACT_DATE
 from sportello.marts import customers, flows, packages
 from sportello.marts.reports import table_row_counts
 from sportello.session import in_parallel
+from sportello.sources.catalog import publish_views
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
@@ -171,10 +172,16 @@ def run_warehouse_rebuild(
     target: str | None = None,
     as_of: date = EXTRACT_DATE,
     run_id: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Rebuild all ten tables, or finish the run with the given id, and count their rows."""
+    """Rebuild all ten tables, or finish the run with the given id, and count their rows.
+
+    If a catalog database is named, the tables are published there as views.
+    """
     warehouse = Warehouse(spark, target)
     rebuild(RawLayer(spark, source), warehouse, as_of, run_id=run_id)
+    if database:
+        publish_views(warehouse, database, TABLES)
     return table_row_counts({name: warehouse.read(name) for name in TABLES})
 
 

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from sportello.functions import predicates as P
 from sportello.functions.aggregates import or_zero, total, total_or_zero
-from sportello.functions.rules import first_match
 from sportello.operators.frames import stack
-from sportello.operators.joins import lookup
+from sportello.operators.joins import lookup, measured
 from sportello.operators.owners import held_by
 from sportello.plans.rebuild import run_monthly_segment_flows_rebuild
 from sportello.sources.raw import RawLayer
-from sportello.sources.scratch import materialize
 from sportello.sources.warehouse import Warehouse
 
 ORPHANS = "qa_movimenti_orfani"
@@ -30,16 +28,14 @@ def orphan_transactions(
     The broken links are found among the distinct account ids first. They are normally few, so the
     transactions themselves need no shuffle.
     """
-    owners = accounts.select("conto_id", "cliente_id", F.lit(True).alias("known"))
-    faults = {"UNKNOWN_ACCOUNT": F.isnull("known"), "NO_OWNER": F.isnull("cliente_id")}
-    broken_links = materialize(
-        transactions.select("conto_id")
-        .dropna()
-        .distinct()
-        .join(held_by(accounts, customers), "conto_id", "left_anti")
-        .join(owners, "conto_id", "left")
-        .select("conto_id", "cliente_id", first_match(faults, "UNKNOWN_OWNER").alias("motivo"))
+    used = transactions.select("conto_id").dropna().distinct()
+    unknown = used.join(accounts, "conto_id", "left_anti").withColumn("motivo", F.lit("UNKNOWN_ACCOUNT"))
+    ownerless = lookup(accounts, customers.select("cliente_id"), ["cliente_id"], "left_anti").select(
+        "conto_id",
+        "cliente_id",
+        F.when(F.isnull("cliente_id"), "NO_OWNER").otherwise("UNKNOWN_OWNER").alias("motivo"),
     )
+    broken_links = measured(stack([unknown, ownerless]))
     reason = F.when(F.isnull("conto_id"), "NO_ACCOUNT_ID").otherwise(F.col("motivo"))
     return (
         lookup(transactions, broken_links, ["conto_id"], "left")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from sportello import codes
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
-from sportello.functions.dates import month_of, trailing_months
-from sportello.marts.flows import enriched_transactions
+from sportello.functions.dates import trailing_months
 from sportello.operators.frames import one_row_each
-from sportello.operators.owners import owned
+from sportello.operators.owners import by_segment_and_month, owned
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
@@ -23,15 +22,16 @@ PERIODS = {"MESE": "month", "TRIMESTRE": "quarter", "ANNO": "year"}
 LOG2_ENTRIES = 14
 
 
-def monthly_customer_sketches(enriched: DataFrame) -> DataFrame:
-    """Per month and segment, the row count and a HyperLogLog sketch of the customers (8 KB)."""
-    return (
-        enriched.where(P.is_dated())
-        .groupBy(month_of("data_operazione").alias("mese"), "segmento")
-        .agg(
-            F.count("*").alias("num_movimenti"),
-            F.hll_sketch_agg("cliente_id", LOG2_ENTRIES).alias("clienti"),
-        )
+def monthly_customer_sketches(
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per segment and month, the completed rows and a HyperLogLog sketch of their customers."""
+    return by_segment_and_month(
+        transactions.where(P.is_completed() & P.is_dated()),
+        accounts,
+        customers,
+        sums={"num_movimenti": F.count("*")},
+        distinct={"clienti": F.hll_sketch_agg("cliente_id", LOG2_ENTRIES)},
     )
 
 
@@ -89,9 +89,8 @@ def run_approx_active_customers(
 ) -> DataFrame:
     """Estimated active customers per segment by month, quarter and year."""
     raw = RawLayer(spark, source)
-    enriched = enriched_transactions(raw.transactions, raw.accounts, raw.customers)
-    stored = Warehouse(spark, target).replace(MONTHLY_SKETCHES, monthly_customer_sketches(enriched))
-    return approx_active_customers(stored)
+    sketches = monthly_customer_sketches(raw.transactions, raw.accounts, raw.customers)
+    return approx_active_customers(Warehouse(spark, target).replace(MONTHLY_SKETCHES, sketches))
 
 
 def run_approx_channel_overlap(

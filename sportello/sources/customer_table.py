@@ -4,9 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sportello.functions.partitions import CUSTOMER_BUCKETS, customer_partition, partitions_of
+from sportello.sources.layouts import by_hash
 from sportello.sources.warehouse import Notes, Warehouse
 
+# Buckets of a new table. A table keeps the number that it was created with.
+DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class CustomerTable:
@@ -25,16 +28,16 @@ class CustomerTable:
         return self.warehouse.read(self.name)
 
     def replace(
-        self, rows: DataFrame, notes: Notes | None = None, buckets: int = CUSTOMER_BUCKETS
+        self, rows: DataFrame, notes: Notes | None = None, buckets: int = DEFAULT_BUCKETS
     ) -> None:
         notes = {**(notes or {}), "buckets": buckets}
-        self.warehouse.replace(self.name, rows, customer_partition(buckets), notes)
+        self.warehouse.replace(self.name, rows, by_hash("cliente_id", buckets), notes)
 
     def merge(self, touched: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
         """Remove the `touched` customers and add `rows`, the new state of those that remain."""
         notes = {**self.notes(), **(notes or {})}
-        partition = customer_partition(notes["buckets"])
-        buckets = partitions_of(touched, partition)
+        layout = by_hash("cliente_id", notes["buckets"])
+        buckets = layout.partitions_of(touched)
         others = self.warehouse.read(self.name, buckets).join(touched, "cliente_id", "left_anti")
         merged = others.unionByName(rows)
-        self.warehouse.replace_partitions(self.name, merged, partition, buckets, notes)
+        self.warehouse.replace_partitions(self.name, merged, layout, buckets, notes)

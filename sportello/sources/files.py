@@ -1,5 +1,6 @@
 """Small metadata files and folder listings on whichever file system the cluster uses."""
 
+from time import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,11 @@ class Folder:
         """Whether `name` is a plain file, as opposed to a folder or nothing."""
         return any(entry.isFile() for entry in self._glob(name))
 
+    def stamp_in_name_order(self, pattern: str) -> None:
+        """Give the matching files ascending modification times, where the file system allows."""
+        for second, entry in enumerate(self._glob(pattern), start=int(time())):
+            self._fs.setTimes(entry.getPath(), second * 1000, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -17,11 +17,11 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sportello.sources.files import Folder
+from sportello.sources.layouts import Layout
 from sportello.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
@@ -50,10 +50,7 @@ class Write(NamedTuple):
 
 
 class Warehouse:
-    """The tables under `root`; without a root, under a new folder in the shared scratch space.
-
-    A `partition` argument is a non-null integer expression, such as a month or a hash bucket.
-    """
+    """The tables under `root`; without a root, under a new folder in the shared scratch space."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -94,13 +91,13 @@ class Warehouse:
         self,
         table: str,
         rows: DataFrame,
-        partition: Column | None = None,
+        layout: Layout | None = None,
         notes: Notes | None = None,
         **parquet_options: Any,
     ) -> DataFrame:
         """Create the table or replace all of it, and return the stored table."""
         base = self._current(table)
-        written = self._write(table, rows, partition, **parquet_options)
+        written = self._write(table, rows, layout, **parquet_options)
         commit = self._commit(table, base, rows, {}, written, notes)
         return self._scan(table, commit, written)
 
@@ -108,24 +105,24 @@ class Warehouse:
         self,
         table: str,
         rows: DataFrame,
-        partition: Column | None = None,
+        layout: Layout | None = None,
         notes: Notes | None = None,
     ) -> None:
         """Add rows, creating the table if need be."""
         base = self._current(table)
-        self._commit(table, base, rows, base.folders(), self._write(table, rows, partition), notes)
+        self._commit(table, base, rows, base.folders(), self._write(table, rows, layout), notes)
 
     def replace_partitions(
         self,
         table: str,
         rows: DataFrame,
-        partition: Column,
+        layout: Layout,
         replaced: Collection[int],
         notes: Notes | None = None,
     ) -> None:
         """Make `rows` the content of the `replaced` partitions; the others keep their files."""
         base = self._current(table)
-        written = self._write(table, rows, partition)
+        written = self._write(table, rows, layout)
         if strays := set(written.values()) - set(replaced):
             raise ValueError(f"{table}: rows for partitions {sorted(strays)}, which are kept")
         kept = {name: part for name, part in base.folders().items() if part not in replaced}
@@ -145,16 +142,17 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, table: str, rows: DataFrame, partition: Column | None, **options: Any
+        self, table: str, rows: DataFrame, layout: Layout | None, **options: Any
     ) -> dict[str, int]:
         write = uuid4().hex
         path = f"{self.root}/{table}/{write}"
-        if partition is None:
+        if layout is None:
             rows.write.options(**options).parquet(path)
             return {write: 0}
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        clustered = rows.withColumn("part", partition).hint("rebalance", "part")
-        clustered.write.options(**options).partitionBy("part").parquet(path)
+        placed = rows.withColumn("part", layout.partition)
+        if layout.rebalance:
+            placed = placed.hint("rebalance", "part")
+        placed.write.options(**options).partitionBy("part").parquet(path)
         names = self._files.names(f"{table}/{write}/part=*")
         return {f"{write}/{name}": int(name.removeprefix("part=")) for name in names}
 

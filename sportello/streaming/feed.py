@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from sportello.sources.files import Folder
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import ddl
 from sportello.sources.warehouse import Warehouse
@@ -31,6 +32,8 @@ def read_feed(
         if not warehouse.exists(pieces):
             warehouse.replace(pieces, rows, maxRecordsPerFile=ceil(rows.count() / batches))
         rows, (folder,) = warehouse.read(pieces), warehouse.paths(pieces)
+        # Files are streamed oldest first; this replays the pieces in the order of their rows.
+        Folder(raw.spark, folder).stamp_in_name_order("part-*")
     files_per_batch = min(max(round(len(rows.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
     reader = raw.spark.readStream.schema(ddl(table))
     # By default a file is ignored if it is a week older than the newest one seen.

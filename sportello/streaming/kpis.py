@@ -9,10 +9,10 @@ from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
 from sportello.functions.aggregates import ratio, total
 from sportello.functions.dates import trailing_months
-from sportello.functions.partitions import month_partition, partitions_of
 from sportello.functions.rules import engagement_status
 from sportello.marts.flow_ledger import add_up, ledger_entries
-from sportello.operators.owners import by_customer, owned, with_customer
+from sportello.operators.owners import by_customer, owned
+from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
@@ -26,15 +26,16 @@ def stream_daily_segment_flows(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Flows, exact active customers and digital share per day and segment."""
-    ledger = Journal(warehouse, f"{DAILY_FLOWS}_clienti", month_partition("giorno"))
+    ledger = Journal(warehouse, f"{DAILY_FLOWS}_clienti", by_month("giorno"))
     totals = LiveTable(warehouse, DAILY_FLOWS, ["giorno", "segmento"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        so_far = ledger.read(partitions_of(batch, ledger.partition)) if ledger.exists() else None
-        enriched = with_customer(batch, accounts, customers, "segmento")
-        parts = [ledger.append(ledger_entries(enriched, "giorno", so_far), batch_id).rows]
+        so_far = ledger.read(ledger.layout.partitions_of(batch)) if ledger.exists() else None
+        entries = ledger_entries(batch, accounts, customers, "giorno", so_far)
+        added = ledger.append(entries, batch_id).rows
+        parts = [added]
         if totals.exists():
-            parts.append(totals.read().join(parts[0].select("giorno").distinct(), "giorno"))
+            parts.append(totals.read().join(added.select("giorno").distinct(), "giorno"))
         totals.upsert(add_up(parts, "giorno"), batch_id)
 
     completed = transactions.where(P.is_completed() & P.is_dated()).select(

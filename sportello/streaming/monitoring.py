@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from sportello import codes
 from sportello.functions import predicates as P
 from sportello.functions.aggregates import ratio, total_or_zero
 from sportello.functions.dates import day_of
-from sportello.functions.partitions import month_partition
+from sportello.operators.frames import stack
 from sportello.operators.joins import lookup
 from sportello.session import session_with
+from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
-from sportello.sources.warehouse import Warehouse, Write
+from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
 from sportello.streaming.tables import Journal, LiveTable
 
@@ -29,9 +31,6 @@ WINDOW_STATE_PARTITIONS = 4
 BURST_PAYMENTS = 3
 BURST_GAP_MINUTES = 10
 
-# The journal of statuses keeps all pending rows in one partition and the others by month.
-PENDING_PARTITION = 0
-
 
 def stream_channel_rejection_rates(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Volume and share of rejections per channel, in 24-hour windows that start every six hours."""
@@ -60,15 +59,14 @@ def stream_card_bursts(transactions: DataFrame, warehouse: Warehouse) -> DataFra
     reach midnight are kept however short, and joined to the next day's on reading.
     """
     account_day = ["conto_id", "giorno"]
-    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", month_partition("giorno"))
+    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", by_month("giorno"))
     daily_runs = LiveTable(warehouse, CARD_BURSTS, account_day)
     is_burst = F.col("num_pagamenti") >= BURST_PAYMENTS
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = slots.touched_by(slots.append(_payment_slots(batch), batch_id), account_day)
-        reach = [(F.col("inizio") - _burst_gap()), (F.col("fine") + _burst_gap())]
-        near_midnight = reach[0].cast("date") != reach[1].cast("date")
-        daily_runs.upsert(_join_runs(touched, account_day).where(is_burst | near_midnight), batch_id)
+        runs = _join_runs(touched, account_day)
+        daily_runs.upsert(runs.where(is_burst | _reaches_midnight()), batch_id)
 
     payments = transactions.where(P.is_card_payment() & F.isnotnull("conto_id"))
     needed = payments.select("conto_id", "registrato_il", "stato", "importo")
@@ -80,6 +78,11 @@ def _burst_gap() -> Column:
     return F.lit(timedelta(minutes=BURST_GAP_MINUTES))
 
 
+def _reaches_midnight() -> Column:
+    earliest, latest = F.col("inizio") - _burst_gap(), F.col("fine") + _burst_gap()
+    return earliest.cast("date") != latest.cast("date")
+
+
 def _payment_slots(payments: DataFrame) -> DataFrame:
     minute = F.hour("registrato_il") * 60 + F.minute("registrato_il")
     slot = F.floor(minute / BURST_GAP_MINUTES).alias("slot")
@@ -122,37 +125,41 @@ def stream_pending_timeouts(
 
     A late row can move the start or the end of a wait, and with it withdraw a report.
     """
-    partition = F.when(F.col("pending"), PENDING_PARTITION).otherwise(month_partition(day_of("at")))
-    statuses = Journal(warehouse, f"{PENDING_TIMEOUTS}_stati", partition)
-    waits = LiveTable(warehouse, PENDING_TIMEOUTS, ["movimento_id"])
+    statuses = Journal(warehouse, f"{PENDING_TIMEOUTS}_stati", by_month("at", rebalance=False))
+    waits = Journal(warehouse, PENDING_TIMEOUTS, fold=_earliest_bounds)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        waits.upsert(_changed_waits(statuses, statuses.append(batch, batch_id)), batch_id)
+        added = statuses.append(batch, batch_id)
+        # A row from before the whole batch is not new and cannot end a wait that the batch starts.
+        first_month = min(added.partitions, default=inf)
+        recent = statuses.read([month for month in statuses.partitions() if month >= first_month])
+        known = [waits.read()] if waits.exists() else []
+        waits.append(_moved_waits(known, added.rows, recent), batch_id)
 
     is_pending = (F.col("stato") == codes.PENDING).alias("pending")
     needed = transactions.select("movimento_id", F.col("registrato_il").alias("at"), is_pending)
     catch_up(needed, warehouse, PENDING_TIMEOUTS, on_batch)
 
-    newest = statuses.read([PENDING_PARTITION, *warehouse.partitions(statuses.name)[-1:]])
-    waited_until = F.coalesce("risolto_il", newest.select(F.max("at")).scalar())
+    now = statuses.read(statuses.partitions()[-1:]).select(F.max("at")).scalar()
     deadline = F.col("in_attesa_dal") + F.lit(limit)
-    overdue = waits.read().where(waited_until > deadline)
+    overdue = _earliest_bounds(waits.read()).where(F.coalesce("risolto_il", now) > deadline)
     return overdue.select("movimento_id", "in_attesa_dal", deadline.alias("scadenza"), "risolto_il")
 
 
-def _changed_waits(statuses: Journal, added: Write) -> DataFrame:
-    """Start and end of the wait of each transaction that was ever pending and has a new row."""
-    key = ["movimento_id"]
-    starts = statuses.read([PENDING_PARTITION]).groupBy(*key).agg(F.min("at").alias("in_attesa_dal"))
-    changed = lookup(added.rows.select(*key), starts, key).distinct()
-    # No outcome before the earliest of these starts matters, which spares the older files.
-    in_time = F.col("at") >= changed.select(F.min("in_attesa_dal")).scalar()
-    resolves = ~F.col("pending") & (F.col("at") >= F.col("in_attesa_dal"))
-    return (
-        lookup(statuses.read().where(in_time), changed, key)
-        .groupBy(*key, "in_attesa_dal")
-        .agg(F.min(F.when(resolves, F.col("at"))).alias("risolto_il"))
-    )
+def _earliest_bounds(waits: DataFrame) -> DataFrame:
+    """New rows can only move the start or the end of a wait backwards, so the earliest holds."""
+    bounds = waits.drop("movimento_id").columns
+    return waits.groupBy("movimento_id").agg(*(F.min(bound).alias(bound) for bound in bounds))
+
+
+def _moved_waits(known: list[DataFrame], added: DataFrame, recent: DataFrame) -> DataFrame:
+    """The starts of waits among `added` statuses, and the ends of any among `recent` ones."""
+    started = added.where("pending").select("movimento_id", F.col("at").alias("in_attesa_dal"))
+    starts = _earliest_bounds(stack([*known, started]).drop("risolto_il"))
+    outcomes = recent.where(~F.col("pending")).select("movimento_id", F.col("at").alias("risolto_il"))
+    in_time = F.col("risolto_il") >= F.col("in_attesa_dal")
+    ended = lookup(outcomes, starts, ["movimento_id"]).where(in_time)
+    return _earliest_bounds(stack([started, ended]))
 
 
 def run_stream_channel_rejection_rates(

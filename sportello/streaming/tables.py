@@ -7,10 +7,11 @@ the tables that already hold it skip it and the others catch up.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportello.operators.joins import lookup
+from sportello.sources.layouts import Layout
 from sportello.sources.warehouse import Warehouse, Write
 
 COMPACT_EVERY = 50
@@ -26,12 +27,15 @@ class Journal:
 
     warehouse: Warehouse
     name: str
-    partition: Column | None = None
+    layout: Layout | None = None
     fold: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
+    def partitions(self) -> list[int]:
+        return self.warehouse.partitions(self.name)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         return self.warehouse.read(self.name, partitions)
 
@@ -43,13 +47,14 @@ class Journal:
             raise RuntimeError(f"{self.name} is ahead of its stream, whose checkpoint was lost")
         if batch_id > last_batch:
             if self.fold and notes and batch_id % COMPACT_EVERY == 0:
-                self.warehouse.replace(self.name, self.fold(self.read()), self.partition, notes)
-            self.warehouse.append(self.name, rows, self.partition, {"batch": batch_id})
+                self.warehouse.replace(self.name, self.fold(self.read()), self.layout, notes)
+            self.warehouse.append(self.name, rows, self.layout, {"batch": batch_id})
         return self.warehouse.last_write(self.name)
 
     def touched_by(self, added: Write, keys: Sequence[str]) -> DataFrame:
-        """All rows, old and new, that share `keys` with the added ones; keys fix the partition."""
-        return lookup(self.read(added.partitions), added.rows.select(*keys).distinct(), keys, "left_semi")
+        """All rows, old and new, that share `keys` with added ones in the same partitions."""
+        touched = added.rows.select(*keys).distinct()
+        return lookup(self.read(added.partitions), touched, keys, "left_semi")
 
 
 @dataclass(frozen=True)

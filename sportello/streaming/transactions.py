@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportello.functions.partitions import month_partition, partitions_of
 from sportello.functions.predicates import is_completed
 from sportello.marts.flows import enriched_transactions
 from sportello.operators.joins import lookup
+from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import TRANSACTION_FIELDS
 from sportello.sources.warehouse import Warehouse
@@ -37,12 +37,12 @@ def stream_transaction_dedup(transactions: DataFrame, warehouse: Warehouse) -> D
     The output table is its own memory. Copies share their date, so a batch is compared only with
     the months that it is dated in, and there only with the rows of its own ids.
     """
-    unique = Journal(warehouse, DEDUPLICATED, month_partition("data_operazione"))
+    unique = Journal(warehouse, DEDUPLICATED, by_month("data_operazione"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("stored", F.lit(False))
         if unique.exists():
-            months = unique.read(partitions_of(batch, unique.partition))
+            months = unique.read(unique.layout.partitions_of(batch))
             ids = batch.select("movimento_id").distinct()
             same_ids = lookup(months, ids, ["movimento_id"], "left_semi")
             rows = rows.unionByName(same_ids.withColumn("stored", F.lit(True)))

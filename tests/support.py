@@ -1,18 +1,25 @@
-"""Writing small raw tables, and comparing results."""
+"""Writing small raw tables, comparing results and stopping jobs halfway."""
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
+from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from sportello.definitions import sql_definitions
+from sportello.sources.files import Folder
 from sportello.sources.schemas import RAW_TABLES
 
 ARROW_TYPES = {
@@ -93,3 +100,29 @@ def assert_matches_definition(result: DataFrame, name: str, source: str) -> None
     expected = query(source, sql_definitions()[name])
     assert result.drop("etl_loaded_at").columns == [column[0] for column in expected.description]
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to die between writing `table` and committing it, `after` commits in."""
+    create_text, commits = Folder.create_text, count()
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if name.startswith(f"{table}/") and next(commits) >= after:
+            raise Stopped(f"stopped at {table}")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped at"):
+            yield
+
+
+def physical_plan(frame: DataFrame) -> str:
+    text = StringIO()
+    with redirect_stdout(text):
+        frame.explain("formatted")
+    return text.getvalue()
