@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sportello import codes
 from sportello.clock import EXTRACT_DATE, add_months, month_end, month_start
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import or_zero, ratio, total, zero_filled
+from sportello.functions.aggregates import named, or_zero, ratio, total, zero_filled
 from sportello.functions.dates import each_month, month_boundaries, month_of, trailing_months
 from sportello.functions.rules import engagement_status, first_match
 from sportello.operators.frames import one_row_each, stack
@@ -43,16 +43,16 @@ def completed_only_engagement(
             "latest_completed": F.max(F.when(completed, F.col("data_operazione"))),
         },
     )
-    from_all = engagement_status(F.col("latest"), F.col("num_movimenti_12m"), as_of)
-    from_completed = engagement_status(F.col("latest_completed"), F.col("num_completati_12m"), as_of)
+    of_all = engagement_status(F.col("latest"), F.col("num_movimenti_12m"), as_of)
+    of_completed = engagement_status(F.col("latest_completed"), F.col("num_completati_12m"), as_of)
     return customers.join(activity, "cliente_id", "left").select(
         "cliente_id",
         *zero_filled("num_movimenti_12m"),
         "saldo_netto_12m",
-        from_all.alias("engagement_status"),
+        of_all.alias("engagement_status"),
         *zero_filled("num_completati_12m"),
         "saldo_completato_12m",
-        from_completed.alias("engagement_completato"),
+        of_completed.alias("engagement_completato"),
     )
 
 
@@ -156,11 +156,12 @@ def rolling_active_customers(
     )
     every_day = F.explode(F.sequence(F.lit(first_day), F.lit(as_of)))
     calendar = customers.select("segmento").distinct().withColumn("giorno", every_day)
+    net_steps = {w: F.sum(F.when(F.col("window") == w, F.col("step"))) for w in ROLLING_WINDOWS}
     so_far = Window.partitionBy("segmento").orderBy("giorno")
     return (
         stack([steps, calendar])
         .groupBy("giorno", "segmento")
-        .agg(*(F.sum(F.when(F.col("window") == w, F.col("step"))).alias(w) for w in ROLLING_WINDOWS))
+        .agg(*named(net_steps))
         .withColumns({window: or_zero(F.sum(window).over(so_far)) for window in ROLLING_WINDOWS})
         .where(F.col("giorno").between(first_day, as_of))
     )

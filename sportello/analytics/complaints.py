@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import ratio, total, total_or_zero
+from sportello.functions.aggregates import named, ratio, total, total_or_zero
 from sportello.functions.dates import days_between
 from sportello.operators.frames import stack
 from sportello.operators.joins import lookup
@@ -32,7 +32,7 @@ def complaint_backlog_ageing(complaints: DataFrame, customers: DataFrame, as_of:
     }
     return (
         pending.groupBy("cliente_id", "priorita")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.max(age).alias("oldest"))
+        .agg(*named(counts), F.max(age).alias("oldest"))
         .join(customers, "cliente_id", "left")
         .groupBy("pacchetto_id", "priorita")
         .agg(
@@ -46,7 +46,7 @@ def complaint_backlog_ageing(complaints: DataFrame, customers: DataFrame, as_of:
 def complaint_activity_impact(
     complaints: DataFrame, accounts: DataFrame, transactions: DataFrame, as_of: date, days: int = 90
 ) -> DataFrame:
-    """Per customer and day of complaint, the completed transactions in the days before and after."""
+    """Per customer and day of complaint, the completed transactions before and after it."""
     filed = complaints.dropna(subset=["cliente_id", "data_apertura"])
     complaint_days = filed.groupBy("cliente_id", F.col("data_apertura").alias("data_reclamo")).agg(
         F.count("*").alias("num_reclami"), (F.count_if(P.is_accepted()) > 0).alias("accolto")

@@ -64,11 +64,12 @@ def customer_rfm_scores(
     values = spenders.select(
         one_row_each(dict(score=score, value=value) for score, value in measures.items())
     )
-    cuts = {row.score: row for row in exact_percentiles(values, ["score"], "value", QUINTILES).collect()}
+    quintiles = exact_percentiles(values, ["score"], "value", QUINTILES).drop("size")
+    cuts = {score: cuts for score, *cuts in quintiles.collect()}
 
     def quintile(score: str) -> Column:
-        passed = [measures[score] > cuts[score][cut] for cut in QUINTILES if cuts]
-        return sum((above.cast("long") for above in passed), F.lit(1).cast("long")).alias(score)
+        passed = [(measures[score] > cut).cast("int") for cut in cuts.get(score, [])]
+        return sum(passed, F.lit(1)).cast("long").alias(score)
 
     return spenders.select(
         "cliente_id", "data_ultima_spesa", "num_spese", "tot_speso", *map(quintile, measures)
@@ -161,4 +162,6 @@ def run_investment_prospects(
 ) -> DataFrame:
     """The customers to whom an investment should be offered."""
     raw = RawLayer(spark, source)
-    return investment_prospects(raw.customers, raw.accounts, raw.transactions, raw.complaints, as_of)
+    return investment_prospects(
+        raw.customers, raw.accounts, raw.transactions, raw.complaints, as_of
+    )

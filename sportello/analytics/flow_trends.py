@@ -1,4 +1,4 @@
-"""Flows over calendar time: as a gap-free series, by historic segment, and by delay of recording."""
+"""Monthly flows: as a gap-free series, by historic segment, and by delay of recording."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,11 +47,11 @@ def segment_flow_time_series(
         .withColumn("flusso_netto", money(F.col("tot_entrate") + F.col("tot_uscite")))
     )
     so_far = Window.partitionBy("segmento").orderBy("mese")
-    quarter = so_far.rowsBetween(-2, 0)
+    quarter, net = so_far.rowsBetween(-2, 0), F.sum("flusso_netto")
     return series.withColumns(
         {
-            "flusso_cumulato": money(F.sum("flusso_netto").over(so_far)),
-            "flusso_medio_3m": ratio(F.sum("flusso_netto").over(quarter), F.count("*").over(quarter)),
+            "flusso_cumulato": money(net.over(so_far)),
+            "flusso_medio_3m": ratio(net.over(quarter), F.count("*").over(quarter)),
             "rapporto_annuo": ratio("num_movimenti", F.lag("num_movimenti", 12).over(so_far)),
         }
     )

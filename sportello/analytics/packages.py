@@ -24,7 +24,7 @@ def package_net_margin(
     complaints: DataFrame,
     as_of: date,
 ) -> DataFrame:
-    """A year's fees of each package's remaining customers, less last year's cashback and refunds."""
+    """Per package, a year's fees of remaining customers less last year's cashback and refunds."""
     card_payments = transactions.where(
         P.is_completed() & P.is_card_payment() & trailing_months("data_operazione", as_of)
     )
@@ -103,7 +103,10 @@ def package_switches(changes: DataFrame, packages: DataFrame) -> DataFrame:
             F.col("before.pacchetto_id").alias("pacchetto_da"),
             F.col("after.pacchetto_id").alias("pacchetto_a"),
         )
-        .agg(F.count("*").alias("num_passaggi"), F.count_distinct("cliente_id").alias("num_clienti"))
+        .agg(
+            F.count("*").alias("num_passaggi"),
+            F.count_distinct("cliente_id").alias("num_clienti"),
+        )
     )
     fees = packages.select("pacchetto_id", "canone_mensile")
     extra_fee = or_zero("new_fee") - or_zero("old_fee")

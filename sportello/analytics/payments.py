@@ -68,11 +68,9 @@ def unusual_debits(
     )
     history = F.col("num_precedenti")
     stands_out = -F.col("importo") * history > F.col("earlier_spend") * factor
-    suspect_days = measured(
-        histories.where((history >= min_history) & stands_out).select(*keys, history, "earlier_spend")
-    )
+    suspect_days = histories.where((history >= min_history) & stands_out)
     return (
-        lookup(debits, suspect_days, keys)
+        lookup(debits, measured(suspect_days.select(*keys, history, "earlier_spend")), keys)
         .where(stands_out)
         .select(
             "movimento_id",

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE, add_months, last_month_end, month_start
@@ -10,7 +10,7 @@ from sportello.functions import predicates as P
 from sportello.functions import rules
 from sportello.functions.aggregates import ratio, total, total_or_zero, zero_filled
 from sportello.functions.dates import days_between, month_boundaries, month_of
-from sportello.marts.customers import complaint_totals
+from sportello.marts.customers import churn_risk_label, complaint_totals
 from sportello.operators.ordered import top_per_group
 from sportello.operators.owners import by_customer, owned, with_owner
 from sportello.sources.raw import RawLayer
@@ -30,7 +30,7 @@ def retention_call_list(
     last_days = by_customer(
         transactions, accounts, sums={}, maxima={"data_ultimo_movimento": F.max("data_operazione")}
     )
-    complains = _churn_risk().isin("HIGH", "MEDIUM")
+    complains = churn_risk_label().isin("HIGH", "MEDIUM")
     quiet = last_day.isNull() | (last_day < add_months(as_of, -rules.SILENT_MONTHS))
     reasons = {"ENTRAMBI": complains & quiet, "RECLAMI": complains, "INATTIVITA": quiet}
     at_risk = (
@@ -61,7 +61,7 @@ def churn_risk_backtest(customers: DataFrame, complaints: DataFrame) -> DataFram
         .join(complaint_totals(complaints), "cliente_id", "left")
         .groupBy(
             rules.value_tier(F.col("aum")).alias("value_tier"),
-            _churn_risk().alias("churn_risk_reclami"),
+            churn_risk_label().alias("churn_risk_reclami"),
         )
         .agg(
             F.count("*").alias("num_clienti"),
@@ -80,10 +80,6 @@ def churn_risk_backtest(customers: DataFrame, complaints: DataFrame) -> DataFram
     )
 
 
-def _churn_risk() -> Column:
-    return rules.complaint_churn_risk(F.col("num_reclami_priorita_alta"), F.col("num_reclami_totali"))
-
-
 def salary_interruptions(
     transactions: DataFrame,
     accounts: DataFrame,

@@ -5,7 +5,8 @@ WITH paid AS (
       AND data_operazione <= DATE '2024-07-31' AND cliente_id IS NOT NULL
     GROUP BY cliente_id, mese
 ), steps AS (
-    SELECT *, date_diff('month', lag(mese) OVER (PARTITION BY cliente_id ORDER BY mese), mese) AS step
+    SELECT *, date_diff('month', lag(mese) OVER (PARTITION BY cliente_id ORDER BY mese), mese)
+               AS step
     FROM paid
 ), numbered AS (
     SELECT *, count(*) FILTER (step > 1) OVER (PARTITION BY cliente_id ORDER BY mese) AS run

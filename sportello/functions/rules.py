@@ -32,7 +32,7 @@ def first_match(conditions: Mapping[str, Column], otherwise: str | None = None)
     return choice.otherwise(otherwise)
 
 
-def tidy_code(column: str) -> Column:
+def tidy_code(column: Column | str) -> Column:
     """The proper spelling of a code: upper case, without padding."""
     return F.upper(F.trim(column))
 

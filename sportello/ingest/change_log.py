@@ -91,7 +91,8 @@ def run_customer_change_merge(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Bring a stored copy of the register up to date with the changes since the extract."""
-    raw, register = RawLayer(spark, source), CustomerTable(Warehouse(spark, target), CURRENT_CUSTOMERS)
+    raw = RawLayer(spark, source)
+    register = CustomerTable(Warehouse(spark, target), CURRENT_CUSTOMERS)
     if register.notes().get("extract") != str(as_of):
         register.replace(raw.customers, {"extract": str(as_of)})
     merge_changes(register, changes_after(raw.customer_changes, as_of))

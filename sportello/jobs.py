@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-JOB_PACKAGES = ("plans", "marts", "ingest", "quality", "analytics", "sketches", "models", "streaming")
+PACKAGES = ("plans", "marts", "ingest", "quality", "analytics", "sketches", "models", "streaming")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name, in the order of their packages."""
     jobs = {}
-    for package_name in JOB_PACKAGES:
+    for package_name in PACKAGES:
         package = importlib.import_module(f"sportello.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():

@@ -212,16 +212,19 @@ def labelled_customers(
     )
 
 
+def churn_risk_label() -> Column:
+    """The churn risk of a customer who has been joined with their complaint measures."""
+    grave, complaints = F.col("num_reclami_priorita_alta"), F.col("num_reclami_totali")
+    return rules.complaint_churn_risk(grave, complaints)
+
+
 def _labels(as_of: date) -> list[Column]:
-    risk = rules.complaint_churn_risk(
-        F.col("num_reclami_priorita_alta"), F.col("num_reclami_totali")
-    )
     engagement = rules.engagement_status(
         F.col("data_ultimo_movimento"), F.col("num_movimenti_12m"), as_of
     )
     return [
         rules.value_tier(F.col("aum")).alias("value_tier"),
-        risk.alias("churn_risk_reclami"),
+        churn_risk_label().alias("churn_risk_reclami"),
         engagement.alias("engagement_status"),
     ]
 

@@ -30,8 +30,9 @@ def ledger_entries(
         "flusso_netto": total("importo"),
         "num_digitali": F.count_if(is_digital()),
     }
-    entries = by_customer(completed, accounts, {"num_movimenti": F.count("*"), **flows}, by=[period])
-    entries, is_first = entries.join(customers, "cliente_id"), F.lit(True)
+    sums = {"num_movimenti": F.count("*"), **flows}
+    entries = by_customer(completed, accounts, sums, by=[period]).join(customers, "cliente_id")
+    is_first = F.lit(True)
     if ledger is not None:
         firsts = ledger.where(F.col("num_clienti_attivi") == 1)
         counted = firsts.select(F.struct(*keys).alias("counted"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello import codes
-from sportello.functions.aggregates import or_zero
+from sportello.functions.aggregates import named, or_zero
 from sportello.functions.rules import first_match, tidy_code
 from sportello.operators.joins import lookup
 from sportello.operators.owners import by_customer, with_customer
@@ -98,9 +98,8 @@ def _habits(
             customers.select("cliente_id", segment), "cliente_id"
         )
     )
-    peers = own.groupBy("segment").agg(
-        *((F.sum(name) / F.sum("rows") * PRIOR_TRANSACTIONS).alias(f"prior_{name}") for name in counts)
-    )
+    priors = {f"prior_{name}": PRIOR_TRANSACTIONS * F.sum(name) / F.sum("rows") for name in counts}
+    peers = own.groupBy("segment").agg(*named(priors))
 
     def habit(name: str) -> Column:
         classes = [f"{name}_{index}" for index in range(traits[name].classes)]

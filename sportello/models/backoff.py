@@ -1,7 +1,7 @@
 """A classifier for labels with open value lists: the commonest labels among similar rows.
 
 Training is a single aggregation, whatever the number of rows and labels. Rows are similar if they
-agree in a list of traits; where too few do, the model backs off to a shorter list, and last to none.
+agree in a list of traits; where too few do, the model backs off to ever shorter lists.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ def with_likeliest_labels(
     n: int = 1,
     unseen_labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``likeliest``, up to `n` labels, best first, learned from the rows of every other ``fold``.
+    """Add ``likeliest``, up to `n` labels, best first, learned from every other ``fold``.
 
     `levels` run from the most specific to the least, and the first names all traits. The
     `unseen_labels` fill up the list even if no row carries them. Without any label it is null.
@@ -57,16 +57,16 @@ def with_likeliest_labels(
         .agg(F.sum("support").alias("support"))
         .where(F.col("support") >= F.col("min_support"))
     )
-    # A cell's best n labels are among the best n of each of its levels, so no others are joined.
+    # A cell's best n labels are among the best n of each of its levels, so it gathers only those.
     leaders = top_per_group(supported, peer_group, [F.desc("support"), label], n, "position")
-    by_preference = F.sort_array(F.collect_list(F.struct("level", "position", label)))
+    best_first = F.sort_array(F.collect_list(F.struct("level", "position", label)))
     predictions = (
         counts.select("fold", *traits)
         .distinct()
         .select("fold", _cell(["fold", *traits]).alias("_cell"), each_level)
         .join(leaders, peer_group)
         .groupBy("_cell")
-        .agg(F.slice(F.array_distinct(by_preference[label]), 1, n).alias("likeliest"))
+        .agg(F.slice(F.array_distinct(best_first[label]), 1, n).alias("likeliest"))
     )
     celled = rows.withColumn("_cell", _cell(["fold", *traits]))
     return lookup(celled, materialize(predictions), ["_cell"], "left").drop("_cell")

@@ -81,7 +81,8 @@ def engagement_projection(
 
     def rate(origin: str, destination: str) -> Column:
         moved = having((before == origin) & (after == destination))
-        return F.coalesce(ratio(moved, having(before == origin)), F.lit(float(origin == destination)))
+        if_unobserved = F.lit(float(origin == destination))
+        return F.coalesce(ratio(moved, having(before == origin)), if_unobserved)
 
     def advance(path: Column, _: Column) -> Column:
         mix = F.element_at(path, -1)

@@ -25,7 +25,7 @@ CATEGORY_LEVELS = (
 
 
 def credit_score_imputation(customers: DataFrame, as_of: date) -> DataFrame:
-    """Each customer's credit score, its estimate from income, assets and age, and the better one."""
+    """Each credit score, its estimate from income, assets and age, and the first that is known."""
     predictors = [log_of_positive("reddito_annuo"), log_of_positive("aum"), plausible_age(as_of)]
     score = F.col("score_credito")
     estimate = least_squares(customers, predictors, score)

@@ -25,11 +25,11 @@ def churn_propensity(
     customers: DataFrame, packages: DataFrame, complaints: DataFrame, as_of: date
 ) -> DataFrame:
     """Each customer's probability of having left, from profile, package and complaints."""
-    offers = packages.select("pacchetto_id", "canone_mensile", tidy_code("segmento").alias("target"))
+    offers = packages.select("pacchetto_id", "canone_mensile", F.col("segmento").alias("target"))
     predictors = {
         **profile_predictors(as_of),
         "fee": F.col("canone_mensile"),
-        "package_fits": F.col("target") == tidy_code("segmento"),
+        "package_fits": tidy_code("target") == tidy_code("segmento"),
         "complaints": F.log1p(or_zero("num_reclami_totali")),
         "grave_complaints": F.log1p(or_zero("num_reclami_priorita_alta")),
         "refused_complaints": F.log1p(or_zero("num_rifiutati")),
@@ -49,11 +49,11 @@ def complaint_acceptance(complaints: DataFrame, customers: DataFrame, as_of: dat
     """Each complaint's probability of being accepted, from what is known when it is filed."""
     decided = F.col("esito").isin(codes.ACCEPTED, codes.REFUSED)
     # Of a complaint's rows the greatest is used, which favours filled values and ignores outcomes.
-    as_filed = F.max(F.struct(tidy_code("priorita").alias("priority"), "cliente_id", "data_apertura"))
+    as_filed = F.max(F.struct("priorita", "cliente_id", "data_apertura"))
     filed = complaints.groupBy("reclamo_id").agg(
         F.bool_or(F.when(decided, P.is_accepted())).alias("accolto"),
         as_filed["cliente_id"].alias("cliente_id"),
-        as_filed["priority"].alias("priority"),
+        tidy_code(as_filed["priorita"]).alias("priority"),
         F.datediff(F.lit(as_of), as_filed["data_apertura"]).alias("days_ago"),
     )
     profile = profile_predictors(as_of)

@@ -20,6 +20,9 @@ from sportello.session import in_parallel
 from sportello.sources.raw import RawLayer
 from sportello.sources.scratch import materialize
 
+# K-means has settled when no centre moves by more than this.
+SHARE_TOLERANCE = 0.001
+
 
 def behaviour_segments(
     transactions: DataFrame, accounts: DataFrame, as_of: date, groups: int = 5, starts: int = 4
@@ -46,9 +49,8 @@ def behaviour_segments(
     if shares.isEmpty():
         return shares.withColumn("gruppo", F.lit(0).cast("long"))
     points = VectorAssembler(inputCols=list(services), outputCol="features").transform(shares)
-    models = in_parallel(
-        shares.sparkSession, lambda seed: KMeans(k=groups, seed=seed, tol=1e-3).fit(points), range(starts)
-    )
+    attempts = [KMeans(k=groups, seed=seed, tol=SHARE_TOLERANCE) for seed in range(starts)]
+    models = in_parallel(shares.sparkSession, lambda k_means: k_means.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     group = F.col("prediction").cast("long").alias("gruppo")
     return best.transform(points).select(*shares.columns, group)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block of `magnitude_block` spans about 1/64 of the values in it; any amount is in the first 2,400.
+# Values in one magnitude block differ by 1.6% at most, and 2,400 blocks cover every amount.
 BLOCKS_PER_E_FOLD = 64
 
 
@@ -33,8 +33,8 @@ def top_per_group(
     Spark applies the limit before the shuffle too, so a hot group sends `n` rows per input task.
     """
     number = position or "_position"
-    ranked = frame.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    top = ranked.where(F.col(number) <= n)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    top = frame.withColumn(number, F.row_number().over(group)).where(F.col(number) <= n)
     return top.withColumn(number, F.col(number).cast("long")) if position else top.drop(number)
 
 

@@ -9,7 +9,7 @@ from sportello.functions.aggregates import or_zero
 
 
 class DayRange(NamedTuple):
-    """The sum of `column` from `first` through `last` days after a row's day (before, if negative)."""
+    """The sum of `column` from `first` through `last` days after a row; negative is before it."""
 
     column: str
     first: int

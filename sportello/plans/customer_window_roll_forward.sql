@@ -10,7 +10,8 @@ WITH runs (run, first_day, recorded_before) AS (
     GROUP BY run, cliente_id
 )
 SELECT cliente_id,
-       CASE WHEN a.n IS NULL THEN 'INSERT' WHEN b.n IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS azione,
+       CASE WHEN a.n IS NULL THEN 'INSERT' WHEN b.n IS NULL THEN 'DELETE'
+            ELSE 'UPDATE' END AS azione,
        b.n AS num_movimenti_12m, b.credits AS tot_entrate_12m, b.debits AS tot_uscite_12m,
        b.latest AS data_ultimo_movimento
 FROM (FROM measures WHERE run = 'old') a

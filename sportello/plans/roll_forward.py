@@ -25,8 +25,9 @@ LAST_DAY = "data_ultimo_movimento"
 
 def build_window(raw: RawLayer, warehouse: Warehouse, as_of: date, until: datetime) -> None:
     """Store the measures as of a date, from the transactions recorded before `until`."""
-    rows = raw.transactions.where(trailing_months("data_operazione", as_of) & recorded_before(until))
-    measures = _net_effect(rows.withColumn("sign", F.lit(1)), raw.accounts)
+    in_window = trailing_months("data_operazione", as_of) & recorded_before(until)
+    entering = raw.transactions.where(in_window).withColumn("sign", F.lit(1))
+    measures = _net_effect(entering, raw.accounts)
     CustomerTable(warehouse, WINDOW).replace(measures, {"as_of": str(as_of), **mark_notes(until)})
 
 
@@ -65,13 +66,14 @@ def apply_changes(window: CustomerTable, changes: DataFrame, position: dict[str,
 def _net_effect(signed: DataFrame, accounts: DataFrame) -> DataFrame:
     """What transactions that enter the window (``sign`` 1) or leave it (-1) add per customer."""
     amount, sign = F.col("importo"), F.col("sign")
+    signed_amount = F.when(sign > 0, amount).otherwise(-amount)
     return by_customer(
         signed,
         owned(accounts),
         sums={
             "num_movimenti_12m": F.sum(sign),
-            "tot_entrate_12m": sum_if(amount > 0, F.when(sign > 0, amount).otherwise(-amount)),
-            "tot_uscite_12m": sum_if(amount < 0, F.when(sign > 0, amount).otherwise(-amount)),
+            "tot_entrate_12m": sum_if(amount > 0, signed_amount),
+            "tot_uscite_12m": sum_if(amount < 0, signed_amount),
         },
         maxima={LAST_DAY: F.max(F.when(sign > 0, F.col("data_operazione")))},
     )

@@ -1,4 +1,4 @@
-"""What the marts get wrong by taking raw rows as they are: stray codes, revisions, a stale register."""
+"""What the marts miss by taking raw rows as they are: stray codes, revisions, a stale register."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -73,9 +73,8 @@ def register_log_check(customers: DataFrame, changes: DataFrame, as_of: date) ->
     logged = last_changes(changes.where(day_of("variato_il") <= as_of))
     registered = customers.select("cliente_id", F.struct(*CUSTOMERS).alias("registered"))
     present = F.isnotnull("registered")
-    differing = F.concat_ws(
-        ",", *(F.when(~F.col(name).eqNullSafe(F.col(f"registered.{name}")), name) for name in CUSTOMERS)
-    )
+    differs = {name: ~F.col(name).eqNullSafe(F.col(f"registered.{name}")) for name in CUSTOMERS}
+    differing = F.concat_ws(",", *(F.when(condition, name) for name, condition in differs.items()))
     faults = {
         "NOT_DELETED": P.is_deletion() & present,
         "NOT_REGISTERED": ~P.is_deletion() & ~present,
@@ -92,7 +91,9 @@ def register_log_check(customers: DataFrame, changes: DataFrame, as_of: date) ->
 def run_code_variant_audit(spark: SparkSession, source: str) -> DataFrame:
     """The misspelt codes that exact matching misses, with the rows that they affect."""
     raw = RawLayer(spark, source)
-    return code_variant_audit({name: raw.read(name).select(c) for name, c in CODED_COLUMNS.items()})
+    return code_variant_audit(
+        {table: raw.read(table).select(columns) for table, columns in CODED_COLUMNS.items()}
+    )
 
 
 def run_revision_impact(spark: SparkSession, source: str) -> DataFrame:

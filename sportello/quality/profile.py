@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportello.functions.aggregates import zero_filled
+from sportello.functions.aggregates import named, zero_filled
 from sportello.operators.frames import one_row_each, stack
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import EXTRACT_TABLES
@@ -23,18 +23,15 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "frequenza_massima": F.max(F.when(present, rows)),
         "num_unici": F.count_if(present & (rows == 1)),
     }
-    profile = (
-        _value_frequencies(tables, columns)
-        .groupBy("column")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-    )
+    profile = _value_frequencies(tables, columns).groupBy("column").agg(*named(figures))
     names = profile.sparkSession.range(0, 1, numPartitions=1).select(
         one_row_each(
             dict(column=number, tabella=table, colonna=column)
             for number, (table, column) in enumerate(columns)
         )
     )
-    return names.join(profile, "column", "left").select("tabella", "colonna", *zero_filled(*figures))
+    every_column = names.join(profile, "column", "left")
+    return every_column.select("tabella", "colonna", *zero_filled(*figures))
 
 
 def _value_frequencies(

@@ -31,4 +31,6 @@ WITH counts AS (
     FROM reclami r LEFT JOIN clienti c USING (cliente_id)
 )
 SELECT tabella, regola, num_righe, num_violazioni
-FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (tabella, num_righe)) INTO NAME regola VALUE num_violazioni)
+FROM (
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (tabella, num_righe)) INTO NAME regola VALUE num_violazioni
+)

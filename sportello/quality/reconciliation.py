@@ -29,16 +29,18 @@ def orphan_transactions(
     transactions themselves need no shuffle.
     """
     used = transactions.select("conto_id").dropna().distinct()
-    unknown = used.join(accounts, "conto_id", "left_anti").withColumn("motivo", F.lit("UNKNOWN_ACCOUNT"))
-    ownerless = lookup(accounts, customers.select("cliente_id"), ["cliente_id"], "left_anti").select(
-        "conto_id",
-        "cliente_id",
-        F.when(F.isnull("cliente_id"), "NO_OWNER").otherwise("UNKNOWN_OWNER").alias("motivo"),
+    unknown = used.join(accounts, "conto_id", "left_anti")
+    ownerless = lookup(accounts, customers.select("cliente_id"), ["cliente_id"], "left_anti")
+    owner_fault = F.when(F.isnull("cliente_id"), "NO_OWNER").otherwise("UNKNOWN_OWNER")
+    broken_links = stack(
+        [
+            unknown.withColumn("motivo", F.lit("UNKNOWN_ACCOUNT")),
+            ownerless.select("conto_id", "cliente_id", owner_fault.alias("motivo")),
+        ]
     )
-    broken_links = measured(stack([unknown, ownerless]))
     reason = F.when(F.isnull("conto_id"), "NO_ACCOUNT_ID").otherwise(F.col("motivo"))
     return (
-        lookup(transactions, broken_links, ["conto_id"], "left")
+        lookup(transactions, measured(broken_links), ["conto_id"], "left")
         .where(reason.isNotNull())
         .select(
             "movimento_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sportello import codes
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
+from sportello.functions.aggregates import named
 from sportello.operators.frames import one_row_each, stack
 from sportello.operators.joins import lookup
 from sportello.session import in_parallel
@@ -97,10 +98,7 @@ def _violations(table: str, rows: DataFrame, rules: Mapping[str, Column]) -> Dat
 
 def _report(table: str, rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """Evaluate all `counts` in one pass and give each its row of the report."""
-    totals = rows.agg(
-        F.count("*").alias("rows"), *(count.alias(rule) for rule, count in counts.items())
-    )
-    return totals.select(
+    return rows.agg(F.count("*").alias("rows"), *named(counts)).select(
         one_row_each(
             dict(tabella=table, regola=rule, num_righe=F.col("rows"), num_violazioni=F.col(rule))
             for rule in counts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sportello import codes
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
+from sportello.functions.aggregates import named
 from sportello.functions.dates import trailing_months
 from sportello.operators.frames import one_row_each
 from sportello.operators.owners import by_segment_and_month, owned
@@ -56,19 +57,17 @@ def approx_channel_overlap(transactions: DataFrame, accounts: DataFrame, as_of:
     Theta sketches can be intersected as well as merged, so five of them answer all ten pairs.
     """
     channels = sorted(codes.CHANNELS)
-    recent = transactions.where(
-        P.is_completed() & trailing_months("data_operazione", as_of) & F.col("canale").isin(channels)
-    )
+    used = {channel: F.bool_or(F.col("canale") == channel) for channel in channels}
+    users = {
+        channel: F.theta_sketch_agg(F.when(F.col(channel), F.col("cliente_id")), LOG2_ENTRIES)
+        for channel in channels
+    }
     sketches = (
-        recent.groupBy("conto_id")
-        .agg(*(F.bool_or(F.col("canale") == channel).alias(channel) for channel in channels))
+        transactions.where(P.is_completed() & trailing_months("data_operazione", as_of))
+        .groupBy("conto_id")
+        .agg(*named(used))
         .join(owned(accounts), "conto_id")
-        .agg(
-            *(
-                F.theta_sketch_agg(F.when(F.col(used), F.col("cliente_id")), LOG2_ENTRIES).alias(used)
-                for used in channels
-            )
-        )
+        .agg(*named(users))
     )
     pairs = one_row_each(
         dict(

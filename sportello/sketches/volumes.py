@@ -1,6 +1,8 @@
 """Estimates of debit sizes and of the busiest accounts, in one pass over the transactions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello import codes
@@ -9,6 +11,8 @@ from sportello.functions.dates import month_of
 from sportello.sources.raw import RawLayer
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A KLL sketch of this size misplaces a rank by less than 0.15% of the rows, 99 times in 100.
+KLL_SIZE = 2000
 
 # A frequent-items sketch that tracks k accounts miscounts any of them by at most 2.7 N / k rows.
 COUNTERS_PER_HEAVY_ACCOUNT = 12
@@ -16,15 +20,23 @@ COUNTERS_PER_HEAVY_ACCOUNT = 12
 MERGE_FAN_IN = 256
 
 
-def approx_debit_quantiles(transactions: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Median and tail debits per month and channel, each within 1/`accuracy` of its true rank."""
-    quantiles = F.percentile_approx(-F.col("importo"), list(QUANTILES.values()), accuracy)
+def approx_debit_quantiles(transactions: DataFrame) -> DataFrame:
+    """Median and tail debits per month and channel.
+
+    The sketch holds whole cents, so every estimate is exactly the size of a real debit.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("importo") * -100).cast("long"), KLL_SIZE)
+
+    def debit_at(rank: float) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank))
+        return (cents * Decimal("0.01")).cast(transactions.schema["importo"].dataType)
+
     return (
         transactions.where(P.is_spend() & P.is_dated())
         .groupBy(month_of("data_operazione").alias("mese"), "canale")
         .agg(
             F.count("*").alias("num_spese"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
+            *(debit_at(rank).alias(name) for name, rank in QUANTILES.items()),
         )
     )
 

@@ -2,20 +2,24 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from sportello.sources.warehouse import Warehouse
 
 
 def publish_views(warehouse: Warehouse, database: str, tables: Iterable[str]) -> None:
     """Point the view ``database.TABLE`` at the current files of each table."""
     for table in tables:
-        columns = ", ".join(
-            f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in warehouse.read(table).dtypes
-        )
         scans = [f"SELECT * FROM parquet.{_quoted(path)}" for path in warehouse.paths(table)]
-        body = " UNION ALL ".join(scans) or f"SELECT {columns} WHERE false"
+        body = " UNION ALL ".join(scans) or _no_rows_like(warehouse.read(table))
         view = ".".join(_quoted(part) for part in (*database.split("."), table))
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
 
 
+def _no_rows_like(table: DataFrame) -> str:
+    columns = [f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in table.dtypes]
+    return f"SELECT {', '.join(columns)} WHERE false"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -39,7 +39,9 @@ class Commit:
 
     def folders(self, partitions: Collection[int] | None = None) -> dict[str, int]:
         every = self.kept | self.written
-        return {name: part for name, part in every.items() if partitions is None or part in partitions}
+        if partitions is None:
+            return every
+        return {name: part for name, part in every.items() if part in partitions}
 
 
 class Write(NamedTuple):

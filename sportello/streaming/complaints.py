@@ -60,7 +60,8 @@ def _risk_alerts(days: DataFrame) -> DataFrame:
     high_since = reached("grave_so_far", rules.HIGH_RISK_COMPLAINTS)
     medium_since = reached("all_so_far", rules.MEDIUM_RISK_COMPLAINTS)
     return (
-        days.withColumns({f"{count}_so_far": F.sum(count).over(so_far) for count in ("all", "grave")})
+        days.withColumn("all_so_far", F.sum("all").over(so_far))
+        .withColumn("grave_so_far", F.sum("grave").over(so_far))
         .groupBy("cliente_id")
         .agg(
             risk.alias("churn_risk_reclami"),
@@ -88,8 +89,9 @@ def stream_complaints_after_rejections(
     causes = LiveTable(warehouse, COMPLAINT_CAUSES, ["reclamo_id", "cliente_id", "data_reclamo"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rejected = with_owner(batch.where(F.isnull("reclamo_id")).drop("cliente_id"), owned(accounts))
-        events = _merge_events(batch.where(F.isnotnull("reclamo_id")).unionByName(rejected))
+        is_complaint = F.isnotnull("reclamo_id")
+        rejected = with_owner(batch.where(~is_complaint).drop("cliente_id"), owned(accounts))
+        events = _merge_events(batch.where(is_complaint).unionByName(rejected))
         added = timeline.append(events, batch_id)
         touched = timeline.touched_by(added, ["cliente_id"])
         causes.upsert(_changed_causes(touched, added.rows, within_days), batch_id)
@@ -106,7 +108,7 @@ def stream_complaints_after_rejections(
 
 
 def _merge_events(events: DataFrame) -> DataFrame:
-    """One row per complaint, and one without ``reclamo_id`` for a customer's rejections of a day."""
+    """One row per complaint, and one without ``reclamo_id`` per customer and day of rejections."""
     return events.groupBy("cliente_id", "day", "reclamo_id").agg(
         F.sum("rejections").alias("rejections"), total("amount").alias("amount")
     )

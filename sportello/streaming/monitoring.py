@@ -37,7 +37,10 @@ def stream_channel_rejection_rates(transactions: DataFrame, warehouse: Warehouse
     rates = LiveTable(warehouse, REJECTION_RATES, ["inizio", "canale"])
     windows = (
         transactions.groupBy(F.window("registrato_il", "24 hours", "6 hours"), "canale")
-        .agg(F.count("*").alias("num_movimenti"), F.count_if(P.is_rejected()).alias("num_rifiutati"))
+        .agg(
+            F.count("*").alias("num_movimenti"),
+            F.count_if(P.is_rejected()).alias("num_rifiutati"),
+        )
         .select(
             F.col("window.start").alias("inizio"),
             F.col("window.end").alias("fine"),
@@ -156,7 +159,7 @@ def _moved_waits(known: list[DataFrame], added: DataFrame, recent: DataFrame) ->
     """The starts of waits among `added` statuses, and the ends of any among `recent` ones."""
     started = added.where("pending").select("movimento_id", F.col("at").alias("in_attesa_dal"))
     starts = _earliest_bounds(stack([*known, started]).drop("risolto_il"))
-    outcomes = recent.where(~F.col("pending")).select("movimento_id", F.col("at").alias("risolto_il"))
+    outcomes = recent.where(~F.col("pending")).drop("pending").withColumnRenamed("at", "risolto_il")
     in_time = F.col("risolto_il") >= F.col("in_attesa_dal")
     ended = lookup(outcomes, starts, ["movimento_id"]).where(in_time)
     return _earliest_bounds(stack([started, ended]))

@@ -3,6 +3,7 @@
 One account, one customer and one transaction id each hold a large share of their table's rows.
 """
 
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -22,7 +23,10 @@ EDGES = [
     ).split()
     for shift in (-1, 0, 1)
 ]
-AMOUNTS = ["-10", "10", "-10", "-25.5", "-0.01", "0", "1500", "-3000", "-9999999999999.99", None]
+# Customers with an account of the same id and a single transaction, on one of the edges.
+ONE_OFF_IDS = range(500, 500 + len(EDGES))
+
+AMOUNTS = ["-10", "10", "-10", "-25.5", "-0.01", "0", "1500", "-3000", "-9999999999999999.99", None]
 ASSETS = ["500000", "499999.99", "100000", "100000", "99999.99", "10000", "12.5", "0", "-1", None]
 
 
@@ -30,8 +34,9 @@ def awkward_bank(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every raw table."""
     random = Random(seed)
     return {
-        "clienti": [_profile(random, customer) for customer in CUSTOMER_IDS],
-        "conti": [_account(random, account) for account in ACCOUNT_IDS],
+        "clienti": [_profile(random, customer) for customer in (*CUSTOMER_IDS, *ONE_OFF_IDS)],
+        "conti": [_account(random, account) for account in ACCOUNT_IDS]
+        + [{"conto_id": number, "cliente_id": number} for number in ONE_OFF_IDS],
         "movimenti": _with_repeats(random, _transactions(random)),
         "reclami": _with_repeats(random, [_complaint(random) for _ in range(220)]),
         "pacchetti": [_package(random, package) for package in range(1, 8)],
@@ -53,7 +58,8 @@ def _code(random: Random, *values: str) -> str | None:
 
 
 def _day(random: Random) -> date:
-    return random.choice([random.choice(EDGES), date(2022, 1, 1) + timedelta(random.randrange(1000))])
+    any_day = date(2022, 1, 1) + timedelta(random.randrange(1000))
+    return random.choice([random.choice(EDGES), any_day])
 
 
 def _maybe(random: Random, value):
@@ -70,13 +76,14 @@ def _customer_id(random: Random) -> int:
 
 
 def _profile(random: Random, customer: int) -> dict:
+    address = _code(random, f"C{random.randrange(25)}@example.com")
     return {
         "cliente_id": customer,
         "nome": random.choice(["Èva", " èVA", "Eva", "Ugo", "", None]),
         "cognome": random.choice(["Prova", "PROVA ", "D'Esempio", None]),
         "data_nascita": _maybe(random, date(random.choice([1900, 1960, 1985, 2001, 2070]), 12, 31)),
         "regione": _code(random, "Nord", "Sud"),
-        "email": random.choice(["none@example.com", _code(random, f"C{random.randrange(25)}@example.com")]),
+        "email": random.choice(["none@example.com", address]),
         "stato": _code(random, "ATTIVO", "ATTIVO", "SOSPESO", "CHIUSO"),
         "segmento": _code(random, "RETAIL", "RETAIL", "PRIVATE"),
         "pacchetto_id": random.choice([1, 1, 1, 1, 2, 3, 4, 99, None]),
@@ -88,9 +95,10 @@ def _profile(random: Random, customer: int) -> dict:
 
 
 def _account(random: Random, account: int) -> dict:
+    owner = _maybe(random, _customer_id(random))
     return {
         "conto_id": account,
-        "cliente_id": HOT_CUSTOMER if account == HOT_ACCOUNT else _maybe(random, _customer_id(random)),
+        "cliente_id": HOT_CUSTOMER if account == HOT_ACCOUNT else owner,
         "stato": _code(random, "ATTIVO", "BLOCCATO", "CHIUSO"),
         "saldo": _maybe(random, random.choice(["0", "-500", "-500.01", "10", "10000", "25000"])),
         "fido_accordato": random.choice(["0", "500", "3000", None]),
@@ -99,53 +107,56 @@ def _account(random: Random, account: int) -> dict:
 
 
 def _transactions(random: Random) -> list[dict]:
-    rows = []
-    for _ in range(1800):
-        day = _day(random)
-        quiet_account = ACCOUNT_IDS[int(len(ACCOUNT_IDS) * random.random() ** 3)]
-        rows.append(
-            {
-                "movimento_id": random.choice([HOT_TRANSACTION, *random.choices(range(900), k=3)]),
-                "conto_id": random.choice([HOT_ACCOUNT] * 6 + [quiet_account] * 11 + [999, None]),
-                "data_operazione": _maybe(random, day),
-                "tipo_operazione": _code(random, *codes.TYPES[:5], codes.CARD_PAYMENT),
-                "categoria": _code(random, "FOOD", "HOME", "Zoo", "Èlite", "HOME", "INVESTMENT"),
-                "canale": _code(random, *codes.CHANNELS, "SISTEMA"),
-                "importo": random.choices(AMOUNTS, [20, 20, 20, 20, 5, 3, 10, 3, 0.3, 6])[0],
-                "stato": _code(random, *["COMPLETATO"] * 5, "RIFIUTATO", "IN_ATTESA"),
-                "registrato_il": _instant(random, day + timedelta(random.choice([0] * 6 + [3, 8, 31]))),
-            }
-        )
+    patterns = [*_monthly_series(random), *_own_transfers(random), *_single_payments()]
+    return [_transaction(random) for _ in range(1800)] + [
+        {
+            "movimento_id": 1000 + number,
+            "conto_id": account,
+            "data_operazione": day,
+            "tipo_operazione": kind,
+            "importo": amount,
+            "stato": "COMPLETATO",
+            "registrato_il": _instant(random, day),
+        }
+        for number, (account, day, kind, amount) in enumerate(patterns)
+    ]
+
+
+def _transaction(random: Random) -> dict:
+    day, delay = _day(random), timedelta(random.choice([0] * 6 + [3, 8, 31]))
+    other_account = ACCOUNT_IDS[int(len(ACCOUNT_IDS) * random.random() ** 3)]
+    return {
+        "movimento_id": random.choice([HOT_TRANSACTION, *random.choices(range(900), k=3)]),
+        "conto_id": random.choice([HOT_ACCOUNT] * 6 + [other_account] * 11 + [999, None]),
+        "data_operazione": _maybe(random, day),
+        "tipo_operazione": _code(random, *codes.TYPES[:5], codes.CARD_PAYMENT),
+        "categoria": _code(random, "FOOD", "HOME", "Zoo", "Èlite", "HOME", "INVESTMENT"),
+        "canale": _code(random, *codes.CHANNELS, "SISTEMA"),
+        "importo": random.choices(AMOUNTS, [20, 20, 20, 20, 5, 3, 10, 3, 0.3, 6])[0],
+        "stato": _code(random, *["COMPLETATO"] * 5, "RIFIUTATO", "IN_ATTESA"),
+        "registrato_il": _instant(random, day + delay),
+    }
+
+
+def _monthly_series(random: Random) -> Iterator[tuple]:
+    """Salaries and subscriptions that skip a month now and then."""
     for account in random.sample(ACCOUNT_IDS, 24):
-        kind, amount = random.choice([(codes.SALARY, "1500"), (None, "-9.99")])
-        first = _day(random)
-        for day in (add_months(first, month) for month in range(12) if random.random() < 0.8):
-            rows.append(
-                {
-                    "movimento_id": 1000 + len(rows),
-                    "conto_id": account,
-                    "data_operazione": day,
-                    "tipo_operazione": kind,
-                    "importo": amount,
-                    "stato": "COMPLETATO",
-                    "registrato_il": _instant(random, day),
-                }
-            )
+        first, payment = _day(random), random.choice([(codes.SALARY, "1500"), (None, "-9.99")])
+        for month in range(12):
+            if random.random() < 0.8:
+                yield account, add_months(first, month), *payment
+
+
+def _own_transfers(random: Random) -> Iterator[tuple]:
     for _ in range(150):
-        kind, amount = random.choice([(codes.TRANSFER_IN, "40"), (codes.TRANSFER_OUT, "-40")])
-        day = random.choice(EDGES[-6:])
-        rows.append(
-            {
-                "movimento_id": 1000 + len(rows),
-                "conto_id": random.choice([HOT_ACCOUNT, random.choice(ACCOUNT_IDS[:30])]),
-                "data_operazione": day,
-                "tipo_operazione": kind,
-                "importo": amount,
-                "stato": "COMPLETATO",
-                "registrato_il": _instant(random, day),
-            }
-        )
-    return rows
+        account = random.choice([HOT_ACCOUNT, random.choice(ACCOUNT_IDS[:30])])
+        leg = random.choice([(codes.TRANSFER_IN, "40"), (codes.TRANSFER_OUT, "-40")])
+        yield account, random.choice(EDGES[-6:]), *leg
+
+
+def _single_payments() -> Iterator[tuple]:
+    for account, day in zip(ONE_OFF_IDS, EDGES):
+        yield account, day, codes.WITHDRAWAL, "-10"
 
 
 def _complaint(random: Random) -> dict:
@@ -168,7 +179,7 @@ def _package(random: Random, package: int) -> dict:
         "segmento": random.choice(["RETAIL", "PRIVATE", None]),
         "canone_mensile": random.choice(["0", "4.99", "60", None]),
         "cashback_pct": random.choice(["0.5", "0.3333", "1.25", None]),
-        "data_lancio": random.choice([None, "2020-01-31", "2024-08-30", "2024-08-30", "2024-11-01"]),
+        "data_lancio": random.choice([None, "2020-01-31", "2024-08-30", "2024-11-01"]),
     }
 
 
@@ -197,4 +208,4 @@ def _line(random: Random, number: int) -> dict:
     ]
     line = ";".join(good if random.random() < 0.7 else random.choice(bad) for good, *bad in forms)
     line = random.choice([line] * 12 + [None, "", "   ", "\t", line[:15], ";" * 7])
-    return {"riga_id": number, "nome_file": random.choice(["a.txt", "a.txt", "b.txt"]), "riga": line}
+    return {"riga_id": number, "nome_file": f"{random.choice('aab')}.txt", "riga": line}

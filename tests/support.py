@@ -65,10 +65,9 @@ def write_bank(folder: Path, **tables: Iterable[Mapping]) -> str:
 def query(source: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the raw tables of a folder."""
     connection = duckdb.connect()
-    for table in RAW_TABLES:
-        path = Path(source, f"{table}.parquet")
+    for path in Path(source).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.execute(sql)
 
 
@@ -108,7 +107,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at_commit(table: str, after: int = 0) -> Iterator[None]:
-    """Expect the enclosed job to die between writing `table` and committing it, `after` commits in."""
+    """Expect a job to die between writing `table` and committing it, `after` good commits."""
     create_text, commits = Folder.create_text, count()
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:

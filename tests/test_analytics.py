@@ -14,7 +14,8 @@ def test_gini_equals_the_mean_difference_over_all_pairs(spark, tmp_path):
     random = Random(3)
     holdings = [random.choice([1, 1, 50, 50, 70_000, random.randrange(1, 999)]) for _ in range(205)]
     rows = [dict(cliente_id=number, aum=aum) for number, aum in enumerate([*holdings, 0, -5, None])]
-    (result,) = customer_value.run_aum_concentration(spark, write_bank(tmp_path, clienti=rows)).collect()
+    source = write_bank(tmp_path, clienti=rows)
+    (result,) = customer_value.run_aum_concentration(spark, source).collect()
 
     differences = sum(abs(a - b) for a in holdings for b in holdings)
     assert result.gini == pytest.approx(differences / (2 * len(holdings) * sum(holdings)))
@@ -44,7 +45,9 @@ def test_own_transfers_form_as_many_pairs_as_any_assignment(spark, tmp_path):
 def test_cashback_loses_its_fractions_of_a_cent_in_one_step(spark, tmp_path):
     # The first cashback is 0.00499999 euros, which would reach a cent by way of six places.
     cases = [("-0.01", "49.9999", "0.00"), ("-1", "0.5", "0.01"), ("1", "0.5", "-0.01")]
-    payment = dict(data_operazione="2024-05-01", stato="COMPLETATO", tipo_operazione="PAGAMENTO_CARTA")
+    payment = dict(
+        data_operazione="2024-05-01", stato="COMPLETATO", tipo_operazione="PAGAMENTO_CARTA"
+    )
     source = write_bank(
         tmp_path,
         pacchetti=[dict(pacchetto_id=n, cashback_pct=case[1]) for n, case in enumerate(cases)],

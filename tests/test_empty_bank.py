@@ -1,4 +1,4 @@
-"""Jobs that derive parameters from the data, or that iterate, must also cope with no data at all."""
+"""Jobs that derive parameters from the data, or that iterate, must cope without any data."""
 
 import pytest
 

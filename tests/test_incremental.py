@@ -61,7 +61,8 @@ def test_monthly_refresh_survives_a_stop_between_its_two_tables(spark, awkward,
     with stopped_at_commit(monthly_refresh.MONTHLY_FLOWS):
         monthly_refresh.refresh_monthly_flows(raw, warehouse, until=datetime(2024, 8, 24))
     for _ in range(2):
-        flows = monthly_refresh.run_monthly_flows_incremental_refresh(spark, awkward, warehouse.root)
+        monthly_refresh.refresh_monthly_flows(raw, warehouse)
+        flows = warehouse.read(monthly_refresh.MONTHLY_FLOWS)
         assert_matches_definition(flows, "monthly_flows_incremental_refresh", awkward)
 
 
@@ -108,8 +109,8 @@ def test_refreshed_customer_360_equals_a_rebuild(spark, awkward, warehouse, tmp_
 
 
 def test_customer_refresh_leaves_untouched_customers_alone(spark, warehouse, tmp_path):
-    raw = small_bank(spark, tmp_path, (1, "2024-05-01", "2024-05-01"), (2, "2024-08-29", "2024-08-29"))
-    mart = CustomerTable(warehouse, "mart")
+    old, new = (1, "2024-05-01", "2024-05-01"), (2, "2024-08-29", "2024-08-29")
+    raw, mart = small_bank(spark, tmp_path, old, new), CustomerTable(warehouse, "mart")
     customer_refresh.build_customer_360(raw, mart, EXTRACT_DATE, datetime(2024, 8, 1))
     built = dict(mart.read().select("cliente_id", "etl_loaded_at").collect())
     customer_refresh.refresh_customer_360(raw, mart)

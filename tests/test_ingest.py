@@ -80,10 +80,11 @@ def test_the_change_log_can_be_applied_again_after_a_stop(spark, awkward, wareho
 
 
 def test_history_continues_over_idle_changes_and_breaks_at_a_deletion(spark, tmp_path):
-    log = [(1, "I", "A"), (2, "U", "A"), (3, "U", "X"), (3, "U", "B"), (4, "D", None), (5, "U", "B")]
+    days = [date(2024, 1, day) for day in (1, 2, 3, 3, 4, 5)]
+    log = zip(days, "IUUUDU", ["A", "A", "X", "B", None, "B"])
     changes = [
-        dict(variazione_id=n, cliente_id=1, variato_il=f"2024-01-0{day}", operazione=op, segmento=to)
-        for n, (day, op, to) in enumerate(log)
+        dict(variazione_id=number, cliente_id=1, variato_il=day, operazione=kind, segmento=segment)
+        for number, (day, kind, segment) in enumerate(log)
     ]
     source = write_bank(tmp_path, clienti_variazioni=changes)
     history = change_log.run_customer_profile_history(spark, source).orderBy("versione")

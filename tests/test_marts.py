@@ -117,8 +117,8 @@ def test_table(built, table):
 
 
 def test_enriched_transactions_leave_out_cancelled_rows_and_orphans(built):
-    enriched = built.read("stg_movimenti_arricchiti").select("movimento_id", "cliente_id", "regione")
-    assert as_lines(enriched) == ["1,1,Lazio", "2,1,Lazio", "3,1,Lazio", "5,2,Puglia", "6,4,Lazio"]
+    rows = built.read("stg_movimenti_arricchiti").select("movimento_id", "cliente_id", "regione")
+    assert as_lines(rows) == ["1,1,Lazio", "2,1,Lazio", "3,1,Lazio", "5,2,Puglia", "6,4,Lazio"]
 
 
 def test_customer_360_fills_complaints_with_zero_but_not_activity(built):

@@ -99,12 +99,12 @@ def test_inactivity_prediction_ignores_the_months_that_it_predicts(spark, awkwar
     def is_later(row: dict) -> bool:
         return (row["data_operazione"] or date.min) > date(2024, 2, 29)
 
+    def probabilities(source: str) -> dict[int, float]:
+        scored = propensity.run_inactivity_prediction(spark, source)
+        return dict(scored.select("cliente_id", "probabilita").collect())
+
     silent = altered("movimenti", is_later, data_operazione=None)
-    first, second = (
-        dict(propensity.run_inactivity_prediction(spark, source)["cliente_id", "probabilita"].collect())
-        for source in (awkward, silent)
-    )
-    assert first == pytest.approx(second)
+    assert probabilities(awkward) == pytest.approx(probabilities(silent))
 
 
 def test_behaviour_segments_are_compact(spark, sample):
@@ -114,7 +114,7 @@ def test_behaviour_segments_are_compact(spark, sample):
     means = np.array([shares[groups == group].mean(axis=0) for group in range(5)])
     distances = ((shares[:, None] - means[None]) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == groups).mean() >= 0.98
-    assert ((shares - means[groups]) ** 2).sum() <= 0.45 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert ((shares - means[groups]) ** 2).sum() <= 0.45 * len(shares) * shares.var(axis=0).sum()
 
 
 def test_behaviour_shares_are_exact_and_decide_the_group(cluster_spark, awkward):
@@ -149,7 +149,8 @@ def test_category_fill_keeps_every_row_and_every_label(cluster_spark, awkward):
 
 def test_no_version_of_a_transaction_reveals_its_category(spark, tmp_path):
     versions = [dict(movimento_id=1, categoria="FOOD")] * 9 + [dict(movimento_id=1)]
-    filled = imputation.run_transaction_category_fill(spark, write_bank(tmp_path, movimenti=versions))
+    source = write_bank(tmp_path, movimenti=versions)
+    filled = imputation.run_transaction_category_fill(spark, source)
     assert [row.categoria_prevista for row in filled.collect()] == [None] * 10
 
 
@@ -195,7 +196,8 @@ def test_most_customers_find_their_package_among_the_suggestions(spark, sample):
         SELECT count(*) FROM clienti JOIN pacchetti USING (pacchetto_id)
         WHERE coalesce(data_lancio <= '2024-08-30', true)
     """
-    assert suggestions.where("gia_sottoscritto").count() >= 0.82 * query(sample, holders).fetchone()[0]
+    found = suggestions.where("gia_sottoscritto").count()
+    assert found >= 0.82 * query(sample, holders).fetchone()[0]
 
 
 def test_suggestions_are_filled_up_with_launched_packages_nobody_holds(cluster_spark, tmp_path):
@@ -240,10 +242,11 @@ def test_volume_backtest_ignores_the_months_that_it_forecasts(cluster_spark, awk
 
 
 def test_a_transaction_is_anomalous_only_for_the_customer_it_is_unusual_for(spark, tmp_path):
-    coffee = dict(tipo_operazione="PAGAMENTO_CARTA", canale="POS", importo=-2, registrato_il="2024-05-01 08:00")
-    wire = dict(tipo_operazione="BONIFICO_OUT", canale="WEB", importo=-9000, registrato_il="2024-05-01 03:00")
-    habits = [dict(coffee, conto_id=1)] * 200 + [dict(wire, conto_id=2)] * 200
-    probes = [dict(wire, conto_id=1), dict(wire, conto_id=2), dict(coffee, conto_id=1, canale="ATM")]
+    traits = ("tipo_operazione", "canale", "importo", "registrato_il")
+    coffee = dict(zip(traits, ("PAGAMENTO_CARTA", "POS", -2, "2024-05-01 08:00")), conto_id=1)
+    wire = dict(zip(traits, ("BONIFICO_OUT", "WEB", -9000, "2024-05-01 03:00")), conto_id=2)
+    habits = [coffee, wire] * 200
+    probes = [dict(wire, conto_id=1), wire, dict(coffee, canale="ATM")]
     source = write_bank(
         tmp_path,
         clienti=[dict(cliente_id=n) for n in (1, 2)],

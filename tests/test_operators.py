@@ -51,7 +51,8 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
 
 def test_accumulate_equals_a_window_over_the_whole_group(spark):
     random = Random(1)
-    rows = [(random.choice("aab") if at % 9 else None, at, random.choice([None, 1, 5])) for at in range(400)]
+    keys, values = random.choices(["a", "a", "b", None], k=400), random.choices([None, 1, 5], k=400)
+    rows = list(zip(keys, range(400), values))
     frame = spark.createDataFrame(rows, "key string, at long, value long")
     value = F.col("value")
     result = accumulate(

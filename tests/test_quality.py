@@ -32,7 +32,8 @@ def test_records_are_chained_by_identifiers_but_not_by_placeholders(spark, tmp_p
     ]
     twenty = [dict(cliente_id=100 + n, email="family@example.com") for n in range(20)]
     too_many = [dict(cliente_id=200 + n, email="none@example.com") for n in range(21)]
-    source = write_bank(tmp_path, clienti=[*chained, dict(cliente_id=4, email=""), *twenty, *too_many])
+    blank = dict(cliente_id=4, email="")
+    source = write_bank(tmp_path, clienti=[*chained, blank, *twenty, *too_many])
 
     persons = {row[0]: row[1:] for row in run_duplicate_customer_clusters(spark, source).collect()}
     assert persons[1] == persons[2] == persons[3] == (1, 3, 3)

@@ -35,9 +35,12 @@ def test_a_restart_builds_only_the_unfinished_table(spark, awkward, warehouse):
     assert len({warehouse.read(mart).first().etl_loaded_at for mart in marts}) == 1
 
     spark.sql("CREATE DATABASE marts")
-    counts = run_warehouse_rebuild(spark, awkward, warehouse.root, run_id="nightly", database="marts")
+    counts = run_warehouse_rebuild(
+        spark, awkward, warehouse.root, run_id="nightly", database="marts"
+    )
     assert_matches_definition(counts, "warehouse_rebuild_with_restart", awkward)
-    assert_matches_definition(spark.table(f"marts.{CUSTOMER_MART}"), "customer_360_rebuild", awkward)
+    published = spark.table(f"marts.{CUSTOMER_MART}")
+    assert_matches_definition(published, "customer_360_rebuild", awkward)
 
 
 def test_a_mart_waits_for_its_staging_tables(spark, awkward, warehouse):

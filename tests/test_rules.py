@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_engagement_status(check):
         (leap_day, 10, "ATTIVO"),
         (leap_day, 9, "POCO_ATTIVO"),
     ]
-    check(lambda *inputs: rules.engagement_status(*inputs, date(2024, 8, 30)), "d date, n long", cases)
+    check(partial(rules.engagement_status, as_of=date(2024, 8, 30)), "latest date, n long", cases)
 
 
 def test_performance_tier(check):

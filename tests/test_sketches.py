@@ -48,11 +48,10 @@ def test_channel_overlap_is_within_five_percent_of_the_union(bank):
 
 
 def test_channel_overlap_holds_with_more_customers_than_sketch_entries(spark):
-    accounts = spark.range(150_000).select(F.col("id").alias("conto_id"), F.col("id").alias("cliente_id"))
-    uses = spark.range(100_000).select("id", F.lit("APP")).union(
-        spark.range(50_000, 150_000).select("id", F.lit("ATM"))
-    )
-    transactions = uses.toDF("conto_id", "canale").withColumns(
+    accounts = spark.range(150_000).selectExpr("id AS conto_id", "id AS cliente_id")
+    app = spark.range(100_000).selectExpr("id AS conto_id", "'APP' AS canale")
+    atm = spark.range(50_000, 150_000).selectExpr("id AS conto_id", "'ATM' AS canale")
+    transactions = app.union(atm).withColumns(
         {"stato": F.lit("COMPLETATO"), "data_operazione": F.lit(EXTRACT_DATE)}
     )
     pairs = reach.approx_channel_overlap(transactions, accounts, EXTRACT_DATE).collect()
@@ -103,6 +102,6 @@ def test_heavy_accounts_are_all_found_and_light_ones_left_out(bank):
 def test_heavy_accounts_hold_with_more_accounts_than_counters(spark):
     number = F.col("id")
     account = F.when(number % 1000 == 1, -1).when(number % 2500 == 2, -2).otherwise(number)
-    transactions = spark.range(1_000_000).select(account.alias("conto_id"), F.lit("POS").alias("canale"))
+    transactions = spark.range(1_000_000).select(account, F.lit("POS")).toDF("conto_id", "canale")
     (heavy,) = volumes.approx_heavy_accounts(transactions).collect()
     assert heavy == ("POS", -1, 1_000_000, pytest.approx(1000, abs=250))

@@ -68,8 +68,8 @@ def test_a_single_file_is_replayed_once_in_several_batches(spark, awkward, wareh
 
 def test_a_late_payment_joins_two_runs_across_midnight(spark, warehouse, tmp_path):
     def bursts_after(*seconds: int) -> list[tuple]:
-        instants = [MIDNIGHT + timedelta(seconds=second) for second in seconds]
-        rows = [dict(conto_id=1, tipo_operazione="PAGAMENTO_CARTA", registrato_il=at) for at in instants]
+        payment = dict(conto_id=1, tipo_operazione="PAGAMENTO_CARTA")
+        rows = [dict(payment, registrato_il=MIDNIGHT + timedelta(seconds=at)) for at in seconds]
         source = deliver(tmp_path, "movimenti", rows)
         bursts = monitoring.run_stream_card_bursts(spark, source, warehouse.root).collect()
         return [((row.fine - row.inizio).seconds, row.num_pagamenti) for row in bursts]
