@@ -48,6 +48,11 @@ def outflows() -> Column:
     return sum_if(F.col("importo") < 0, F.col("importo"))
 
 
+def net_flow() -> Column:
+    """Sum of all amounts, null if there is none. Beside the two above it costs no third sum."""
+    return money(F.when(F.count("importo") > 0, inflows() + outflows()))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """Quotient as a double; null if either side is null or `whole` is zero."""
     part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))

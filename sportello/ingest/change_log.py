@@ -83,8 +83,9 @@ def customer_profile_history(changes: DataFrame) -> DataFrame:
 
 
 def _along_log(changes: DataFrame, **measures: Running) -> DataFrame:
-    """Running aggregates over each customer's changes, sorted a day at a time."""
-    return accumulate(changes, ["cliente_id"], "variato_il", day_of("variato_il"), **measures)
+    """Running aggregates over each customer's changes, sorted an hour at a time."""
+    hour = F.unix_date(day_of("variato_il")) * 24 + F.hour("variato_il")
+    return accumulate(changes, ["cliente_id"], "variato_il", hour, **measures)
 
 
 def run_customer_change_merge(

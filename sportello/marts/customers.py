@@ -15,6 +15,7 @@ from sportello.functions import rules
 from sportello.functions.aggregates import (
     count_by_values,
     inflows,
+    net_flow,
     outflows,
     ratio,
     sum_if,
@@ -70,7 +71,7 @@ def customer_transaction_kpis(
         "num_movimenti_12m": F.count("*"),
         "tot_entrate_12m": inflows(),
         "tot_uscite_12m": outflows(),
-        "saldo_netto_12m": total(amount),
+        "saldo_netto_12m": net_flow(),
     }
     products = {
         "num_stipendi": F.count_if(P.is_salary()),

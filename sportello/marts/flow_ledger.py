@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sportello.functions.aggregates import inflows, outflows, summed_again, total
+from sportello.functions.aggregates import inflows, net_flow, outflows, summed_again
 from sportello.functions.predicates import is_digital
 from sportello.operators.frames import stack
 from sportello.operators.owners import by_customer
@@ -27,7 +27,7 @@ def ledger_entries(
     flows = {
         "tot_entrate": inflows(),
         "tot_uscite": outflows(),
-        "flusso_netto": total("importo"),
+        "flusso_netto": net_flow(),
         "num_digitali": F.count_if(is_digital()),
     }
     sums = {"num_movimenti": F.count("*"), **flows}

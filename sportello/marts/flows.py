@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sportello import codes
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import count_by_values, inflows, money, outflows, ratio
+from sportello.functions.aggregates import count_by_values, inflows, net_flow, outflows, ratio
 from sportello.functions.dates import month_of
 from sportello.functions.rules import digital_share
 from sportello.operators.owners import with_customer
@@ -58,18 +58,17 @@ def monthly_segment_flows(
         "month_number": F.month("data_operazione").cast("long"),
         "year_month": month_of("data_operazione"),
     }[grain]
-    # Decimal sums are the costly part, so all five money measures derive from the same two.
-    credits, debits, amounts = inflows(), outflows(), F.count("importo")
+    amounts = F.count("importo")
     return (
         enriched.groupBy(month.alias("mese"), "segmento")
         .agg(
             F.count("*").alias("num_movimenti"),
             F.count_distinct("cliente_id").alias("num_clienti_attivi"),
-            credits.alias("tot_entrate"),
-            debits.alias("tot_uscite"),
-            money(F.when(amounts > 0, credits + debits)).alias("flusso_netto"),
-            ratio(credits + debits, amounts).alias("importo_medio"),
-            ratio(credits - debits, amounts).alias("valore_assoluto_medio"),
+            inflows().alias("tot_entrate"),
+            outflows().alias("tot_uscite"),
+            net_flow().alias("flusso_netto"),
+            ratio(net_flow(), amounts).alias("importo_medio"),
+            ratio(inflows() - outflows(), amounts).alias("valore_assoluto_medio"),
             *count_by_values("tipo_operazione", TYPE_COUNTS),
             *count_by_values("canale", CHANNEL_COUNTS),
             digital_share().alias("pct_digitale"),

@@ -8,7 +8,7 @@ from sportello.functions.aggregates import or_zero, total, total_or_zero
 from sportello.operators.frames import stack
 from sportello.operators.joins import lookup, measured
 from sportello.operators.owners import held_by
-from sportello.plans.rebuild import run_monthly_segment_flows_rebuild
+from sportello.plans.rebuild import FLOW_MART, run_monthly_segment_flows_rebuild
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
@@ -109,9 +109,14 @@ def run_orphan_transaction_quarantine(
 def run_flow_reconciliation(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the monthly mart and prove that every raw row and euro is accounted for."""
+    """Prove that every raw row and euro is in the monthly mart or left out for a known reason.
+
+    The mart that the warehouse holds is checked; if it holds none, one is built first.
+    """
     raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
-    mart = run_monthly_segment_flows_rebuild(spark, source, warehouse.root)
+    if not warehouse.exists(FLOW_MART):
+        run_monthly_segment_flows_rebuild(spark, source, warehouse.root)
+    mart = warehouse.read(FLOW_MART)
     months = flow_reconciliation(raw.transactions, raw.accounts, raw.customers, mart)
     # Stored before it is checked, so that a failed run leaves its evidence.
     stored = warehouse.replace(RECONCILIATION, months)

@@ -13,6 +13,7 @@ from sportello.sources.warehouse import Warehouse
 # A backlog is worked off in about this many micro-batches, none with more files than the maximum.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+PIECES_PER_BATCH = 4
 
 
 def read_feed(
@@ -21,25 +22,30 @@ def read_feed(
     """A raw table as a stream of Parquet files, with its declared schema.
 
     A folder is streamed in place, and files that land in it later are picked up. A table that is a
-    single file can never grow; it is cut once into pieces, kept in the warehouse, and replayed.
+    single file cannot grow; it is replayed from pieces.
     """
     folder = raw.path(table)
     if folder is None:
         raise ValueError("streams read folders of files, not catalog tables")
-    rows = raw.read(table)
     if raw.is_single_file(table):
-        pieces = f"feed_{table}"
-        if not warehouse.exists(pieces):
-            warehouse.replace(pieces, rows, maxRecordsPerFile=ceil(rows.count() / batches))
-        rows, (folder,) = warehouse.read(pieces), warehouse.paths(pieces)
-        # Files are streamed oldest first; this replays the pieces in the order of their rows.
-        Folder(raw.spark, folder).stamp_in_name_order("part-*")
-    files_per_batch = min(max(round(len(rows.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+        folder = _pieces(raw.read(table), warehouse, f"feed_{table}", batches * PIECES_PER_BATCH)
+    backlog = len(raw.spark.read.schema(ddl(table)).parquet(folder).inputFiles())
+    files_per_batch = min(max(ceil(backlog / batches), 1), MAX_FILES_PER_BATCH)
     reader = raw.spark.readStream.schema(ddl(table))
     # By default a file is ignored if it is a week older than the newest one seen.
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
+def _pieces(rows: DataFrame, warehouse: Warehouse, name: str, pieces: int) -> str:
+    """A folder with `rows` in at least so many files. They are cut once, and kept for restarts."""
+    if not warehouse.exists(name):
+        warehouse.replace(name, rows, maxRecordsPerFile=ceil(rows.count() / pieces))
+    (folder,) = warehouse.paths(name)
+    # Files are streamed oldest first; this replays the pieces in the order of their rows.
+    Folder(warehouse.spark, folder).stamp_in_name_order("part-*")
+    return folder
+
+
 def catch_up(
     stream: DataFrame,
     warehouse: Warehouse,

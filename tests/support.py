@@ -62,13 +62,18 @@ def write_bank(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def query(source: str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run SQL over the raw tables of a folder."""
-    connection = duckdb.connect()
-    for path in Path(source).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(path.stem)
-    return connection.execute(sql)
+def query(source: str, sql: str) -> list[tuple]:
+    """The rows of a SQL query over the raw tables of a folder."""
+    return _columns_and_rows(source, sql)[1]
+
+
+def _columns_and_rows(source: str, sql: str) -> tuple[list[str], list[tuple]]:
+    with duckdb.connect() as connection:
+        for path in Path(source).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -96,9 +101,9 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 
 def assert_matches_definition(result: DataFrame, name: str, source: str) -> None:
     """Hold a result to the SQL definition of that name, in columns and rows."""
-    expected = query(source, sql_definitions()[name])
-    assert result.drop("etl_loaded_at").columns == [column[0] for column in expected.description]
-    assert_same_rows(rows_of(result), expected.fetchall())
+    columns, rows = _columns_and_rows(source, sql_definitions()[name])
+    assert result.drop("etl_loaded_at").columns == columns
+    assert_same_rows(rows_of(result), rows)
 
 
 class Stopped(Exception):

@@ -1,4 +1,9 @@
-"""Every job that has a SQL definition returns exactly what the definition states."""
+"""Every job that has a SQL definition returns exactly what the definition states.
+
+The sample bank is run as a small one would be, and the awkward bank without any broadcast.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,15 +11,24 @@ from sportello.definitions import sql_definitions
 from sportello.jobs import all_jobs
 from tests.support import assert_matches_definition, sample_data
 
-JOBS = all_jobs()
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cluster_spark, awkward):
+    """The selected cases, running side by side: on so few rows one job leaves most cores idle."""
+    jobs = all_jobs()
+    banks = {"sample": (spark, sample_data("sf0.01")), "awkward": (cluster_spark, awkward)}
 
-@pytest.mark.parametrize("name", sql_definitions())
-def test_on_the_sample_bank(spark, name):
-    source = sample_data("sf0.001")
-    assert_matches_definition(JOBS[name](spark, source), name, source)
+    def compare(name: str, bank: str) -> None:
+        session, source = banks[bank]
+        assert_matches_definition(jobs[name](session, source), name, source)
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["bank"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("bank", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sql_definitions())
-def test_on_awkward_rows_without_broadcasts(cluster_spark, awkward, name):
-    assert_matches_definition(JOBS[name](cluster_spark, awkward), name, awkward)
+def test_job_matches_its_definition(comparisons, name, bank):
+    comparisons[name, bank].result()

@@ -102,7 +102,7 @@ def test_refreshed_customer_360_equals_a_rebuild(spark, awkward, warehouse, tmp_
     customer_refresh.refresh_customer_360(raw, mart)
     assert warehouse.paths("mart") == files
 
-    merged = query(awkward, sql_definitions()["customer_change_merge"]).fetchall()
+    merged = query(awkward, sql_definitions()["customer_change_merge"])
     register = [dict(zip(CUSTOMERS, row)) for row in merged]
     current = write_bank(tmp_path / "current", **{**bank, "clienti": register})
     assert_matches_definition(mart.read(), "customer_360_rebuild", current)

@@ -76,7 +76,7 @@ def test_classifier_ranks_held_out_rows_well(spark, sample, name):
 def test_classifier_scores_every_awkward_row(cluster_spark, awkward, name):
     job, _, sql = CLASSIFIERS[name]
     scored = rows_of(job(cluster_spark, awkward))
-    assert_same_rows([row[:-1] for row in scored], query(awkward, sql).fetchall())
+    assert_same_rows([row[:-1] for row in scored], query(awkward, sql))
     assert all(0 <= row[-1] <= 1 for row in scored)
 
 
@@ -129,7 +129,7 @@ def test_behaviour_shares_are_exact_and_decide_the_group(cluster_spark, awkward)
         WHERE m.stato = 'COMPLETATO' AND data_operazione >= '2023-08-30' AND cliente_id IS NOT NULL
         GROUP BY cliente_id
     """
-    assert_same_rows([row[:-1] for row in rows], query(awkward, shares).fetchall())
+    assert_same_rows([row[:-1] for row in rows], query(awkward, shares))
     assert len({row[1:] for row in rows}) == len({row[1:-1] for row in rows})
 
 
@@ -141,7 +141,7 @@ def test_categories_of_held_out_transactions_are_mostly_right(spark, sample):
 
 def test_category_fill_keeps_every_row_and_every_label(cluster_spark, awkward):
     filled = rows_of(imputation.run_transaction_category_fill(cluster_spark, awkward))
-    raw = query(awkward, "SELECT movimento_id, categoria FROM movimenti").fetchall()
+    raw = query(awkward, "SELECT movimento_id, categoria FROM movimenti")
     assert_same_rows([row[:2] for row in filled], raw)
     assert {row[2] for row in filled} <= {category for _, category in raw} - {None}
     assert all(final == (guess if own is None else own) for _, own, guess, final in filled)
@@ -161,14 +161,14 @@ def test_credit_scores_equal_an_ordinary_least_squares_fit(spark, awkward):
         SELECT cliente_id, score_credito, reddito_annuo, aum, 2024 - year(data_nascita) AS age
         FROM clienti WHERE reddito_annuo > 0 AND aum > 0 AND age BETWEEN 18 AND 110
         """,
-    ).fetchall()
+    )
     design = np.array([[1, log(income), log(aum), age] for _, _, income, aum, age in usable])
     scores = np.array([row[1] for row in usable], dtype=float)
     weights, *_ = np.linalg.lstsq(design[~np.isnan(scores)], scores[~np.isnan(scores)])
     fitted = {row[0]: float(value) for row, value in zip(usable, design @ weights)}
     expected = [
         (key, score, fitted.get(key), fitted.get(key) if score is None else float(score))
-        for key, score in query(awkward, "SELECT cliente_id, score_credito FROM clienti").fetchall()
+        for key, score in query(awkward, "SELECT cliente_id, score_credito FROM clienti")
     ]
     assert_same_rows(rows_of(imputation.run_credit_score_imputation(spark, awkward)), expected)
 
@@ -197,7 +197,7 @@ def test_most_customers_find_their_package_among_the_suggestions(spark, sample):
         WHERE coalesce(data_lancio <= '2024-08-30', true)
     """
     found = suggestions.where("gia_sottoscritto").count()
-    assert found >= 0.82 * query(sample, holders).fetchone()[0]
+    assert found >= 0.82 * query(sample, holders)[0][0]
 
 
 def test_suggestions_are_filled_up_with_launched_packages_nobody_holds(cluster_spark, tmp_path):
@@ -235,7 +235,7 @@ def test_volume_backtest_ignores_the_months_that_it_forecasts(cluster_spark, awk
         WHERE m.stato = 'COMPLETATO' AND data_operazione <= '2024-07-31'
         GROUP BY segmento, month
     """
-    assert_same_rows([row[:3] for row in full], query(awkward, actual).fetchall())
+    assert_same_rows([row[:3] for row in full], query(awkward, actual))
     assert all(isfinite(row[3]) and row[3] >= 0 for row in full + cut)
     backtest = {row[:2]: row[3] for row in cut if row[2] is not None}
     assert backtest and backtest.items() <= {row[:2]: row[3] for row in full}.items()
@@ -266,5 +266,5 @@ def test_every_transaction_of_a_known_customer_gets_an_anomaly_score(cluster_spa
         SELECT movimento_id, conto_id, cliente_id
         FROM movimenti JOIN conti USING (conto_id) JOIN clienti USING (cliente_id)
     """
-    assert_same_rows([row[:3] for row in scored], query(awkward, known).fetchall())
+    assert_same_rows([row[:3] for row in scored], query(awkward, known))
     assert all(isfinite(row.punteggio) and row.punteggio >= 0 for row in scored)

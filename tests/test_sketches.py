@@ -26,7 +26,7 @@ def test_active_customers_are_within_five_percent(bank):
         WHERE m.stato = 'COMPLETATO' AND data_operazione IS NOT NULL
         GROUP BY ALL
         """,
-    ).fetchall()
+    )
     estimated = {row[:3]: row[3:] for row in reach.run_approx_active_customers(*bank).collect()}
     assert estimated == {row[:3]: (row[3], pytest.approx(row[4], rel=0.05)) for row in exact}
 
@@ -39,7 +39,7 @@ def test_channel_overlap_is_within_five_percent_of_the_union(bank):
         WHERE m.stato = 'COMPLETATO' AND data_operazione >= '2023-08-30' AND cliente_id IS NOT NULL
         GROUP BY canale
         """,
-    ).fetchall()
+    )
     pairs = reach.run_approx_channel_overlap(*bank).collect()
     assert len(pairs) == 10
     for first, second, either, both in pairs:
@@ -68,7 +68,7 @@ def test_debit_quantiles_are_real_debits_close_to_their_rank(bank):
         FROM movimenti WHERE stato = 'COMPLETATO' AND importo < 0 AND data_operazione IS NOT NULL
         GROUP BY ALL
         """,
-    ).fetchall()
+    )
     estimated = {row[:2]: row for row in volumes.run_approx_debit_quantiles(*bank).collect()}
     assert len(estimated) == len(groups)
     for month, channel, debits in groups:
@@ -88,7 +88,7 @@ def test_heavy_accounts_are_all_found_and_light_ones_left_out(bank):
         WHERE conto_id IS NOT NULL AND canale IN ('APP', 'WEB', 'POS', 'ATM', 'FILIALE')
         GROUP BY canale, conto_id
         """,
-    ).fetchall()
+    )
     found = {row[:2]: row[2:] for row in volumes.run_approx_heavy_accounts(*bank).collect()}
     assert found.keys() <= {row[:2] for row in exact}
     for channel, account, rows, total in exact:
