@@ -49,7 +49,10 @@ def behaviour_segments(
     if shares.isEmpty():
         return shares.withColumn("gruppo", F.lit(0).cast("long"))
     points = VectorAssembler(inputCols=list(services), outputCol="features").transform(shares)
-    attempts = [KMeans(k=groups, seed=seed, tol=SHARE_TOLERANCE) for seed in range(starts)]
+    # MLlib's default solver fails where there are fewer distinct points than groups.
+    attempts = [
+        KMeans(k=groups, seed=seed, tol=SHARE_TOLERANCE, solver="row") for seed in range(starts)
+    ]
     models = in_parallel(shares.sparkSession, lambda k_means: k_means.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     group = F.col("prediction").cast("long").alias("gruppo")

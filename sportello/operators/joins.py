@@ -43,13 +43,14 @@ def lookup(
     if not hot:
         return facts.join(dimension, list(keys), how)
 
-    # Salting by input partition also separates identical rows, and a retried task salts alike.
-    is_hot = F.xxhash64(*keys).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    key_as_in_facts = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
-    last_salt = F.when(F.xxhash64(*key_as_in_facts).isin(hot), salts - 1).otherwise(0)
+    is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(hot)
+    # Unlike a random salt, this one is the same when a lost task runs again. The first other
+    # column, normally an id, separates the rows of one task; the task separates identical rows.
+    mixed = F.xxhash64(F.spark_partition_id(), *facts.drop(*keys).columns[:1])
+    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(mixed, F.lit(salts))).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("long")
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:

@@ -49,9 +49,13 @@ def stream_daily_segment_flows(
 def stream_customer_engagement(
     transactions: DataFrame, accounts: DataFrame, warehouse: Warehouse, as_of: date
 ) -> DataFrame:
-    """Each customer's activity since a year before `as_of`, top category and engagement label."""
-    categories = Journal(warehouse, f"{ENGAGEMENT}_categorie", fold=_per_category)
-    engagement = LiveTable(warehouse, ENGAGEMENT, ["cliente_id"])
+    """Each customer's activity since a year before `as_of`, top category and engagement label.
+
+    Rows never expire from a stream's sums, so each as-of date has a stream and tables of its own.
+    """
+    name = f"{ENGAGEMENT}_{as_of:%Y%m%d}"
+    categories = Journal(warehouse, f"{name}_categorie", fold=_per_category)
+    engagement = LiveTable(warehouse, name, ["cliente_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         activity = by_customer(
@@ -70,7 +74,7 @@ def stream_customer_engagement(
 
     recent = transactions.where(trailing_months("data_operazione", as_of))
     needed = recent.select("conto_id", "data_operazione", "categoria", "importo", "stato")
-    catch_up(needed, warehouse, ENGAGEMENT, on_batch)
+    catch_up(needed, warehouse, name, on_batch)
     return engagement.read()
 
 

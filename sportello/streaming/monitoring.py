@@ -12,7 +12,7 @@ from sportello.functions import predicates as P
 from sportello.functions.aggregates import ratio, total_or_zero
 from sportello.functions.dates import day_of
 from sportello.operators.frames import stack
-from sportello.operators.joins import lookup
+from sportello.operators.joins import lookup, measured
 from sportello.session import session_with
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
@@ -161,7 +161,7 @@ def _moved_waits(known: list[DataFrame], added: DataFrame, recent: DataFrame) ->
     starts = _earliest_bounds(stack([*known, started]).drop("risolto_il"))
     outcomes = recent.where(~F.col("pending")).drop("pending").withColumnRenamed("at", "risolto_il")
     in_time = F.col("risolto_il") >= F.col("in_attesa_dal")
-    ended = lookup(outcomes, starts, ["movimento_id"]).where(in_time)
+    ended = lookup(outcomes, measured(starts), ["movimento_id"]).where(in_time)
     return _earliest_bounds(stack([started, ended]))
 
 

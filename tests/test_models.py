@@ -133,6 +133,19 @@ def test_behaviour_shares_are_exact_and_decide_the_group(cluster_spark, awkward)
     assert len({row[1:] for row in rows}) == len({row[1:-1] for row in rows})
 
 
+def test_behaviour_segments_cope_with_fewer_habits_than_groups(spark, tmp_path):
+    payment = dict(data_operazione="2024-05-01", stato="COMPLETATO")
+    channels = {1: "APP", 2: "WEB", 3: "ATM"}
+    source = write_bank(
+        tmp_path,
+        conti=[dict(conto_id=n, cliente_id=n) for n in channels],
+        movimenti=[dict(payment, conto_id=n, canale=channel) for n, channel in channels.items()],
+    )
+    segments = segmentation.run_behaviour_segments(spark, source)
+    groups = dict(segments.select("cliente_id", "gruppo").collect())
+    assert groups[1] == groups[2] != groups[3]
+
+
 def test_categories_of_held_out_transactions_are_mostly_right(spark, sample):
     filled = rows_of(imputation.run_transaction_category_fill(spark, sample))
     hits = [actual == predicted for _, actual, predicted, _ in filled if actual is not None]

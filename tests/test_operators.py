@@ -14,12 +14,12 @@ from sportello.session import session_with
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
-def skewed_facts(session):
+def skewed_facts(session, tasks: int = 32):
     """30,000 rows, of which a third are identical copies with key 7 and a sixth have no key."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 7).when(number % 6 != 1, number % 1100)
     value = F.when(number % 3 != 0, number)
-    return session.range(0, 30_000, numPartitions=32).select(key.alias("key"), value.alias("value"))
+    return session.range(0, 30_000, numPartitions=tasks).select(key, value).toDF("key", "value")
 
 
 def dimension(session):
@@ -34,10 +34,14 @@ def test_salted_lookup_equals_a_plain_join(cluster_spark, how):
     assert_same_rows(rows_of(joined), rows_of(facts.join(known, ["key"], how)))
 
 
-def test_salted_lookup_spreads_hot_keys_over_tasks(cluster_spark):
+@pytest.mark.parametrize("hot_rows", ["copies in many tasks", "distinct in one task"])
+def test_salted_lookup_spreads_hot_keys_over_tasks(cluster_spark, hot_rows):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     session = session_with(cluster_spark, settings)
-    joined = lookup(skewed_facts(session), dimension(session), ["key"], "left")
+    facts = skewed_facts(session)
+    if hot_rows == "distinct in one task":
+        facts = skewed_facts(session, tasks=1).withColumn("value", F.monotonically_increasing_id())
+    joined = lookup(facts, dimension(session), ["key"], "left")
     task_sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 30_000 and max(task_sizes) < 3_000
 

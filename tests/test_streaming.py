@@ -19,7 +19,7 @@ LAST_TABLES = {
     "stream_enriched_transactions": transactions.ENRICHED,
     "stream_transaction_dedup": transactions.DEDUPLICATED,
     "stream_daily_segment_flows": kpis.DAILY_FLOWS,
-    "stream_customer_engagement": kpis.ENGAGEMENT,
+    "stream_customer_engagement": f"{kpis.ENGAGEMENT}_20240830",
     "stream_complaint_risk_alerts": complaints.RISK_ALERTS,
     "stream_complaints_after_rejections": complaints.COMPLAINT_CAUSES,
     "stream_channel_rejection_rates": monitoring.REJECTION_RATES,
