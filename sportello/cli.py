@@ -51,4 +51,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)

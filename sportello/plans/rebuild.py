@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -99,17 +100,20 @@ def rebuild(
     run, finished = _start_or_resume(warehouse, run_id or uuid4().hex, as_of)
     pending = [name for name in wanted if name not in finished]
 
+    # The marts don't need the time of recording, so extracts without it will do.
+    needed = sorted({source for name in pending for source in TABLES[name].raw})
+    read = partial(raw.conformed, optional=["registrato_il"])
+    inputs = dict(zip(needed, in_parallel(raw.spark, read, needed)))
+
     def build(name: str) -> None:
         table = TABLES[name]
         rows = table.builder(
-            *map(raw.read, table.raw),
-            *map(warehouse.read, table.staging),
+            *(inputs[source] for source in table.raw),
+            *(warehouse.read(staged) for staged in table.staging),
             **{field: getattr(run, field) for field in table.clock},
         )
         warehouse.replace(name, rows, notes=run.notes())
 
-    inputs = {source for name in pending for source in TABLES[name].raw}
-    in_parallel(raw.spark, raw.check_schema, inputs)
     in_parallel(raw.spark, build, [name for name in pending if not TABLES[name].staging])
     in_parallel(raw.spark, build, [name for name in pending if TABLES[name].staging])
     return pending

@@ -1,8 +1,11 @@
 """Reading the raw tables with their declared schemas."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sportello.sources.files import Folder
 from sportello.sources.schemas import RAW_TABLES, ddl
@@ -31,13 +34,29 @@ class RawLayer:
         return Folder(self.spark, self.source).holds_file(f"{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        """The declared columns of a table; any others are left out."""
+        """The declared columns of a table. Files are trusted to hold them, which spares a job."""
         if path := self.path(table):
             return self.spark.read.schema(ddl(table)).parquet(path)
-        return self._as_stored(table).select(*RAW_TABLES[table])
+        return self.conformed(table)
+
+    def conformed(self, table: str, optional: Collection[str] = ()) -> DataFrame:
+        """The declared columns of a table from any exporter, cast to their declared types.
+
+        Ids that are text and scores with fractions stay as they are; the builders accept both.
+        """
+        stored, declared = self._as_stored(table), RAW_TABLES[table]
+        if missing := sorted(declared.keys() - {*stored.columns, *optional}):
+            raise SchemaError(f"{table} lacks {', '.join(missing)}")
+
+        def conform(name: str) -> Column:
+            is_integer = isinstance(stored.schema[name].dataType, IntegralType)
+            keep = declared[name] == "bigint" and not is_integer
+            return F.col(name) if keep else F.col(name).cast(declared[name])
+
+        return stored.select([conform(name) for name in declared if name in stored.columns])
 
     def check_schema(self, table: str) -> None:
-        """Fail early on a changed table, whose missing columns `read` would fill with nulls."""
+        """Fail unless the table holds every declared column with exactly its declared type."""
         found = dict(self._as_stored(table).dtypes)
         faults = [
             f"{column} should be {kind} but is {found.get(column, 'missing')}"

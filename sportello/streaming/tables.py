@@ -72,6 +72,9 @@ class LiveTable:
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
+    def holds(self, batch_id: int) -> bool:
+        return self.warehouse.notes(self.name).get("batch") == batch_id
+
     def read(self) -> DataFrame:
         return self._newest(self.warehouse.read(self.name)).drop("_batch")
 

@@ -111,14 +111,19 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at_commit(table: str, after: int = 0) -> Iterator[None]:
-    """Expect a job to die between writing `table` and committing it, `after` good commits."""
+def stopped_at_commit(table: str, after: int = 0, committed: bool = False) -> Iterator[None]:
+    """Expect a job to die at the commit of `table` that follows `after` good ones.
+
+    It dies with the rows written but not committed, or just after the commit if `committed` is set.
+    """
     create_text, commits = Folder.create_text, count()
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if name.startswith(f"{table}/") and next(commits) >= after:
+        stops = name.startswith(f"{table}/") and next(commits) >= after
+        if committed or not stops:
+            create_text(folder, name, text)
+        if stops:
             raise Stopped(f"stopped at {table}")
-        create_text(folder, name, text)
 
     with patch.object(Folder, "create_text", create_or_stop):
         with pytest.raises((Stopped, StreamingQueryException), match="stopped at"):

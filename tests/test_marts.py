@@ -170,12 +170,15 @@ def test_monthly_flows_can_keep_the_years_apart(built):
     ]
 
 
-def test_builders_accept_text_ids(raw):
-    def with_text_ids(table):
-        ids = [name for name in table.columns if name.endswith("_id")]
-        return table.withColumns({name: F.concat(F.lit("x"), name) for name in ids})
-
-    top = customers.customer_top_spend_category(
-        with_text_ids(raw.transactions), with_text_ids(raw.accounts), AS_OF
-    )
-    assert as_lines(top) == ["x1,FOOD,200", "x2,,60"]
+def test_an_extract_with_text_ids_and_float_money_gives_the_same_tables(raw, warehouse, tmp_path):
+    def exported_type(name: str, kind: str) -> str:
+        if name.endswith("_id"):
+            return "string"
+        return {"bigint": "int", "decimal(18,2)": "double", "date": "timestamp_ntz"}.get(kind, kind)
+
+    for name in BANK:
+        table = raw.read(name).drop("registrato_il")
+        columns = [F.col(column).cast(exported_type(column, kind)) for column, kind in table.dtypes]
+        table.select(columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rebuild(RawLayer(raw.spark, str(tmp_path)), warehouse, AS_OF)
+    assert {table: as_lines(warehouse.read(table)) for table in EXPECTED} == EXPECTED

@@ -93,6 +93,8 @@ def test_a_changed_raw_schema_is_reported(spark, tmp_path):
     pq.write_table(pa.table({"conto_id": ["x"]}), tmp_path / "conti.parquet")
     with pytest.raises(SchemaError, match="conto_id should be bigint but is string.*missing"):
         RawLayer(spark, str(tmp_path)).check_schema("conti")
+    with pytest.raises(SchemaError, match="conti lacks cliente_id, data_apertura"):
+        RawLayer(spark, str(tmp_path)).conformed("conti")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

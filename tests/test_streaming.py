@@ -1,4 +1,4 @@
-"""Streams that are stopped in the middle of a batch and fed more files before they resume."""
+"""Streams that are stopped within and just after a batch, and fed more before they resume."""
 
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sportello.jobs import all_jobs
 from sportello.sources.raw import RawLayer
-from sportello.streaming import complaints, kpis, monitoring, tables, transactions
+from sportello.streaming import bursts, complaints, kpis, outages, tables, timeouts, transactions
 from sportello.streaming.feed import catch_up, read_feed
 from tests.awkward_bank import awkward_bank
 from tests.support import arrow_table, assert_matches_definition, rows_of, stopped_at_commit
@@ -22,9 +22,9 @@ LAST_TABLES = {
     "stream_customer_engagement": f"{kpis.ENGAGEMENT}_20240830",
     "stream_complaint_risk_alerts": complaints.RISK_ALERTS,
     "stream_complaints_after_rejections": complaints.COMPLAINT_CAUSES,
-    "stream_channel_rejection_rates": monitoring.REJECTION_RATES,
-    "stream_card_bursts": monitoring.CARD_BURSTS,
-    "stream_pending_timeouts": monitoring.PENDING_TIMEOUTS,
+    "stream_channel_rejection_rates": outages.REJECTION_RATES,
+    "stream_card_bursts": bursts.CARD_BURSTS,
+    "stream_pending_timeouts": timeouts.PENDING_TIMEOUTS,
 }
 MIDNIGHT = datetime(2024, 3, 1)
 
@@ -54,6 +54,8 @@ def test_a_stopped_stream_neither_loses_nor_repeats_input(
     deliver_third(1)
     with stopped_at_commit(LAST_TABLES[name], after=1):
         job(spark, source, warehouse.root)
+    with stopped_at_commit(LAST_TABLES[name], committed=True):
+        job(spark, source, warehouse.root)
     deliver_third(2)
     assert_matches_definition(job(spark, source, warehouse.root), name, source)
 
@@ -71,8 +73,8 @@ def test_a_late_payment_joins_two_runs_across_midnight(spark, warehouse, tmp_pat
         payment = dict(conto_id=1, tipo_operazione="PAGAMENTO_CARTA")
         rows = [dict(payment, registrato_il=MIDNIGHT + timedelta(seconds=at)) for at in seconds]
         source = deliver(tmp_path, "movimenti", rows)
-        bursts = monitoring.run_stream_card_bursts(spark, source, warehouse.root).collect()
-        return [((row.fine - row.inizio).seconds, row.num_pagamenti) for row in bursts]
+        found = bursts.run_stream_card_bursts(spark, source, warehouse.root).collect()
+        return [((row.fine - row.inizio).seconds, row.num_pagamenti) for row in found]
 
     assert bursts_after(-700, -600, 600, 1201) == []
     assert bursts_after(0) == [(1300, 4)]
@@ -85,7 +87,7 @@ def test_a_late_settlement_withdraws_a_timeout(spark, warehouse, tmp_path):
             for number, status, hours in events
         ]
         source = deliver(tmp_path, "movimenti", rows)
-        overdue = monitoring.run_stream_pending_timeouts(spark, source, warehouse.root)
+        overdue = timeouts.run_stream_pending_timeouts(spark, source, warehouse.root)
         return [row.movimento_id for row in overdue.collect()]
 
     assert overdue_after((1, "IN_ATTESA", -1), (2, "IN_ATTESA", 0), (3, None, 72)) == [1]
