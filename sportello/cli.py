@@ -4,18 +4,30 @@ import inspect
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from sportello.jobs import all_jobs
+from sportello.marts.flows import Grain
 from sportello.session import build_session
 
-PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
+PARSING = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+    Grain: {"choices": get_args(Grain)},
+}
 HELP = {
     "source": "folder with the raw tables as NAME.parquet, or catalog:DATABASE",
     "target": "warehouse folder (default: a new one under spark.checkpoint.dir)",
     "as_of": "the date that ages and trailing periods refer to (default: today in UTC)",
     "run_id": "a name for this rebuild; give it again to finish a rebuild that stopped",
+    "database": "catalog database in which to publish the tables as views",
+    "completed_only": "count only completed transactions as customer activity",
+    "active_only": "leave churned customers out of package revenue",
+    "grain": "whether the monthly mart merges the years (default) or keeps them apart",
 }
 
 
@@ -31,14 +43,14 @@ def build_parser() -> ArgumentParser:
 
 def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
+    today = datetime.now(timezone.utc).date()
     for parameter in parameters:
-        today = datetime.now(timezone.utc).date()
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=PARSERS.get(parameter.annotation, str),
             required=parameter.default is parameter.empty,
             default=today if parameter.name == "as_of" else parameter.default,
             help=HELP.get(parameter.name, "(default: %(default)s)"),
+            **PARSING.get(parameter.annotation, {}),
         )
     command.add_argument("--output", help="write the result to this new folder, not to the screen")
     command.set_defaults(job=job)

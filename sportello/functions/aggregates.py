@@ -40,12 +40,12 @@ def sum_if(condition: Column, amount: Column) -> Column:
 
 def inflows() -> Column:
     """Sum of the credits among transactions."""
-    return sum_if(F.col("importo") > 0, F.col("importo"))
+    return total_or_zero(F.when(F.col("importo") > 0, F.col("importo")))
 
 
 def outflows() -> Column:
     """Sum of the debits among transactions, which stays negative."""
-    return sum_if(F.col("importo") < 0, F.col("importo"))
+    return total_or_zero(F.when(F.col("importo") < 0, F.col("importo")))
 
 
 def net_flow() -> Column:

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Composed from the last and smallest pass backwards, so the largest is joined only once.
     components = merges.pop()
     for earlier in reversed(merges):
-        components = materialize(_follow(earlier, "component", components))
+        components = _follow(earlier, "component", components)
     return components
 
 

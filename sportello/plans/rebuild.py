@@ -15,16 +15,26 @@ from sportello.marts.reports import table_row_counts
 from sportello.session import in_parallel
 from sportello.sources.catalog import publish_views
 from sportello.sources.raw import RawLayer
-from sportello.sources.warehouse import Warehouse
+from sportello.sources.warehouse import Notes, Warehouse
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What all tables of one rebuild are built with. The builders explain the variants."""
+
+    as_of: date
+    completed_only: bool = False
+    active_only: bool = False
+    grain: flows.Grain = "month_number"
 
 
 class Table(NamedTuple):
-    """A builder and its arguments, in order: raw tables, stored tables, and fields of the run."""
+    """A builder, the raw and stored tables that it takes in order, and its keyword arguments."""
 
     builder: Callable[..., DataFrame]
     raw: Sequence[str] = ()
     staging: Sequence[str] = ()
-    clock: Sequence[str] = ()
+    keywords: Sequence[str] = ()
 
 
 CUSTOMER_MART = "dm_cliente_360"
@@ -32,13 +42,15 @@ PACKAGE_MART = "dm_pacchetto_performance"
 FLOW_MART = "dm_movimenti_mensili_segmento"
 
 TABLES = {
-    "stg_cliente_conti": Table(customers.customer_account_kpis, ["conti"], clock=["as_of"]),
+    "stg_cliente_conti": Table(customers.customer_account_kpis, ["conti"], keywords=["as_of"]),
     "stg_cliente_movimenti": Table(
-        customers.customer_transaction_kpis, ["movimenti", "conti"], clock=["as_of"]
+        customers.customer_transaction_kpis,
+        ["movimenti", "conti"],
+        keywords=["as_of", "completed_only"],
     ),
     "stg_cliente_reclami": Table(customers.customer_complaint_kpis, ["reclami"]),
     "stg_cliente_categoria_spesa": Table(
-        customers.customer_top_spend_category, ["movimenti", "conti"], clock=["as_of"]
+        customers.customer_top_spend_category, ["movimenti", "conti"], keywords=["as_of"]
     ),
     "stg_pacchetto_clienti": Table(packages.package_customer_kpis, ["clienti"]),
     "stg_pacchetto_reclami": Table(packages.package_complaint_kpis, ["clienti", "reclami"]),
@@ -54,88 +66,79 @@ TABLES = {
             "stg_cliente_reclami",
             "stg_cliente_categoria_spesa",
         ],
-        clock=["as_of", "loaded_at"],
+        keywords=["as_of", "loaded_at"],
     ),
     PACKAGE_MART: Table(
         packages.package_performance,
         ["pacchetti"],
         staging=["stg_pacchetto_clienti", "stg_pacchetto_reclami"],
-        clock=["as_of", "loaded_at"],
+        keywords=["as_of", "loaded_at", "active_only"],
     ),
     FLOW_MART: Table(
-        flows.monthly_segment_flows, staging=["stg_movimenti_arricchiti"], clock=["loaded_at"]
+        flows.monthly_segment_flows,
+        staging=["stg_movimenti_arricchiti"],
+        keywords=["loaded_at", "grain"],
     ),
 }
 
 
-@dataclass(frozen=True)
-class Run:
-    """What all tables of one rebuild share. Each table's commit records it."""
-
-    run_id: str
-    as_of: date
-    loaded_at: datetime
-
-    def notes(self) -> dict[str, str]:
-        return {name: str(value) for name, value in vars(self).items()}
-
-
 def rebuild(
     raw: RawLayer,
     warehouse: Warehouse,
-    as_of: date,
+    settings: Settings,
     tables: Sequence[str] = tuple(TABLES),
     run_id: str | None = None,
 ) -> list[str]:
     """Create or replace `tables` and the staging tables behind them; return those written.
 
-    Given the `run_id` of a rebuild that stopped, only its unfinished tables are built, with the
-    load time that it started with.
+    Each table's commit names the run that built it. Given the `run_id` of a rebuild that stopped,
+    only its unfinished tables are built, with the load time that it started with.
     """
-    wanted = [
-        name
-        for name in TABLES
-        if name in tables or any(name in TABLES[table].staging for table in tables)
-    ]
-    run, finished = _start_or_resume(warehouse, run_id or uuid4().hex, as_of)
-    pending = [name for name in wanted if name not in finished]
+    run, finished = _start_or_resume(warehouse, run_id or uuid4().hex, settings)
+    wanted = {needed for table in tables for needed in (table, *TABLES[table].staging)}
+    pending = [name for name in TABLES if name in wanted - finished]
 
     # The marts don't need the time of recording, so extracts without it will do.
-    needed = sorted({source for name in pending for source in TABLES[name].raw})
     read = partial(raw.conformed, optional=["registrato_il"])
-    inputs = dict(zip(needed, in_parallel(raw.spark, read, needed)))
+    sources = sorted({source for name in pending for source in TABLES[name].raw})
+    inputs = dict(zip(sources, in_parallel(raw.spark, read, sources)))
+    keywords = {**vars(settings), "loaded_at": datetime.fromisoformat(run["loaded_at"])}
 
     def build(name: str) -> None:
         table = TABLES[name]
         rows = table.builder(
             *(inputs[source] for source in table.raw),
             *(warehouse.read(staged) for staged in table.staging),
-            **{field: getattr(run, field) for field in table.clock},
+            **{keyword: keywords[keyword] for keyword in table.keywords},
         )
-        warehouse.replace(name, rows, notes=run.notes())
+        warehouse.replace(name, rows, notes=run)
 
     in_parallel(raw.spark, build, [name for name in pending if not TABLES[name].staging])
     in_parallel(raw.spark, build, [name for name in pending if TABLES[name].staging])
     return pending
 
 
-def _start_or_resume(warehouse: Warehouse, run_id: str, as_of: date) -> tuple[Run, set[str]]:
-    """The run with this id and the tables that it has finished so far."""
+def _start_or_resume(
+    warehouse: Warehouse, run_id: str, settings: Settings
+) -> tuple[Notes, set[str]]:
+    """The record of the run with this id, and the tables that it has finished so far."""
+    described = {name: str(value) for name, value in vars(settings).items()}
     recorded = {name: warehouse.notes(name) for name in TABLES}
-    finished = {name: notes for name, notes in recorded.items() if notes.get("run_id") == run_id}
+    finished = {name for name, notes in recorded.items() if notes.get("run_id") == run_id}
     if not finished:
-        return Run(run_id, as_of, datetime.now(timezone.utc)), set()
-    notes = next(iter(finished.values()))
-    if notes["as_of"] != str(as_of):
-        raise ValueError(f"run {run_id} was started as of {notes['as_of']}, not {as_of}")
-    return Run(run_id, as_of, datetime.fromisoformat(notes["loaded_at"])), set(finished)
+        now = datetime.now(timezone.utc).isoformat()
+        return {"run_id": run_id, "loaded_at": now, "settings": described}, finished
+    run = recorded[min(finished)]
+    if run["settings"] != described:
+        raise ValueError(f"run {run_id} was started with other settings: {run['settings']}")
+    return run, finished
 
 
 def _rebuilt(
     spark: SparkSession, source: str, target: str | None, as_of: date, mart: str
 ) -> Warehouse:
     warehouse = Warehouse(spark, target)
-    rebuild(RawLayer(spark, source), warehouse, as_of, [mart])
+    rebuild(RawLayer(spark, source), warehouse, Settings(as_of), [mart])
     return warehouse
 
 
@@ -177,13 +180,17 @@ def run_warehouse_rebuild(
     as_of: date = EXTRACT_DATE,
     run_id: str | None = None,
     database: str | None = None,
+    completed_only: bool = False,
+    active_only: bool = False,
+    grain: flows.Grain = "month_number",
 ) -> DataFrame:
     """Rebuild all ten tables, or finish the run with the given id, and count their rows.
 
     If a catalog database is named, the tables are published there as views.
     """
     warehouse = Warehouse(spark, target)
-    rebuild(RawLayer(spark, source), warehouse, as_of, run_id=run_id)
+    settings = Settings(as_of, completed_only, active_only, grain)
+    rebuild(RawLayer(spark, source), warehouse, settings, run_id=run_id)
     if database:
         publish_views(warehouse, database, TABLES)
     return table_row_counts({name: warehouse.read(name) for name in TABLES})
@@ -198,5 +205,5 @@ def run_warehouse_rebuild_with_restart(
 ) -> DataFrame:
     """Rehearse a recovery: stop a rebuild after some tables, resume it and count all rows."""
     warehouse, run_id = Warehouse(spark, target), uuid4().hex
-    rebuild(RawLayer(spark, source), warehouse, as_of, list(TABLES)[:stop_after], run_id)
+    rebuild(RawLayer(spark, source), warehouse, Settings(as_of), list(TABLES)[:stop_after], run_id)
     return run_warehouse_rebuild(spark, source, warehouse.root, as_of, run_id)

@@ -8,6 +8,7 @@ from sportello.operators.components import connected_components
 from sportello.operators.frames import stack
 from sportello.operators.joins import lookup
 from sportello.sources.raw import RawLayer
+from sportello.sources.scratch import materialize
 
 
 def duplicate_customer_clusters(customers: DataFrame, max_sharing: int = 20) -> DataFrame:
@@ -16,7 +17,7 @@ def duplicate_customer_clusters(customers: DataFrame, max_sharing: int = 20) ->
     A value shared by more than `max_sharing` records is a placeholder and identifies nobody.
     """
     components = connected_components(_links(customers, max_sharing))
-    linked = components.withColumnRenamed("node", "cliente_id")
+    linked = materialize(components.withColumnRenamed("node", "cliente_id"))
     persons = (
         linked.join(customers, "cliente_id")
         .groupBy("component")

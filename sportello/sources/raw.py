@@ -36,7 +36,7 @@ class RawLayer:
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table. Files are trusted to hold them, which spares a job."""
         if path := self.path(table):
-            return self.spark.read.schema(ddl(table)).parquet(path)
+            return self.spark.read.schema(ddl(table)).parquet(path).select(*RAW_TABLES[table])
         return self.conformed(table)
 
     def conformed(self, table: str, optional: Collection[str] = ()) -> DataFrame:

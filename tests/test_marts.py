@@ -1,20 +1,19 @@
 """The ten tables of the rebuild against a bank small enough to be worked out by hand."""
 
-from datetime import date, datetime, timezone
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from sportello.marts import customers, flows, packages, reports
-from sportello.plans.rebuild import rebuild
+from sportello.marts import reports
+from sportello.plans.rebuild import Settings, rebuild
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import RAW_TABLES
 from sportello.sources.warehouse import Warehouse
 from tests.support import rows_of, write_bank
 
 AS_OF = date(2024, 8, 30)
-LOADED_AT = datetime(2024, 8, 31, tzinfo=timezone.utc)
 
 # Made-up people. Transaction 2 lies on the twelve-month cutoff and ties with 3; 4 is cancelled and
 # in the future; 5 and 6 miss the six- and twelve-month cutoffs by a day; 7 has no account.
@@ -107,7 +106,15 @@ def raw(spark, tmp_path_factory) -> RawLayer:
 @pytest.fixture(scope="module")
 def built(raw, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(raw.spark, str(tmp_path_factory.mktemp("warehouse")))
-    rebuild(raw, warehouse, AS_OF)
+    rebuild(raw, warehouse, Settings(AS_OF))
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def variants(raw, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(raw.spark, str(tmp_path_factory.mktemp("variants")))
+    settings = Settings(AS_OF, completed_only=True, active_only=True, grain="year_month")
+    rebuild(raw, warehouse, settings)
     return warehouse
 
 
@@ -146,22 +153,18 @@ def test_top_customers_put_unknown_assets_last(built):
     assert [row.cliente_id for row in top.collect()] == [1, 2, 4, 3]
 
 
-def test_transaction_kpis_can_be_limited_to_completed_rows(raw):
-    kpis = customers.customer_transaction_kpis(
-        raw.transactions, raw.accounts, AS_OF, completed_only=True
-    )
+def test_customer_activity_can_be_limited_to_completed_rows(variants):
+    kpis = variants.read("stg_cliente_movimenti")
     assert as_lines(kpis)[0] == "1,3,2000,-400,1600,533.333,1,2000,1,1,200,2024-08-10"
 
 
-def test_revenue_can_be_limited_to_active_customers(raw, built):
-    staged = built.read("stg_pacchetto_clienti"), built.read("stg_pacchetto_reclami")
-    mart = packages.package_performance(raw.packages, *staged, AS_OF, LOADED_AT, active_only=True)
+def test_revenue_can_be_limited_to_active_customers(variants):
+    mart = variants.read("dm_pacchetto_performance")
     assert as_lines(mart.select("pacchetto_id", "revenue_annua_stimata")) == ["1,60", "2,0", "3,"]
 
 
-def test_monthly_flows_can_keep_the_years_apart(built):
-    enriched = built.read("stg_movimenti_arricchiti")
-    mart = flows.monthly_segment_flows(enriched, LOADED_AT, grain="year_month")
+def test_monthly_flows_can_keep_the_years_apart(variants):
+    mart = variants.read("dm_movimenti_mensili_segmento")
     assert as_lines(mart.select("mese", "segmento", "num_movimenti")) == [
         "2023-08-01,,1",
         "2023-08-01,RETAIL,1",
@@ -180,5 +183,5 @@ def test_an_extract_with_text_ids_and_float_money_gives_the_same_tables(raw, war
         table = raw.read(name).drop("registrato_il")
         columns = [F.col(column).cast(exported_type(column, kind)) for column, kind in table.dtypes]
         table.select(columns).write.parquet(str(tmp_path / f"{name}.parquet"))
-    rebuild(RawLayer(raw.spark, str(tmp_path)), warehouse, AS_OF)
+    rebuild(RawLayer(raw.spark, str(tmp_path)), warehouse, Settings(AS_OF))
     assert {table: as_lines(warehouse.read(table)) for table in EXPECTED} == EXPECTED

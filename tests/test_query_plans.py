@@ -7,7 +7,8 @@ import pytest
 from sportello.jobs import all_jobs
 from sportello.marts.customers import run_customer_transaction_kpis
 from sportello.marts.flows import run_enriched_transactions
-from tests.support import physical_plan, sample_data
+from sportello.sources.raw import RawLayer
+from tests.support import physical_plan, sample_data, write_bank
 
 REPORTS = {
     name: job
@@ -36,6 +37,16 @@ def test_transactions_are_pruned_and_aggregated_before_any_shuffle(cluster_spark
     assert len(shuffles) == 3 and not any("importo#" in columns for columns in shuffles)
 
 
+def test_a_source_partitioned_by_date_is_pruned(spark, tmp_path):
+    days = [dict(movimento_id=1, data_operazione=day) for day in ("2023-08-29", "2023-08-30")]
+    raw = RawLayer(spark, write_bank(tmp_path / "flat", movimenti=days))
+    raw.transactions.write.partitionBy("data_operazione").parquet(f"{tmp_path}/movimenti.parquet")
+    raw.accounts.write.parquet(f"{tmp_path}/conti.parquet")
+    assert RawLayer(spark, str(tmp_path)).transactions.dtypes == raw.transactions.dtypes
+    plan = physical_plan(run_customer_transaction_kpis(spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: .*data_operazione#\d+ >= 2023-08-30", plan)
+
+
 def test_enrichment_shuffles_transactions_once_and_salts_the_hot_account(cluster_spark):
     plan = physical_plan(run_enriched_transactions(cluster_spark, sample_data("sf0.01")))
     (transactions,) = [columns for columns in shuffled_columns(plan) if "importo#" in columns]

@@ -9,6 +9,7 @@ from sportello.plans.rebuild import (
     CUSTOMER_MART,
     FLOW_MART,
     PACKAGE_MART,
+    Settings,
     rebuild,
     run_package_performance_rebuild,
     run_warehouse_rebuild,
@@ -16,6 +17,8 @@ from sportello.plans.rebuild import (
 from sportello.sources.raw import RawLayer
 from tests.support import assert_matches_definition, assert_same_rows, rows_of, stopped_at_commit
 
+SETTINGS = Settings(EXTRACT_DATE)
+
 
 def test_a_rerun_leaves_the_same_rows_with_a_later_load_time(spark, awkward, warehouse):
     first = run_package_performance_rebuild(spark, awkward, warehouse.root)
@@ -27,10 +30,10 @@ def test_a_rerun_leaves_the_same_rows_with_a_later_load_time(spark, awkward, war
 def test_a_restart_builds_only_the_unfinished_table(spark, awkward, warehouse):
     raw = RawLayer(spark, awkward)
     with stopped_at_commit(CUSTOMER_MART):
-        rebuild(raw, warehouse, EXTRACT_DATE, run_id="nightly")
+        rebuild(raw, warehouse, SETTINGS, run_id="nightly")
     assert not warehouse.exists(CUSTOMER_MART)
 
-    assert rebuild(raw, warehouse, EXTRACT_DATE, run_id="nightly") == [CUSTOMER_MART]
+    assert rebuild(raw, warehouse, SETTINGS, run_id="nightly") == [CUSTOMER_MART]
     marts = (CUSTOMER_MART, PACKAGE_MART, FLOW_MART)
     assert len({warehouse.read(mart).first().etl_loaded_at for mart in marts}) == 1
 
@@ -46,12 +49,12 @@ def test_a_restart_builds_only_the_unfinished_table(spark, awkward, warehouse):
 def test_a_mart_waits_for_its_staging_tables(spark, awkward, warehouse):
     raw = RawLayer(spark, awkward)
     with stopped_at_commit("stg_pacchetto_reclami"):
-        rebuild(raw, warehouse, EXTRACT_DATE, [PACKAGE_MART], "nightly")
+        rebuild(raw, warehouse, SETTINGS, [PACKAGE_MART], "nightly")
     assert warehouse.exists("stg_pacchetto_clienti") and not warehouse.exists(PACKAGE_MART)
 
 
 def test_a_run_cannot_be_resumed_with_another_date(spark, awkward, warehouse):
     raw = RawLayer(spark, awkward)
-    rebuild(raw, warehouse, EXTRACT_DATE, ["stg_cliente_conti"], "nightly")
-    with pytest.raises(ValueError, match="was started as of 2024-08-30"):
-        rebuild(raw, warehouse, date(2024, 8, 31), run_id="nightly")
+    rebuild(raw, warehouse, SETTINGS, ["stg_cliente_conti"], "nightly")
+    with pytest.raises(ValueError, match="was started with other settings.*2024-08-30"):
+        rebuild(raw, warehouse, Settings(date(2024, 8, 31)), run_id="nightly")
