@@ -65,7 +65,7 @@ def flow_reconciliation(
         P.is_completed().eqNullSafe(True).alias("completed"),
     ).agg(F.count("*").alias("rows"), total("importo").alias("amount"))
     reachable = held_by(accounts, customers).select("conto_id", F.lit(True).alias("reachable"))
-    raw = lookup(per_account, reachable, ["conto_id"], "left").withColumn("raw", F.lit(True))
+    raw = per_account.join(reachable, "conto_id", "left").withColumn("raw", F.lit(True))
     published = mart.select(
         "mese",
         F.col("num_movimenti").alias("rows"),
