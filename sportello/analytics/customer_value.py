@@ -65,7 +65,7 @@ def customer_rfm_scores(
         one_row_each(dict(score=score, value=value) for score, value in measures.items())
     )
     quintiles = exact_percentiles(values, ["score"], "value", QUINTILES).drop("size")
-    cuts = {score: cuts for score, *cuts in quintiles.collect()}
+    cuts = {row.score: row[1:] for row in quintiles.collect()}
 
     def quintile(score: str) -> Column:
         passed = [(measures[score] > cut).cast("int") for cut in cuts.get(score, [])]

@@ -53,6 +53,11 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `others`. A key may be hot on both sides."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
     """Hashes of the commonest keys that hold more than `min_share` of the rows."""
     sample = facts.select(*keys).sample(PROBE_FRACTION, seed=0)

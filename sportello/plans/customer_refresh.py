@@ -34,13 +34,12 @@ def refresh_customer_360(raw: RawLayer, mart: CustomerTable, until: datetime | N
     notes = mart.notes()
     as_of, start = date.fromisoformat(notes["as_of"]), read_mark(notes)
     end = next_mark(raw.transactions, start, until)
-    log = new_entries = changes_after(raw.customer_changes, as_of)
-    (log_number,) = log.agg(F.max("variazione_id")).first()
-    if (end, log_number) == (start, notes["last_log_number"]):
+    log = changes_after(raw.customer_changes, as_of)
+    log_start, log_end = notes["last_log_number"], log.agg(F.max("variazione_id")).first()[0]
+    if (end, log_end) == (start, log_start):
         return
-    if notes["last_log_number"] is not None:
-        new_entries = log.where(F.col("variazione_id") > notes["last_log_number"])
 
+    new_entries = log if log_start is None else log.where(F.col("variazione_id") > log_start)
     used = recorded_between(raw.transactions, start, end).select("conto_id").distinct()
     active = owned(raw.accounts).join(used, "conto_id", "left_semi").select("cliente_id")
     touched = materialize(active.union(new_entries.select("cliente_id")).distinct())
@@ -51,7 +50,7 @@ def refresh_customer_360(raw: RawLayer, mart: CustomerTable, until: datetime | N
     profiles = unchanged.unionByName(surviving_profiles(last))
     accounts = measured(held_by(raw.accounts, touched))
     rows = _mart_rows(raw, profiles, accounts, held_by(raw.complaints, touched), as_of, end)
-    mart.merge(touched, rows, {"last_log_number": log_number, **mark_notes(end)})
+    mart.merge(touched, rows, {"last_log_number": log_end, **mark_notes(end)})
 
 
 def _mart_rows(

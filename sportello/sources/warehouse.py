@@ -118,7 +118,7 @@ class Warehouse:
         self,
         table: str,
         rows: DataFrame,
-        layout: Layout,
+        layout: Layout | None,
         replaced: Collection[int],
         notes: Notes | None = None,
     ) -> None:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from sportello.functions import predicates as P
 from sportello.functions.aggregates import total_or_zero
 from sportello.functions.dates import day_of
+from sportello.operators.joins import sharing_keys
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
-from sportello.streaming.tables import Journal, LiveTable
+from sportello.streaming.tables import Journal, LiveTable, unchanged
 
 CARD_BURSTS = "live_raffiche_carta"
 
@@ -30,12 +31,13 @@ def stream_card_bursts(transactions: DataFrame, warehouse: Warehouse) -> DataFra
     reach midnight are kept however short, and joined to the next day's on reading.
     """
     account_day = ["conto_id", "giorno"]
-    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", by_month("giorno"))
+    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", by_month("giorno"), unchanged)
     daily_runs = LiveTable(warehouse, CARD_BURSTS, account_day)
     is_burst = F.col("num_pagamenti") >= BURST_PAYMENTS
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = slots.touched_by(slots.append(_payment_slots(batch), batch_id), account_day)
+        added = slots.append(_payment_slots(batch), batch_id)
+        touched = sharing_keys(slots.since(added, "giorno"), added.rows, account_day)
         runs = _join_runs(touched, account_day)
         daily_runs.upsert(runs.where(is_burst | _reaches_midnight()), batch_id)
 

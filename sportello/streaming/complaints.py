@@ -7,7 +7,7 @@ from sportello.functions import predicates as P
 from sportello.functions import rules
 from sportello.functions.aggregates import money, or_zero, total
 from sportello.operators.frames import stack
-from sportello.operators.joins import lookup
+from sportello.operators.joins import lookup, sharing_keys
 from sportello.operators.owners import owned, with_owner
 from sportello.session import in_parallel
 from sportello.sources.raw import RawLayer
@@ -30,7 +30,8 @@ def stream_complaint_risk_alerts(
     alerts = LiveTable(warehouse, RISK_ALERTS, ["cliente_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = days.touched_by(days.append(_complaints_per_day(batch), batch_id), ["cliente_id"])
+        added = days.append(_complaints_per_day(batch), batch_id).rows
+        touched = sharing_keys(days.read(), added, ["cliente_id"])
         at_risk = _risk_alerts(touched).join(customers.select("cliente_id", "aum"), "cliente_id")
         alerts.upsert(at_risk, batch_id)
 
@@ -92,9 +93,9 @@ def stream_complaints_after_rejections(
         is_complaint = F.isnotnull("reclamo_id")
         rejected = with_owner(batch.where(~is_complaint).drop("cliente_id"), owned(accounts))
         events = _merge_events(batch.where(is_complaint).unionByName(rejected))
-        added = timeline.append(events, batch_id)
-        touched = timeline.touched_by(added, ["cliente_id"])
-        causes.upsert(_changed_causes(touched, added.rows, within_days), batch_id)
+        added = timeline.append(events, batch_id).rows
+        touched = sharing_keys(timeline.read(), added, ["cliente_id"])
+        causes.upsert(_changed_causes(touched, added, within_days), batch_id)
 
     rejections = transactions.where(P.is_rejected() & P.is_dated()).select(
         "conto_id",

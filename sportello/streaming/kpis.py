@@ -11,12 +11,13 @@ from sportello.functions.aggregates import ratio, total
 from sportello.functions.dates import trailing_months
 from sportello.functions.rules import engagement_status
 from sportello.marts.flow_ledger import add_up, ledger_entries
+from sportello.operators.joins import sharing_keys
 from sportello.operators.owners import by_customer, owned
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
-from sportello.streaming.tables import Journal, LiveTable
+from sportello.streaming.tables import Journal, LiveTable, unchanged
 
 DAILY_FLOWS = "live_flussi_giornalieri"
 ENGAGEMENT = "live_cliente_engagement"
@@ -26,7 +27,7 @@ def stream_daily_segment_flows(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Flows, exact active customers and digital share per day and segment."""
-    ledger = Journal(warehouse, f"{DAILY_FLOWS}_clienti", by_month("giorno"))
+    ledger = Journal(warehouse, f"{DAILY_FLOWS}_clienti", by_month("giorno"), unchanged)
     totals = LiveTable(warehouse, DAILY_FLOWS, ["giorno", "segmento"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +36,7 @@ def stream_daily_segment_flows(
         added = ledger.append(entries, batch_id).rows
         parts = [added]
         if totals.exists():
-            parts.append(totals.read().join(added.select("giorno").distinct(), "giorno"))
+            parts.append(sharing_keys(totals.read(), added, ["giorno"]))
         totals.upsert(add_up(parts, "giorno"), batch_id)
 
     completed = transactions.where(P.is_completed() & P.is_dated()).select(
@@ -69,7 +70,8 @@ def stream_customer_engagement(
             maxima={"latest": F.max("data_operazione")},
             by=["categoria"],
         )
-        touched = categories.touched_by(categories.append(activity, batch_id), ["cliente_id"])
+        added = categories.append(activity, batch_id).rows
+        touched = sharing_keys(categories.read(), added, ["cliente_id"])
         engagement.upsert(_engagement(_per_category(touched), as_of), batch_id)
 
     recent = transactions.where(trailing_months("data_operazione", as_of))

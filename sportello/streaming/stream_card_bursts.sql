@@ -4,8 +4,10 @@ WITH payments AS (
     FROM movimenti
     WHERE tipo_operazione = 'PAGAMENTO_CARTA' AND conto_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 600 SECOND)
-               OVER (PARTITION BY conto_id ORDER BY registrato_il) AS burst
+    SELECT *, sum(coalesce(pause > INTERVAL 600 SECOND, true)::INTEGER) OVER (
+        PARTITION BY conto_id ORDER BY registrato_il, pause DESC NULLS FIRST
+        ROWS UNBOUNDED PRECEDING
+    ) AS burst
     FROM payments
 )
 SELECT conto_id, min(registrato_il) AS inizio, max(registrato_il) AS fine,

@@ -10,19 +10,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sportello.operators.joins import lookup
 from sportello.sources.layouts import Layout
 from sportello.sources.warehouse import Warehouse, Write
 
 COMPACT_EVERY = 50
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The fold of a journal in which only files can be merged, not rows."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Journal:
     """A table to which every micro-batch appends.
 
-    `fold` merges rows without changing what they mean, for example by adding up partial sums. It
-    is applied now and then, to keep the number of rows and files from growing with the batches.
+    With a `fold`, the partitions in use are compacted now and then, so that reading them does not
+    get slower with every batch. A fold merges rows without changing what they mean, for example by
+    adding up partial sums.
     """
 
     warehouse: Warehouse
@@ -39,22 +44,27 @@ class Journal:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         return self.warehouse.read(self.name, partitions)
 
+    def since(self, added: Write, time: str) -> DataFrame:
+        """The rows that don't precede all `added` ones, in a journal laid out by `time`."""
+        new = added.partitions
+        recent = self.read([part for part in self.partitions() if new and part >= min(new)])
+        return recent.where(F.col(time) >= added.rows.select(F.min(time)).scalar())
+
     def append(self, rows: DataFrame, batch_id: int) -> Write:
         """Store a batch's rows unless they are there already, and return them as stored."""
-        notes = self.warehouse.notes(self.name)
-        last_batch = notes.get("batch", -1)
+        last_batch = self.warehouse.notes(self.name).get("batch", -1)
         if batch_id < last_batch:
             raise RuntimeError(f"{self.name} is ahead of its stream, whose checkpoint was lost")
         if batch_id > last_batch:
-            if self.fold and notes and batch_id % COMPACT_EVERY == 0:
-                self.warehouse.replace(self.name, self.fold(self.read()), self.layout, notes)
+            if self.fold and batch_id % COMPACT_EVERY == 0 and self.exists():
+                self._compact()
             self.warehouse.append(self.name, rows, self.layout, {"batch": batch_id})
         return self.warehouse.last_write(self.name)
 
-    def touched_by(self, added: Write, keys: Sequence[str]) -> DataFrame:
-        """All rows, old and new, that share `keys` with added ones in the same partitions."""
-        touched = added.rows.select(*keys).distinct()
-        return lookup(self.read(added.partitions), touched, keys, "left_semi")
+    def _compact(self) -> None:
+        in_use = self.warehouse.last_write(self.name).partitions
+        folded, notes = self.fold(self.read(in_use)), self.warehouse.notes(self.name)
+        self.warehouse.replace_partitions(self.name, folded, self.layout, in_use, notes)
 
 
 @dataclass(frozen=True)

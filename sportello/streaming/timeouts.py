@@ -11,7 +11,7 @@ from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
-from sportello.streaming.tables import Journal
+from sportello.streaming.tables import Journal, unchanged
 
 PENDING_TIMEOUTS = "live_attese"
 
@@ -23,16 +23,16 @@ def stream_pending_timeouts(
 
     A late row can move the start or the end of a wait, and with it withdraw a report.
     """
-    statuses = Journal(warehouse, f"{PENDING_TIMEOUTS}_stati", by_month("at", rebalance=False))
+    layout = by_month("at", rebalance=False)
+    statuses = Journal(warehouse, f"{PENDING_TIMEOUTS}_stati", layout, unchanged)
     waits = Journal(warehouse, PENDING_TIMEOUTS, fold=_earliest_bounds)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        added, months = statuses.append(batch, batch_id)
-        started = _starts(added)
+        added = statuses.append(batch, batch_id)
+        started = _starts(added.rows)
         every_wait = started.unionByName(waits.read()) if waits.exists() else started
         # A row from before the whole batch is not new and cannot end a wait that the batch starts.
-        recent = [month for month in statuses.partitions() if months and month >= min(months)]
-        ended = _ends(every_wait, statuses.read(recent))
+        ended = _ends(every_wait, statuses.since(added, "at"))
         waits.append(_earliest_bounds(started.unionByName(ended)), batch_id)
 
     is_pending = (F.col("stato") == codes.PENDING).alias("pending")

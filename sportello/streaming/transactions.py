@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from sportello.functions.predicates import is_completed
 from sportello.marts.flows import enriched_transactions
-from sportello.operators.joins import lookup
+from sportello.operators.joins import sharing_keys
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import TRANSACTION_FIELDS
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
-from sportello.streaming.tables import Journal
+from sportello.streaming.tables import Journal, unchanged
 
 ENRICHED = "live_movimenti_arricchiti"
 DEDUPLICATED = "live_movimenti_unici"
@@ -37,14 +37,13 @@ def stream_transaction_dedup(transactions: DataFrame, warehouse: Warehouse) -> D
     The output table is its own memory. Copies share their date, so a batch is compared only with
     the months that it is dated in, and there only with the rows of its own ids.
     """
-    unique = Journal(warehouse, DEDUPLICATED, by_month("data_operazione"))
+    unique = Journal(warehouse, DEDUPLICATED, by_month("data_operazione"), unchanged)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("stored", F.lit(False))
         if unique.exists():
             months = unique.read(unique.layout.partitions_of(batch))
-            ids = batch.select("movimento_id").distinct()
-            same_ids = lookup(months, ids, ["movimento_id"], "left_semi")
+            same_ids = sharing_keys(months, batch, ["movimento_id"])
             rows = rows.unionByName(same_ids.withColumn("stored", F.lit(True)))
         copies = rows.groupBy(*batch.columns).agg(F.bool_or("stored").alias("stored"))
         unique.append(copies.where(~F.col("stored")).drop("stored"), batch_id)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sportello.jobs import all_jobs
+from sportello.sources.layouts import Layout
 from sportello.sources.raw import RawLayer
 from sportello.streaming import bursts, complaints, kpis, outages, tables, timeouts, transactions
 from sportello.streaming.feed import catch_up, read_feed
@@ -103,6 +104,18 @@ def test_a_live_table_keeps_the_newest_rows_through_compactions(spark, warehouse
     assert warehouse.read("live").count() == 4
 
 
+def test_compaction_merges_only_the_partitions_in_use(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    journal = tables.Journal(warehouse, "journal", Layout(F.col("id")), tables.unchanged)
+    journal.append(spark.range(2), 0)
+    idle_files = warehouse.paths("journal", [0])
+    for batch_id in (1, 2, 3):
+        journal.append(spark.range(1, 2), batch_id)
+    assert warehouse.paths("journal", [0]) == idle_files
+    assert len(warehouse.paths("journal", [1])) == 2
+    assert sorted(rows_of(journal.read())) == [(0,)] + [(1,)] * 4
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):
     journal = tables.Journal(warehouse, "journal")
     journal.append(spark.range(1), 5)
