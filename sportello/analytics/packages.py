@@ -1,14 +1,15 @@
-"""The economics of packages: margin, fit with their target segment, and moves between them."""
+"""The economics of packages: margin, fit with their segment, moves between them, and loyalty."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sportello import codes
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
 from sportello.functions.aggregates import money, or_zero, ratio, total, zero_filled
-from sportello.functions.dates import day_of, month_of, trailing_months
+from sportello.functions.dates import day_of, month_boundaries, month_of, trailing_months
 from sportello.functions.rules import recurring_revenue
 from sportello.ingest.change_log import transitions
 from sportello.marts.customers import complaint_totals
@@ -120,6 +121,39 @@ def package_switches(changes: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
+def package_survival(changes: DataFrame, as_of: date) -> DataFrame:
+    """Kaplan-Meier curves: the share of customers left after so many months, by first package.
+
+    The scorecard's churn rate flatters young packages, whose customers have had no time to leave.
+    Here those who are still customers (``num_rimasti``) count only for the months observed so far.
+    Only customers whose log begins with their insertion have a known history, and are followed.
+    """
+    first = F.min(F.struct("variato_il", "variazione_id", "operazione", "pacchetto_id"))
+    left_on = F.min(F.when(P.is_closed() | P.is_deletion(), day_of("variato_il")))
+    months = month_boundaries(F.coalesce(left_on, F.lit(as_of)), F.min(day_of("variato_il")))
+    lives = (
+        changes.where(day_of("variato_il") <= as_of)
+        .groupBy("cliente_id")
+        .agg(first.alias("first"), left_on.alias("left_on"), months.alias("mesi"))
+        .where(F.col("first.operazione") == codes.INSERTION)
+    )
+    package = Window.partitionBy("pacchetto_id")
+    at_risk = F.sum("customers").over(package.orderBy(F.desc("mesi")))
+    staying = 1 - ratio("num_usciti", "num_a_rischio")
+    return (
+        lives.groupBy(F.col("first.pacchetto_id").alias("pacchetto_id"), "mesi")
+        .agg(F.count("*").alias("customers"), F.count("left_on").alias("num_usciti"))
+        .select(
+            "pacchetto_id",
+            "mesi",
+            at_risk.alias("num_a_rischio"),
+            "num_usciti",
+            (F.col("customers") - F.col("num_usciti")).alias("num_rimasti"),
+        )
+        .withColumn("sopravvivenza", F.product(staying).over(package.orderBy("mesi")))
+    )
+
+
 def run_package_net_margin(
     spark: SparkSession, source: str, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
@@ -140,3 +174,8 @@ def run_package_switches(spark: SparkSession, source: str) -> DataFrame:
     """Moves between packages per month, and their effect on fee revenue."""
     raw = RawLayer(spark, source)
     return package_switches(raw.customer_changes, raw.packages)
+
+
+def run_package_survival(spark: SparkSession, source: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """How long customers stay, by the package that they started with."""
+    return package_survival(RawLayer(spark, source).customer_changes, as_of)

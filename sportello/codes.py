@@ -39,4 +39,5 @@ ACCEPTED = "ACCETTATO"
 REFUSED = "RIFIUTATO"
 
 # Operation of an entry in the customer change log (operazione).
+INSERTION = "I"
 DELETION = "D"

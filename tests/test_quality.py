@@ -1,15 +1,21 @@
 """The checks must notice what they are there to notice."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from operator import ne
 
 import pytest
 from pyspark.sql import functions as F
 
+from sportello.clock import EXTRACT_DATE
+from sportello.definitions import sql_definitions
 from sportello.marts.flows import enriched_transactions, monthly_segment_flows
+from sportello.quality.comparison import run_customer_360_rule_impact, table_diff
+from sportello.quality.deliveries import run_daily_volume_alerts
 from sportello.quality.duplicates import run_duplicate_customer_clusters
 from sportello.quality.reconciliation import UnbalancedError, flow_reconciliation, require_balance
 from sportello.sources.raw import RawLayer
-from tests.support import write_bank
+from tests.awkward_bank import awkward_bank
+from tests.support import query, rows_of, write_bank
 
 
 def test_reconciliation_names_the_months_in_which_the_mart_is_wrong(spark, awkward):
@@ -40,3 +46,35 @@ def test_records_are_chained_by_identifiers_but_not_by_placeholders(spark, tmp_p
     assert persons[4] == (4, 1, None)
     assert persons[119] == (100, 20, None)
     assert persons[220] == (220, 1, None)
+
+
+def test_table_diff_counts_missing_rows_and_changed_values(spark):
+    schema = "id long, same string, changed long"
+    old = spark.createDataFrame([(1, "a", 1), (2, None, None), (3, "c", 3), (4, "d", 4)], schema)
+    new = spark.createDataFrame([(2, None, 2), (3, "c", 0), (4, "d", 4), (5, "e", 5)], schema)
+    assert rows_of(table_diff(old, new, "id")) == [
+        ("id", 5, 2, 1),
+        ("same", 3, 0, None),
+        ("changed", 3, 2, 2),
+    ]
+
+
+def test_rule_impact_equals_a_row_by_row_comparison(cluster_spark, awkward, tmp_path):
+    bank = awkward_bank()
+    bank["movimenti"] = [row for row in bank["movimenti"] if row["stato"] == "COMPLETATO"]
+    old, new = (
+        sorted(query(source, sql_definitions()["customer_360_rebuild"]))
+        for source in (awkward, write_bank(tmp_path, **bank))
+    )
+    expected = [sum(map(ne, before, after)) for before, after in zip(zip(*old), zip(*new))]
+    impact = run_customer_360_rule_impact(cluster_spark, awkward).collect()
+    assert [row.num_diverse for row in impact] == expected and any(expected)
+
+
+def test_a_lost_and_a_repeated_delivery_raise_alerts(spark, tmp_path):
+    days = [EXTRACT_DATE - timedelta(days=back) for back in range(70)]
+    rows = dict.fromkeys(days, 40) | {days[0]: 0, days[3]: 90, days[5]: 30}
+    recorded = [dict(canale="POS", registrato_il=day) for day in days for _ in range(rows[day])]
+    report = run_daily_volume_alerts(spark, write_bank(tmp_path, movimenti=recorded))
+    alerts = report.where("verdetto <> 'OK'").select("giorno", "verdetto")
+    assert dict(alerts.collect()) == {days[0]: "LOW", days[3]: "HIGH"}
