@@ -1,16 +1,16 @@
 """Logistic regression with MLlib, for rows whose own label must not reach their model."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sportello.models.features import FOLDS, fold_of
-from sportello.operators.frames import stack
 from sportello.operators.ordered import top_per_group
 from sportello.session import in_parallel
 from sportello.sources.scratch import materialize
@@ -44,17 +44,15 @@ def held_out_probabilities(
     examples = materialize(examples)
     coded = [name for name, kind in examples.dtypes if name in predictors and kind == "string"]
     numeric = [name for name in predictors if name not in coded]
-    columns = [*_filled(examples, numeric), *_indicators(examples, coded)]
-    inputs = {f"_input_{number}": column for number, column in enumerate(columns)}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    encoded = assembler.transform(examples.withColumns(inputs))
+    inputs = [*_filled(examples, numeric), *_indicators(examples, coded)]
 
-    def fit_and_score(split: Split) -> DataFrame:
-        training = encoded.where(split.training & F.isnotnull(label))
-        scored = _score(training, encoded.where(split.scored), label)
-        return scored.select(*examples.columns, "probabilita")
+    def probability(split: Split) -> Column:
+        training = examples.where(split.training & F.isnotnull(label))
+        return F.when(split.scored, _fit(training, inputs, label))
 
-    return stack(in_parallel(examples.sparkSession, fit_and_score, splits))
+    per_split = in_parallel(examples.sparkSession, probability, splits)
+    is_scored = reduce(or_, (split.scored for split in splits))
+    return examples.where(is_scored).withColumn("probabilita", F.coalesce(*per_split))
 
 
 def _filled(examples: DataFrame, names: Sequence[str]) -> list[Column]:
@@ -70,14 +68,21 @@ def _indicators(examples: DataFrame, names: Sequence[str]) -> list[Column]:
         return []
     counts = examples.unpivot([], list(names), "name", "value").groupBy("name", "value").count()
     common = top_per_group(counts.dropna(), ["name"], [F.desc("count"), "value"], VALUES_PER_CODE)
-    return [F.col(name).eqNullSafe(value) for name, value, _ in sorted(common.collect())]
+    flags = [F.col(name).eqNullSafe(value) for name, value, _ in sorted(common.collect())]
+    return [flag.cast("double") for flag in flags]
 
 
-def _score(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+def _fit(training: DataFrame, inputs: Sequence[Column], label: str) -> Column:
+    """The fitted probability as a plain expression, so that scoring needs no vectors."""
     positives, size = training.agg(F.count_if(label), F.count("*")).first()
     if positives in (0, size):
         # With a single outcome there is nothing to tell apart; use the rule of succession.
-        return rows.withColumn("probabilita", F.lit((positives + 1) / (size + 2)))
-    regression = LogisticRegression(labelCol="_label", regParam=PENALTY, tol=TOLERANCE)
-    model = regression.fit(training.withColumn("_label", F.col(label).cast("double")))
-    return model.transform(rows).withColumn("probabilita", vector_to_array(F.col("probability"))[1])
+        return F.lit((positives + 1) / (size + 2))
+    vectors = training.select(
+        array_to_vector(F.array(*inputs)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=PENALTY, tol=TOLERANCE).fit(vectors)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(weight * x for weight, x in zip(weights, inputs))
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,11 +1,11 @@
 """Groups of customers found in the data: by use of services, and by assets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +46,24 @@ def behaviour_segments(
     shares = materialize(
         uses.select("cliente_id", *(ratio(name, "rows").alias(name) for name in services))
     )
-    if shares.isEmpty():
-        return shares.withColumn("gruppo", F.lit(0).cast("long"))
-    points = VectorAssembler(inputCols=list(services), outputCol="features").transform(shares)
-    # MLlib's default solver fails where there are fewer distinct points than groups.
+    return _k_means(shares, list(services), groups, starts).withColumnRenamed("cluster", "gruppo")
+
+
+def _k_means(rows: DataFrame, columns: Sequence[str], k: int, starts: int) -> DataFrame:
+    """Add the ``cluster`` of each row. Equal points are iterated over once, with their weight."""
+    if rows.isEmpty():
+        return rows.withColumn("cluster", F.lit(0).cast("long"))
+    features = array_to_vector(F.array(*columns))
+    points = materialize(rows.groupBy(*columns).count()).withColumn("features", features)
+    # MLlib's default solver fails where there are fewer distinct points than clusters.
     attempts = [
-        KMeans(k=groups, seed=seed, tol=SHARE_TOLERANCE, solver="row") for seed in range(starts)
+        KMeans(k=k, seed=seed, tol=SHARE_TOLERANCE, weightCol="count", solver="row")
+        for seed in range(starts)
     ]
-    models = in_parallel(shares.sparkSession, lambda k_means: k_means.fit(points), attempts)
+    models = in_parallel(rows.sparkSession, lambda k_means: k_means.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    group = F.col("prediction").cast("long").alias("gruppo")
-    return best.transform(points).select(*shares.columns, group)
+    cluster = F.col("prediction").cast("long").alias("cluster")
+    return best.transform(rows.withColumn("features", features)).select(*rows.columns, cluster)
 
 
 def value_tier_calibration(customers: DataFrame, iterations: int = 10) -> DataFrame:

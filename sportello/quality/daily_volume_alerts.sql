@@ -1,8 +1,7 @@
 WITH delivered AS (
     SELECT canale, registrato_il::DATE AS giorno, count(*) AS n
     FROM movimenti
-    WHERE canale IN ('APP', 'WEB', 'POS', 'ATM', 'FILIALE', 'TELEFONO', 'SISTEMA')
-      AND giorno <= DATE '2024-08-30'
+    WHERE canale IN ('APP', 'WEB', 'POS', 'ATM', 'FILIALE') AND giorno <= DATE '2024-08-30'
     GROUP BY canale, giorno
 ), calendar AS (
     SELECT canale, min(giorno) AS first_day,

@@ -21,9 +21,10 @@ def daily_volume_alerts(
     is ``LOW`` or ``HIGH`` if it is off by more than `factor` and, to spare quiet channels, by more
     than so many standard `deviations` of a random count. The first `weeks` get no verdict.
     """
-    known = F.col("canale").isin(*codes.CHANNELS, *codes.MINOR_CHANNELS)
+    # The bank's own postings follow the day of the month, not of the week, and are left out.
+    weekly = F.col("canale").isin(*codes.CHANNELS)
     delivered = (
-        transactions.where(known & (day_of("registrato_il") <= as_of))
+        transactions.where(weekly & (day_of("registrato_il") <= as_of))
         .groupBy("canale", day_of("registrato_il").alias("day"))
         .count()
     )

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -29,10 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of `spark` that differs in `settings`, leaving the caller's session as it is."""
     sibling = spark.newSession()
-    initial = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # A session can list settings of the whole application, which no session may set.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
