@@ -16,6 +16,8 @@ from sportello.operators.joins import lookup
 from sportello.operators.ordered import top_per_group
 from sportello.sources.scratch import materialize
 
+PEER_GROUP = ["fold", "level", "peers"]
+
 
 class Level(NamedTuple):
     """Traits that make rows similar, and how many such rows must carry a label for it to count."""
@@ -39,37 +41,50 @@ def with_likeliest_labels(
     traits = levels[0].traits
     levels = [*levels, Level([], 0)]
     counts = materialize(rows.groupBy("fold", *traits, label).agg(F.count("*").alias("support")))
-    each_level = one_row_each(
-        dict(level=number, min_support=level.min_support, peers=_cell(level.traits))
-        for number, level in enumerate(levels)
-    )
+    leaders = _leaders(_votes(counts, label, unseen_labels), label, levels, n)
 
-    every_fold = F.lit(list(range(FOLDS)))
-    votes = counts.where(F.isnotnull(label))
-    votes = votes.withColumn("fold", F.explode(F.array_remove(every_fold, F.col("fold"))))
-    if unseen_labels is not None:
-        padding = unseen_labels.withColumns({"support": F.lit(0), "fold": F.explode(every_fold)})
-        votes = stack([votes, padding])
-    peer_group = ["fold", "level", "peers"]
-    supported = (
-        votes.select("fold", label, "support", each_level)
-        .groupBy(*peer_group, "min_support", label)
-        .agg(F.sum("support").alias("support"))
-        .where(F.col("support") >= F.col("min_support"))
-    )
     # A cell's best n labels are among the best n of each of its levels, so it gathers only those.
-    leaders = top_per_group(supported, peer_group, [F.desc("support"), label], n, "position")
-    best_first = F.sort_array(F.collect_list(F.struct("level", "position", label)))
+    cell = _cell(["fold", *traits]).alias("_cell")
+    best_first = F.sort_array(F.collect_list(F.struct("level", "position", label)))[label]
     predictions = (
         counts.select("fold", *traits)
         .distinct()
-        .select("fold", _cell(["fold", *traits]).alias("_cell"), each_level)
-        .join(leaders, peer_group)
+        .select("fold", cell, _peer_groups(levels))
+        .join(leaders, PEER_GROUP)
         .groupBy("_cell")
-        .agg(F.slice(F.array_distinct(best_first[label]), 1, n).alias("likeliest"))
+        .agg(F.slice(F.array_distinct(best_first), 1, n).alias("likeliest"))
+    )
+    return lookup(rows.select("*", cell), materialize(predictions), ["_cell"], "left").drop("_cell")
+
+
+def _votes(counts: DataFrame, label: str, unseen_labels: DataFrame | None) -> DataFrame:
+    """The labelled counts, each given to every ``fold`` but its own."""
+    folds = F.lit(list(range(FOLDS)))
+    other_folds = F.array_remove(folds, F.col("fold"))
+    votes = counts.where(F.isnotnull(label)).withColumn("fold", F.explode(other_folds))
+    if unseen_labels is None:
+        return votes
+    padding = unseen_labels.withColumns({"support": F.lit(0), "fold": F.explode(folds)})
+    return stack([votes, padding])
+
+
+def _leaders(votes: DataFrame, label: str, levels: Sequence[Level], n: int) -> DataFrame:
+    """The `n` best supported labels of each group of peers, with their ``position``."""
+    supported = (
+        votes.select("fold", label, "support", _peer_groups(levels))
+        .groupBy(*PEER_GROUP, "min_support", label)
+        .agg(F.sum("support").alias("support"))
+        .where(F.col("support") >= F.col("min_support"))
+    )
+    return top_per_group(supported, PEER_GROUP, [F.desc("support"), label], n, "position")
+
+
+def _peer_groups(levels: Sequence[Level]) -> Column:
+    """One row for the group of ``peers`` that a row belongs to at each ``level``."""
+    return one_row_each(
+        dict(level=number, min_support=level.min_support, peers=_cell(level.traits))
+        for number, level in enumerate(levels)
     )
-    celled = rows.withColumn("_cell", _cell(["fold", *traits]))
-    return lookup(celled, materialize(predictions), ["_cell"], "left").drop("_cell")
 
 
 def _cell(traits: Sequence[str]) -> Column:

@@ -73,43 +73,54 @@ def engagement_projection(
 
     This is a Markov chain per segment. A label that nobody had a month ago keeps its customers.
     """
-    labels = range(len(ENGAGEMENT_LABELS))
-    before, after = F.col("before"), F.col("after")
+    ends = [month_end(last_month_end(as_of), -1), last_month_end(as_of)]
+    before, after = (snapshot(end)["engagement_status"] for end in ends)
+    moves = with_activity_up_to(customers, accounts, transactions, ends).select(
+        "segmento", before.alias("before"), after.alias("after")
+    )
+    per_label = F.map_from_arrays(F.lit(list(ENGAGEMENT_LABELS)), "mix")
+    return (
+        _markov_chains(moves)
+        .select("segmento", F.posexplode(_path(months)).alias("passo", "mix"))
+        .select(
+            "segmento",
+            F.col("passo").cast("long").alias("passo"),
+            F.explode(per_label).alias("engagement_status", "clienti_attesi"),
+        )
+    )
+
 
-    def having(condition: Column) -> Column:
-        return F.count_if(condition).cast("double")
+def _markov_chains(moves: DataFrame) -> DataFrame:
+    """Per segment, the present ``mix`` of labels and, for each label, the ``rates_into`` it."""
+    before, after = F.col("before"), F.col("after")
 
     def rate(origin: str, destination: str) -> Column:
-        moved = having((before == origin) & (after == destination))
+        moved = F.count_if((before == origin) & (after == destination))
         if_unobserved = F.lit(float(origin == destination))
-        return F.coalesce(ratio(moved, having(before == origin)), if_unobserved)
+        return F.coalesce(ratio(moved, F.count_if(before == origin)), if_unobserved)
+
+    mix = [F.count_if(after == label).cast("double") for label in ENGAGEMENT_LABELS]
+    rates_into = [
+        F.array([rate(origin, destination) for origin in ENGAGEMENT_LABELS])
+        for destination in ENGAGEMENT_LABELS
+    ]
+    return moves.groupBy("segmento").agg(
+        F.array(mix).alias("mix"), F.array(rates_into).alias("rates_into")
+    )
+
 
-    def advance(path: Column, _: Column) -> Column:
+def _path(months: int) -> Column:
+    """A chain's mix now and after each of the next `months`."""
+
+    def extend(path: Column, _: Column) -> Column:
         mix = F.element_at(path, -1)
-        return F.array_append(
-            path, F.transform("rates_into", lambda rates: sum(mix[i] * rates[i] for i in labels))
-        )
 
-    ends = [month_end(last_month_end(as_of), -1), last_month_end(as_of)]
-    first, second = (snapshot(end)["engagement_status"] for end in ends)
-    chains = (
-        with_activity_up_to(customers, accounts, transactions, ends)
-        .withColumns({"before": first, "after": second})
-        .groupBy("segmento")
-        .agg(
-            F.array(*(having(after == label) for label in ENGAGEMENT_LABELS)).alias("mix"),
-            F.array(
-                *(F.array(*(rate(a, b) for a in ENGAGEMENT_LABELS)) for b in ENGAGEMENT_LABELS)
-            ).alias("rates_into"),
-        )
-    )
-    path = F.aggregate(F.array_repeat(F.lit(0), months), F.array("mix"), advance)
-    per_label = F.map_from_arrays(F.lit(list(ENGAGEMENT_LABELS)), "mix")
-    return chains.select("segmento", F.posexplode(path).alias("passo", "mix")).select(
-        "segmento",
-        F.col("passo").cast("long").alias("passo"),
-        F.explode(per_label).alias("engagement_status", "clienti_attesi"),
-    )
+        def arrivals(rates: Column) -> Column:
+            return sum(mix[origin] * rates[origin] for origin in range(len(ENGAGEMENT_LABELS)))
+
+        return F.array_append(path, F.transform("rates_into", arrivals))
+
+    return F.aggregate(F.array_repeat(F.lit(0), months), F.array("mix"), extend)
 
 
 def run_segment_volume_forecast(

@@ -46,6 +46,17 @@ def test_salted_lookup_spreads_hot_keys_over_tasks(cluster_spark, hot_rows):
     assert sum(task_sizes) == 30_000 and max(task_sizes) < 3_000
 
 
+def test_a_task_that_runs_again_sends_each_row_to_the_same_place(cluster_spark):
+    session = session_with(cluster_spark, {"spark.sql.adaptive.enabled": "false"})
+
+    def placement(row_order) -> list[tuple]:
+        facts = skewed_facts(session).sortWithinPartitions(row_order)
+        joined = lookup(facts, dimension(session), ["key"], "left")
+        return rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    assert_same_rows(placement(F.asc("value")), placement(F.desc("value")))
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
     large = session.range(100_000).toDF("key")
