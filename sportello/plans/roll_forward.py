@@ -36,7 +36,8 @@ def roll_forward(
 ) -> DataFrame:
     """Advance the stored measures to `as_of`, and return the changes that were published.
 
-    Only the transactions that have arrived or expired since the last run are read.
+    Only the transactions that have arrived or expired since the last run are summed. Expired ones
+    are taken from the account's present owner, so build the window anew if owners have changed.
     """
     window = CustomerTable(warehouse, WINDOW)
     previous, start = date.fromisoformat(window.notes()["as_of"]), read_mark(window.notes())

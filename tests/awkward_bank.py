@@ -179,7 +179,7 @@ def _package(random: Random, package: int) -> dict:
         "segmento": random.choice(["RETAIL", "PRIVATE", None]),
         "canone_mensile": random.choice(["0", "4.99", "60", None]),
         "cashback_pct": random.choice(["0.5", "0.3333", "1.25", None]),
-        "data_lancio": random.choice([None, "2020-01-31", "2024-08-30", "2024-11-01"]),
+        "data_lancio": random.choice([None, date(2020, 1, 31), EDGES[-2], date(2024, 11, 1)]),
     }
 
 

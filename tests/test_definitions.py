@@ -1,34 +1,78 @@
-"""Every job that has a SQL definition returns exactly what the definition states.
-
-The sample bank is run as a small one would be, and the awkward bank without any broadcast.
-"""
+"""Every job that has a SQL definition returns exactly what the definition states."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from sportello.definitions import sql_definitions
 from sportello.jobs import all_jobs
-from tests.support import assert_matches_definition, sample_data
+from tests.awkward_bank import awkward_bank
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    query,
+    rows_of,
+    sample_data,
+    write_bank,
+)
+
+JOBS, DEFINITIONS = all_jobs(), sql_definitions()
+
+
+def later(value):
+    """A date or time after one full cycle of leap years and weekdays; other values as they are."""
+    return value.replace(year=value.year + 28) if isinstance(value, date) else value
+
+
+def later_arguments(name: str) -> dict:
+    parameters = inspect.signature(JOBS[name]).parameters.values()
+    return {each.name: later(each.default) for each in parameters if isinstance(each.default, date)}
+
+
+CASES = [
+    (name, bank)
+    for name in DEFINITIONS
+    for bank in ("sample", "awkward_without_broadcasts", "awkward_years_later")
+    if bank != "awkward_years_later" or later_arguments(name)
+]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, cluster_spark, awkward):
+def comparisons(request, spark, cluster_spark, awkward, tmp_path_factory):
     """The selected cases, running side by side: on so few rows one job leaves most cores idle."""
-    jobs = all_jobs()
-    banks = {"sample": (spark, sample_data("sf0.01")), "awkward": (cluster_spark, awkward)}
+    shifted = {
+        table: [{column: later(value) for column, value in row.items()} for row in rows]
+        for table, rows in awkward_bank().items()
+    }
+    years_later = write_bank(tmp_path_factory.mktemp("later"), **shifted)
+    sample = sample_data("sf0.01")
 
     def compare(name: str, bank: str) -> None:
-        session, source = banks[bank]
-        assert_matches_definition(jobs[name](session, source), name, source)
+        if bank == "sample":
+            assert_matches_definition(JOBS[name](spark, sample), name, sample)
+        elif bank == "awkward_without_broadcasts":
+            assert_matches_definition(JOBS[name](cluster_spark, awkward), name, awkward)
+        else:
+            result = JOBS[name](spark, years_later, **later_arguments(name))
+            expected = [tuple(map(later, row)) for row in query(awkward, DEFINITIONS[name])]
+            assert_same_rows(rows_of(result), expected)
 
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["bank"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["bank"]): pool.submit(compare, **case) for case in cases}
+    yield {case: pool.submit(compare, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("bank", ["sample", "awkward"])
-@pytest.mark.parametrize("name", sql_definitions())
+@pytest.mark.parametrize(("name", "bank"), CASES)
 def test_job_matches_its_definition(comparisons, name, bank):
     comparisons[name, bank].result()
+
+
+def test_the_awkward_bank_gives_every_definition_rows(awkward):
+    assert [name for name, sql in DEFINITIONS.items() if not query(awkward, sql)] == []
