@@ -1,6 +1,7 @@
 """The command line: ``python -m sportello JOB --source FOLDER [options]``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -59,6 +60,8 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sportello").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if output:
         result.write.parquet(output)

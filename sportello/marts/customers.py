@@ -98,7 +98,7 @@ def complaint_totals(complaints: DataFrame) -> DataFrame:
         F.count_if(P.is_high_priority()).alias("num_reclami_priorita_alta"),
         *count_by_values("esito", COMPLAINT_OUTCOME_COUNTS),
         total_or_zero("rimborso_importo").alias("tot_rimborsi"),
-        F.sum(F.col("soddisfazione").cast("double")).alias("somma_voti"),
+        F.sum(F.col("soddisfazione").cast("decimal(28,6)")).alias("somma_voti"),
         F.count("soddisfazione").alias("num_voti"),
         F.max("data_apertura").alias("data_ultimo_reclamo"),
     )

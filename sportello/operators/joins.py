@@ -1,5 +1,6 @@
 """Many-to-one joins that neither broadcast an unchecked table nor pile a hot key on one task."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sportello.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Hot keys are found in a sample, and the commonest of them are salted. Both numbers affect only
 # the balance of the join: all rows are joined, and adaptive execution splits what skew is left.
 PROBE_FRACTION = 0.02
@@ -43,6 +46,7 @@ def lookup(
     if not hot:
         return facts.join(dimension, list(keys), how)
 
+    log.info("salting %d hot values of %s %d ways", len(hot), ", ".join(keys), salts)
     is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(hot)
     # Unlike a random salt, this one is the same when a lost task runs again. The first other
     # column, normally an id, separates the rows of one task; the task separates identical rows.

@@ -113,8 +113,12 @@ def rebuild(
         )
         warehouse.replace(name, rows, notes=run)
 
-    in_parallel(raw.spark, build, [name for name in pending if not TABLES[name].staging])
-    in_parallel(raw.spark, build, [name for name in pending if TABLES[name].staging])
+    def build_mart(mart: str) -> None:
+        in_parallel(raw.spark, build, [name for name in TABLES[mart].staging if name in pending])
+        if mart in pending:
+            build(mart)
+
+    in_parallel(raw.spark, build_mart, [FLOW_MART, CUSTOMER_MART, PACKAGE_MART])
     return pending
 
 

@@ -12,6 +12,7 @@ never disagree. Nothing is deleted here, and a table takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -24,6 +25,8 @@ from sportello.sources.files import Folder
 from sportello.sources.layouts import Layout
 from sportello.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 
 
@@ -75,7 +78,7 @@ class Warehouse:
         return [f"{self.root}/{table}/{name}" for name in self._current(table).folders(partitions)]
 
     def unused_paths(self, table: str) -> list[str]:
-        """Folders of superseded or abandoned writes, for the storage's retention policy."""
+        """Folders of superseded, abandoned or still running writes, for a retention policy."""
         used = {name.partition("/")[0] for name in self._current(table).folders()}
         writes = self._files.names(f"{table}/[!_]*")
         return [f"{self.root}/{table}/{write}" for write in writes if write not in used]
@@ -170,4 +173,5 @@ class Warehouse:
         commit = Commit(base.number + 1, rows.schema.jsonValue(), kept, written, dict(notes or {}))
         name = f"{table}/_commits/{commit.number:010d}.json"
         self._files.create_text(name, json.dumps(asdict(commit)))
+        log.info("committed version %d of %s/%s %s", commit.number, self.root, table, commit.notes)
         return commit
