@@ -1,4 +1,8 @@
-"""How far each transaction departs from its customer's habits."""
+"""How far each transaction departs from its customer's habits.
+
+A customer's habits are a fixed number of sums, so learning them is one aggregation however busy
+the customer is. They include the transaction that is scored, which takes itself out again.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -7,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello import codes
-from sportello.functions.aggregates import named, or_zero
+from sportello.functions.aggregates import named, or_zero, ratio
 from sportello.functions.rules import first_match, tidy_code
 from sportello.operators.joins import lookup
 from sportello.operators.owners import by_customer, with_customer
@@ -16,10 +20,11 @@ from sportello.sources.scratch import materialize
 
 # A customer's habits start from those of the segment, weighted as this many transactions.
 PRIOR_TRANSACTIONS = 10
-
 HOURS_PER_BAND = 4
-# Credits and debits each have this many size bands, two per power of ten, the last from 100,000.
-SIZE_BANDS = 10
+
+# Amounts are taken to be log-normal. Even a fixed one is allowed this spread, about a quarter.
+MIN_SPREAD = 0.25
+MOMENTS = ("amounts", "sizes", "squares")
 
 
 class Trait(NamedTuple):
@@ -34,37 +39,31 @@ def transaction_anomaly_scores(
 ) -> DataFrame:
     """Score each transaction of a known customer by its amount, type, channel and hour.
 
-    The ``scarto`` of a trait is the natural logarithm of how much rarer the transaction's class is
-    than the customer's usual one, among the customer's other transactions: 0 is business as usual
-    and 4.6 a hundred times rarer. ``punteggio`` adds up the four, and ``motivo`` names the largest.
+    Each ``scarto`` is the natural logarithm of how much less likely the value is than the
+    customer's usual one: 0 is business as usual and 4.6 a hundred times rarer. Amounts are compared
+    within their type. ``punteggio`` adds up the four, and ``motivo`` names the largest, if any.
     """
     traits = _traits()
-    classified = transactions.withColumns({f"class_{name}": t.index for name, t in traits.items()})
-    habits = materialize(_habits(classified, accounts, customers, traits))
-
-    def departure(name: str) -> Column:
-        weights = F.col(f"habit_{name}")
-        own = F.get(weights, F.col(f"class_{name}"))
-        return F.ln((F.array_max(weights) - 1) / (own - 1))
-
-    departures = {name.upper(): F.col(f"scarto_{name}") for name in traits}
-    largest = F.nullif(F.greatest(*departures.values()), F.lit(0))
-    return (
-        with_customer(classified, accounts, habits, *habits.columns[1:])
-        .select(
-            "movimento_id",
-            "conto_id",
-            "cliente_id",
-            "data_operazione",
-            "registrato_il",
-            "tipo_operazione",
-            "canale",
-            "importo",
-            *(departure(name).alias(f"scarto_{name}") for name in traits),
-        )
-        .withColumn("punteggio", sum(departures.values()))
-        .withColumn("motivo", first_match({name: d == largest for name, d in departures.items()}))
+    classes = {f"class_{name}": trait.index for name, trait in traits.items()}
+    size = F.ln(1 + F.abs(F.col("importo").cast("double")))
+    described = transactions.withColumns({"size": size, **classes})
+    habits = materialize(_habits(described, accounts, customers, traits))
+    departures = {"importo": _amount_departure(), **{name: _rarity(name) for name in traits}}
+    scored = with_customer(described, accounts, habits, *habits.columns[1:]).select(
+        "movimento_id",
+        "conto_id",
+        "cliente_id",
+        "data_operazione",
+        "registrato_il",
+        "tipo_operazione",
+        "canale",
+        "importo",
+        *(_to_thousandths(part).alias(f"scarto_{name}") for name, part in departures.items()),
     )
+    parts = {name.upper(): F.col(f"scarto_{name}") for name in departures}
+    largest = F.nullif(F.greatest(*parts.values()), F.lit(0))
+    reason = first_match({name: part == largest for name, part in parts.items()})
+    return scored.withColumns({"punteggio": sum(parts.values()), "motivo": reason})
 
 
 def _traits() -> dict[str, Trait]:
@@ -72,11 +71,7 @@ def _traits() -> dict[str, Trait]:
         position = F.find_in_set(tidy_code(column), F.lit(",".join(values)))
         return Trait(or_zero(position), len(values) + 1)
 
-    amount = F.col("importo").cast("double")
-    size = F.least(F.greatest(F.floor(2 * F.log10(F.abs(amount))), F.lit(1)), F.lit(SIZE_BANDS))
-    signed_size = or_zero(F.signum(amount) * size).cast("int")
     return {
-        "importo": Trait(signed_size + SIZE_BANDS, 2 * SIZE_BANDS + 1),
         "tipo": listed("tipo_operazione", codes.TYPES),
         "canale": listed("canale", codes.CHANNELS + codes.MINOR_CHANNELS),
         "ora": Trait((F.hour("registrato_il") / HOURS_PER_BAND).cast("int"), 24 // HOURS_PER_BAND),
@@ -84,30 +79,51 @@ def _traits() -> dict[str, Trait]:
 
 
 def _habits(
-    classified: DataFrame, accounts: DataFrame, customers: DataFrame, traits: Mapping[str, Trait]
+    described: DataFrame, accounts: DataFrame, customers: DataFrame, traits: Mapping[str, Trait]
 ) -> DataFrame:
-    """Per customer and trait, an array with the smoothed number of transactions in each class."""
-    counts = {
-        f"{name}_{index}": F.count_if(F.col(f"class_{name}") == index)
-        for name, trait in traits.items()
-        for index in range(trait.classes)
-    }
+    """Per customer, smoothed arrays: counts by class of each trait, and moments of size by type."""
+    sums, out_of = {"rows": F.count("*")}, {}
+    for name, trait in traits.items():
+        for index in range(trait.classes):
+            sums[f"{name}_{index}"] = F.count_if(F.col(f"class_{name}") == index)
+            out_of[f"{name}_{index}"] = "rows"
+    for index in range(traits["tipo"].classes):
+        size = F.when(F.col("class_tipo") == index, F.col("size"))
+        for name, moment in zip(MOMENTS, (F.count(size), F.sum(size), F.sum(size * size))):
+            sums[f"{name}_{index}"] = or_zero(moment)
+            out_of[f"{name}_{index}"] = f"amounts_{index}"
+
     segment = F.coalesce(tidy_code("segmento"), F.lit("")).alias("segment")
-    own = materialize(
-        by_customer(classified, accounts, {"rows": F.count("*"), **counts}).join(
-            customers.select("cliente_id", segment), "cliente_id"
-        )
-    )
-    priors = {f"prior_{name}": PRIOR_TRANSACTIONS * F.sum(name) / F.sum("rows") for name in counts}
-    peers = own.groupBy("segment").agg(*named(priors))
+    segments = customers.select("cliente_id", segment)
+    own = materialize(by_customer(described, accounts, sums).join(segments, "cliente_id"))
+    typical = {f"typical_{name}": ratio(F.sum(name), F.sum(rows)) for name, rows in out_of.items()}
 
     def habit(name: str) -> Column:
-        classes = [f"{name}_{index}" for index in range(traits[name].classes)]
-        return F.array(*(F.col(each) + F.col(f"prior_{each}") for each in classes))
+        parts = [part for part in out_of if part.startswith(f"{name}_")]
+        smoothed = [F.col(part) + PRIOR_TRANSACTIONS * F.col(f"typical_{part}") for part in parts]
+        return F.array(smoothed).alias(f"habit_{name}")
 
-    return lookup(own, peers, ["segment"]).select(
-        "cliente_id", *(habit(name).alias(f"habit_{name}") for name in traits)
-    )
+    with_peers = lookup(own, own.groupBy("segment").agg(*named(typical)), ["segment"])
+    return with_peers.select("cliente_id", *map(habit, [*traits, *MOMENTS]))
+
+
+def _rarity(trait: str) -> Column:
+    counts = F.col(f"habit_{trait}")
+    return F.ln((F.array_max(counts) - 1) / (F.get(counts, F.col(f"class_{trait}")) - 1))
+
+
+def _amount_departure() -> Column:
+    """Zero for a missing amount."""
+    size = F.col("size")
+    amounts, sizes, squares = (F.get(f"habit_{name}", F.col("class_tipo")) for name in MOMENTS)
+    mean = (sizes - size) / (amounts - 1)
+    variance = (squares - size * size) / (amounts - 1) - mean * mean + MIN_SPREAD**2
+    return or_zero((size - mean) * (size - mean) / (2 * variance))
+
+
+def _to_thousandths(score: Column) -> Column:
+    """Finer digits depend on the order of summation, and would give a usual row a reason."""
+    return F.rint(score * 1000) / 1000
 
 
 def run_transaction_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sportello.models import (
     anomalies,
@@ -15,6 +16,7 @@ from sportello.models import (
     recommendations,
     segmentation,
 )
+from sportello.sources.raw import RawLayer
 from tests.awkward_bank import awkward_bank
 from tests.support import assert_same_rows, query, rows_of, sample_data, write_bank
 
@@ -46,6 +48,12 @@ CLASSIFIERS = {
 }
 
 
+def area_under_roc(labelled_scores: list[tuple[bool, float]]) -> float:
+    """How often a positive row outscores a negative one."""
+    labels, scores = map(np.array, zip(*labelled_scores))
+    return (scores[labels, None] > scores[None, ~labels]).mean()
+
+
 @pytest.fixture
 def sample() -> str:
     return sample_data("sf0.01")
@@ -66,10 +74,10 @@ def altered(tmp_path):
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_classifier_ranks_held_out_rows_well(spark, sample, name):
     job, least_area, _ = CLASSIFIERS[name]
-    labelled = np.array([row[-2:] for row in rows_of(job(spark, sample)) if row[-2] is not None])
-    labels, scores = labelled[:, 0] == 1, labelled[:, 1]
-    assert (scores[labels, None] > scores[None, ~labels]).mean() >= least_area
-    assert scores.mean() == pytest.approx(labels.mean(), abs=0.03)
+    labelled = [row[-2:] for row in rows_of(job(spark, sample)) if row[-2] is not None]
+    assert area_under_roc(labelled) >= least_area
+    share, mean_score = np.mean(labelled, axis=0)
+    assert mean_score == pytest.approx(share, abs=0.03)
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
@@ -273,6 +281,14 @@ def test_a_transaction_is_anomalous_only_for_the_customer_it_is_unusual_for(spar
     assert {(row.punteggio, row.motivo) for row in usual} == {(0, None)}
 
 
+def test_inflated_amounts_among_real_transactions_rank_near_the_top(spark, sample):
+    raw, planted = RawLayer(spark, sample), F.col("movimento_id") % 500 == 0
+    inflated = F.when(planted, F.col("importo") * 50).otherwise(F.col("importo"))
+    transactions = raw.transactions.withColumn("importo", inflated)
+    scored = anomalies.transaction_anomaly_scores(transactions, raw.accounts, raw.customers)
+    assert area_under_roc(rows_of(scored.select(planted, "punteggio"))) >= 0.9
+
+
 def test_every_transaction_of_a_known_customer_gets_an_anomaly_score(cluster_spark, awkward):
     scored = anomalies.run_transaction_anomaly_scores(cluster_spark, awkward).collect()
     known = """
