@@ -140,40 +140,43 @@ def _start_or_resume(
 
 def _rebuilt(
     spark: SparkSession, source: str, target: str | None, as_of: date, mart: str
-) -> Warehouse:
+) -> DataFrame:
     warehouse = Warehouse(spark, target)
     rebuild(RawLayer(spark, source), warehouse, Settings(as_of), [mart])
-    return warehouse
+    return warehouse.read(mart)
 
 
 def run_customer_360_rebuild(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Rebuild the customer staging tables and the customer 360 mart."""
-    return _rebuilt(spark, source, target, as_of, CUSTOMER_MART).read(CUSTOMER_MART)
+    return _rebuilt(spark, source, target, as_of, CUSTOMER_MART)
 
 
 def run_package_performance_rebuild(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Rebuild the package staging tables and the package scorecard."""
-    return _rebuilt(spark, source, target, as_of, PACKAGE_MART).read(PACKAGE_MART)
+    return _rebuilt(spark, source, target, as_of, PACKAGE_MART)
 
 
 def run_monthly_segment_flows_rebuild(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Rebuild the enriched transactions and the mart of flows per month and segment."""
-    warehouse = _rebuilt(spark, source, target, EXTRACT_DATE, FLOW_MART)
-    return warehouse.read(FLOW_MART).orderBy("mese", "segmento")
+    return _rebuilt(spark, source, target, EXTRACT_DATE, FLOW_MART).orderBy("mese", "segmento")
 
 
 def run_customer_layer_row_counts(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Rebuild the customer 360 mart and count its rows and those of its staging tables."""
-    warehouse = _rebuilt(spark, source, target, as_of, CUSTOMER_MART)
-    layer = [*TABLES[CUSTOMER_MART].staging, CUSTOMER_MART]
+    """Count the rows of the customer 360 mart and its staging tables.
+
+    The tables that the warehouse holds are counted; if it lacks any, they are rebuilt first.
+    """
+    warehouse, layer = Warehouse(spark, target), [*TABLES[CUSTOMER_MART].staging, CUSTOMER_MART]
+    if not all(map(warehouse.exists, layer)):
+        rebuild(RawLayer(spark, source), warehouse, Settings(as_of), [CUSTOMER_MART])
     return table_row_counts({name: warehouse.read(name) for name in layer})
 
 

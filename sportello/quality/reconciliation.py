@@ -66,8 +66,9 @@ def flow_reconciliation(
     ).agg(F.count("*").alias("rows"), total("importo").alias("amount"))
     reachable = held_by(accounts, customers).select("conto_id", F.lit(True).alias("reachable"))
     raw = per_account.join(reachable, "conto_id", "left").withColumn("raw", F.lit(True))
+    keeps_years_apart = dict(mart.dtypes)["mese"] == "date"
     published = mart.select(
-        "mese",
+        F.month("mese").alias("mese") if keeps_years_apart else "mese",
         F.col("num_movimenti").alias("rows"),
         F.col("flusso_netto").alias("amount"),
         F.lit(False).alias("raw"),

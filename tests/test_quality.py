@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from sportello.clock import EXTRACT_DATE
 from sportello.definitions import sql_definitions
 from sportello.marts.flows import enriched_transactions, monthly_segment_flows
+from sportello.plans.rebuild import FLOW_MART, Settings, rebuild
 from sportello.quality.comparison import run_customer_360_rule_impact, table_diff
 from sportello.quality.deliveries import run_daily_volume_alerts
 from sportello.quality.duplicates import run_duplicate_customer_clusters
-from sportello.quality.reconciliation import UnbalancedError, flow_reconciliation, require_balance
+from sportello.quality.reconciliation import (
+    UnbalancedError,
+    flow_reconciliation,
+    require_balance,
+    run_flow_reconciliation,
+)
 from sportello.sources.raw import RawLayer
 from tests.awkward_bank import awkward_bank
-from tests.support import query, rows_of, write_bank
+from tests.support import assert_matches_definition, query, rows_of, write_bank
 
 
 def test_reconciliation_names_the_months_in_which_the_mart_is_wrong(spark, awkward):
@@ -28,6 +34,15 @@ def test_reconciliation_names_the_months_in_which_the_mart_is_wrong(spark, awkwa
         require_balance(flow_reconciliation(*inputs, damaged))
 
 
+def test_a_mart_that_keeps_the_years_apart_reconciles_too(spark, awkward, warehouse):
+    settings = Settings(EXTRACT_DATE, grain="year_month")
+    rebuild(RawLayer(spark, awkward), warehouse, settings, [FLOW_MART])
+    checked = warehouse.paths(FLOW_MART)
+    months = run_flow_reconciliation(spark, awkward, warehouse.root)
+    assert_matches_definition(months, "flow_reconciliation", awkward)
+    assert warehouse.paths(FLOW_MART) == checked
+
+
 def test_records_are_chained_by_identifiers_but_not_by_placeholders(spark, tmp_path):
     # Made-up people and addresses.
     person = dict(nome="Èva", cognome="Prova", data_nascita="1990-01-01")
