@@ -3,7 +3,7 @@
 A source that should yield 1.3 times its size gives every document one copy and a 0.3 chance of
 another. Independent draws would miss the target by the luck of a few long documents. The cube
 method (Deville and Tillé, 2004) instead moves all chances at random, but only in directions that
-keep the expected tokens and documents as they are, until at most two documents are undecided.
+keep the expected tokens and documents as they are, until only a few documents are undecided.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sportello.functions.aggregates import or_zero
 from sportello.llm.tables import (
     KEY,
     doc_id,
@@ -30,6 +31,10 @@ from sportello.operators.ordered import Running, accumulate
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOLERANCE = 1e-9
+# The flight leaves so many documents, of whose outcomes the landing tries every combination.
+LANDING = 6
+# A document is long if it has over so many times the mean size of its source.
+LONG_FACTOR = 4
 
 
 def word_count() -> Column:
@@ -66,15 +71,16 @@ def plan_mix(
     document's ``size`` is the expression `size`, by default its words. Every source ends within
     one document's size of its target, and reruns agree however the input is partitioned.
 
-    A source is decided in blocks of about `block_documents`. Each leaves two documents at most to
-    the blocks of the next pass, so no task sees a large source whole.
+    A source is decided in blocks of about `block_documents`. Each leaves a few documents to the
+    blocks of the next pass, so no task sees a large source whole. Long documents, for which one
+    block could not make up, are decided first, and all the others then make up for them together.
 
     A null size is 0, and null is a source like any other. A source without a positive weight or
     without tokens gives nothing. Rows equal in id, text and source are one row here, which counts
     them in ``rows`` and has the copies of them all.
     """
-    if block_documents < 4 or budget < 0 or max_repeats < 1:
-        raise ValueError("needs block_documents >= 4, budget >= 0 and max_repeats >= 1")
+    if block_documents < 2 * LANDING or budget < 0 or max_repeats < 1:
+        raise ValueError(f"needs block_documents >= {2 * LANDING}, budget >= 0, max_repeats >= 1")
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     units = store(
         spread(documents)
@@ -82,21 +88,49 @@ def plan_mix(
         .agg(F.count("*").alias("rows"))
     )
     targets = _source_targets(units, weights, budget, max_repeats)
-    expected = F.col("rows") * F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    waiting = lookup(units, targets, ["stratum"]).withColumns(
-        {"copies": expected, "blocks": F.ceil(F.col("units") / block_documents)}
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    units = store(lookup(units, targets, ["stratum"]).withColumn("rate", rate))
+    units = units.withColumn("copies", F.col("rows") * F.col("rate"))
+    is_long = F.col("size") > LONG_FACTOR * F.col("source_size") / F.col("units")
+    long = _decide(units.where(is_long), F.col("units") / LONG_FACTOR, block_documents, seed)
+    others = _decide(_making_up(units.where(~is_long), long), F.col("units"), block_documents, seed)
+    return stack([long, others]).select(
+        *KEY, "doc_id", "size", "source_size", "target", "rows", "copies"
     )
-    decided = []
+
+
+def _decide(units: DataFrame, most_units: Column, block_documents: int, seed: int) -> DataFrame:
+    """Make the expected ``copies`` whole numbers. A source has `most_units` rows at most."""
+    waiting, decided = units.withColumn("blocks", F.ceil(most_units / block_documents)), []
     while not decided or not waiting.isEmpty():
         lot = F.xxhash64(F.lit(seed), F.lit(len(decided)), *KEY)
         dealt = waiting.withColumns({"lot": lot, "block": F.pmod(lot, "blocks")})
         moved = store(dealt.groupBy("stratum", "block").applyInArrow(_decide_block, dealt.schema))
         is_whole = F.col("copies") == F.floor("copies")
         decided.append(moved.where(is_whole))
-        fewer_blocks = F.ceil(2 * F.col("blocks") / block_documents)
+        fewer_blocks = F.ceil(LANDING * F.col("blocks") / block_documents)
         waiting = moved.where(~is_whole).withColumn("blocks", fewer_blocks)
-    copies = F.col("copies").cast("long")
-    return stack(decided).select(*KEY, "doc_id", "size", "source_size", "target", "rows", copies)
+    return stack(decided).withColumn("copies", F.col("copies").cast("long"))
+
+
+def _making_up(units: DataFrame, decided: DataFrame) -> DataFrame:
+    """Move the chances of `units` as little as restores the totals that `decided` ones missed."""
+    size, rate = F.col("size").cast("decimal(14,0)"), F.max("rate")
+    missed = decided.groupBy("stratum").agg(
+        (rate * F.sum("rows") - F.sum("copies")).alias("documents"),
+        (rate * F.sum(size * F.col("rows")) - F.sum(size * F.col("copies"))).alias("tokens"),
+    )
+    mean = F.sum("size") / F.count("*")
+    spreads = units.groupBy("stratum").agg(
+        F.count("*").alias("count"),
+        mean.alias("mean"),
+        (F.sum(size * size) - mean * F.sum("size")).alias("squares"),
+    )
+    slope = F.try_divide(F.col("tokens") - F.col("mean") * F.col("documents"), "squares")
+    move = F.col("documents") / F.col("count") + or_zero(slope) * (F.col("size") - F.col("mean"))
+    moved = F.least(F.greatest(F.col("copies") + or_zero(move), F.floor("copies")), F.ceil("copies"))
+    joined = lookup(units, store(missed.join(spreads, "stratum")), ["stratum"], "left")
+    return joined.withColumn("copies", moved).select(units.columns)
 
 
 def _source_targets(
@@ -129,14 +163,16 @@ def _decide_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("lot", "ascending")])
     sizes = block["size"].to_numpy().astype(float)
     chances, whole = np.modf(block["copies"].to_numpy())
-    chances = fly(chances, sizes, np.random.default_rng(block["lot"][0].as_py() % 2**64))
+    chances = fly(chances, sizes, np.random.default_rng(block["lot"][0].as_py() % 2**64), LANDING)
     if block["blocks"][0].as_py() == 1:
         chances = land(chances, sizes)
     return block.set_column(block.schema.get_field_index("copies"), "copies", [whole + chances])
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The flight phase: drive all but two chances to 0 or 1, the earliest ones first.
+def fly(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = 2
+) -> np.ndarray:
+    """The flight phase: drive all but `leave` chances, two or more, to 0 or 1, the earliest first.
 
     Each step follows a balanced direction, forwards or backwards, until some chance reaches 0 or
     1. The odds of the two ways leave the expected value of every chance unchanged.
@@ -147,7 +183,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         is_open = (now > TOLERANCE) & (now < 1 - TOLERANCE)
         chances[moving[~is_open]] = np.rint(now[~is_open])
         moving, now = moving[is_open], now[is_open]
-        if len(moving) <= 2:
+        if len(moving) <= leave:
             return chances
         direction = _balanced_direction(now, sizes[moving])
         towards_one, towards_zero = direction / (1 - now), direction / now
@@ -176,12 +212,12 @@ def _balanced_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The landing phase: settle what is left so that tokens, then documents, are missed least."""
+    """The landing phase: the outcome nearest in tokens, of those within one document in number."""
     left = np.flatnonzero(chances % 1)
 
-    def misses(choice: tuple[int, ...]) -> tuple[float, float]:
+    def misses(choice: tuple[int, ...]) -> tuple[bool, float]:
         change = np.array(choice) - chances[left]
-        return abs(change @ sizes[left]), abs(change.sum())
+        return abs(change.sum()) > 1, abs(change @ sizes[left])
 
     landed = chances.copy()
     landed[left] = min(product((0, 1), repeat=len(left)), key=misses)
