@@ -3,6 +3,7 @@
 Only letters and their marks count, in lower case. Anything else separates words.
 """
 
+from collections.abc import Sequence
 from unicodedata import category
 
 import numpy as np
@@ -35,18 +36,37 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return table[codes], offsets_of([len(text) for text in padded])
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct words, and their offsets."""
+def distinct_words(
+    texts: pa.Array, stems: Sequence[int] = (), repeats: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct words, and their offsets.
+
+    For each number in `stems`, the first so many letters of a longer word count as one more word.
+    With `repeats`, so does the second occurrence of a word or stem.
+    """
     codes, offsets = _folded(texts)
     is_letter = codes > 0
     starts, ends = flagged_runs(is_letter)
-    lengths = ends - starts
+    lengths, bounds = ends - starts, offsets_of(ends - starts)
     factors = scramble(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
     terms = codes[is_letter] * factors[ranges(np.zeros_like(starts), lengths)]
-    hashes = scramble(np.add.reduceat(terms, offsets_of(lengths)[:-1])) >> (64 - WORD_HASH_BITS)
-    rows = owners(np.diff(np.searchsorted(starts, offsets)))
-    keys = np.sort(rows << WORD_HASH_BITS | hashes.view(np.int64))
-    keys = keys[run_starts(keys)]
+    sums = offsets_of(terms.view(np.int64))
+    rows = owners(np.diff(np.searchsorted(starts, offsets))) << WORD_HASH_BITS
+
+    def keyed(hashes: np.ndarray) -> np.ndarray:
+        return (scramble(hashes.view(np.uint64)) >> (64 - WORD_HASH_BITS)).view(np.int64)
+
+    keys = [rows | keyed(np.diff(sums[bounds]))]
+    for letters in stems:
+        firsts = bounds[:-1][lengths > letters]
+        keys.append(rows[lengths > letters] | keyed(~(sums[firsts + letters] - sums[firsts])))
+    keys = np.sort(np.concatenate(keys))
+    is_first = run_starts(keys)
+    if repeats:
+        again = keys[~is_first & np.roll(is_first, 1)]
+        keys = np.sort(np.append(keys[is_first], again ^ ((1 << WORD_HASH_BITS) - 1)))
+        is_first = run_starts(keys)
+    keys = keys[is_first]
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << WORD_HASH_BITS)
     return keys & ((1 << WORD_HASH_BITS) - 1), bounds
 

@@ -1,9 +1,12 @@
 """Toxicity by a classifier chain (Read et al., 2009).
 
-The categories are predicted in order, each by a sparse logistic model over the words that a text
+The categories are predicted in order, each by a logistic model over the words and stems that a text
 holds and the probabilities of the categories before it. In training those probabilities are out of
 fold, from models that never saw the row. A later model thus learns how far the earlier ones can be
 trusted on new text, and not how well they remember their labels.
+
+Abusive words come together, so a free fit would share their weight out and then miss a text with
+only one of them. Such a word's weight is therefore drawn towards its own log odds ratio.
 """
 
 import logging
@@ -12,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +26,12 @@ from sportello.llm.tables import doc_id, read_table, spread, store, valid_text
 
 log = logging.getLogger(__name__)
 
+# Inflected forms of a word share its first letters.
+STEM_LETTERS = 6
 MAX_SWEEPS = 30
 SETTLED_STEP = 0.01
+SMOOTHING = 0.1
+CHANCE_SHARE = 0.75
 
 
 class Link(NamedTuple):
@@ -47,21 +55,30 @@ class _Sample(NamedTuple):
         return self.rows[self.offsets[word] : self.offsets[word + 1]]
 
 
+class _Input(NamedTuple):
+    """A sparse column, and the weight towards which its `penalty` draws."""
+
+    rows: np.ndarray
+    values: np.ndarray | float
+    prior: float
+    penalty: float
+
+
 def fit_chain(
     documents: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
     max_example_words: int = 8_000_000,
-    model_words: int = 512,
+    model_words: int = 256,
     folds: int = 4,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
 ) -> list[Link]:
     """Train one link per category, in order. `labels` has ``doc_id`` and a 0/1 column for each.
 
     The chain is fitted on a sample of whole labelled documents, drawn by hash, of at most
-    `max_examples` rows and `max_example_words` distinct words summed over the rows. Each link uses
-    the `model_words` words that say most about its category, under an L1 `penalty`.
+    `max_examples` rows and `max_example_words` distinct words and stems summed over the rows. Each
+    link uses at most `model_words` of them, under an L2 `penalty`.
 
     A null label leaves a row out of that link, and the greatest of repeated labels counts. Labels
     without a document and null ids are ignored. A category that has no positive example is never
@@ -70,10 +87,9 @@ def fit_chain(
     if folds < 2 or not categories:
         raise ValueError("needs at least two folds and one category")
     examples = _examples(documents, labels, categories, max_examples, max_example_words)
-    sample = _by_word(*ragged_list(examples["words"].combine_chunks()))
+    sample, examples = _by_word(examples["words"]), examples.drop_columns("words")
     targets = ragged_list(examples["labels"].combine_chunks())[0].reshape(-1, len(categories))
-    # Copies of a text share a fold, so that none is predicted by a model that saw its twin.
-    fold = examples["text_hash"].to_numpy() % folds
+    fold = examples["lot"].to_numpy() % folds
     chain, earlier = [], np.zeros((len(examples), 0))
     for category, target in zip(categories, targets.T):
         known, positive = ~np.isnan(target), target > 0
@@ -88,12 +104,16 @@ def fit_chain(
     return chain
 
 
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return distinct_words(texts, stems=[STEM_LETTERS], repeats=True)
+
+
 def _examples(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, words: int
 ) -> pa.Table:
     def hashed(batches: Batches) -> Batches:
         for batch in by_bytes(batches, "text", TEXT_BYTES_AT_ONCE):
-            hashes = list_column(*distinct_words(batch["text"]))
+            hashes = list_column(*_features(batch["text"]))
             yield batch.drop_columns("text").append_column("words", hashes)
 
     targets = F.array(*(F.max(F.col(name).cast("double")) for name in categories))
@@ -105,11 +125,12 @@ def _examples(
         .limit(rows)
     )
     texts = spread(documents.select(doc_id(), "text")).join(F.broadcast(drawn), "doc_id")
-    lot, text_hash = F.xxhash64("doc_id", "text"), F.xxhash64("text")
+    # Copies of a text count once, so that none is predicted by a model that saw its twin.
     examples = store(
-        texts.select(lot.alias("lot"), text_hash.alias("text_hash"), "labels", valid_text())
-        .mapInArrow(hashed, "lot long, text_hash long, labels array<double>, words array<long>")
-        .dropDuplicates(["lot"])
+        texts.select(F.xxhash64("text").alias("lot"), "labels", valid_text())
+        .mapInArrow(hashed, "lot long, labels array<double>, words array<long>")
+        .groupBy("lot")
+        .agg(F.max("labels").alias("labels"), F.first("words").alias("words"))
     )
     sizes = examples.select("lot", F.size("words")).orderBy("lot").limit(rows).toArrow()
     fitting = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= words]
@@ -117,12 +138,12 @@ def _examples(
     return examples.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
 
 
-def _by_word(words: np.ndarray, offsets: np.ndarray) -> _Sample:
-    row_bits = len(offsets).bit_length()
-    keys = words << row_bits
-    keys |= owners(np.diff(offsets))
+def _by_word(texts: pa.ChunkedArray) -> _Sample:
+    row_bits, sizes = len(texts).bit_length(), pc.list_value_length(texts).to_numpy()
+    keys = pc.list_flatten(texts).to_numpy() << row_bits
+    keys |= np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     keys.sort()
-    rows = (keys & ((1 << row_bits) - 1)).astype(np.int32)
+    rows = keys.astype(np.int32) & ((1 << row_bits) - 1)
     keys >>= row_bits
     bounds = run_offsets(keys)
     return _Sample(keys[bounds[:-1]], rows, bounds)
@@ -141,56 +162,62 @@ def _fit_link(
     if not positive[train].any():
         never = Link(category, sample.words[:0], np.zeros(0), np.zeros(earlier.shape[1]), -np.inf)
         return never, np.zeros(len(train))
-    chosen = _telling_words(sample, train, positive, model_words)
-    every_row = np.arange(len(train))
-    columns = [(every_row, 1.0), *((sample.rows_with(word), 1.0) for word in chosen)]
-    columns += [(every_row, chances) for chances in earlier.T]
-    weights, margins = _sparse_logistic(columns, train, positive, penalty)
-    bias, of_words, of_earlier = np.split(weights, [1, 1 + len(chosen)])
+    chosen, log_odds = _telling_words(sample, train, positive, model_words)
+    words = [_Input(sample.rows_with(w), 1.0, prior, penalty) for w, prior in zip(chosen, log_odds)]
+    # Like the words, the bias and the earlier links are drawn towards what they earn on their own.
+    dense = [_Input(np.arange(len(train)), values, 0.0, penalty) for values in (1.0, *earlier.T)]
+    alone, _ = _logistic(dense, train, positive)
+    dense = [each._replace(prior=weight) for each, weight in zip(dense, alone)]
+    weights, margins = _logistic(dense + words, train, positive)
+    bias, of_earlier, of_words = np.split(weights, [1, len(dense)])
     order = np.argsort(chosen)
     link = Link(category, sample.words[chosen[order]], of_words[order], of_earlier, float(bias[0]))
     return link, _sigmoid(margins)
 
 
-def _telling_words(sample: _Sample, train: np.ndarray, positive: np.ndarray, n: int) -> np.ndarray:
-    """The `n` words with the most mutual information with the label, the most telling first."""
+def _telling_words(
+    sample: _Sample, train: np.ndarray, positive: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that say most about the label, with the weights that they are drawn towards.
+
+    A word must explain about as much as the best of so many words would by chance. It is drawn
+    towards its log odds ratio if most texts with it are positive, and otherwise towards 0.
+    """
 
     def log_likelihood(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
         counts = np.array([hits, rows - hits])
         return (counts * np.log(np.maximum(counts, 1) / np.maximum(rows, 1))).sum(axis=0)
 
-    rows, hits = (
+    def log_odds(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.log((hits + SMOOTHING) / (rows - hits + SMOOTHING))
+
+    hits, rows = (
         np.add.reduceat(flags[sample.rows], sample.offsets[:-1], dtype=np.int32)
-        for flags in (train, train & positive)
+        for flags in (train & positive, train)
     )
-    without = log_likelihood(positive[train].sum() - hits, train.sum() - rows)
-    best = np.argsort(-(log_likelihood(hits, rows) + without), kind="stable")
-    return best[rows[best] > 1][:n]
+    overall = positive[train].sum(), train.sum()
+    others = overall[0] - hits, overall[1] - rows
+    gain = log_likelihood(hits, rows) + log_likelihood(*others) - log_likelihood(*overall)
+    telling = np.flatnonzero(gain > CHANCE_SHARE * np.log(1 + np.count_nonzero(rows > 1)))
+    best = telling[np.argsort(-gain[telling], kind="stable")][:most]
+    return best, np.where(2 * hits > rows, log_odds(hits, rows) - log_odds(*others), 0)[best]
 
 
-def _sparse_logistic(
-    columns: Sequence[tuple[np.ndarray, np.ndarray | float]],
-    train: np.ndarray,
-    positive: np.ndarray,
-    penalty: float,
+def _logistic(
+    inputs: Sequence[_Input], train: np.ndarray, positive: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and margins by coordinate descent. A column is its rows and their values.
-
-    The first column is the bias, which is not penalised.
-    """
-    weights, margins = np.zeros(len(columns)), np.zeros(len(train))
-    for sweep in range(MAX_SWEEPS):
-        before, is_full = weights.copy(), sweep % 5 == 0
-        for place in range(len(columns)) if is_full else np.flatnonzero(weights):
-            rows, values = columns[place]
+    """The weights, and the margin of every row, by a bounded Newton step per input in turn."""
+    weights, margins = np.zeros(len(inputs)), np.zeros(len(train))
+    for _ in range(MAX_SWEEPS):
+        before = weights.copy()
+        for place, (rows, values, prior, penalty) in enumerate(inputs):
             chances, counted = _sigmoid(margins[rows]), train[rows] * values
-            curvature = counted @ (values * chances * (1 - chances)) + 1e-6
-            free = weights[place] - counted @ (chances - positive[rows]) / curvature
-            shrunk = np.sign(free) * max(abs(free) - (penalty / curvature if place else 0), 0)
-            step = min(max(shrunk - weights[place], -1), 1)
+            slope = counted @ (chances - positive[rows]) + penalty * (weights[place] - prior)
+            curvature = counted @ (values * chances * (1 - chances)) + penalty + 1e-9
+            step = min(max(-slope / curvature, -1), 1)
             weights[place] += step
             margins[rows] += step * values
-        if is_full and np.abs(weights - before).max() < SETTLED_STEP:
+        if np.abs(weights - before).max() < SETTLED_STEP:
             break
     return weights, margins
 
@@ -201,7 +228,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def predict(chain: Sequence[Link], texts: pa.Array) -> np.ndarray:
     """One row of probabilities per text, one column per link."""
-    words, offsets = distinct_words(texts)
+    words, offsets = _features(texts)
     rows, chances = owners(np.diff(offsets)), np.zeros((len(texts), len(chain)))
     for place, link in enumerate(chain):
         slot = np.searchsorted(link.words, words)

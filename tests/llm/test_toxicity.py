@@ -1,9 +1,11 @@
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sportello.llm import toxicity
 from sportello.llm.tables import read_table
 from sportello.llm.toxicity import (
     drop_toxic,
@@ -44,15 +46,18 @@ def test_a_later_link_learns_from_the_earlier_ones(chain):
     assert verdicts.tolist() == [[False] * 3, [True, False, True], [False, True, True]]
 
 
-def test_a_link_that_only_remembers_its_labels_earns_no_trust(spark):
+def test_what_a_link_only_remembers_is_hidden_from_the_next(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CHANCE_SHARE", 0)
+    monkeypatch.setattr(toxicity, "_fit_link", fit_link := Mock(wraps=toxicity._fit_link))
     random = Random(3)
     coins = [random.randint(0, 1) for _ in range(150)]
     corpus = documents(spark, [(n, ordinary(random)) for n in range(150)])
     labels = frame(spark, LABEL, [(n, coin, 0, coin) for n, coin in enumerate(coins)])
     chain = fit_chain(corpus, labels, ["insult", "toxic"])
     remembered = predict(chain, corpus.toArrow()["text"].combine_chunks())[:, 0] >= 0.5
+    _, _, _, handed_on, truth, *_ = fit_link.call_args.args
     assert np.mean(remembered == coins) > 0.9
-    assert abs(chain[1].earlier[0]) < 2
+    assert np.mean((handed_on[:, 0] >= 0.5) == truth) < 0.6
 
 
 def test_only_toxic_rows_go_wherever_the_word_stands(spark, chain):
@@ -70,12 +75,15 @@ def test_held_out_accuracy_on_the_sample(spark):
     chain = fit_quality_toxicity_chain(corpus, labels.where("doc_id % 4 != 0"))
     scores = score_toxicity(corpus, chain, ["toxic"])
     held_out = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
-    assert held_out.rejected[held_out.toxic == 1].mean() >= 0.95
+    # Some junk, such as one ordinary word repeated, is labelled toxic without an abusive word.
+    toxic = held_out[held_out.toxic == 1]
+    assert toxic.rejected[toxic.quality == 1].all()
+    assert toxic.rejected[toxic.quality == 0].mean() >= 0.5
     assert held_out.rejected[held_out.toxic == 0].mean() <= 0.005
 
 
 def test_the_sample_respects_both_bounds(spark, caplog):
-    corpus = documents(spark, [(n, f"one two three {'x' * (n + 1)}") for n in range(40)])
+    corpus = documents(spark, [(n, f"one two three {chr(0x4E00 + n)}") for n in range(40)])
     labels = frame(spark, LABEL, [(n, n % 2) for n in range(40)])
     with caplog.at_level("INFO", "sportello"):
         fit_chain(corpus, labels, ["insult"], max_examples=25)
