@@ -31,7 +31,8 @@ INVESTMENT = "INVESTMENT"
 # Channel of a transaction (canale): those that the marts report on, and the rest.
 CHANNELS = ("APP", "WEB", "POS", "ATM", "FILIALE")
 DIGITAL_CHANNELS = ("APP", "WEB")
-MINOR_CHANNELS = ("TELEFONO", "SISTEMA")
+SYSTEM_CHANNEL = "SISTEMA"
+MINOR_CHANNELS = ("TELEFONO", SYSTEM_CHANNEL)
 
 # Priority (priorita) and outcome (esito) of a complaint.
 HIGH_PRIORITIES = ("ALTA", "URGENTE")

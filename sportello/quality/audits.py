@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import money, total_or_zero
+from sportello.functions.aggregates import money, or_zero, total_or_zero
 from sportello.functions.dates import day_of, month_of
 from sportello.functions.rules import first_match, tidy_code
 from sportello.ingest.change_log import last_changes
@@ -28,7 +28,8 @@ CODED_COLUMNS = {
 def code_variant_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Spellings of a code that differ only in case or padding from the code proper.
 
-    The marts match codes exactly and miss these rows. `tables` hold the coded columns alone.
+    The marts match codes exactly and miss these rows. A code that is never spelt properly has 0 in
+    ``num_righe_codice``. `tables` hold the coded columns alone.
     """
     spellings = stack(
         rows.unpivot([], rows.columns, "colonna", "valore")
@@ -39,9 +40,7 @@ def code_variant_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     is_proper = F.col("valore") == F.col("codice")
     same_code = Window.partitionBy("tabella", "colonna", "codice")
     proper_rows = F.max(F.when(is_proper, F.col("num_righe"))).over(same_code)
-    return spellings.withColumn("num_righe_codice", proper_rows).where(
-        ~is_proper & F.isnotnull("num_righe_codice")
-    )
+    return spellings.withColumn("num_righe_codice", or_zero(proper_rows)).where(~is_proper)
 
 
 def revision_impact(transactions: DataFrame) -> DataFrame:

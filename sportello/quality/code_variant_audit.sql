@@ -10,6 +10,9 @@ WITH cells AS (
 ), spellings AS (
     SELECT tabella, name AS colonna, value AS valore, count(*) AS num_righe FROM cells GROUP BY ALL
 )
-SELECT variant.*, proper.valore AS codice, proper.num_righe AS num_righe_codice
-FROM spellings variant JOIN spellings proper USING (tabella, colonna)
-WHERE proper.valore = upper(trim(variant.valore, ' ')) AND proper.valore <> variant.valore
+SELECT variant.*, upper(trim(variant.valore, ' ')) AS codice,
+       coalesce(proper.num_righe, 0) AS num_righe_codice
+FROM spellings variant LEFT JOIN spellings proper
+    ON (proper.tabella, proper.colonna) = (variant.tabella, variant.colonna)
+    AND proper.valore = upper(trim(variant.valore, ' '))
+WHERE variant.valore <> upper(trim(variant.valore, ' '))

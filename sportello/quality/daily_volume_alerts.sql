@@ -1,20 +1,25 @@
 WITH delivered AS (
-    SELECT canale, registrato_il::DATE AS giorno, count(*) AS n
+    SELECT nullif(upper(trim(canale, ' ')), '') AS channel, registrato_il::DATE AS day, count(*) AS n
     FROM movimenti
-    WHERE canale IN ('APP', 'WEB', 'POS', 'ATM', 'FILIALE') AND giorno <= DATE '2024-08-30'
-    GROUP BY canale, giorno
+    WHERE day <= DATE '2024-08-30'
+    GROUP BY channel, day
 ), calendar AS (
-    SELECT canale, min(giorno) AS first_day,
-           unnest(generate_series(min(giorno), DATE '2024-08-30', INTERVAL 1 DAY))::DATE AS giorno
+    SELECT channel AS canale,
+           unnest(generate_series(min(day), DATE '2024-08-30', INTERVAL 1 DAY))::DATE AS giorno
     FROM delivered
-    GROUP BY canale
+    GROUP BY channel
 ), compared AS (
     SELECT giorno, canale, coalesce(n, 0) AS num_movimenti,
-           CASE WHEN giorno - first_day >= 56 THEN median(num_movimenti) OVER past END AS num_attesi
-    FROM calendar LEFT JOIN delivered USING (canale, giorno)
-    WINDOW past AS (
+           CASE WHEN canale = 'SISTEMA'
+                THEN if(count(*) OVER months = 3, median(num_movimenti) OVER months, NULL)
+                ELSE if(count(*) OVER weeks = 8, median(num_movimenti) OVER weeks, NULL)
+           END AS num_attesi
+    FROM calendar LEFT JOIN delivered ON canale IS NOT DISTINCT FROM channel AND giorno = day
+    WINDOW weeks AS (
         PARTITION BY canale, dayofweek(giorno) ORDER BY giorno
         ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+    ), months AS (
+        PARTITION BY canale, day(giorno) ORDER BY giorno ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING
     )
 )
 SELECT *, CASE WHEN abs(num_movimenti - num_attesi) <= 4 * sqrt(num_attesi + 1) THEN 'OK'

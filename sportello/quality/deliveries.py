@@ -2,30 +2,37 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sportello import codes
 from sportello.clock import EXTRACT_DATE
 from sportello.functions.dates import day_of
-from sportello.functions.rules import first_match
+from sportello.functions.rules import first_match, tidy_code
 from sportello.sources.raw import RawLayer
 
 
 def daily_volume_alerts(
-    transactions: DataFrame, as_of: date, weeks: int = 8, factor: int = 2, deviations: int = 4
+    transactions: DataFrame,
+    as_of: date,
+    weeks: int = 8,
+    months: int = 3,
+    factor: int = 2,
+    deviations: int = 4,
 ) -> DataFrame:
-    """Each channel's rows per day of recording, against the median of that weekday in past weeks.
+    """Each channel's rows per day of recording, against the median of that weekday in past `weeks`.
+
+    The bank's own postings follow the calendar, and are held against the same day of past `months`.
+    Every row recorded by `as_of` counts: a misspelt channel as the proper one, and a blank as null.
 
     Every day from the channel's first is listed, so a lost file shows as a day without rows. A day
     is ``LOW`` or ``HIGH`` if it is off by more than `factor` and, to spare quiet channels, by more
-    than so many standard `deviations` of a random count. The first `weeks` get no verdict.
+    than so many standard `deviations` of a random count. Days with a shorter past get no verdict.
     """
-    # The bank's own postings follow the day of the month, not of the week, and are left out.
-    weekly = F.col("canale").isin(*codes.CHANNELS)
+    channel = F.nullif(tidy_code("canale"), F.lit("")).alias("canale")
     delivered = (
-        transactions.where(weekly & (day_of("registrato_il") <= as_of))
-        .groupBy("canale", day_of("registrato_il").alias("day"))
+        transactions.where(day_of("registrato_il") <= as_of)
+        .groupBy(channel, day_of("registrato_il").alias("day"))
         .count()
     )
     next_delivery = F.lead("day").over(Window.partitionBy("canale").orderBy("day"))
@@ -35,9 +42,13 @@ def daily_volume_alerts(
         .withColumn("rows", F.when(F.col("giorno") == F.col("day"), F.col("count")).otherwise(0))
     )
 
-    past = Window.partitionBy("canale", F.dayofweek("giorno")).orderBy("giorno")
-    past = past.rowsBetween(-weeks, -1)
-    median = F.when(F.count("*").over(past) == weeks, F.percentile("rows", 0.5).over(past))
+    def median_of(last: int) -> Column:
+        past = Window.partitionBy("canale", "phase").orderBy("giorno").rowsBetween(-last, -1)
+        return F.when(F.count("*").over(past) == last, F.percentile("rows", 0.5).over(past))
+
+    is_monthly = F.col("canale") == codes.SYSTEM_CHANNEL
+    phase = F.when(is_monthly, F.day("giorno")).otherwise(F.dayofweek("giorno"))
+    median = F.when(is_monthly, median_of(months)).otherwise(median_of(weeks))
     rows, usual = F.col("num_movimenti"), F.col("num_attesi")
     beyond_chance = F.abs(rows - usual) > deviations * F.sqrt(usual + 1)
     verdicts = {
@@ -45,7 +56,7 @@ def daily_volume_alerts(
         "HIGH": beyond_chance & (rows > usual * factor),
         "OK": usual.isNotNull(),
     }
-    return every_day.select(
+    return every_day.withColumn("phase", phase).select(
         "giorno", "canale", F.col("rows").alias("num_movimenti"), median.alias("num_attesi")
     ).withColumn("verdetto", first_match(verdicts))
 

@@ -1,6 +1,6 @@
 """The checks must notice what they are there to notice."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from operator import ne
 
 import pytest
@@ -10,6 +10,7 @@ from sportello.clock import EXTRACT_DATE
 from sportello.definitions import sql_definitions
 from sportello.marts.flows import enriched_transactions, monthly_segment_flows
 from sportello.plans.rebuild import FLOW_MART, Settings, rebuild
+from sportello.quality.audits import run_code_variant_audit
 from sportello.quality.comparison import run_customer_360_rule_impact, table_diff
 from sportello.quality.deliveries import run_daily_volume_alerts
 from sportello.quality.duplicates import run_duplicate_customer_clusters
@@ -21,7 +22,7 @@ from sportello.quality.reconciliation import (
 )
 from sportello.sources.raw import RawLayer
 from tests.awkward_bank import awkward_bank
-from tests.support import assert_matches_definition, query, rows_of, write_bank
+from tests.support import assert_matches_definition, assert_same_rows, query, rows_of, write_bank
 
 
 def test_reconciliation_names_the_months_in_which_the_mart_is_wrong(spark, awkward):
@@ -93,3 +94,33 @@ def test_a_lost_and_a_repeated_delivery_raise_alerts(spark, tmp_path):
     report = run_daily_volume_alerts(spark, write_bank(tmp_path, movimenti=recorded))
     alerts = report.where("verdetto <> 'OK'").select("giorno", "verdetto")
     assert dict(alerts.collect()) == {days[0]: "LOW", days[3]: "HIGH"}
+
+
+def test_every_channel_is_watched_and_the_banks_own_by_day_of_month(spark, tmp_path):
+    days = [EXTRACT_DATE - timedelta(days=back) for back in range(130)]
+    lost_calls, lost_salaries = date(2024, 8, 20), date(2024, 8, 27)
+    recorded = [("TELEFONO", day) for day in days if day != lost_calls] * 20
+    recorded += [(" telefono", day) for day in days if day != lost_calls] * 5
+    recorded += [("SISTEMA", day) for day in days if day.day == 27 and day != lost_salaries] * 60
+    recorded += [(None, days[9]), ("", days[9]), ("FAX", days[0])]
+    rows = [dict(canale=channel, registrato_il=day) for channel, day in recorded]
+    too_late = dict(canale="FAX", registrato_il="2024-08-31")
+    source = write_bank(tmp_path, movimenti=[*rows, too_late])
+    report = rows_of(run_daily_volume_alerts(spark, source))
+    assert sum(row[2] for row in report) == len(rows)
+    assert (days[9], None, 2, None, None) in report
+    assert_same_rows(
+        [row for row in report if row[4] in ("LOW", "HIGH")],
+        [(lost_calls, "TELEFONO", 0, 25.0, "LOW"), (lost_salaries, "SISTEMA", 0, 60.0, "LOW")],
+    )
+
+
+def test_a_code_that_is_never_spelt_properly_is_reported(spark, tmp_path):
+    statuses = ["completato", "completato", "COMPLETATO ", "STORNATO", "Stornato", None]
+    source = write_bank(tmp_path, movimenti=[dict(stato=status) for status in statuses])
+    expected = [
+        ("movimenti", "stato", "completato", 2, "COMPLETATO", 0),
+        ("movimenti", "stato", "COMPLETATO ", 1, "COMPLETATO", 0),
+        ("movimenti", "stato", "Stornato", 1, "STORNATO", 1),
+    ]
+    assert_same_rows(rows_of(run_code_variant_audit(spark, source)), expected)
