@@ -1,22 +1,21 @@
 """Logistic regression with MLlib, for rows whose own label must not reach their model."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sportello.models.features import FOLDS, fold_of
-from sportello.operators.ordered import top_per_group
+from sportello.operators.frames import stack
 from sportello.session import in_parallel
 from sportello.sources.scratch import materialize
 
-# The commonest values of a coded predictor get a weight each; the rest share the intercept.
-VALUES_PER_CODE = 20
+# Every value of a coded predictor, however rare, is hashed to one of so many weights.
+CODE_WEIGHTS = 4096
 PENALTY = 0.01
 TOLERANCE = 1e-4
 
@@ -44,45 +43,33 @@ def held_out_probabilities(
     examples = materialize(examples)
     coded = [name for name, kind in examples.dtypes if name in predictors and kind == "string"]
     numeric = [name for name in predictors if name not in coded]
-    inputs = [*_filled(examples, numeric), *_indicators(examples, coded)]
+    numbers = {f"_{name}": number for name, number in zip(numeric, _filled(examples, numeric))}
+    vectors, parts = examples.withColumns(numbers), list(numbers)
+    if coded:
+        hasher = FeatureHasher(inputCols=coded, outputCol="_codes", numFeatures=CODE_WEIGHTS)
+        vectors, parts = hasher.transform(vectors), [*parts, "_codes"]
+    vectors = VectorAssembler(inputCols=parts, outputCol="features").transform(vectors)
 
-    def probability(split: Split) -> Column:
-        training = examples.where(split.training & F.isnotnull(label))
-        return F.when(split.scored, _fit(training, inputs, label))
+    def scored(split: Split) -> DataFrame:
+        training = vectors.where(split.training & F.isnotnull(label))
+        rows = _with_probability(training, vectors.where(split.scored), label)
+        return rows.select(*examples.columns, "probabilita")
 
-    per_split = in_parallel(examples.sparkSession, probability, splits)
-    is_scored = reduce(or_, (split.scored for split in splits))
-    return examples.where(is_scored).withColumn("probabilita", F.coalesce(*per_split))
+    return stack(in_parallel(examples.sparkSession, scored, splits))
 
 
 def _filled(examples: DataFrame, names: Sequence[str]) -> list[Column]:
     """Numeric predictors, with their mean in place of null."""
     numbers = [F.col(name).cast("double") for name in names]
-    means = examples.select(*map(F.avg, numbers)).first()
+    means = examples.select(F.count("*"), *map(F.avg, numbers)).first()[1:]
     return [F.coalesce(number, F.lit(mean or 0.0)) for number, mean in zip(numbers, means)]
 
 
-def _indicators(examples: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Coded predictors, as one flag for each of their commonest values."""
-    if not names:
-        return []
-    counts = examples.unpivot([], list(names), "name", "value").groupBy("name", "value").count()
-    common = top_per_group(counts.dropna(), ["name"], [F.desc("count"), "value"], VALUES_PER_CODE)
-    flags = [F.col(name).eqNullSafe(value) for name, value, _ in sorted(common.collect())]
-    return [flag.cast("double") for flag in flags]
-
-
-def _fit(training: DataFrame, inputs: Sequence[Column], label: str) -> Column:
-    """The fitted probability as a plain expression, so that scoring needs no vectors."""
+def _with_probability(training: DataFrame, scored: DataFrame, label: str) -> DataFrame:
     positives, size = training.agg(F.count_if(label), F.count("*")).first()
     if positives in (0, size):
         # With a single outcome there is nothing to tell apart; use the rule of succession.
-        return F.lit((positives + 1) / (size + 2))
-    vectors = training.select(
-        array_to_vector(F.array(*inputs)).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=PENALTY, tol=TOLERANCE).fit(vectors)
-    weights = model.coefficients.toArray().tolist()
-    log_odds = model.intercept + sum(weight * x for weight, x in zip(weights, inputs))
-    return 1 / (1 + F.exp(-log_odds))
+        return scored.withColumn("probabilita", F.lit((positives + 1) / (size + 2)))
+    labelled = training.select("features", F.col(label).cast("double").alias("label"))
+    model = LogisticRegression(regParam=PENALTY, tol=TOLERANCE).fit(labelled)
+    return model.transform(scored).withColumn("probabilita", vector_to_array("probability")[1])

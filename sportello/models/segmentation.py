@@ -69,13 +69,15 @@ def _k_means(rows: DataFrame, columns: Sequence[str], k: int, starts: int) -> Da
 def value_tier_calibration(customers: DataFrame, iterations: int = 10) -> DataFrame:
     """The value tiers after k-means on the logarithm of assets, started from the fixed tiers.
 
-    An iteration is one aggregation over a single column, which yields at most four centres.
+    The distinct amounts are stored once. An iteration aggregates them to at most four centres.
     """
     holders = customers.where(F.col("aum") > 0)
     x = F.log10(F.col("aum").cast("double"))
+    amounts = materialize(holders.groupBy("aum").count())
 
     def centres_of(tier: Column) -> dict[str, float]:
-        return dict(holders.groupBy(tier).agg(F.avg(x)).collect())
+        mean = F.sum(x * F.col("count")) / F.sum("count")
+        return dict(amounts.groupBy(tier).agg(mean).collect())
 
     tier = fixed_tier = rules.value_tier(F.col("aum"))
     centres = centres_of(tier)

@@ -13,6 +13,7 @@ from sportello.functions.aggregates import named
 from sportello.functions.dates import trailing_months
 from sportello.operators.frames import one_row_each
 from sportello.operators.owners import by_segment_and_month, owned
+from sportello.sketches.volumes import MERGE_FAN_IN
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
@@ -67,7 +68,9 @@ def approx_channel_overlap(transactions: DataFrame, accounts: DataFrame, as_of:
         .groupBy("conto_id")
         .agg(*named(used))
         .join(owned(accounts), "conto_id")
+        .groupBy(F.floor(F.spark_partition_id() / MERGE_FAN_IN))
         .agg(*named(users))
+        .agg(*(F.theta_union_agg(channel, LOG2_ENTRIES).alias(channel) for channel in channels))
     )
     pairs = one_row_each(
         dict(

@@ -16,6 +16,7 @@ from sportello.models import (
     recommendations,
     segmentation,
 )
+from sportello.models.logistic import folds_by, held_out_probabilities
 from sportello.sources.raw import RawLayer
 from tests.awkward_bank import awkward_bank
 from tests.support import assert_same_rows, query, rows_of, sample_data, write_bank
@@ -297,3 +298,12 @@ def test_every_transaction_of_a_known_customer_gets_an_anomaly_score(cluster_spa
     """
     assert_same_rows([row[:3] for row in scored], query(awkward, known))
     assert all(isfinite(row.punteggio) and row.punteggio >= 0 for row in scored)
+
+
+def test_the_rarest_of_many_codes_still_moves_the_score(spark):
+    rows = [(n, f"segment {n % 30}", n % 11 == 0) for n in range(1500)]
+    rows += [(n, "rarest", True) for n in range(1500, 1520)]
+    examples = spark.createDataFrame(rows, "id long, segment string, left boolean")
+    scored = held_out_probabilities(examples, "left", ["segment"], folds_by("id"))
+    means = dict(scored.groupBy("segment").avg("probabilita").collect())
+    assert means.pop("rarest") > 0.8 and max(means.values()) < 0.2
