@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from sportello.clock import add_months
 from sportello.functions.aggregates import money, ratio
-from sportello.functions.predicates import is_digital
 
 # Least assets under management of each value tier, in euros.
 VALUE_TIER_FLOORS = {"HIGH_VALUE": 500_000, "MID_VALUE": 100_000, "MASS_AFFLUENT": 10_000}
@@ -92,6 +91,6 @@ def recurring_revenue(customers: Column, monthly_fee: Column, months: int = 1) -
     return money(monthly_fee * (customers * months))
 
 
-def digital_share() -> Column:
-    """Aggregate: the share of transactions made online. Unknown channels count as offline."""
-    return ratio(F.count_if(is_digital()), F.count("*"))
+def digital_share(digital: Column | str, transactions: Column | str) -> Column:
+    """The share of transactions made online. Unknown channels count as offline."""
+    return ratio(digital, transactions)

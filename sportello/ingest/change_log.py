@@ -14,7 +14,7 @@ from sportello.sources.customer_table import CustomerTable
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import CUSTOMERS
 from sportello.sources.scratch import materialize
-from sportello.sources.warehouse import Warehouse
+from sportello.sources.warehouse import Notes, Warehouse
 
 CURRENT_CUSTOMERS = "clienti_correnti"
 CUSTOMER_HISTORY = "clienti_storico"
@@ -37,14 +37,14 @@ def surviving_profiles(changes: DataFrame) -> DataFrame:
     return changes.where(~is_deletion()).select(*CUSTOMERS)
 
 
-def merge_changes(register: CustomerTable, changes: DataFrame) -> None:
+def merge_changes(register: CustomerTable, changes: DataFrame, notes: Notes | None = None) -> None:
     """Apply each customer's last change to the stored register.
 
     Pass all changes since the extract, not only the newest: an entry that arrives late then
     cannot undo a later one, and applying an entry twice changes nothing.
     """
     last = materialize(last_changes(changes))
-    register.merge(last.select("cliente_id"), surviving_profiles(last))
+    register.merge(last.select("cliente_id"), surviving_profiles(last), notes)
 
 
 def transitions(changes: DataFrame, *columns: str) -> DataFrame:

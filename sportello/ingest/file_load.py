@@ -75,12 +75,17 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> None:
         if warehouse.exists(table):
             held = warehouse.read(table).select("nome_file").distinct()
             new = lookup(lines, held, ["nome_file"], "left_anti")
-        rows = parse_lines(new).where(belongs)
-        warehouse.append(table, rows.select("riga_id", "nome_file", *columns))
+        rows = parse_lines(new).where(belongs).select("riga_id", "nome_file", *columns)
+        warehouse.append(table, numbered(rows, warehouse, table))
 
     in_parallel(warehouse.spark, append_new_files, contents)
 
 
+def numbered(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """`rows` with a delivery number, ``consegna``, greater than any that `table` holds."""
+    return rows.withColumn("consegna", F.lit(warehouse.version(table) + 1))
+
+
 def load_report(warehouse: Warehouse) -> DataFrame:
     """Every line loaded so far with its verdict, and with its fields if it was accepted."""
     accepted = warehouse.read(LOADED).withColumn("verdetto", F.lit(ACCEPTED))

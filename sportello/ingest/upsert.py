@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportello.functions.predicates import recorded_before
 from sportello.operators.ordered import top_per_group
+from sportello.sources.arrivals import Arrivals
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.scratch import materialize
-from sportello.sources.warehouse import Warehouse
+from sportello.sources.warehouse import Notes, Warehouse
 
 CURRENT_TRANSACTIONS = "movimenti_correnti"
 
@@ -32,7 +32,7 @@ def latest_versions(transactions: DataFrame) -> DataFrame:
     return top_per_group(transactions, ["movimento_id"], order)
 
 
-def merge_transactions(warehouse: Warehouse, batch: DataFrame) -> None:
+def merge_transactions(warehouse: Warehouse, batch: DataFrame, notes: Notes | None = None) -> None:
     """Insert the batch's new ids and replace the stored versions that it supersedes.
 
     The table is partitioned by month of recording. Revisions follow their originals closely, so
@@ -40,7 +40,7 @@ def merge_transactions(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     layout = by_month("registrato_il")
     if not warehouse.exists(CURRENT_TRANSACTIONS):
-        warehouse.replace(CURRENT_TRANSACTIONS, latest_versions(batch), layout)
+        warehouse.replace(CURRENT_TRANSACTIONS, latest_versions(batch), layout, notes)
         return
     incoming = materialize(latest_versions(batch))
     # Where ids grow with time, this bound lets the scan skip the older files by their statistics.
@@ -49,7 +49,17 @@ def merge_transactions(warehouse: Warehouse, batch: DataFrame) -> None:
     rivals = candidates.join(incoming, "movimento_id", "left_semi")
     months = layout.partitions_of(rivals.unionByName(incoming))
     merged = latest_versions(warehouse.read(CURRENT_TRANSACTIONS, months).unionByName(incoming))
-    warehouse.replace_partitions(CURRENT_TRANSACTIONS, merged, layout, months)
+    warehouse.replace_partitions(CURRENT_TRANSACTIONS, merged, layout, months, notes)
+
+
+def merge_new_files(raw: RawLayer, warehouse: Warehouse, until: datetime | None = None) -> None:
+    """Merge what has arrived since the last call; if a file was changed, all files again."""
+    read = warehouse.notes(CURRENT_TRANSACTIONS).get("read")
+    before = Arrivals.load(raw, "movimenti", warehouse, read)
+    now = Arrivals.now(raw, "movimenti", until)
+    if now != before:
+        batch = now.since(before) if now.extends(before) else now.rows()
+        merge_transactions(warehouse, batch, {"read": now.save(warehouse)})
 
 
 def run_transaction_upsert(
@@ -58,8 +68,12 @@ def run_transaction_upsert(
     target: str | None = None,
     second_batch_from: datetime = datetime(2024, 8, 1),
 ) -> DataFrame:
-    """Merge the transactions, in two batches, into a table of each one's latest version."""
-    transactions, warehouse = RawLayer(spark, source).transactions, Warehouse(spark, target)
-    merge_transactions(warehouse, transactions.where(recorded_before(second_batch_from)))
-    merge_transactions(warehouse, transactions.where(~recorded_before(second_batch_from)))
+    """Merge the transactions that have arrived into a table of each one's latest version.
+
+    The first run takes them in two batches, and later runs take only new files.
+    """
+    raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
+    if not warehouse.exists(CURRENT_TRANSACTIONS):
+        merge_new_files(raw, warehouse, second_batch_from)
+    merge_new_files(raw, warehouse)
     return warehouse.read(CURRENT_TRANSACTIONS)

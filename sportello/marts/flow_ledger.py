@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from sportello.functions.aggregates import inflows, net_flow, outflows, summed_again
 from sportello.functions.predicates import is_digital
 from sportello.operators.frames import stack
+from sportello.operators.joins import sharing_keys, sharing_values
 from sportello.operators.owners import by_customer
+from sportello.sources.scratch import materialize
 
 
 def ledger_entries(
@@ -34,7 +36,9 @@ def ledger_entries(
     entries = by_customer(completed, accounts, sums, by=[period]).join(customers, "cliente_id")
     is_first = F.lit(True)
     if ledger is not None:
-        firsts = ledger.where(F.col("num_clienti_attivi") == 1)
+        entries = materialize(entries.select(*keys, *sums))
+        firsts = sharing_values(ledger.where(F.col("num_clienti_attivi") == 1), entries, period)
+        firsts = sharing_keys(firsts, entries, ["cliente_id"])
         counted = firsts.select(F.struct(*keys).alias("counted"))
         same_group = [F.col(key).eqNullSafe(F.col(f"counted.{key}")) for key in keys]
         entries, is_first = entries.join(counted, same_group, "left"), F.isnull("counted")

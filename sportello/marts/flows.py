@@ -3,15 +3,16 @@
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello import codes
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import count_by_values, inflows, net_flow, outflows, ratio
+from sportello.functions.aggregates import inflows, named, net_flow, outflows, ratio, summed_again
 from sportello.functions.dates import month_of
 from sportello.functions.rules import digital_share
-from sportello.operators.owners import with_customer
+from sportello.operators.joins import lookup
+from sportello.operators.owners import by_customer, owned, with_customer
 from sportello.sources.raw import RawLayer
 
 TYPE_COUNTS = {
@@ -54,26 +55,63 @@ def monthly_segment_flows(
     By default ``mese`` is the month's number, which merges the years into a seasonal profile;
     with the grain ``year_month`` it is the first day of each calendar month.
     """
-    month = {
-        "month_number": F.month("data_operazione").cast("long"),
-        "year_month": month_of("data_operazione"),
-    }[grain]
-    amounts = F.count("importo")
-    return (
-        enriched.groupBy(month.alias("mese"), "segmento")
-        .agg(
-            F.count("*").alias("num_movimenti"),
-            F.count_distinct("cliente_id").alias("num_clienti_attivi"),
-            inflows().alias("tot_entrate"),
-            outflows().alias("tot_uscite"),
-            net_flow().alias("flusso_netto"),
-            ratio(net_flow(), amounts).alias("importo_medio"),
-            ratio(inflows() - outflows(), amounts).alias("valore_assoluto_medio"),
-            *count_by_values("tipo_operazione", TYPE_COUNTS),
-            *count_by_values("canale", CHANNEL_COUNTS),
-            digital_share().alias("pct_digitale"),
-        )
-        .withColumn("etl_loaded_at", F.lit(loaded_at))
+    active = F.count_distinct("cliente_id").alias("num_clienti_attivi")
+    groups = enriched.groupBy(_month("data_operazione", grain), "segmento")
+    return _as_mart(groups.agg(*named(_flow_sums()), active), loaded_at)
+
+
+def customer_month_sums(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The mart's sums per owner and calendar month, which no change of the register alters."""
+    completed = transactions.where(P.is_completed()).withColumn("mese", month_of("data_operazione"))
+    return by_customer(completed, owned(accounts), _flow_sums(), by=["mese"])
+
+
+def monthly_flows_from_sums(
+    sums: DataFrame, customers: DataFrame, loaded_at: datetime, grain: Grain = "month_number"
+) -> DataFrame:
+    """The same mart from any number of `customer_month_sums`, without reading a transaction."""
+    active = F.count_distinct("cliente_id").alias("num_clienti_attivi")
+    labelled = lookup(sums, customers.select("cliente_id", "segmento"), ["cliente_id"])
+    groups = labelled.groupBy(_month("mese", grain), "segmento")
+    return _as_mart(groups.agg(*summed_again(sums, _flow_sums()), active), loaded_at)
+
+
+def _month(day: str, grain: Grain) -> Column:
+    months = {"month_number": F.month(day).cast("long"), "year_month": month_of(day)}
+    return months[grain].alias("mese")
+
+
+def _flow_sums() -> dict[str, Column]:
+    """The aggregates behind the mart that add up over any sets of transactions."""
+    kind, channel = F.col("tipo_operazione"), F.col("canale")
+    return {
+        "num_movimenti": F.count("*"),
+        "num_importi": F.count("importo"),
+        "tot_entrate": inflows(),
+        "tot_uscite": outflows(),
+        "flusso_netto": net_flow(),
+        **{name: F.count_if(kind == code) for name, code in TYPE_COUNTS.items()},
+        **{name: F.count_if(channel == code) for name, code in CHANNEL_COUNTS.items()},
+        "num_digitali": F.count_if(P.is_digital()),
+    }
+
+
+def _as_mart(sums: DataFrame, loaded_at: datetime) -> DataFrame:
+    turnover = F.col("tot_entrate") - F.col("tot_uscite")
+    return sums.select(
+        "mese",
+        "segmento",
+        "num_movimenti",
+        "num_clienti_attivi",
+        "tot_entrate",
+        "tot_uscite",
+        "flusso_netto",
+        ratio("flusso_netto", "num_importi").alias("importo_medio"),
+        ratio(turnover, "num_importi").alias("valore_assoluto_medio"),
+        *TYPE_COUNTS,
+        *CHANNEL_COUNTS,
+        digital_share("num_digitali", "num_movimenti").alias("pct_digitale"),
+        F.lit(loaded_at).alias("etl_loaded_at"),
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
-from sportello.marts.customers import labelled_customers
+from sportello.marts.customers import CUSTOMER_MART, labelled_customers
 from sportello.operators.frames import stack
 from sportello.operators.joins import measured
 from sportello.operators.owners import held_by
 from sportello.sources.raw import RawLayer
+from sportello.sources.warehouse import StaleTableError, Warehouse
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,9 +43,22 @@ def _wealthiest(customers: DataFrame, n: int) -> DataFrame:
 
 
 def run_top_customers_by_aum(
-    spark: SparkSession, source: str, as_of: date = EXTRACT_DATE, n: int = 10
+    spark: SparkSession,
+    source: str,
+    as_of: date = EXTRACT_DATE,
+    n: int = 10,
+    target: str | None = None,
 ) -> DataFrame:
-    """The ten wealthiest customers with their engagement and complaint risk."""
+    """The ten wealthiest customers with their engagement and complaint risk.
+
+    Given a warehouse as `target`, they come from its customer 360 mart alone.
+    """
+    if target:
+        warehouse = Warehouse(spark, target)
+        mart, built_for = warehouse.read(CUSTOMER_MART), warehouse.notes(CUSTOMER_MART)["settings"]
+        if built_for["as_of"] != str(as_of):
+            raise StaleTableError(f"{CUSTOMER_MART} is as of {built_for['as_of']}, not {as_of}")
+        return top_customers_by_aum(mart, n)
     raw = RawLayer(spark, source)
     # The ranking needs only the register, so labels are computed for the winners alone.
     profiles = raw.customers.select("cliente_id", "nome", "cognome", "segmento", "aum")

@@ -13,6 +13,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def dealt(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """All `rows` in so many parts, with equal values of `column` in the same one."""
+    return [rows.where(F.pmod(F.xxhash64(column), F.lit(parts)) == part) for part in range(parts)]
+
+
 def one_row_each(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns a row into one row per record of columns and literals."""
     structs = [

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sportello.sources.scratch import materialize
+from sportello.sources.scratch import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 PROBE_FRACTION = 0.02
 MAX_SALTED_KEYS = 256
 SALTS_PER_PARTITION = 4
+# Up to so many values are collected for a filter; more are joined. The rows are the same.
+MAX_LISTED_VALUES = 1000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -27,7 +30,9 @@ def measured(frame: DataFrame) -> DataFrame:
     """`frame` with its true size known, for a result that is usually far smaller than its inputs.
 
     The optimizer sizes such a result like its inputs, so it is stored unless even those are small.
+    A cluster without scratch space is refused either way, so that it fails on small data too.
     """
+    shared_folder(frame.sparkSession)
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
@@ -37,17 +42,20 @@ def lookup(
     """Join `facts` to a `dimension` with one row per key: inner, left, left_semi or left_anti.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, the rows of each hot key
-    (null included) are spread over many tasks and its dimension row is copied to all of them.
+    (null included) are spread over as many tasks as its share calls for, and its dimension row is
+    copied to all of them.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if fits_broadcast(facts) else hot_key_hashes(facts, keys, min_share=1 / salts)
+    slots = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {} if fits_broadcast(facts) else hot_key_shares(facts, keys, min_share=1 / slots)
     if not hot:
         return facts.join(dimension, list(keys), how)
 
-    log.info("salting %d hot values of %s %d ways", len(hot), ", ".join(keys), salts)
-    is_hot = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys)).isin(hot)
+    log.info("salting %d hot values of %s", len(hot), ", ".join(keys))
+    hashed = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    is_hot, ways = hashed.isin(*hot), (f"{key}L, {ceil(hot[key] * slots)}" for key in hot)
+    salts = F.expr(f"map({', '.join(ways)})")[hashed]
     # Unlike a random salt, this one is the same when a lost task runs again. The first other
     # column, normally an id, separates the rows of one task; the task separates identical rows.
     mixed = F.xxhash64(F.spark_partition_id(), *facts.drop(*keys).columns[:1])
@@ -62,10 +70,29 @@ def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def hot_key_hashes(facts: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    """Hashes of the commonest keys that hold more than `min_share` of the rows."""
+def sharing_values(stored: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The `stored` rows whose `column` holds a value, or null, that it holds in `others`.
+
+    A few values become a filter and many a range, so files sorted by the column are mostly skipped.
+    """
+    values, column_of = others.select(column).distinct(), F.col(column)
+    listed = [value for (value,) in values.limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(listed) <= MAX_LISTED_VALUES:
+        is_listed = column_of.isin([value for value in listed if value is not None])
+        return stored.where(is_listed | column_of.isNull() & F.lit(None in listed))
+    least, greatest, has_null = values.agg(
+        F.min(column), F.max(column), F.bool_or(column_of.isNull())
+    ).first()
+    found = lookup(stored.where(column_of.between(least, greatest)), values, [column], "left_semi")
+    nulls = stored.where(column_of.isNull() & F.lit(has_null))
+    return nulls.unionByName(found)
+
+
+def hot_key_shares(facts: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
+    """By their hash, the commonest keys that hold more than `min_share` of the rows."""
     sample = facts.select(*keys).sample(PROBE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     commonest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
     sampled = commonest.pop(None, 0)
-    return [key for key, rows in commonest.items() if rows > max(1, sampled * min_share)]
+    least = max(1, sampled * min_share)
+    return {key: rows / sampled for key, rows in commonest.items() if rows > least}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sportello.functions.aggregates import named, summed_again
 from sportello.functions.dates import month_of
-from sportello.operators.joins import fits_broadcast, lookup
+from sportello.operators.joins import fits_broadcast, lookup, sharing_keys
 
 
 def owned(accounts: DataFrame) -> DataFrame:
@@ -20,6 +20,11 @@ def held_by(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(rows, customers.select("cliente_id"), ["cliente_id"], "left_semi")
 
 
+def owners_of(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``cliente_id``, null included, of each account that has one of `transactions`."""
+    return sharing_keys(accounts, transactions, ["conto_id"]).select("cliente_id")
+
+
 def with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions on known accounts, each with its account's ``cliente_id``."""
     return lookup(transactions, _owners(accounts), ["conto_id"])

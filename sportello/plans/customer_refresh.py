@@ -1,77 +1,60 @@
 """The customer 360 mart between two rebuilds, recomputed only for the customers with news."""
 
-from datetime import date, datetime, timezone
+import logging
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
-from sportello.functions.predicates import recorded_before
 from sportello.ingest.change_log import changes_after, last_changes, surviving_profiles
-from sportello.marts import customers as marts
-from sportello.operators.joins import measured
-from sportello.operators.owners import held_by, owned
-from sportello.plans.arrivals import mark_notes, next_mark, read_mark, recorded_between
-from sportello.plans.rebuild import CUSTOMER_MART
-from sportello.sources.customer_table import CustomerTable
+from sportello.operators.frames import stack
+from sportello.operators.owners import held_by, owners_of
+from sportello.plans.rebuild import CUSTOMER_MART, Settings, rebuild, recompute
+from sportello.sources.arrivals import Arrivals
 from sportello.sources.raw import RawLayer
+from sportello.sources.schemas import EXTRACT_TABLES
 from sportello.sources.scratch import materialize
 from sportello.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def build_customer_360(raw: RawLayer, mart: CustomerTable, as_of: date, until: datetime) -> None:
-    """Store the mart of the register's extract and the transactions recorded before `until`."""
-    rows = _mart_rows(raw, raw.customers, raw.accounts, raw.complaints, as_of, until)
-    mart.replace(rows, {"as_of": str(as_of), "last_log_number": None, **mark_notes(until)})
+CHANGE_LOG = "clienti_variazioni"
 
 
-def refresh_customer_360(raw: RawLayer, mart: CustomerTable, until: datetime | None = None) -> None:
-    """Recompute the customers that new transactions or log entries touch, at the same as-of date.
+def refresh_customer_360(
+    raw: RawLayer, warehouse: Warehouse, until: datetime | None = None
+) -> None:
+    """Recompute the customers that new raw files touch, in a rebuilt mart and its staging tables.
 
-    The mart's rows and how far it has read are committed together, so a refresh that is repeated
-    finds nothing new and one that stopped starts over.
+    The rebuild's date and settings hold. The mart is committed last, together with the files that
+    it has read, so a refresh that is repeated finds nothing new and one that stopped starts over.
+    If a file was changed or taken away, nothing tells which customers it touched: all are rebuilt.
     """
-    notes = mart.notes()
-    as_of, start = date.fromisoformat(notes["as_of"]), read_mark(notes)
-    end = next_mark(raw.transactions, start, until)
-    log = changes_after(raw.customer_changes, as_of)
-    log_start, log_end = notes["last_log_number"], log.agg(F.max("variazione_id")).first()[0]
-    if (end, log_end) == (start, log_start):
-        return
+    notes, tables = warehouse.notes(CUSTOMER_MART), (*EXTRACT_TABLES, CHANGE_LOG)
+    settings = Settings.of(notes)
+    before = {name: Arrivals.load(raw, name, warehouse, notes["read"].get(name)) for name in tables}
+    now = {name: Arrivals.now(raw, name, until if name == "movimenti" else None) for name in tables}
+    if now == before:
+        return warehouse.publish(CUSTOMER_MART)
+    is_growth = all(now[name].extends(before[name]) for name in tables)
+    if not is_growth or now["pacchetti"] != before["pacchetti"]:
+        log.warning("raw files or packages have changed; rebuilding %s", CUSTOMER_MART)
+        rebuild(raw, warehouse, settings, [CUSTOMER_MART], until=until)
+        return refresh_customer_360(raw, warehouse, until)
 
-    new_entries = log if log_start is None else log.where(F.col("variazione_id") > log_start)
-    used = recorded_between(raw.transactions, start, end).select("conto_id").distinct()
-    active = owned(raw.accounts).join(used, "conto_id", "left_semi").select("cliente_id")
-    touched = materialize(active.union(new_entries.select("cliente_id")).distinct())
+    new = {name: now[name].since(before[name]) for name in tables}
+    inputs = {name: now[name].rows() for name in tables}
+    news = [new["clienti"], new["conti"], new["reclami"]]
+    news.append(owners_of(new["movimenti"], inputs["conti"]))
+    news.append(changes_after(new[CHANGE_LOG], settings.as_of))
+    touched = materialize(stack(rows.select("cliente_id") for rows in news).distinct())
 
     # The whole log since the extract decides a profile, because a new entry can be a late one.
-    last = last_changes(held_by(log, touched))
-    unchanged = held_by(raw.customers, touched).join(last, "cliente_id", "left_anti")
-    profiles = unchanged.unionByName(surviving_profiles(last))
-    accounts = measured(held_by(raw.accounts, touched))
-    rows = _mart_rows(raw, profiles, accounts, held_by(raw.complaints, touched), as_of, end)
-    mart.merge(touched, rows, {"last_log_number": log_end, **mark_notes(end)})
-
-
-def _mart_rows(
-    raw: RawLayer,
-    profiles: DataFrame,
-    accounts: DataFrame,
-    complaints: DataFrame,
-    as_of: date,
-    until: datetime,
-) -> DataFrame:
-    transactions = raw.transactions.where(recorded_before(until))
-    return marts.customer_360(
-        profiles,
-        raw.packages,
-        marts.customer_account_kpis(accounts, as_of),
-        marts.customer_transaction_kpis(transactions, accounts, as_of),
-        marts.customer_complaint_kpis(complaints),
-        marts.customer_top_spend_category(transactions, accounts, as_of),
-        as_of,
-        datetime.now(timezone.utc),
-    )
+    last = last_changes(held_by(changes_after(inputs[CHANGE_LOG], settings.as_of), touched))
+    unchanged = inputs["clienti"].join(last, "cliente_id", "left_anti")
+    inputs["clienti"] = unchanged.unionByName(surviving_profiles(last))
+    read = {name: arrivals.save(warehouse) for name, arrivals in now.items()}
+    recompute(inputs, warehouse, CUSTOMER_MART, touched, {"read": read})
 
 
 def run_customer_360_incremental_refresh(
@@ -83,14 +66,15 @@ def run_customer_360_incremental_refresh(
 ) -> DataFrame:
     """Refresh the stored customer 360 mart from new transactions and register changes.
 
-    The mart is built first unless the warehouse holds one of this date that knows how far it read.
+    Unless the warehouse holds a rebuild for this date, one is made first, from the transactions
+    recorded before `first_build_until`. The result does not depend on that instant.
     """
-    raw, mart = RawLayer(spark, source), CustomerTable(Warehouse(spark, target), CUSTOMER_MART)
-    notes = mart.notes()
-    if notes.get("as_of") != str(as_of) or "last_log_number" not in notes:
-        build_customer_360(raw, mart, as_of, first_build_until)
-    refresh_customer_360(raw, mart)
-    return mart.read().select(
+    raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
+    notes = warehouse.notes(CUSTOMER_MART)
+    if "read" not in notes or Settings.of(notes).as_of != as_of:
+        rebuild(raw, warehouse, Settings(as_of), [CUSTOMER_MART], until=first_build_until)
+    refresh_customer_360(raw, warehouse)
+    return warehouse.read(CUSTOMER_MART).select(
         "cliente_id",
         "segmento",
         "aum",

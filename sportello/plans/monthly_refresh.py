@@ -1,5 +1,6 @@
 """Flows per calendar month and segment, refreshed from new transactions alone."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from sportello.functions.dates import month_of
 from sportello.functions.predicates import is_completed
 from sportello.marts.flow_ledger import add_up, ledger_entries
-from sportello.plans.arrivals import mark_notes, next_mark, read_mark, recorded_between
+from sportello.sources.arrivals import Arrivals
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MONTHLY_FLOWS = "dm_flussi_mensili"
 MONTHLY_LEDGER = "stg_flussi_mensili_cliente"
 
@@ -20,42 +23,51 @@ MONTHLY_LEDGER = "stg_flussi_mensili_cliente"
 def refresh_monthly_flows(
     raw: RawLayer, warehouse: Warehouse, until: datetime | None = None
 ) -> None:
-    """Fold the transactions recorded since the last call into the months that they are dated in.
+    """Fold the transactions that arrived since the last call into the months they are dated in.
 
-    The first call builds the table; ``num_nuovi`` counts the rows that came after it. A load is
-    committed to the ledger and then posted to the totals. If the job stops between the two, the
-    next call posts that load first.
+    The first call builds the table; ``num_nuovi`` counts the rows that came after it. So does a
+    call that finds a transaction file changed or gone, or other accounts or customers, since that
+    can alter any month. A load is committed to the ledger and then posted to the totals. If the job
+    stops between the two, the next call posts that load first.
     """
     _post_last_load(warehouse)
-    start = read_mark(warehouse.notes(MONTHLY_LEDGER))
-    end = next_mark(raw.transactions, start, until)
-    arrived = recorded_between(raw.transactions, start, end).where(is_completed())
-    arrived = arrived.withColumn("mese", month_of("data_operazione"))
+    notes = warehouse.notes(MONTHLY_LEDGER)
+    before = Arrivals.load(raw, "movimenti", warehouse, notes.get("read"))
+    now = Arrivals.now(raw, "movimenti", until)
+    accounts, customers = Arrivals.now(raw, "conti"), Arrivals.now(raw, "clienti")
+    owners = [accounts.save(warehouse), customers.save(warehouse)]
+    is_build = notes.get("owners") != owners or not now.extends(before)
+    if now == before and not is_build:
+        return
+    if is_build and notes:
+        log.warning("raw files have changed; rebuilding %s", MONTHLY_FLOWS)
 
-    layout, ledger = by_month("mese"), None
-    if warehouse.exists(MONTHLY_LEDGER):
-        if end == start:
-            return
-        ledger = warehouse.read(MONTHLY_LEDGER, layout.partitions_of(arrived))
-    entries = ledger_entries(arrived, raw.accounts, raw.customers, "mese", ledger)
-    warehouse.append(MONTHLY_LEDGER, entries, layout, mark_notes(end))
+    arrived = (now.rows() if is_build else now.since(before)).where(is_completed())
+    arrived, layout = arrived.withColumn("mese", month_of("data_operazione")), by_month("mese")
+    ledger = None if is_build else warehouse.read(MONTHLY_LEDGER, layout.partitions_of(arrived))
+    entries = ledger_entries(arrived, accounts.rows(), customers.rows(), "mese", ledger)
+    notes = {"read": now.save(warehouse), "owners": owners, "is_build": is_build}
+    if is_build:
+        warehouse.replace(MONTHLY_LEDGER, entries, layout, notes)
+    else:
+        warehouse.append(MONTHLY_LEDGER, entries, layout, notes, resumable=True)
     _post_last_load(warehouse)
 
 
 def _post_last_load(warehouse: Warehouse) -> None:
     """Add the ledger's last load to the totals of its months, unless they already hold it."""
-    mark = warehouse.notes(MONTHLY_LEDGER)
-    if warehouse.notes(MONTHLY_FLOWS) == mark:
+    notes = warehouse.notes(MONTHLY_LEDGER)
+    if warehouse.notes(MONTHLY_FLOWS) == notes:
+        return
+    if notes["is_build"]:
+        entries = warehouse.read(MONTHLY_LEDGER).withColumn("num_nuovi", F.lit(0).cast("long"))
+        totals = add_up([entries.drop("num_digitali")], "mese")
+        warehouse.replace(MONTHLY_FLOWS, totals, by_month("mese"), notes)
         return
     entries, months = warehouse.last_write(MONTHLY_LEDGER)
-    entries = entries.drop("num_digitali")
-    if warehouse.exists(MONTHLY_FLOWS):
-        new = entries.withColumn("num_nuovi", F.col("num_movimenti"))
-        parts = [warehouse.read(MONTHLY_FLOWS, months), new]
-    else:
-        parts = [entries.withColumn("num_nuovi", F.lit(0).cast("long"))]
-    totals = add_up(parts, "mese")
-    warehouse.replace_partitions(MONTHLY_FLOWS, totals, by_month("mese"), months, mark)
+    new = entries.drop("num_digitali").withColumn("num_nuovi", F.col("num_movimenti"))
+    totals = add_up([warehouse.read(MONTHLY_FLOWS, months), new], "mese")
+    warehouse.replace_partitions(MONTHLY_FLOWS, totals, by_month("mese"), months, notes)
 
 
 def run_monthly_flows_incremental_refresh(
@@ -64,7 +76,7 @@ def run_monthly_flows_incremental_refresh(
     target: str | None = None,
     first_build_until: datetime = datetime(2024, 7, 15),
 ) -> DataFrame:
-    """Build the monthly flows if need be, then fold in the transactions recorded since."""
+    """Build the monthly flows if need be, then fold in the transactions that came since."""
     raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
     if not warehouse.exists(MONTHLY_LEDGER):
         refresh_monthly_flows(raw, warehouse, first_build_until)

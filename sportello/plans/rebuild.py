@@ -1,21 +1,24 @@
 """The full rebuild: five raw tables become seven staging tables and three marts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sportello.clock import EXTRACT_DATE
+from sportello.functions.predicates import recorded_before
 from sportello.marts import customers, flows, packages
 from sportello.marts.reports import table_row_counts
+from sportello.operators.joins import measured, sharing_values
 from sportello.session import in_parallel
-from sportello.sources.catalog import publish_views
+from sportello.sources.arrivals import Arrivals
+from sportello.sources.customer_table import CustomerTable
 from sportello.sources.raw import RawLayer
-from sportello.sources.warehouse import Notes, Warehouse
+from sportello.sources.scratch import materialize
+from sportello.sources.warehouse import Notes, StaleTableError, Warehouse
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,14 @@ class Settings:
     active_only: bool = False
     grain: flows.Grain = "month_number"
 
+    def described(self) -> dict:
+        return {**vars(self), "as_of": str(self.as_of)}
+
+    @classmethod
+    def of(cls, notes: Notes) -> "Settings":
+        """The settings in the notes of a rebuilt table."""
+        return cls(**{**notes["settings"], "as_of": date.fromisoformat(notes["settings"]["as_of"])})
+
 
 class Table(NamedTuple):
     """A builder, the raw and stored tables that it takes in order, and its keyword arguments."""
@@ -36,10 +47,18 @@ class Table(NamedTuple):
     staging: Sequence[str] = ()
     keywords: Sequence[str] = ()
 
+    def build(
+        self, inputs: Mapping[str, DataFrame], settings: Settings, loaded_at: datetime
+    ) -> DataFrame:
+        offered = {**vars(settings), "loaded_at": loaded_at}
+        frames = [inputs[name] for name in (*self.raw, *self.staging)]
+        return self.builder(*frames, **{keyword: offered[keyword] for keyword in self.keywords})
+
 
-CUSTOMER_MART = "dm_cliente_360"
+CUSTOMER_MART = customers.CUSTOMER_MART
 PACKAGE_MART = "dm_pacchetto_performance"
 FLOW_MART = "dm_movimenti_mensili_segmento"
+ENRICHED = "stg_movimenti_arricchiti"
 
 TABLES = {
     "stg_cliente_conti": Table(customers.customer_account_kpis, ["conti"], keywords=["as_of"]),
@@ -54,9 +73,7 @@ TABLES = {
     ),
     "stg_pacchetto_clienti": Table(packages.package_customer_kpis, ["clienti"]),
     "stg_pacchetto_reclami": Table(packages.package_complaint_kpis, ["clienti", "reclami"]),
-    "stg_movimenti_arricchiti": Table(
-        flows.enriched_transactions, ["movimenti", "conti", "clienti"]
-    ),
+    ENRICHED: Table(flows.enriched_transactions, ["movimenti", "conti", "clienti"]),
     CUSTOMER_MART: Table(
         customers.customer_360,
         ["clienti", "pacchetti"],
@@ -76,7 +93,7 @@ TABLES = {
     ),
     FLOW_MART: Table(
         flows.monthly_segment_flows,
-        staging=["stg_movimenti_arricchiti"],
+        staging=[ENRICHED],
         keywords=["loaded_at", "grain"],
     ),
 }
@@ -88,83 +105,166 @@ def rebuild(
     settings: Settings,
     tables: Sequence[str] = tuple(TABLES),
     run_id: str | None = None,
+    until: datetime | None = None,
 ) -> list[str]:
     """Create or replace `tables` and the staging tables behind them; return those written.
 
-    Each table's commit names the run that built it. Given the `run_id` of a rebuild that stopped,
-    only its unfinished tables are built, with the load time that it started with.
+    Each table's commit names the run that built it and the raw files that it read. Given the
+    `run_id` of a rebuild that stopped, only its unfinished tables are built, with the load time and
+    from the files that it started with. With `until`, later recorded transactions are left out.
     """
     run, finished = _start_or_resume(warehouse, run_id or uuid4().hex, settings)
-    wanted = {needed for table in tables for needed in (table, *TABLES[table].staging)}
+    wanted = {needed for table in tables for needed in layer(table)}
     pending = [name for name in TABLES if name in wanted - finished]
 
-    # The marts don't need the time of recording, so extracts without it will do.
-    read = partial(raw.conformed, optional=["registrato_il"])
+    def read(source: str) -> DataFrame:
+        arrivals = Arrivals.now(raw, source, until if source == "movimenti" else None)
+        if source not in run["read"]:
+            run["read"][source] = arrivals.save(warehouse)
+        elif arrivals.extends(first := Arrivals.load(raw, source, warehouse, run["read"][source])):
+            arrivals = first
+        # The marts don't need the time of recording, so extracts without it will do.
+        rows = raw.conformed(source, ["registrato_il"], arrivals.files)
+        return rows.where(recorded_before(arrivals.until)) if arrivals.until else rows
+
     sources = sorted({source for name in pending for source in TABLES[name].raw})
-    inputs = dict(zip(sources, in_parallel(raw.spark, read, sources)))
-    keywords = {**vars(settings), "loaded_at": datetime.fromisoformat(run["loaded_at"])}
+    build_tables(dict(zip(sources, in_parallel(raw.spark, read, sources))), warehouse, pending, run)
+    return pending
+
+
+def layer(table: str) -> list[str]:
+    """A table after the staging tables behind it."""
+    return [*TABLES[table].staging, table]
+
+
+def new_run(settings: Settings, run_id: str | None = None) -> Notes:
+    """The notes for the tables of a rebuild that starts now."""
+    return {
+        "run_id": run_id or uuid4().hex,
+        "loaded_at": datetime.now(timezone.utc).isoformat(),
+        "settings": settings.described(),
+    }
+
+
+def build_tables(
+    inputs: Mapping[str, DataFrame], warehouse: Warehouse, pending: Sequence[str], run: Notes
+) -> None:
+    """Replace the `pending` tables from raw `inputs`, each mart as soon as its staging is done."""
+    spark, loaded_at = warehouse.spark, datetime.fromisoformat(run["loaded_at"])
 
     def build(name: str) -> None:
-        table = TABLES[name]
-        rows = table.builder(
-            *(inputs[source] for source in table.raw),
-            *(warehouse.read(staged) for staged in table.staging),
-            **{keyword: keywords[keyword] for keyword in table.keywords},
-        )
+        staged = {each: warehouse.read(each) for each in TABLES[name].staging}
+        rows = TABLES[name].build({**inputs, **staged}, Settings.of(run), loaded_at)
         warehouse.replace(name, rows, notes=run)
 
     def build_mart(mart: str) -> None:
-        in_parallel(raw.spark, build, [name for name in TABLES[mart].staging if name in pending])
+        in_parallel(spark, build, [name for name in TABLES[mart].staging if name in pending])
         if mart in pending:
             build(mart)
 
-    in_parallel(raw.spark, build_mart, [FLOW_MART, CUSTOMER_MART, PACKAGE_MART])
-    return pending
+    in_parallel(spark, build_mart, [FLOW_MART, CUSTOMER_MART, PACKAGE_MART])
+
+
+def recompute(
+    inputs: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    mart: str,
+    touched: DataFrame,
+    notes: Notes,
+) -> None:
+    """Rebuild only the `touched` customers or packages, in a mart's staging and then in the mart.
+
+    `inputs` are the whole raw tables. Doing this again changes nothing but the load time.
+    """
+    (key,), settings = touched.columns, Settings.of(warehouse.notes(mart))
+    sources = sorted({each for name in layer(mart) for each in TABLES[name].raw})
+    now = datetime.now(timezone.utc)
+
+    def narrow(name: str) -> DataFrame:
+        rows = inputs[name]
+        return measured(sharing_values(rows, touched, key)) if key in rows.columns else rows
+
+    narrowed = dict(zip(sources, in_parallel(warehouse.spark, narrow, sources)))
+
+    def merge_staging(name: str) -> DataFrame:
+        rows = materialize(TABLES[name].build(narrowed, settings, now))
+        CustomerTable(warehouse, name, key).merge(touched, rows)
+        return rows
+
+    staging = TABLES[mart].staging
+    staged = dict(zip(staging, in_parallel(warehouse.spark, merge_staging, staging)))
+    rows = TABLES[mart].build({**narrowed, **staged}, settings, now)
+    CustomerTable(warehouse, mart, key).merge(touched, rows, notes)
 
 
 def _start_or_resume(
     warehouse: Warehouse, run_id: str, settings: Settings
 ) -> tuple[Notes, set[str]]:
     """The record of the run with this id, and the tables that it has finished so far."""
-    described = {name: str(value) for name, value in vars(settings).items()}
     recorded = {name: warehouse.notes(name) for name in TABLES}
     finished = {name for name, notes in recorded.items() if notes.get("run_id") == run_id}
-    if not finished:
-        now = datetime.now(timezone.utc).isoformat()
-        return {"run_id": run_id, "loaded_at": now, "settings": described}, finished
-    run = recorded[min(finished)]
-    if run["settings"] != described:
+    run = recorded[min(finished)] if finished else new_run(settings, run_id)
+    if Settings.of(run) != settings:
         raise ValueError(f"run {run_id} was started with other settings: {run['settings']}")
-    return run, finished
+    read = {source: files for name in finished for source, files in recorded[name]["read"].items()}
+    return {**run, "read": read}, finished
+
+
+def stored_layer(raw: RawLayer, warehouse: Warehouse, mart: str, as_of: date) -> list[str]:
+    """The tables of a mart's `layer`, built if any is missing and refused if they are stale."""
+    if not all(map(warehouse.exists, layer(mart))):
+        rebuild(raw, warehouse, Settings(as_of), [mart])
+    recorded = [warehouse.notes(table) for table in layer(mart)]
+    runs = {(notes["run_id"], Settings.of(notes).as_of) for notes in recorded}
+    if [day for _, day in runs] != [as_of]:
+        found = ", ".join(f"run {run_id} as of {day}" for run_id, day in sorted(runs))
+        raise StaleTableError(f"{mart} needs a rebuild as of {as_of}; its tables are from {found}")
+    return layer(mart)
 
 
 def _rebuilt(
-    spark: SparkSession, source: str, target: str | None, as_of: date, mart: str
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    as_of: date,
+    database: str | None,
+    mart: str,
 ) -> DataFrame:
     warehouse = Warehouse(spark, target)
     rebuild(RawLayer(spark, source), warehouse, Settings(as_of), [mart])
+    for table in layer(mart) if database else ():
+        warehouse.publish(table, database)
     return warehouse.read(mart)
 
 
 def run_customer_360_rebuild(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild the customer staging tables and the customer 360 mart."""
-    return _rebuilt(spark, source, target, as_of, CUSTOMER_MART)
+    return _rebuilt(spark, source, target, as_of, database, CUSTOMER_MART)
 
 
 def run_package_performance_rebuild(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild the package staging tables and the package scorecard."""
-    return _rebuilt(spark, source, target, as_of, PACKAGE_MART)
+    return _rebuilt(spark, source, target, as_of, database, PACKAGE_MART)
 
 
 def run_monthly_segment_flows_rebuild(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Rebuild the enriched transactions and the mart of flows per month and segment."""
-    return _rebuilt(spark, source, target, EXTRACT_DATE, FLOW_MART).orderBy("mese", "segmento")
+    mart = _rebuilt(spark, source, target, EXTRACT_DATE, database, FLOW_MART)
+    return mart.orderBy("mese", "segmento")
 
 
 def run_customer_layer_row_counts(
@@ -172,12 +272,11 @@ def run_customer_layer_row_counts(
 ) -> DataFrame:
     """Count the rows of the customer 360 mart and its staging tables.
 
-    The tables that the warehouse holds are counted; if it lacks any, they are rebuilt first.
+    Missing tables are built first. Tables of another date or of different runs fail the check.
     """
-    warehouse, layer = Warehouse(spark, target), [*TABLES[CUSTOMER_MART].staging, CUSTOMER_MART]
-    if not all(map(warehouse.exists, layer)):
-        rebuild(RawLayer(spark, source), warehouse, Settings(as_of), [CUSTOMER_MART])
-    return table_row_counts({name: warehouse.read(name) for name in layer})
+    warehouse = Warehouse(spark, target)
+    tables = stored_layer(RawLayer(spark, source), warehouse, CUSTOMER_MART, as_of)
+    return table_row_counts({name: warehouse.read(name) for name in tables})
 
 
 def run_warehouse_rebuild(
@@ -198,8 +297,8 @@ def run_warehouse_rebuild(
     warehouse = Warehouse(spark, target)
     settings = Settings(as_of, completed_only, active_only, grain)
     rebuild(RawLayer(spark, source), warehouse, settings, run_id=run_id)
-    if database:
-        publish_views(warehouse, database, TABLES)
+    for table in TABLES if database else ():
+        warehouse.publish(table, database)
     return table_row_counts({name: warehouse.read(name) for name in TABLES})
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from sportello.clock import EXTRACT_DATE, add_months, midnight_after
 from sportello.functions.aggregates import or_zero, sum_if
 from sportello.functions.dates import trailing_months
-from sportello.functions.predicates import recorded_before
 from sportello.functions.rules import first_match
 from sportello.operators.owners import by_customer, owned
-from sportello.plans.arrivals import mark_notes, next_mark, read_mark, recorded_between
+from sportello.sources.arrivals import Arrivals
 from sportello.sources.customer_table import CustomerTable
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
@@ -25,10 +24,9 @@ LAST_DAY = "data_ultimo_movimento"
 
 def build_window(raw: RawLayer, warehouse: Warehouse, as_of: date, until: datetime) -> None:
     """Store the measures as of a date, from the transactions recorded before `until`."""
-    in_window = trailing_months("data_operazione", as_of) & recorded_before(until)
-    entering = raw.transactions.where(in_window).withColumn("sign", F.lit(1))
-    measures = _net_effect(entering, raw.accounts)
-    CustomerTable(warehouse, WINDOW).replace(measures, {"as_of": str(as_of), **mark_notes(until)})
+    transactions, accounts = Arrivals.now(raw, "movimenti", until), Arrivals.now(raw, "conti")
+    measures = _net_effect(_entering(transactions.rows(), as_of), accounts.rows())
+    warehouse.replace(WINDOW, measures, notes=_position(warehouse, as_of, transactions, accounts))
 
 
 def roll_forward(
@@ -36,28 +34,45 @@ def roll_forward(
 ) -> DataFrame:
     """Advance the stored measures to `as_of`, and return the changes that were published.
 
-    Only the transactions that have arrived or expired since the last run are summed. Expired ones
-    are taken from the account's present owner, so build the window anew if owners have changed.
+    Only the transactions that have arrived or expired since the last run are summed. If the
+    accounts have changed, or a transaction file is changed or gone, the whole year is summed anew.
     """
     window = CustomerTable(warehouse, WINDOW)
-    previous, start = date.fromisoformat(window.notes()["as_of"]), read_mark(window.notes())
+    notes = window.notes()
+    previous = date.fromisoformat(notes["as_of"])
     if as_of < previous:
         raise ValueError(f"the window stands at {previous} and cannot roll back to {as_of}")
-    end = next_mark(raw.transactions, start, until)
-    position = {"as_of": str(as_of), **mark_notes(end)}
-    if (as_of, end) == (previous, start) and warehouse.notes(WINDOW_CHANGES) == position:
+    before = Arrivals.load(raw, "movimenti", warehouse, notes.get("read"))
+    now, accounts = Arrivals.now(raw, "movimenti", until), Arrivals.now(raw, "conti")
+    position = _position(warehouse, as_of, now, accounts)
+    if notes == position == warehouse.notes(WINDOW_CHANGES):
         return warehouse.read(WINDOW_CHANGES)
 
-    was_in_window = trailing_months("data_operazione", previous) & recorded_before(start)
-    is_recent = trailing_months("data_operazione", as_of)
-    expired = raw.transactions.where(was_in_window & ~is_recent).withColumn("sign", F.lit(-1))
-    arrived = recorded_between(raw.transactions, start, end).where(is_recent)
-    effect = _net_effect(arrived.withColumn("sign", F.lit(1)).unionByName(expired), raw.accounts)
-    changes = warehouse.replace(WINDOW_CHANGES, _changes(window.read(), effect), notes=position)
+    if now.extends(before) and notes.get("accounts") == position["accounts"]:
+        is_recent = trailing_months("data_operazione", as_of)
+        expired = _entering(before.rows(), previous).where(~is_recent).withColumn("sign", F.lit(-1))
+        signed = _entering(now.since(before), as_of).unionByName(expired)
+        compared = _with_effect(window.read(), _net_effect(signed, accounts.rows()))
+    else:
+        anew = _packed(_net_effect(_entering(now.rows(), as_of), accounts.rows()), "new")
+        compared = anew.join(_packed(window.read(), "old"), "cliente_id", "full")
+    changes = warehouse.replace(WINDOW_CHANGES, _changes(compared), notes=position)
     apply_changes(window, changes, position)
     return changes
 
 
+def _position(
+    warehouse: Warehouse, as_of: date, transactions: Arrivals, accounts: Arrivals
+) -> dict[str, str]:
+    read = {"read": transactions.save(warehouse), "accounts": accounts.save(warehouse)}
+    return {"as_of": str(as_of), **read}
+
+
+def _entering(transactions: DataFrame, as_of: date) -> DataFrame:
+    recent = transactions.where(trailing_months("data_operazione", as_of))
+    return recent.withColumn("sign", F.lit(1))
+
+
 def apply_changes(window: CustomerTable, changes: DataFrame, position: dict[str, str]) -> None:
     """Merge published changes. They carry new values, not differences, so they can be repeated."""
     remaining = changes.where(F.col("azione") != "DELETE").drop("azione")
@@ -80,8 +95,12 @@ def _net_effect(signed: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _changes(stored: DataFrame, effect: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that adding `effect` makes to the `stored` measures."""
+def _packed(measures: DataFrame, name: str) -> DataFrame:
+    return measures.select("cliente_id", F.struct(*ADDITIVE_MEASURES, LAST_DAY).alias(name))
+
+
+def _with_effect(stored: DataFrame, effect: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` measures of the customers to whom `effect` adds."""
     types = dict(stored.dtypes)
     sums = [
         (or_zero(f"old.{name}") + F.col(name)).cast(types[name]).alias(name)
@@ -89,17 +108,20 @@ def _changes(stored: DataFrame, effect: DataFrame) -> DataFrame:
     ]
     # The oldest rows expire first, so the stored last day holds for as long as any old row remains.
     last_day = F.greatest(f"old.{LAST_DAY}", LAST_DAY).alias(LAST_DAY)
-    old = stored.select("cliente_id", F.struct(*ADDITIVE_MEASURES, LAST_DAY).alias("old"))
-    action = first_match({"INSERT": F.isnull("old"), "DELETE": F.isnull("new")}, "UPDATE")
     return (
-        effect.join(old, "cliente_id", "left")
+        effect.join(_packed(stored, "old"), "cliente_id", "left")
         .withColumn("new", F.struct(*sums, last_day))
         .withColumn("new", F.when(F.col("new.num_movimenti_12m") > 0, F.col("new")))
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select("cliente_id", action.alias("azione"), "new.*")
     )
 
 
+def _changes(compared: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn the ``old`` measures into the ``new``."""
+    action = first_match({"INSERT": F.isnull("old"), "DELETE": F.isnull("new")}, "UPDATE")
+    changed = compared.where(~F.col("new").eqNullSafe(F.col("old")))
+    return changed.select("cliente_id", action.alias("azione"), "new.*")
+
+
 def run_customer_window_roll_forward(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:

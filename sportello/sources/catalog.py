@@ -1,25 +1,26 @@
-"""Making warehouse tables visible to SQL users and dashboards."""
+"""Catalog views over warehouse files, for SQL users and dashboards."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from sportello.sources.warehouse import Warehouse
 
+def define_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Create the view ``database.name``, or switch it over without a moment in which it is gone."""
+    namespace = ".".join(map(quoted, database.split(".")))
+    view = f"{namespace}.{quoted(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
-def publish_views(warehouse: Warehouse, database: str, tables: Iterable[str]) -> None:
-    """Point the view ``database.TABLE`` at the current files of each table."""
-    for table in tables:
-        scans = [f"SELECT * FROM parquet.{_quoted(path)}" for path in warehouse.paths(table)]
-        body = " UNION ALL ".join(scans) or _no_rows_like(warehouse.read(table))
-        view = ".".join(_quoted(part) for part in (*database.split("."), table))
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
 
+def union_sql(schema: StructType, paths: Iterable[str]) -> str:
+    """A query for the columns of `schema` in any number of Parquet folders."""
+    names = ", ".join(map(quoted, schema.names))
+    nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) {quoted(each.name)}" for each in schema]
+    scans = [f"SELECT {names} FROM parquet.{quoted(path)}" for path in paths]
+    return " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} WHERE false"
 
-def _no_rows_like(table: DataFrame) -> str:
-    columns = [f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in table.dtypes]
-    return f"SELECT {', '.join(columns)} WHERE false"
 
-
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

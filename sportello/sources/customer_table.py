@@ -4,19 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sportello.sources.layouts import by_hash
-from sportello.sources.warehouse import Notes, Warehouse
+from sportello.sources.warehouse import MERGED, Notes, Warehouse
 
-# Buckets of a new table. A table keeps the number that it was created with.
-DEFAULT_BUCKETS = 16
+MERGES_PER_COMPACTION = 30
 
 
 @dataclass(frozen=True)
 class CustomerTable:
-    """Stored in hash buckets of ``cliente_id``; a merge rewrites only the buckets it touches."""
+    """A merge writes only the customers that it touches. Now and then the table is compacted.
+
+    With another `key`, it serves as well for a table with one row per package.
+    """
 
     warehouse: Warehouse
     name: str
+    key: str = "cliente_id"
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
@@ -27,17 +29,11 @@ class CustomerTable:
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
 
-    def replace(
-        self, rows: DataFrame, notes: Notes | None = None, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
-        notes = {**(notes or {}), "buckets": buckets}
-        self.warehouse.replace(self.name, rows, by_hash("cliente_id", buckets), notes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        self.warehouse.replace(self.name, rows, notes=notes)
 
     def merge(self, touched: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
         """Remove the `touched` customers and add `rows`, the new state of those that remain."""
-        notes = {**self.notes(), **(notes or {})}
-        layout = by_hash("cliente_id", notes["buckets"])
-        buckets = layout.partitions_of(touched)
-        others = self.warehouse.read(self.name, buckets).join(touched, "cliente_id", "left_anti")
-        merged = others.unionByName(rows)
-        self.warehouse.replace_partitions(self.name, merged, layout, buckets, notes)
+        self.warehouse.merge(self.name, touched.select(self.key), rows, notes)
+        if len(self.warehouse.paths(self.name, [MERGED])) >= MERGES_PER_COMPACTION:
+            self.warehouse.compact(self.name)

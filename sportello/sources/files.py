@@ -1,18 +1,21 @@
 """Small metadata files and folder listings on whichever file system the cluster uses."""
 
+import re
 from time import time
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(location)
-        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = root.getFileSystem(_hadoop_settings(spark))
         self.location = self._fs.makeQualified(root).toString()
 
     def names(self, pattern: str) -> list[str]:
@@ -24,10 +27,29 @@ class Folder:
         entries = self._glob(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def holds_file(self, name: str) -> bool:
         """Whether `name` is a plain file, as opposed to a folder or nothing."""
         return any(entry.isFile() for entry in self._glob(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def versions(self, name: str) -> dict[str, str]:
+        """The length and modification time of a file, or of each data file below a folder."""
+        entry = self._fs.getFileStatus(self._child(name))
+        if entry.isFile():
+            return {entry.getPath().toString(): f"{entry.getLen()} {entry.getModificationTime()}"}
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        version = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+        return dict(reader.load(f"{self.location}/{name}").select("path", version).collect())
+
+    def remove(self, name: str) -> None:
+        self._fs.delete(self._child(name), True)
+
     def stamp_in_name_order(self, pattern: str) -> None:
         """Give the matching files ascending modification times, where the file system allows."""
         for second, entry in enumerate(self._glob(pattern), start=int(time())):
@@ -56,3 +78,15 @@ class Folder:
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns in the footer of a Parquet file. Unlike inferring a schema, this takes no job."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(_hadoop_settings(spark), path).getFileMetaData().getSchema()
+    return re.findall(r"^  \w+ \S+ (\w+)", schema.toString(), re.MULTILINE)
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

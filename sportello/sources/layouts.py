@@ -1,5 +1,6 @@
 """How stored tables are partitioned, so that a refresh reads and rewrites only a part of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,19 +14,21 @@ class Layout:
 
     With `rebalance`, rows are shuffled before a write, which gathers a small partition into one
     file and splits a large one over tasks. It can be spared if each task holds only a few of them.
+    Files are sorted by `order`, so that a filter on its first column skips most of their pages.
     """
 
     partition: Column
     rebalance: bool = True
+    order: Sequence[str] = ()
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return sorted(part for (part,) in rows.select(self.partition).distinct().collect())
 
 
-def by_month(column: str, rebalance: bool = True) -> Layout:
+def by_month(column: str, rebalance: bool = True, order: Sequence[str] = ()) -> Layout:
     """A partition such as 202408 for each month of a date or timestamp, and 0 for null."""
     day = F.col(column).cast("date")
-    return Layout(F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)), rebalance)
+    return Layout(F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)), rebalance, order)
 
 
 def month_partition(day: date) -> int:
@@ -33,5 +36,6 @@ def month_partition(day: date) -> int:
     return day.year * 100 + day.month
 
 
-def by_hash(column: str, buckets: int) -> Layout:
-    return Layout(F.pmod(F.xxhash64(column), F.lit(buckets)))
+def sorted_by(*order: str) -> Layout:
+    """A single partition of sorted files."""
+    return Layout(F.lit(0), False, order)

@@ -1,14 +1,18 @@
 """Reading the raw tables with their declared schemas."""
 
+import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from sportello.sources.files import Folder
+from sportello.sources.files import Folder, parquet_columns
 from sportello.sources.schemas import RAW_TABLES, ddl
+from sportello.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
 
@@ -19,34 +23,60 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class RawLayer:
-    """The raw tables at `source`: a folder of ``NAME.parquet``, or ``catalog:DATABASE``."""
+    """The raw tables at `source`.
+
+    That is a folder of ``NAME.parquet``, ``catalog:DATABASE``, or a warehouse that holds them.
+    """
 
     spark: SparkSession
     source: str
+    _reading: str = field(default_factory=lambda: uuid4().hex, init=False, compare=False)
+
+    @cached_property
+    def _folder(self) -> Folder | None:
+        return None if self.source.startswith(CATALOG_PREFIX) else Folder(self.spark, self.source)
 
     def path(self, table: str) -> str | None:
-        """The table's Parquet file or folder; None for a catalog table."""
-        if self.source.startswith(CATALOG_PREFIX):
+        """The table's Parquet file or folder; None for a table of a catalog or a warehouse."""
+        if self._folder is None or self._folder.holds(f"{table}/_commits"):
             return None
         return f"{self.source.rstrip('/')}/{table}.parquet"
 
     def is_single_file(self, table: str) -> bool:
-        return Folder(self.spark, self.source).holds_file(f"{table}.parquet")
+        return self._folder.holds_file(f"{table}.parquet")
+
+    def versions(self, table: str) -> dict[str, str]:
+        """The files of a table, each with a version that changes if the file is written again.
+
+        A table of a catalog or a warehouse counts as one file that is new to every `RawLayer`.
+        """
+        if self.path(table):
+            return self._folder.versions(f"{table}.parquet")
+        return {table: self._reading}
 
-    def read(self, table: str) -> DataFrame:
-        """The declared columns of a table. Files are trusted to hold them, which spares a job."""
-        if path := self.path(table):
-            return self.spark.read.schema(ddl(table)).parquet(path).select(*RAW_TABLES[table])
-        return self.conformed(table)
+    def read(self, table: str, files: Collection[str] | None = None) -> DataFrame:
+        """The declared columns of a table, or of some of its `files`.
 
-    def conformed(self, table: str, optional: Collection[str] = ()) -> DataFrame:
+        The first and the last file are checked for them, lest a missing one be read as nulls.
+        """
+        if not self.path(table):
+            return self.conformed(table, files=files)
+        rows = self._scan(table, files, self.spark.read.schema(ddl(table)))
+        found = sorted(rows.inputFiles())
+        for file in {*found[:1], *found[-1:]}:
+            held = [*parquet_columns(self.spark, file), *re.findall(r"/(\w+)=", file)]
+            _require_columns(table, [name.lower() for name in held])
+        return rows.select(*RAW_TABLES[table])
+
+    def conformed(
+        self, table: str, optional: Collection[str] = (), files: Collection[str] | None = None
+    ) -> DataFrame:
         """The declared columns of a table from any exporter, cast to their declared types.
 
         Ids that are text and scores with fractions stay as they are; the builders accept both.
         """
-        stored, declared = self._as_stored(table), RAW_TABLES[table]
-        if missing := sorted(declared.keys() - {*stored.columns, *optional}):
-            raise SchemaError(f"{table} lacks {', '.join(missing)}")
+        stored, declared = self._as_stored(table, files), RAW_TABLES[table]
+        _require_columns(table, [*stored.columns, *optional])
 
         def conform(name: str) -> Column:
             is_integer = isinstance(stored.schema[name].dataType, IntegralType)
@@ -66,11 +96,20 @@ class RawLayer:
         if faults:
             raise SchemaError(f"{table}: {'; '.join(faults)}")
 
-    def _as_stored(self, table: str) -> DataFrame:
-        if path := self.path(table):
-            return self.spark.read.parquet(path)
+    def _as_stored(self, table: str, files: Collection[str] | None = None) -> DataFrame:
+        if files is not None and not files:
+            return self.spark.read.schema(ddl(table)).parquet()
+        if self.path(table):
+            return self._scan(table, files, self.spark.read)
+        if self._folder:
+            return Warehouse(self.spark, self.source).read(table)
         return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{table}")
 
+    def _scan(self, table: str, files: Collection[str] | None, reader: DataFrameReader) -> DataFrame:
+        if files is None or files and self.is_single_file(table):
+            return reader.parquet(self.path(table))
+        return reader.options(**{"basePath": self.path(table)} if files else {}).parquet(*files)
+
     @property
     def customers(self) -> DataFrame:
         return self.read("clienti")
@@ -98,3 +137,8 @@ class RawLayer:
     @property
     def transaction_lines(self) -> DataFrame:
         return self.read("movimenti_tracciato")
+
+
+def _require_columns(table: str, held: Collection[str]) -> None:
+    if missing := sorted(RAW_TABLES[table].keys() - set(held)):
+        raise SchemaError(f"{table} lacks {', '.join(missing)}")

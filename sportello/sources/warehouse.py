@@ -8,19 +8,24 @@ make up the table::
     ROOT/TABLE/_commits/0000000007.json
 
 A commit also carries the writer's notes, such as how far it has read, so that rows and progress
-never disagree. Nothing is deleted here, and a table takes one writer at a time.
+never disagree. A table takes one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from bisect import bisect
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from math import ceil
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sportello.sources.catalog import define_view, quoted, union_sql
 from sportello.sources.files import Folder
 from sportello.sources.layouts import Layout
 from sportello.sources.scratch import scratch_folder
@@ -29,16 +34,50 @@ log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
 
+# The partition of the folders that `Warehouse.merge` writes.
+MERGED = -1
+# A filter on a sorted file reads whole pages, here of so many rows.
+SORTED_PAGE_ROWS = 1000
+# Compaction makes files of this size, out of those with less than this share of it.
+FILE_BYTES = 128 << 20
+SMALL_FILE_SHARE = 0.25
+
+# A merge marks each key that it touches, which hides that key's rows of all earlier writes.
+MERGED_ROWS_SQL = """
+SELECT {columns} FROM (
+    SELECT {columns}, 0 AS _merge FROM {base}
+    UNION ALL
+    SELECT {columns}, _merge FROM {merges} WHERE NOT _is_mark
+) LEFT JOIN (
+    SELECT {key} AS _key, max(_merge) AS _marked FROM {merges} WHERE _is_mark GROUP BY {key}
+) ON {key} <=> _key
+WHERE _merge >= coalesce(_marked, 0)
+"""
+
+# The folders that this process has made and is done writing. No others are ever removed.
+_own_writes: set[str] = set()
+
+
+class StaleTableError(RuntimeError):
+    """A stored table was not built from the date or the input that a job was asked for."""
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the folders it kept and those it wrote, each with its partition."""
+    """One state of a table: the folders it kept and those it wrote, each with its partition.
+
+    `key` is the column that merges go by, and `databases` hold a view of the table. If it is
+    `resumable`, a job may come back for the `written` rows, so they stay apart from the others.
+    """
 
     number: int = 0
     schema: dict | None = None
     kept: dict[str, int] = field(default_factory=dict)
     written: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    key: str | None = None
+    databases: list[str] = field(default_factory=list)
+    resumable: bool = False
 
     def folders(self, partitions: Collection[int] | None = None) -> dict[str, int]:
         every = self.kept | self.written
@@ -59,11 +98,25 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self._files = Folder(spark, root or scratch_folder(spark, "warehouse"))
-        self.root = self._files.location
+        self.files = Folder(spark, root or scratch_folder(spark, "warehouse"))
+        self.root = self.files.location
+        self._seen: dict[str, int] = {}
+
+    def version(self, table: str) -> int:
+        """The number of the table's last commit, found without listing them; 0 if there is none."""
+
+        def is_missing(number: int) -> bool:
+            return not self.files.holds(_commit_file(table, number))
+
+        found, step = self._seen.get(table, 0), 1
+        while not is_missing(found + step):
+            found, step = found + step, 2 * step
+        found += bisect(range(found + 1, found + step), False, key=is_missing)
+        self._seen[table] = found
+        return found
 
     def exists(self, table: str) -> bool:
-        return self._current(table).number > 0
+        return self.version(table) > 0
 
     def notes(self, table: str) -> Notes:
         """What the last writer recorded; empty if the table does not exist."""
@@ -75,18 +128,23 @@ class Warehouse:
 
     def paths(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its partitions."""
-        return [f"{self.root}/{table}/{name}" for name in self._current(table).folders(partitions)]
+        return self._paths(table, self._current(table).folders(partitions))
 
     def unused_paths(self, table: str) -> list[str]:
         """Folders of superseded, abandoned or still running writes, for a retention policy."""
+        writes = self.files.names(f"{table}/{'[0-9a-f]' * 32}")
         used = {name.partition("/")[0] for name in self._current(table).folders()}
-        writes = self._files.names(f"{table}/[!_]*")
-        return [f"{self.root}/{table}/{write}" for write in writes if write not in used]
+        return self._paths(table, [write for write in writes if write not in used])
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now; later writes don't alter it."""
         commit = self._current(table)
-        return self._scan(table, commit, commit.folders(partitions))
+        merges = commit.folders([MERGED])
+        base = self._scan(table, commit, commit.folders(partitions).keys() - merges)
+        if not merges:
+            return base
+        merged = self.spark.read.schema(_with_marks(commit)).parquet(*self._paths(table, merges))
+        return self.spark.sql(_merged_rows(commit, "{base}", "{merges}"), base=base, merges=merged)
 
     def last_write(self, table: str) -> Write:
         commit = self._current(table)
@@ -102,8 +160,8 @@ class Warehouse:
     ) -> DataFrame:
         """Create the table or replace all of it, and return the stored table."""
         base = self._current(table)
-        written = self._write(table, rows, layout, **parquet_options)
-        commit = self._commit(table, base, rows, {}, written, notes)
+        with self._writing(table, rows, layout, **parquet_options) as written:
+            commit = self._commit(table, _after(base, rows, {}, written, notes))
         return self._scan(table, commit, written)
 
     def append(
@@ -112,10 +170,15 @@ class Warehouse:
         rows: DataFrame,
         layout: Layout | None = None,
         notes: Notes | None = None,
+        resumable: bool = False,
     ) -> None:
-        """Add rows, creating the table if need be."""
+        """Add rows, creating the table if need be. If `resumable`, they stay its `last_write`."""
         base = self._current(table)
-        self._commit(table, base, rows, base.folders(), self._write(table, rows, layout), notes)
+        if base.folders([MERGED]):
+            return self.merge(table, rows.select(base.key).limit(0), rows, notes)
+        with self._writing(table, rows, layout) as written:
+            appended = _after(base, rows, base.folders(), written, notes)
+            self._commit(table, replace(appended, resumable=resumable))
 
     def replace_partitions(
         self,
@@ -127,51 +190,148 @@ class Warehouse:
     ) -> None:
         """Make `rows` the content of the `replaced` partitions; the others keep their files."""
         base = self._current(table)
-        written = self._write(table, rows, layout)
-        if strays := set(written.values()) - set(replaced):
-            raise ValueError(f"{table}: rows for partitions {sorted(strays)}, which are kept")
-        kept = {name: part for name, part in base.folders().items() if part not in replaced}
-        self._commit(table, base, rows, kept, written, notes)
+        with self._writing(table, rows, layout) as written:
+            if strays := set(written.values()) - set(replaced):
+                raise ValueError(f"{table}: rows for partitions {sorted(strays)}, which are kept")
+            kept = {name: part for name, part in base.folders().items() if part not in replaced}
+            self._commit(table, _after(base, rows, kept, written, notes))
+
+    def merge(
+        self, table: str, touched: DataFrame, rows: DataFrame, notes: Notes | None = None
+    ) -> None:
+        """Remove the rows with a key in the one column of `touched`, and add `rows`.
+
+        Only the new rows and a mark per key are written, whatever the size of the table. Readers
+        apply the marks until `compact` does so for good. The `notes` update the earlier ones.
+        """
+        base, (key,) = self._current(table), touched.columns
+        if base.folders([MERGED]) and key != base.key:
+            raise ValueError(f"{table} has merges by {base.key}; compact it to merge by {key}")
+        stored = self._scan(table, base, [])
+        added = rows.select([F.col(each.name).cast(each.dataType) for each in stored.schema])
+        marks = touched.withColumn("_is_mark", F.lit(True))
+        entries = added.withColumn("_is_mark", F.lit(False)).unionByName(marks, True)
+        with self._writing(table, entries.withColumn("_merge", F.lit(base.number + 1))) as written:
+            written, notes = dict.fromkeys(written, MERGED), {**base.notes, **(notes or {})}
+            merged = _after(base, stored, base.folders(), written, notes)
+            self._commit(table, replace(merged, key=key))
+
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> None:
+        """Apply a table's merges, or else join each partition's small files. Its rows stay."""
+        base = self._current(table)
+        if base.folders([MERGED]):
+            self.replace(table, self.read(table).hint("rebalance"), notes=base.notes)
+            return
+        apart = base.written if base.resumable else {}
+        for part in set(base.folders().values()):
+            small, files, size = set(), 0, 0
+            for name in base.folders([part]).keys() - apart:
+                own_files = len(self.files.names(f"{table}/{name}/part-*"))
+                own_size = self.files.size(f"{table}/{name}")
+                if own_size < own_files * file_bytes * SMALL_FILE_SHARE:
+                    small, files, size = small | {name}, files + own_files, size + own_size
+            if files > (needed := ceil(size / file_bytes)):
+                rows = self._scan(table, base, small).repartition(needed)
+                kept = {name: each for name, each in base.folders().items() if name not in small}
+                with self._writing(table, rows) as joined:
+                    kept |= dict.fromkeys(joined, part)
+                    base = self._commit(table, replace(base, kept=kept, written=apart))
+
+    def remove_unused(self, table: str) -> list[str]:
+        """Remove the `unused_paths` that this process wrote, and return the others, which stay.
+
+        A DataFrame that was read before the table's last change may not outlive this.
+        """
+        finished = set(_own_writes)
+        unused = self.unused_paths(table)
+        self._update_views(table, self._current(table))
+        for path in finished.intersection(unused):
+            self.files.remove(path.removeprefix(f"{self.root}/"))
+            _own_writes.discard(path)
+        return [path for path in unused if path not in finished]
+
+    def publish(self, table: str, database: str | None = None) -> None:
+        """Show the table as ``database.table``, now and after every later commit.
+
+        Without a database, this repairs the views of a job that stopped just after a commit.
+        """
+        base = self._current(table)
+        if database is None or database in base.databases:
+            self._update_views(table, base)
+        else:
+            self._scan(table, base, [])
+            self._commit(table, replace(base, databases=[*base.databases, database]))
 
     def _current(self, table: str) -> Commit:
-        name = self._files.last_name(f"{table}/_commits/*.json")
-        if name is None:
-            return Commit()
-        return Commit(**json.loads(self._files.read_text(f"{table}/_commits/{name}")))
+        if number := self.version(table):
+            return Commit(**json.loads(self.files.read_text(_commit_file(table, number))))
+        return Commit()
+
+    def _paths(self, table: str, folders: Collection[str]) -> list[str]:
+        return [f"{self.root}/{table}/{name}" for name in folders]
 
     def _scan(self, table: str, commit: Commit, folders: Collection[str]) -> DataFrame:
         if commit.schema is None:
             raise FileNotFoundError(f"no finished table {table} in {self.root}")
         schema = StructType.fromJson(commit.schema)
-        paths = [f"{self.root}/{table}/{name}" for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self._paths(table, sorted(folders)))
 
-    def _write(
-        self, table: str, rows: DataFrame, layout: Layout | None, **options: Any
-    ) -> dict[str, int]:
+    @contextmanager
+    def _writing(
+        self, table: str, rows: DataFrame, layout: Layout | None = None, **options: Any
+    ) -> Iterator[dict[str, int]]:
+        """Write rows to new folders, for the caller to commit before leaving the block."""
         write = uuid4().hex
         path = f"{self.root}/{table}/{write}"
-        if layout is None:
-            rows.write.options(**options).parquet(path)
-            return {write: 0}
-        placed = rows.withColumn("part", layout.partition)
-        if layout.rebalance:
-            placed = placed.hint("rebalance", "part")
-        placed.write.options(**options).partitionBy("part").parquet(path)
-        names = self._files.names(f"{table}/{write}/part=*")
-        return {f"{write}/{name}": int(name.removeprefix("part=")) for name in names}
-
-    def _commit(
-        self,
-        table: str,
-        base: Commit,
-        rows: DataFrame,
-        kept: dict[str, int],
-        written: dict[str, int],
-        notes: Notes | None,
-    ) -> Commit:
-        commit = Commit(base.number + 1, rows.schema.jsonValue(), kept, written, dict(notes or {}))
-        name = f"{table}/_commits/{commit.number:010d}.json"
-        self._files.create_text(name, json.dumps(asdict(commit)))
+        try:
+            if layout is None:
+                rows.write.options(**options).parquet(path)
+                yield {write: 0}
+                return
+            placed = rows.withColumn("part", layout.partition)
+            if layout.rebalance:
+                placed = placed.hint("rebalance", "part")
+            if layout.order:
+                placed = placed.sortWithinPartitions("part", *layout.order)
+                options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+            placed.write.options(**options).partitionBy("part").parquet(path)
+            names = self.files.names(f"{table}/{write}/part=*")
+            yield {f"{write}/{name}": int(name.removeprefix("part=")) for name in names}
+        finally:
+            _own_writes.add(path)
+
+    def _commit(self, table: str, changed: Commit) -> Commit:
+        """Store the successor of the commit that `changed` was made from."""
+        commit = replace(changed, number=changed.number + 1)
+        self.files.create_text(_commit_file(table, commit.number), json.dumps(asdict(commit)))
         log.info("committed version %d of %s/%s %s", commit.number, self.root, table, commit.notes)
+        self._update_views(table, commit)
         return commit
+
+    def _update_views(self, table: str, commit: Commit) -> None:
+        merges = commit.folders([MERGED])
+        for database in commit.databases:
+            plain = self._paths(table, commit.folders().keys() - merges)
+            query = union_sql(StructType.fromJson(commit.schema), plain)
+            if merges:
+                merged = union_sql(_with_marks(commit), self._paths(table, merges))
+                query = _merged_rows(commit, f"({query})", f"({merged})")
+            define_view(self.spark, database, table, query)
+
+
+def _commit_file(table: str, number: int) -> str:
+    return f"{table}/_commits/{number:010d}.json"
+
+
+def _after(base: Commit, rows: DataFrame, kept: dict, written: dict, notes: Notes | None) -> Commit:
+    changes = dict(kept=kept, written=written, notes=dict(notes or {}), resumable=False)
+    return replace(base, schema=rows.schema.jsonValue(), **changes)
+
+
+def _with_marks(commit: Commit) -> StructType:
+    return StructType.fromJson(commit.schema).add("_is_mark", "boolean").add("_merge", "integer")
+
+
+def _merged_rows(commit: Commit, base: str, merges: str) -> str:
+    columns = ", ".join(map(quoted, StructType.fromJson(commit.schema).names))
+    return MERGED_ROWS_SQL.format(columns=columns, key=quoted(commit.key), base=base, merges=merges)

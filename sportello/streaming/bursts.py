@@ -31,13 +31,15 @@ def stream_card_bursts(transactions: DataFrame, warehouse: Warehouse) -> DataFra
     reach midnight are kept however short, and joined to the next day's on reading.
     """
     account_day = ["conto_id", "giorno"]
-    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", by_month("giorno"), unchanged)
+    layout = by_month("giorno", order=["giorno"])
+    slots = Journal(warehouse, f"{CARD_BURSTS}_fasce", layout, unchanged)
     daily_runs = LiveTable(warehouse, CARD_BURSTS, account_day)
     is_burst = F.col("num_pagamenti") >= BURST_PAYMENTS
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         added = slots.append(_payment_slots(batch), batch_id)
-        touched = sharing_keys(slots.since(added, "giorno"), added.rows, account_day)
+        same_days = slots.matching(added.rows, "giorno", added.partitions)
+        touched = sharing_keys(same_days, added.rows, account_day)
         runs = _join_runs(touched, account_day)
         daily_runs.upsert(runs.where(is_burst | _reaches_midnight()), batch_id)
 

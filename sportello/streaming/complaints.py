@@ -1,5 +1,7 @@
 """Streams for customer support: churn-risk alerts, and the likely cause of a complaint."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from sportello.functions import predicates as P
 from sportello.functions import rules
 from sportello.functions.aggregates import money, or_zero, total
 from sportello.operators.frames import stack
-from sportello.operators.joins import lookup, sharing_keys
+from sportello.operators.joins import lookup, sharing_values
 from sportello.operators.owners import owned, with_owner
 from sportello.session import in_parallel
+from sportello.sources.layouts import by_month, sorted_by
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
@@ -26,12 +29,12 @@ def stream_complaint_risk_alerts(
 
     Complaints only add up, so an alert can change but is never withdrawn.
     """
-    days = Journal(warehouse, f"{RISK_ALERTS}_giorni", fold=_complaints_per_day)
+    days = Journal(warehouse, f"{RISK_ALERTS}_giorni", sorted_by("cliente_id"), _complaints_per_day)
     alerts = LiveTable(warehouse, RISK_ALERTS, ["cliente_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         added = days.append(_complaints_per_day(batch), batch_id).rows
-        touched = sharing_keys(days.read(), added, ["cliente_id"])
+        touched = days.matching(added, "cliente_id")
         at_risk = _risk_alerts(touched).join(customers.select("cliente_id", "aum"), "cliente_id")
         alerts.upsert(at_risk, batch_id)
 
@@ -85,8 +88,10 @@ def stream_complaints_after_rejections(
 
     A stream-stream join would pair every complaint of a busy customer with each of the rejections.
     Instead both streams feed one timeline per customer, on which rejections are summed per day.
+    A batch reads only the days around its own.
     """
-    timeline = Journal(warehouse, f"{COMPLAINT_CAUSES}_eventi", fold=_merge_events)
+    layout = by_month("day", order=["day", "cliente_id"])
+    timeline = Journal(warehouse, f"{COMPLAINT_CAUSES}_eventi", layout, _merge_events)
     causes = LiveTable(warehouse, COMPLAINT_CAUSES, ["reclamo_id", "cliente_id", "data_reclamo"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +99,11 @@ def stream_complaints_after_rejections(
         rejected = with_owner(batch.where(~is_complaint).drop("cliente_id"), owned(accounts))
         events = _merge_events(batch.where(is_complaint).unionByName(rejected))
         added = timeline.append(events, batch_id).rows
-        touched = sharing_keys(timeline.read(), added, ["cliente_id"])
+        around = F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days))
+        days = added.select("day").distinct().select(F.explode(around).alias("day"))
+        days = days.where(F.year("day").between(date.min.year, date.max.year))
+        nearby = timeline.matching(days, "day", layout.partitions_of(days))
+        touched = sharing_values(nearby, added, "cliente_id")
         causes.upsert(_changed_causes(touched, added, within_days), batch_id)
 
     rejections = transactions.where(P.is_rejected() & P.is_dated()).select(

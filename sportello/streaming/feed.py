@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from sportello.sources.files import Folder
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import ddl
-from sportello.sources.warehouse import Warehouse
+from sportello.sources.warehouse import StaleTableError, Warehouse
 
 # A backlog is worked off in about this many micro-batches, none with more files than the maximum.
 BACKLOG_BATCHES = 3
@@ -22,24 +22,34 @@ def read_feed(
     """A raw table as a stream of Parquet files, with its declared schema.
 
     A folder is streamed in place, and files that land in it later are picked up. A table that is a
-    single file cannot grow; it is replayed from pieces.
+    single file is replayed from pieces. It cannot grow, and is refused if it has changed since.
     """
     folder = raw.path(table)
     if folder is None:
-        raise ValueError("streams read folders of files, not catalog tables")
+        raise ValueError("streams read folders of files, not tables of a catalog or warehouse")
     if raw.is_single_file(table):
-        folder = _pieces(raw.read(table), warehouse, f"feed_{table}", batches * PIECES_PER_BATCH)
-    backlog = len(raw.spark.read.schema(ddl(table)).parquet(folder).inputFiles())
+        folder = _pieces(raw, table, warehouse, batches * PIECES_PER_BATCH)
+        rows = raw.spark.read.schema(ddl(table)).parquet(folder)
+    else:
+        rows = raw.read(table)
+    backlog = len(rows.inputFiles())
     files_per_batch = min(max(ceil(backlog / batches), 1), MAX_FILES_PER_BATCH)
     reader = raw.spark.readStream.schema(ddl(table))
     # By default a file is ignored if it is a week older than the newest one seen.
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
-def _pieces(rows: DataFrame, warehouse: Warehouse, name: str, pieces: int) -> str:
-    """A folder with `rows` in at least so many files. They are cut once, and kept for restarts."""
+def _pieces(raw: RawLayer, table: str, warehouse: Warehouse, pieces: int) -> str:
+    """A folder with a table in at least so many files. They are cut once, and kept for restarts."""
+    name, cut_from = f"feed_{table}", raw.versions(table)
     if not warehouse.exists(name):
-        warehouse.replace(name, rows, maxRecordsPerFile=ceil(rows.count() / pieces))
+        rows = raw.read(table)
+        warehouse.replace(name, rows, notes=cut_from, maxRecordsPerFile=ceil(rows.count() / pieces))
+    if warehouse.notes(name) != cut_from:
+        raise StaleTableError(
+            f"{raw.path(table)} is not the file that the streams in {warehouse.root} have read;"
+            " deliver new rows as further files of a folder, or use a new target"
+        )
     (folder,) = warehouse.paths(name)
     # Files are streamed oldest first; this replays the pieces in the order of their rows.
     Folder(warehouse.spark, folder).stamp_in_name_order("part-*")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
 from sportello.functions import predicates as P
-from sportello.functions.aggregates import ratio, total
+from sportello.functions.aggregates import total
 from sportello.functions.dates import trailing_months
-from sportello.functions.rules import engagement_status
+from sportello.functions.rules import digital_share, engagement_status
 from sportello.marts.flow_ledger import add_up, ledger_entries
-from sportello.operators.joins import sharing_keys
+from sportello.operators.joins import sharing_values
 from sportello.operators.owners import by_customer, owned
-from sportello.sources.layouts import by_month
+from sportello.sources.layouts import by_month, sorted_by
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
@@ -27,24 +27,25 @@ def stream_daily_segment_flows(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Flows, exact active customers and digital share per day and segment."""
-    ledger = Journal(warehouse, f"{DAILY_FLOWS}_clienti", by_month("giorno"), unchanged)
+    layout = by_month("giorno", order=["giorno", "cliente_id"])
+    ledger = Journal(warehouse, f"{DAILY_FLOWS}_clienti", layout, unchanged)
     totals = LiveTable(warehouse, DAILY_FLOWS, ["giorno", "segmento"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        so_far = ledger.read(ledger.layout.partitions_of(batch)) if ledger.exists() else None
+        so_far = ledger.read(layout.partitions_of(batch)) if ledger.exists() else None
         entries = ledger_entries(batch, accounts, customers, "giorno", so_far)
         added = ledger.append(entries, batch_id).rows
         parts = [added]
         if totals.exists():
-            parts.append(sharing_keys(totals.read(), added, ["giorno"]))
+            parts.append(sharing_values(totals.read(), added, "giorno"))
         totals.upsert(add_up(parts, "giorno"), batch_id)
 
     completed = transactions.where(P.is_completed() & P.is_dated()).select(
         "conto_id", F.col("data_operazione").alias("giorno"), "canale", "importo"
     )
     catch_up(completed, warehouse, DAILY_FLOWS, on_batch)
-    digital_share = ratio("num_digitali", "num_movimenti")
-    return totals.read().withColumn("pct_digitale", digital_share).drop("num_digitali")
+    share = digital_share("num_digitali", "num_movimenti")
+    return totals.read().withColumn("pct_digitale", share).drop("num_digitali")
 
 
 def stream_customer_engagement(
@@ -55,7 +56,7 @@ def stream_customer_engagement(
     Rows never expire from a stream's sums, so each as-of date has a stream and tables of its own.
     """
     name = f"{ENGAGEMENT}_{as_of:%Y%m%d}"
-    categories = Journal(warehouse, f"{name}_categorie", fold=_per_category)
+    categories = Journal(warehouse, f"{name}_categorie", sorted_by("cliente_id"), _per_category)
     engagement = LiveTable(warehouse, name, ["cliente_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +72,7 @@ def stream_customer_engagement(
             by=["categoria"],
         )
         added = categories.append(activity, batch_id).rows
-        touched = sharing_keys(categories.read(), added, ["cliente_id"])
+        touched = categories.matching(added, "cliente_id")
         engagement.upsert(_engagement(_per_category(touched), as_of), batch_id)
 
     recent = transactions.where(trailing_months("data_operazione", as_of))

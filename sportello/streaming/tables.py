@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sportello.sources.layouts import Layout
+from sportello.operators.joins import sharing_values
+from sportello.sources.layouts import Layout, sorted_by
 from sportello.sources.warehouse import Warehouse, Write
 
 COMPACT_EVERY = 50
@@ -25,9 +26,9 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class Journal:
     """A table to which every micro-batch appends.
 
-    With a `fold`, the partitions in use are compacted now and then, so that reading them does not
-    get slower with every batch. A fold merges rows without changing what they mean, for example by
-    adding up partial sums.
+    It is compacted now and then, so that reading it does not get slower with every batch: small
+    files are joined, or the partitions in use are rewritten through a `fold`. A fold merges rows
+    without changing what they mean, for example by adding up partial sums.
     """
 
     warehouse: Warehouse
@@ -44,6 +45,15 @@ class Journal:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         return self.warehouse.read(self.name, partitions)
 
+    def matching(
+        self, rows: DataFrame, column: str, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stored rows that share `column` with `rows`, in a journal sorted by it.
+
+        A small batch reads a page per value and file, however long the history is.
+        """
+        return sharing_values(self.read(partitions), rows, column)
+
     def since(self, added: Write, time: str) -> DataFrame:
         """The rows that don't precede all `added` ones, in a journal laid out by `time`."""
         new = added.partitions
@@ -56,12 +66,14 @@ class Journal:
         if batch_id < last_batch:
             raise RuntimeError(f"{self.name} is ahead of its stream, whose checkpoint was lost")
         if batch_id > last_batch:
-            if self.fold and batch_id % COMPACT_EVERY == 0 and self.exists():
+            if batch_id % COMPACT_EVERY == 0 and self.exists():
                 self._compact()
-            self.warehouse.append(self.name, rows, self.layout, {"batch": batch_id})
+            self.warehouse.append(self.name, rows, self.layout, {"batch": batch_id}, resumable=True)
         return self.warehouse.last_write(self.name)
 
     def _compact(self) -> None:
+        if self.fold is None:
+            return self.warehouse.compact(self.name)
         in_use = self.warehouse.last_write(self.name).partitions
         folded, notes = self.fold(self.read(in_use)), self.warehouse.notes(self.name)
         self.warehouse.replace_partitions(self.name, folded, self.layout, in_use, notes)
@@ -89,7 +101,7 @@ class LiveTable:
         return self._newest(self.warehouse.read(self.name)).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.warehouse, self.name, fold=self._newest)
+        journal = Journal(self.warehouse, self.name, sorted_by(*self.key), self._newest)
         journal.append(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

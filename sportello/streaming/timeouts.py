@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportello import codes
-from sportello.operators.joins import lookup, measured
-from sportello.sources.layouts import by_month
+from sportello.operators.joins import lookup, measured, sharing_values
+from sportello.sources.layouts import by_month, sorted_by
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
 from sportello.streaming.feed import catch_up, read_feed
@@ -23,16 +23,19 @@ def stream_pending_timeouts(
 
     A late row can move the start or the end of a wait, and with it withdraw a report.
     """
-    layout = by_month("at", rebalance=False)
+    layout = by_month("at", rebalance=False, order=["movimento_id"])
     statuses = Journal(warehouse, f"{PENDING_TIMEOUTS}_stati", layout, unchanged)
-    waits = Journal(warehouse, PENDING_TIMEOUTS, fold=_earliest_bounds)
+    waits = Journal(warehouse, PENDING_TIMEOUTS, sorted_by("movimento_id"), _earliest_bounds)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         added = statuses.append(batch, batch_id)
         started = _starts(added.rows)
-        every_wait = started.unionByName(waits.read()) if waits.exists() else started
-        # A row from before the whole batch is not new and cannot end a wait that the batch starts.
-        ended = _ends(every_wait, statuses.since(added, "at"))
+        concerned = started
+        if waits.exists():
+            concerned = started.unionByName(waits.matching(added.rows, "movimento_id"))
+        # An old row can only end a wait that the batch starts, and not from before the whole batch.
+        earlier = sharing_values(statuses.since(added, "at"), started, "movimento_id")
+        ended = _ends(concerned, added.rows.unionByName(earlier))
         waits.append(_earliest_bounds(started.unionByName(ended)), batch_id)
 
     is_pending = (F.col("stato") == codes.PENDING).alias("pending")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sportello.functions.predicates import is_completed
 from sportello.marts.flows import enriched_transactions
-from sportello.operators.joins import sharing_keys
+from sportello.operators.joins import sharing_values
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import TRANSACTION_FIELDS
@@ -35,18 +35,20 @@ def stream_transaction_dedup(transactions: DataFrame, warehouse: Warehouse) -> D
     """Append each distinct transaction row once, however far apart its copies arrive.
 
     The output table is its own memory. Copies share their date, so a batch is compared only with
-    the months that it is dated in, and there only with the rows of its own ids.
+    the days that it is dated on, and there only with the rows of its own ids.
     """
-    unique = Journal(warehouse, DEDUPLICATED, by_month("data_operazione"), unchanged)
+    layout = by_month("data_operazione", order=["data_operazione", "movimento_id"])
+    unique = Journal(warehouse, DEDUPLICATED, layout, unchanged)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("stored", F.lit(False))
+        rows = batch.persist().withColumn("stored", F.lit(False))
         if unique.exists():
-            months = unique.read(unique.layout.partitions_of(batch))
-            same_ids = sharing_keys(months, batch, ["movimento_id"])
+            days = unique.matching(batch, "data_operazione", layout.partitions_of(batch))
+            same_ids = sharing_values(days, batch, "movimento_id")
             rows = rows.unionByName(same_ids.withColumn("stored", F.lit(True)))
         copies = rows.groupBy(*batch.columns).agg(F.bool_or("stored").alias("stored"))
         unique.append(copies.where(~F.col("stored")).drop("stored"), batch_id)
+        batch.unpersist()
 
     catch_up(transactions.select(*TRANSACTION_FIELDS), warehouse, DEDUPLICATED, on_batch)
     return unique.read()

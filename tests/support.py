@@ -34,6 +34,8 @@ ARROW_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder with the sample bank at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -62,6 +64,17 @@ def write_bank(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(source: Path, **tables: Iterable[Mapping]) -> str:
+    """Let a new file land in the folder of each given raw table. The others may stay empty."""
+    for table in RAW_TABLES:
+        folder = source / f"{table}.parquet"
+        if table in tables or not folder.exists():
+            folder.mkdir(parents=True, exist_ok=True)
+            file = folder / f"{len(list(folder.iterdir()))}.parquet"
+            pq.write_table(arrow_table(table, tables.get(table, [])), file)
+    return str(source)
+
+
 def query(source: str, sql: str) -> list[tuple]:
     """The rows of a SQL query over the raw tables of a folder."""
     return _columns_and_rows(source, sql)[1]
@@ -130,6 +143,13 @@ def stopped_at_commit(table: str, after: int = 0, committed: bool = False) -> It
             yield
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the files of a query that has no shuffle give up when it runs."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def physical_plan(frame: DataFrame) -> str:
     text = StringIO()
     with redirect_stdout(text):

@@ -2,27 +2,44 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sportello.clock import EXTRACT_DATE
 from sportello.definitions import sql_definitions
+from sportello.jobs import all_jobs
 from sportello.marts.customers import customer_transaction_kpis
 from sportello.operators.owners import owned
 from sportello.plans import backfill, customer_refresh, monthly_refresh, roll_forward
+from sportello.plans.rebuild import CUSTOMER_MART, Settings, rebuild, run_customer_360_rebuild
 from sportello.sources.customer_table import CustomerTable
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import CUSTOMERS
 from tests.awkward_bank import awkward_bank
 from tests.support import (
+    arrow_table,
     assert_matches_definition,
     assert_same_rows,
+    deliver,
     query,
     rows_of,
+    sample_data,
     stopped_at_commit,
     write_bank,
 )
 
+STORED_AS_IF_FRESH = {
+    "customer_360_incremental_refresh": "{customer_360_incremental_refresh}",
+    "monthly_flows_incremental_refresh": """
+        SELECT * EXCLUDE (num_nuovi) FROM ({monthly_flows_incremental_refresh})
+    """,
+    "customer_window_roll_forward": """
+        SELECT cliente_id, num_movimenti_12m, tot_entrate_12m, tot_uscite_12m, data_ultimo_movimento
+        FROM ({customer_transaction_kpis}) WHERE cliente_id IS NOT NULL
+    """,
+}
+
 
 def small_bank(spark, folder, *payments: tuple[int, str, str]) -> RawLayer:
     """Customers 1 and 2 with an account each, and payments as (account, date, day of recording)."""
@@ -86,38 +103,64 @@ def test_rolling_forward_in_steps_equals_a_fresh_run(spark, awkward, warehouse):
         roll_forward.roll_forward(raw, warehouse, date(2024, 1, 1))
 
 
-def test_refreshed_customer_360_equals_a_rebuild(spark, awkward, warehouse, tmp_path):
-    mart, bank = CustomerTable(warehouse, "mart"), awkward_bank()
-    half_the_log = [row for row in bank["clienti_variazioni"] if row["variazione_id"] < 200]
-    earlier = write_bank(tmp_path / "earlier", **{**bank, "clienti_variazioni": half_the_log})
-    raw = RawLayer(spark, earlier)
-    customer_refresh.build_customer_360(raw, mart, EXTRACT_DATE, datetime(2024, 8, 1))
-    customer_refresh.refresh_customer_360(raw, mart, until=datetime(2024, 8, 30))
+def test_a_refresh_follows_a_rebuild_and_equals_the_next(spark, awkward, warehouse, tmp_path):
+    bank = awkward_bank()
+    growing = ("clienti", "conti", "movimenti", "reclami", "clienti_variazioni")
+    source = deliver(tmp_path, **bank | {table: bank[table][::2] for table in growing})
+    run_customer_360_rebuild(spark, source, warehouse.root, database="refreshed")
+    (rebuilt,) = warehouse.paths(CUSTOMER_MART)
 
-    raw = RawLayer(spark, awkward)
-    with stopped_at_commit("mart"):
-        customer_refresh.refresh_customer_360(raw, mart)
-    customer_refresh.refresh_customer_360(raw, mart)
-    files = warehouse.paths("mart")
-    customer_refresh.refresh_customer_360(raw, mart)
-    assert warehouse.paths("mart") == files
+    raw = RawLayer(spark, deliver(tmp_path, **{table: bank[table][1::2] for table in growing}))
+    with stopped_at_commit(CUSTOMER_MART):
+        customer_refresh.refresh_customer_360(raw, warehouse)
+    customer_refresh.run_customer_360_incremental_refresh(spark, source, warehouse.root)
+    files = warehouse.paths(CUSTOMER_MART)
+    customer_refresh.refresh_customer_360(raw, warehouse)
+    assert warehouse.paths(CUSTOMER_MART) == files and rebuilt in files
 
     merged = query(awkward, sql_definitions()["customer_change_merge"])
     register = [dict(zip(CUSTOMERS, row)) for row in merged]
     current = write_bank(tmp_path / "current", **{**bank, "clienti": register})
-    assert_matches_definition(mart.read(), "customer_360_rebuild", current)
+    for table, definition in [
+        (CUSTOMER_MART, "customer_360_rebuild"),
+        ("stg_cliente_movimenti", "customer_transaction_kpis"),
+    ]:
+        assert_matches_definition(spark.table(f"refreshed.{table}"), definition, current)
 
 
 def test_customer_refresh_leaves_untouched_customers_alone(spark, warehouse, tmp_path):
     old, new = (1, "2024-05-01", "2024-05-01"), (2, "2024-08-29", "2024-08-29")
-    raw, mart = small_bank(spark, tmp_path, old, new), CustomerTable(warehouse, "mart")
-    customer_refresh.build_customer_360(raw, mart, EXTRACT_DATE, datetime(2024, 8, 1))
-    built = dict(mart.read().select("cliente_id", "etl_loaded_at").collect())
-    customer_refresh.refresh_customer_360(raw, mart)
-    refreshed = dict(mart.read().select("cliente_id", "etl_loaded_at").collect())
+    raw = small_bank(spark, tmp_path, old, new)
+    rebuild(raw, warehouse, Settings(EXTRACT_DATE), [CUSTOMER_MART], until=datetime(2024, 8, 1))
+    built = dict(warehouse.read(CUSTOMER_MART).select("cliente_id", "etl_loaded_at").collect())
+    customer_refresh.refresh_customer_360(raw, warehouse)
+    refreshed = dict(warehouse.read(CUSTOMER_MART).select("cliente_id", "etl_loaded_at").collect())
     assert refreshed[1] == built[1] and refreshed[2] > built[2]
 
 
+@pytest.mark.parametrize("name", STORED_AS_IF_FRESH)
+def test_no_row_is_lost_however_the_files_arrive(spark, warehouse, tmp_path, name):
+    def sample(table: str) -> list[dict]:
+        return pq.read_table(f"{sample_data('sf0.001')}/{table}.parquet").to_pylist()
+
+    def run_and_compare() -> None:
+        result = all_jobs()[name](spark, str(tmp_path), warehouse.root)
+        stored = warehouse.read(roll_forward.WINDOW) if "window" in name else result
+        fresh = STORED_AS_IF_FRESH[name].format(**sql_definitions())
+        assert_same_rows(rows_of(stored.drop("num_nuovi")), query(str(tmp_path), fresh))
+
+    # The first file ends long before any job's first build does. The second holds rows that tie
+    # with it, rows stamped far earlier, and the rest.
+    rows, others = sample("movimenti"), ("clienti", "conti", "reclami", "pacchetti")
+    deliver(tmp_path, movimenti=rows[:5000:2], **{table: sample(table) for table in others})
+    run_and_compare()
+    deliver(tmp_path, movimenti=rows[1:5000:2] + rows[4990:])
+    run_and_compare()
+    # A file that is written again, here with fewer rows, cannot be taken as an addition.
+    pq.write_table(arrow_table("movimenti", rows[6000:]), tmp_path / "movimenti.parquet/1.parquet")
+    run_and_compare()
+
+
 def test_backfill_completes_missing_snapshots_and_redoes_single_ones(spark, awkward, warehouse):
     raw = RawLayer(spark, awkward)
     january, february = date(2024, 1, 31), date(2024, 2, 29)

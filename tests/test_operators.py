@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sportello.operators import joins
 from sportello.operators.components import connected_components
 from sportello.operators.joins import lookup
 from sportello.operators.ordered import Running, accumulate, exact_percentiles
@@ -116,3 +117,13 @@ def test_connected_components_follow_chains_stars_and_cycles(spark):
         (1000, 1099, 100),
         (2000, 2002, 3),
     ]
+
+
+@pytest.mark.parametrize("listed", [0, 10])
+@pytest.mark.parametrize("wanted", [[], [None], [2, 2, 7], [9, None, 1]])
+def test_shared_values_are_the_same_whether_listed_or_joined(spark, monkeypatch, listed, wanted):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed)
+    rows = list(enumerate([1, 2, 2, 5, 7, None]))
+    stored = spark.createDataFrame(rows, "place long, key long")
+    found = joins.sharing_values(stored, spark.createDataFrame(zip(wanted), "key long"), "key")
+    assert_same_rows(rows_of(found), [row for row in rows if row[1] in wanted])

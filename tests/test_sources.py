@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sportello.sources.catalog import publish_views
 from sportello.sources.files import Folder
 from sportello.sources.layouts import Layout
 from sportello.sources.raw import RawLayer, SchemaError
 from sportello.sources.scratch import materialize, shared_folder
+from sportello.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of, stopped_at_commit
 
 
@@ -73,13 +73,55 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
 def test_views_show_partitioned_and_empty_tables(spark, warehouse):
     warehouse.replace("some", spark.range(0, 30, 10), by_tens())
     warehouse.replace("none", spark.range(0), by_tens())
-    spark.sql("CREATE DATABASE published")
-    publish_views(warehouse, "published", ["some", "none"])
+    warehouse.publish("some", "published")
+    warehouse.publish("none", "published")
     assert rows_of(spark.table("published.some").orderBy("id")) == [(0,), (10,), (20,)]
     assert spark.table("published.none").dtypes == [("id", "bigint")]
     assert spark.table("published.none").isEmpty()
 
 
+def test_a_merge_writes_only_what_changed_and_shows_in_the_views(spark, warehouse):
+    def labelled(label: str, *numbers: int | None):
+        return spark.createDataFrame([(n, label) for n in numbers], "id long, label string")
+
+    base = spark.range(50_000).withColumn("label", F.lit("old")).union(labelled("old", None))
+    warehouse.replace("things", base, notes={"kept": 1})
+    warehouse.publish("things", "merged")
+    warehouse.merge("things", labelled("", 1, 2, None).select("id"), labelled("first", 1, 1, None))
+    assert warehouse.last_write("things").rows.count() == 6
+    warehouse.merge("things", labelled("", 1).select("id"), labelled("second", 1))
+    warehouse.append("things", labelled("added", 2))
+    expected = [(0, "old"), (1, "second"), (2, "added"), (None, "first")]
+    for _ in ("merged", "compacted"):
+        for table in (warehouse.read("things"), spark.table("merged.things")):
+            assert_same_rows(rows_of(table.where("id < 3 OR id IS NULL")), expected)
+        warehouse.compact("things")
+    assert len(warehouse.paths("things")) == 1 and warehouse.notes("things") == {"kept": 1}
+
+
+def test_only_unused_folders_of_this_process_are_removed(spark, warehouse, tmp_path):
+    warehouse.replace("numbers", spark.range(3))
+    warehouse.replace("numbers", spark.range(0, 20, 5), by_tens())
+    warehouse.append("numbers", spark.range(1, 2), by_tens())
+    with stopped_at_commit("numbers"):
+        warehouse.compact("numbers")
+    foreign = [tmp_path / "warehouse" / "numbers" / name for name in ("0" * 32, "notes")]
+    for folder in foreign:
+        folder.mkdir()
+    warehouse.compact("numbers")
+    left = warehouse.remove_unused("numbers")
+    assert left == warehouse.unused_paths("numbers") == [f"file:{foreign[0]}"]
+    assert all(folder.exists() for folder in foreign)
+    assert ids(warehouse.read("numbers", [0])) == [0, 1, 5]
+    assert len(warehouse.read("numbers").inputFiles()) == 2
+
+
+def test_the_last_commit_is_found_among_any_number(spark, warehouse):
+    for number in range(1, 12):
+        warehouse.files.create_text(f"numbers/_commits/{number:010d}.json", "{}")
+        assert Warehouse(spark, warehouse.root).version("numbers") == number
+
+
 def test_raw_tables_can_come_from_a_catalog(spark, awkward):
     accounts = RawLayer(spark, awkward).accounts
     spark.sql("CREATE DATABASE landing")
@@ -95,6 +137,8 @@ def test_a_changed_raw_schema_is_reported(spark, tmp_path):
         RawLayer(spark, str(tmp_path)).check_schema("conti")
     with pytest.raises(SchemaError, match="conti lacks cliente_id, data_apertura"):
         RawLayer(spark, str(tmp_path)).conformed("conti")
+    with pytest.raises(SchemaError, match="conti lacks cliente_id, data_apertura"):
+        RawLayer(spark, str(tmp_path)).read("conti")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,19 +1,25 @@
 """Streams that are stopped within and just after a batch, and fed more before they resume."""
 
 from datetime import datetime, timedelta
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sportello.jobs import all_jobs
-from sportello.sources.layouts import Layout
+from sportello.sources.layouts import Layout, sorted_by
 from sportello.sources.raw import RawLayer
+from sportello.sources.warehouse import SORTED_PAGE_ROWS, StaleTableError
 from sportello.streaming import bursts, complaints, kpis, outages, tables, timeouts, transactions
 from sportello.streaming.feed import catch_up, read_feed
 from tests.awkward_bank import awkward_bank
-from tests.support import arrow_table, assert_matches_definition, rows_of, stopped_at_commit
+from tests.support import (
+    assert_matches_definition,
+    deliver,
+    rows_of,
+    rows_scanned,
+    stopped_at_commit,
+    write_bank,
+)
 
 # Each stream with the table that a batch writes last, after its state has been committed.
 LAST_TABLES = {
@@ -30,26 +36,16 @@ LAST_TABLES = {
 MIDNIGHT = datetime(2024, 3, 1)
 
 
-def deliver(source: Path, table: str, rows: list[dict]) -> str:
-    """Let a new file land in the folder of a raw table."""
-    folder = source / f"{table}.parquet"
-    folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-    return str(source)
-
-
 @pytest.mark.parametrize("name", LAST_TABLES)
 def test_a_stopped_stream_neither_loses_nor_repeats_input(
     spark, warehouse, tmp_path, monkeypatch, name
 ):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
     job, bank, source = all_jobs()[name], awkward_bank(seed=1), str(tmp_path)
-    for table in ("clienti", "conti"):
-        deliver(tmp_path, table, bank[table])
+    deliver(tmp_path, clienti=bank["clienti"], conti=bank["conti"])
 
     def deliver_third(number: int) -> None:
-        for table in ("movimenti", "reclami"):
-            deliver(tmp_path, table, bank[table][number::3])
+        deliver(tmp_path, **{table: bank[table][number::3] for table in ("movimenti", "reclami")})
 
     deliver_third(0)
     deliver_third(1)
@@ -69,11 +65,38 @@ def test_a_single_file_is_replayed_once_in_several_batches(spark, awkward, wareh
     assert len(sizes) == 3 and sum(sizes) == raw.complaints.count()
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, warehouse, tmp_path):
+    raw = RawLayer(spark, write_bank(tmp_path, reclami=[{"reclamo_id": 1}]))
+    read_feed(raw, "reclami", warehouse)
+    write_bank(tmp_path, reclami=[{"reclamo_id": 1}, {"reclamo_id": 2}])
+    with pytest.raises(StaleTableError, match="further files of a folder"):
+        read_feed(raw, "reclami", warehouse)
+
+
+@pytest.mark.parametrize("history", [20_000, 400_000])
+def test_a_small_batch_reads_as_little_state_however_long_the_history(spark, warehouse, history):
+    journal = tables.Journal(warehouse, "journal", sorted_by("key"))
+    shuffled = (F.col("id") * 7919 % history).alias("key")
+    journal.append(spark.range(history, numPartitions=1).select(shuffled), 0)
+    found = journal.matching(spark.range(5, 20_000, 9_000).toDF("key"), "key")
+    assert rows_scanned(found) <= 3 * 2 * SORTED_PAGE_ROWS
+    assert sorted(rows_of(found)) == [(5,), (9_005,), (18_005,)]
+
+
+def test_a_journal_without_a_fold_joins_its_small_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 4)
+    journal = tables.Journal(warehouse, "journal")
+    for batch_id in (0, 1, 2, 3, 4, 4):
+        added = journal.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(warehouse.paths("journal")) == 3
+    assert (rows_of(added.rows), journal.read().count()) == ([(4,)], 5)
+
+
 def test_a_late_payment_joins_two_runs_across_midnight(spark, warehouse, tmp_path):
     def bursts_after(*seconds: int) -> list[tuple]:
         payment = dict(conto_id=1, tipo_operazione="PAGAMENTO_CARTA")
         rows = [dict(payment, registrato_il=MIDNIGHT + timedelta(seconds=at)) for at in seconds]
-        source = deliver(tmp_path, "movimenti", rows)
+        source = deliver(tmp_path, movimenti=rows)
         found = bursts.run_stream_card_bursts(spark, source, warehouse.root).collect()
         return [((row.fine - row.inizio).seconds, row.num_pagamenti) for row in found]
 
@@ -87,7 +110,7 @@ def test_a_late_settlement_withdraws_a_timeout(spark, warehouse, tmp_path):
             dict(movimento_id=number, stato=status, registrato_il=MIDNIGHT + timedelta(hours=hours))
             for number, status, hours in events
         ]
-        source = deliver(tmp_path, "movimenti", rows)
+        source = deliver(tmp_path, movimenti=rows)
         overdue = timeouts.run_stream_pending_timeouts(spark, source, warehouse.root)
         return [row.movimento_id for row in overdue.collect()]
 
