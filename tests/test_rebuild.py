@@ -5,16 +5,20 @@ from datetime import date
 import pytest
 
 from sportello.clock import EXTRACT_DATE
+from sportello.marts.reports import run_top_customers_by_aum
+from sportello.plans.publication import published_top_customers
 from sportello.plans.rebuild import (
     CUSTOMER_MART,
     FLOW_MART,
     PACKAGE_MART,
     Settings,
     rebuild,
+    run_customer_layer_row_counts,
     run_package_performance_rebuild,
     run_warehouse_rebuild,
 )
 from sportello.sources.raw import RawLayer
+from sportello.sources.warehouse import StaleTableError
 from tests.support import assert_matches_definition, assert_same_rows, rows_of, stopped_at_commit
 
 SETTINGS = Settings(EXTRACT_DATE)
@@ -58,3 +62,18 @@ def test_a_run_cannot_be_resumed_with_another_date(spark, awkward, warehouse):
     rebuild(raw, warehouse, SETTINGS, ["stg_cliente_conti"], "nightly")
     with pytest.raises(ValueError, match="was started with other settings.*2024-08-30"):
         rebuild(raw, warehouse, Settings(date(2024, 8, 31)), run_id="nightly")
+
+
+def test_reports_read_the_stored_mart_and_refuse_a_stale_one(spark, awkward, warehouse):
+    raw = RawLayer(spark, awkward)
+    rebuild(raw, warehouse, SETTINGS, [CUSTOMER_MART])
+    warehouse.publish(CUSTOMER_MART, "reports")
+    stored = run_top_customers_by_aum(spark, "no raw tables", target=warehouse.root)
+    for top_ten in (stored, published_top_customers(spark, "reports")):
+        assert_matches_definition(top_ten, "top_customers_by_aum", awkward)
+    for report in (run_top_customers_by_aum, run_customer_layer_row_counts):
+        with pytest.raises(StaleTableError, match="as of 2024-08-30"):
+            report(spark, awkward, target=warehouse.root, as_of=date(2024, 8, 31))
+    rebuild(raw, warehouse, SETTINGS, ["stg_cliente_conti"], "halfway")
+    with pytest.raises(StaleTableError, match="run halfway"):
+        run_customer_layer_row_counts(spark, awkward, warehouse.root)
