@@ -128,7 +128,8 @@ def _making_up(units: DataFrame, decided: DataFrame) -> DataFrame:
     )
     slope = F.try_divide(F.col("tokens") - F.col("mean") * F.col("documents"), "squares")
     move = F.col("documents") / F.col("count") + or_zero(slope) * (F.col("size") - F.col("mean"))
-    moved = F.least(F.greatest(F.col("copies") + or_zero(move), F.floor("copies")), F.ceil("copies"))
+    moved = F.col("copies") + or_zero(move)
+    moved = F.least(F.greatest(moved, F.floor("copies")), F.ceil("copies"))
     joined = lookup(units, store(missed.join(spreads, "stratum")), ["stratum"], "left")
     return joined.withColumn("copies", moved).select(units.columns)
 

@@ -40,6 +40,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 NO_URL = "about:blank"
+RECORD_ORDER = ("page_id", "url", "digest")
 BATCH_BYTES = 8 << 20
 # How much of one sampled record the dictionary is trained on; the archive holds all of it.
 SAMPLE_BYTES = 32 << 10
@@ -101,7 +102,9 @@ def write_warc(
     )
     dictionary = _train_dictionary(rows, date, sample_records, dictionary_bytes, level)
     write = partial(_write_file, folder=folder, date=date, dictionary=dictionary, level=level)
-    index = _with_originals(rows, min_revisit_bytes).mapInArrow(write, from_arrow_schema(INDEX))
+    # In a fixed order, every attempt at a task writes the same file, which the index then fits.
+    ordered = _with_originals(rows, min_revisit_bytes).sortWithinPartitions(*RECORD_ORDER)
+    index = ordered.mapInArrow(write, from_arrow_schema(INDEX))
     index.write.parquet(f"{folder}/_index")
     return read_warc_index(spark, folder)
 

@@ -14,7 +14,8 @@ from tests.llm.corpus import least_reachable
 @given(st.lists(st.integers(0, 6)), st.integers(1, 5))
 def test_groups_are_never_divided(keys, batch_rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    batches = [each["key"].to_pylist() for each in whole_groups(table.to_batches(batch_rows), ["key"])]
+    regrouped = whole_groups(table.to_batches(batch_rows), ["key"])
+    batches = [each["key"].to_pylist() for each in regrouped]
     assert sum(batches, []) == sorted(keys)
     assert sum(len(set(batch)) for batch in batches) == len(set(keys))
 

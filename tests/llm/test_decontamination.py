@@ -30,7 +30,7 @@ def test_items_at_the_threshold_are_found_in_documents_of_every_size(cluster_spa
             enough = shingles * 4 // 5 + 4
             expected.append((len(rows), item_id, 0.8))
             for taken in (enough, enough - 1):
-                rows.append((len(rows), f"{prose(100 + len(rows), filler)} {' '.join(words[:taken])}"))
+                rows.append((len(rows), " ".join([prose(100 + len(rows), filler), *words[:taken]])))
     leaks = find_leaks(documents(cluster_spark, rows), frame(cluster_spark, ITEM, items))
     assert_same_rows(rows_of(leaks.select("doc_id", "item_id", "containment")), expected)
 

@@ -75,7 +75,8 @@ def test_hot_groups_are_tiled_or_counted_as_crowds_and_match_brute_force(cluster
 
 
 def test_the_sample_matches_brute_force(spark):
-    vectors = np.array([each for _, each in sorted(sample_rows("embeddings", "vec_id", "embedding"))])
+    rows = sorted(sample_rows("embeddings", "vec_id", "embedding"))
+    vectors = np.array([vector for _, vector in rows])
     result = run_embedding_groups(spark, sample_data("sf0.001"))
     assert_same_rows(rows_of(result), brute_force(vectors))
 

@@ -22,7 +22,7 @@ def test_every_stage_takes_effect_and_odd_rows_pass_through(spark, tmp_path):
     texts = [" ".join(random.choices(words, k=60)) for _ in range(200)]
     # "grobnik" is made up, and stands for abuse. The last five such texts have no label.
     toxic = range(170, 200)
-    rows = [(n, f"{text} grobnik" if n in toxic else text, "xx", "a") for n, text in enumerate(texts)]
+    rows = [(n, text + " grobnik" * (n in toxic), "xx", "a") for n, text in enumerate(texts)]
     rows += [(300, texts[0].upper(), "xx", "a"), (301, f"{prose(2, 500)} {item}", "xx", "a")]
     labels = [(n, 1, int(n in toxic)) for n in range(50, 195)]
     source = write_corpus(spark, tmp_path, rows + odd_rows(1000), labels, [(1, item)])

@@ -13,6 +13,8 @@ from sportello.llm.suffix_sort import COVERS, SuffixSorter
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, rows_of, sample_data
 
+UNITS = [b"a", b"ab", b"\0", b"\xffa", b"abc"]
+
 
 def brute_force(rows: list[tuple], length: int = 200) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
@@ -39,7 +41,7 @@ def test_each_cover_has_every_difference(period):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffa", b"abc"]), st.integers(1, 90))),
+    st.lists(st.tuples(st.sampled_from(UNITS), st.integers(1, 90))),
     st.sampled_from([16, 21, 32, 63, 64, 95, 200]),
 )
 def test_the_buckets_form_the_suffix_array(runs, depth):
@@ -79,13 +81,14 @@ def test_boundaries_overlaps_and_odd_rows(spark):
     ]
     rows = [*enumerate(texts), *odd_rows(100)]
     expected = brute_force(rows)
-    assert [row[2] for row in expected[:7]] == [[(1, 201)], [(201, 401)], [], [], [], [], [(0, 201)]]
+    spans = [row[2] for row in expected]
+    assert spans[:7] == [[(1, 201)], [(201, 401)], [], [], [], [], [(0, 201)]]
     assert_same_rows(removed(spark, rows), expected)
 
 
 def test_hot_buckets_are_sorted_in_parts_that_meet_again(cluster_spark):
     line, passage = prose(21, 30)[:120], prose(22, 60)
-    texts = [f"{prose(1000 + n % 90, 12)} {line} {prose(2000 + n % 90, 12)} {n}" for n in range(100)]
+    texts = [f"{prose(100 + n % 90, 12)} {line} {prose(200 + n % 90, 12)} {n}" for n in range(100)]
     texts += [f"{prose(3000 + n, 20)} {passage} {prose(4000 + n, 20)}" for n in range(100)]
     rows = list(enumerate(texts))
     assert_same_rows(removed(cluster_spark, rows, block_bytes=2000), brute_force(rows))

@@ -9,7 +9,7 @@ from sportello.llm.token_counts import TokenCounter, count_tokens, merge_table,
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, rows_of, sample_data
 
-FRAGMENTS = [" ", "   ", "▁", "\n", "\r", "<s>", "</s>", "<0x0A>", "the", "ing", "==", "-", "1", "é"]
+FRAGMENTS = [*" ▁\n\r-1é", "   ", "<s>", "</s>", "<0x0A>", "the", "ing", "=="]
 
 
 @pytest.fixture(scope="module")

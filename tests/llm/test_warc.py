@@ -7,7 +7,13 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from sportello.llm.warc import fetch_records, read_warc, read_warc_index, run_warc_archive, write_warc
+from sportello.llm.warc import (
+    fetch_records,
+    read_warc,
+    read_warc_index,
+    run_warc_archive,
+    write_warc,
+)
 from tests.llm.corpus import frame, prose, sample_rows
 from tests.support import assert_same_rows, rows_of, sample_data
 
@@ -74,8 +80,8 @@ def test_equal_payloads_revisit_the_largest_id_and_odd_rows_survive(cluster_spar
 
 
 def test_payloads_below_the_least_size_are_all_responses(spark, tmp_path):
-    pages = frame(spark, PAGE, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")])
-    index = write_warc(pages, str(tmp_path), min_revisit_bytes=4)
+    rows = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
+    index = write_warc(frame(spark, PAGE, rows), str(tmp_path), min_revisit_bytes=4)
     assert [row.page_id for row in index.collect() if row.record_type == "revisit"] == [3]
 
 
