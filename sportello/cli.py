@@ -3,7 +3,7 @@
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args
 
@@ -13,6 +13,8 @@ from sportello.jobs import all_jobs
 from sportello.marts.flows import Grain
 from sportello.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 PARSING = {
     bool: {"action": "store_true"},
     int: {"type": int},
@@ -21,8 +23,8 @@ PARSING = {
     Grain: {"choices": get_args(Grain)},
 }
 HELP = {
-    "source": "folder with the raw tables as NAME.parquet, or catalog:DATABASE",
-    "target": "warehouse folder (default: a new one under spark.checkpoint.dir)",
+    "source": "folder with the tables as NAME.parquet, a warehouse of them, or catalog:DATABASE",
+    "target": "folder for stored tables or files (default: a new one under spark.checkpoint.dir)",
     "as_of": "the date that ages and trailing periods refer to (default: today in UTC)",
     "run_id": "a name for this rebuild; give it again to finish a rebuild that stopped",
     "database": "catalog database in which to publish the tables as views",
@@ -32,13 +34,14 @@ HELP = {
 }
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
-    parser = ArgumentParser(prog="sportello", description="Warehouse jobs of a retail bank.")
+    parser = ArgumentParser(prog="sportello", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        summary = text.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=text), job)
     return parser
 
 
@@ -57,8 +60,8 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
     command.set_defaults(job=job)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sportello").setLevel(logging.INFO)

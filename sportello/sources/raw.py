@@ -105,7 +105,9 @@ class RawLayer:
             return Warehouse(self.spark, self.source).read(table)
         return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{table}")
 
-    def _scan(self, table: str, files: Collection[str] | None, reader: DataFrameReader) -> DataFrame:
+    def _scan(
+        self, table: str, files: Collection[str] | None, reader: DataFrameReader
+    ) -> DataFrame:
         if files is None or files and self.is_single_file(table):
             return reader.parquet(self.path(table))
         return reader.options(**{"basePath": self.path(table)} if files else {}).parquet(*files)

@@ -1,5 +1,7 @@
 """Deliveries, erasure and cleansing: what they leave in the warehouse, also after a stop."""
 
+from operator import itemgetter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +60,8 @@ def test_deliveries_that_stop_and_come_again_equal_a_rebuild(spark, awkward, war
     merged = query(awkward, definitions["customer_change_merge"])
     loaded = query(awkward, definitions["transaction_file_load"])
     bank["clienti"] = [dict(zip(CUSTOMERS, row)) for row in merged]
-    bank["movimenti"] += [dict(zip(TRANSACTION_FIELDS, row[3:])) for row in loaded if row[2] == "OK"]
+    accepted = [fields for _, _, verdict, *fields in loaded if verdict == "OK"]
+    bank["movimenti"] += [dict(zip(TRANSACTION_FIELDS, fields)) for fields in accepted]
     current = write_bank(tmp_path / "current", **bank)
     assert_equals_a_rebuild(warehouse, current)
     with pytest.raises(StaleTableError, match="not built from this extract"):
@@ -72,7 +75,7 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_trace(spark, awkward, ware
     assert_matches_definition(counts, "customer_erasure", awkward)
 
     bank = awkward_bank()
-    log = sorted(bank[erasure.CHANGE_LOG], key=lambda row: (row["variato_il"], row["variazione_id"]))
+    log = sorted(bank[erasure.CHANGE_LOG], key=itemgetter("variato_il", "variazione_id"))
     last = {row["cliente_id"]: row["operazione"] for row in log}
     erased = [customer for customer, operation in last.items() if operation == "D"]
     accounts = [row["conto_id"] for row in bank["conti"] if row["cliente_id"] in erased]

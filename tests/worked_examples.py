@@ -262,7 +262,8 @@ EXAMPLES = {
     "package_net_margin": Example(
         bank(
             *(dict(pacchetto_id=1, stato=status) for status in ("ATTIVO", "CHIUSO", None)),
-            pacchetti=[dict(pacchetto_id=1, canone_mensile=2, cashback_pct=1), dict(pacchetto_id=2)],
+            pacchetti=[dict(pacchetto_id=1, canone_mensile=2, cashback_pct=1)]
+            + [dict(pacchetto_id=2)],
             movimenti=[paid(2, "2023-08-30", -300, tipo_operazione=CARD)]
             + [paid(3, day, 100, tipo_operazione=CARD) for day in ("2023-08-29", "2024-09-01")],
             reclami=[filed(1, day, rimborso_importo=5) for day in ("2023-08-29", "2023-08-30")],
@@ -330,8 +331,8 @@ EXAMPLES = {
             dict(stato="CHIUSO", data_nascita="2000-01-02", data_apertura="2000-01-01"),
             conti=[dict(conto_id=1, cliente_id=2, stato="ATTIVO", data_apertura="2024-08-30")]
             + [dict(conto_id=2)],
-            movimenti=[paid(1, f"2024-08-{day}", 30 - day, tipo_operazione=SALARY) for day in (29, 30, 31)]
-            + [paid(None, None)],
+            movimenti=[paid(None, None)]
+            + [paid(1, f"2024-08-{day}", 30 - day, tipo_operazione=SALARY) for day in (29, 30, 31)],
             reclami=[filed(1, None, score, soddisfazione=score) for score in (0, 1, 5, 6)]
             + [filed(9, esito="ACCETTATO")],
         ),
@@ -439,7 +440,10 @@ EXAMPLES = {
            2 2024-03-01 2024-05-01 3 30 -""",
     ),
     "segment_flow_time_series": Example(
-        bank({}, movimenti=[paid(1, "2023-01-31", 6), *(paid(1, "2024-01-01", a) for a in (4, -1))]),
+        bank(
+            {},
+            movimenti=[paid(1, "2023-01-31", 6), paid(1, "2024-01-01", 4), paid(1, "2024-01-01")],
+        ),
         f"string date bigint bigint {MONEY} {MONEY} {MONEY} {MONEY} double double",
         """- 2023-01-01 1 1 6 0 6 6 6 -
            - 2023-02-01 0 0 0 0 0 6 3 -
