@@ -10,9 +10,11 @@ from sportello.functions.aggregates import or_zero
 from sportello.functions.dates import day_of, wall_clock
 from sportello.functions.predicates import is_deletion
 from sportello.operators.ordered import Running, accumulate, top_per_group
+from sportello.operators.owners import held_by
+from sportello.sources.arrivals import Arrivals
 from sportello.sources.customer_table import CustomerTable
 from sportello.sources.raw import RawLayer
-from sportello.sources.schemas import CUSTOMERS
+from sportello.sources.schemas import CHANGE_LOG, CUSTOMERS
 from sportello.sources.scratch import materialize
 from sportello.sources.warehouse import Notes, Warehouse
 
@@ -40,8 +42,8 @@ def surviving_profiles(changes: DataFrame) -> DataFrame:
 def merge_changes(register: CustomerTable, changes: DataFrame, notes: Notes | None = None) -> None:
     """Apply each customer's last change to the stored register.
 
-    Pass all changes since the extract, not only the newest: an entry that arrives late then
-    cannot undo a later one, and applying an entry twice changes nothing.
+    Pass all of a customer's changes since the extract, not only the newest: an entry that arrives
+    late then cannot undo a later one, and applying an entry twice changes nothing.
     """
     last = materialize(last_changes(changes))
     register.merge(last.select("cliente_id"), surviving_profiles(last), notes)
@@ -91,12 +93,22 @@ def _along_log(changes: DataFrame, **measures: Running) -> DataFrame:
 def run_customer_change_merge(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Bring a stored copy of the register up to date with the changes since the extract."""
-    raw = RawLayer(spark, source)
-    register = CustomerTable(Warehouse(spark, target), CURRENT_CUSTOMERS)
-    if register.notes().get("extract") != str(as_of):
-        register.replace(raw.customers, {"extract": str(as_of)})
-    merge_changes(register, changes_after(raw.customer_changes, as_of))
+    """Bring a stored copy of the register up to date with the changes since the extract.
+
+    Only the customers in new files of the log are merged. Another extract is copied anew.
+    """
+    raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
+    register = CustomerTable(warehouse, CURRENT_CUSTOMERS)
+    customers, log = Arrivals.now(raw, "clienti"), Arrivals.now(raw, CHANGE_LOG)
+    extract = [str(as_of), customers.save(warehouse)]
+    merged = Arrivals.load(raw, CHANGE_LOG, warehouse, register.notes().get("log"))
+    if register.notes().get("extract") != extract or not log.extends(merged):
+        register.replace(customers.rows(), {"extract": extract})
+        merged = Arrivals(raw, CHANGE_LOG, {})
+    if log != merged:
+        touched = changes_after(log.since(merged), as_of).select("cliente_id").distinct()
+        changes = held_by(changes_after(log.rows(), as_of), touched)
+        merge_changes(register, changes, {"log": log.save(warehouse)})
     return register.read()
 
 

@@ -19,6 +19,7 @@ from sportello.functions.aggregates import (
     outflows,
     ratio,
     sum_if,
+    summed_again,
     total,
     total_or_zero,
     zero_filled,
@@ -67,29 +68,75 @@ def customer_transaction_kpis(
     Transactions of every status count unless `completed_only` is set. Outflows stay negative;
     investments are net purchases, which a sale reduces.
     """
+    recent = _recent(transactions, as_of, months, completed_only)
+    return _as_kpis(by_customer(recent, accounts, _activity_sums(), _last_day()))
+
+
+def customer_activity(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    as_of: date,
+    months: int = 12,
+    completed_only: bool = False,
+) -> DataFrame:
+    """`customer_transaction_kpis` and, as ``top``, `customer_top_spend_category` from one scan."""
+    sums, spend = _activity_sums(), {"spend": total(F.when(P.is_spend(), F.col("importo")))}
+    recent = _recent(transactions, as_of, months, completed_only)
+    categories = by_customer(recent, accounts, sums | spend, _last_day(), by=["categoria"])
+    customers = categories.groupBy("cliente_id").agg(
+        *summed_again(categories, sums),
+        F.max("data_ultimo_movimento").alias("data_ultimo_movimento"),
+        top_spend("spend").alias("top"),
+    )
+    return _as_kpis(customers)
+
+
+def transaction_kpis_of(activity: DataFrame) -> DataFrame:
+    return activity.drop("top")
+
+
+def top_spend_category_of(activity: DataFrame) -> DataFrame:
+    category, spend = F.col("top.categoria").alias("categoria_top"), -F.col("top.spend")
+    spenders = activity.where(F.col("top").isNotNull())
+    return spenders.select("cliente_id", category, spend.alias("tot_speso"))
+
+
+def top_spend(debits: str) -> Column:
+    """Aggregate over a customer's categories: the one with the largest `debits`, as a struct."""
+    # Debits are negative, so the least struct has the largest spend, then the first name.
+    contender = F.struct(debits, F.isnull("categoria").alias("is_missing"), "categoria")
+    return F.min(F.when(F.isnotnull(debits), contender))
+
+
+def _recent(transactions: DataFrame, as_of: date, months: int, completed_only: bool) -> DataFrame:
     recent = transactions.where(trailing_months("data_operazione", as_of, months))
+    return recent.where(P.is_completed()) if completed_only else recent
+
+
+def _activity_sums() -> dict[str, Column]:
     amount = F.col("importo")
-    flows = {
+    return {
         "num_movimenti_12m": F.count("*"),
         "tot_entrate_12m": inflows(),
         "tot_uscite_12m": outflows(),
         "saldo_netto_12m": net_flow(),
-    }
-    products = {
+        "num_importi": F.count(amount),
         "num_stipendi": F.count_if(P.is_salary()),
         "tot_stipendi": sum_if(P.is_salary(), amount),
         "num_pag_carta": F.count_if(P.is_card_payment()),
         "num_investimenti": F.count_if(P.is_investment()),
         "tot_investimenti": sum_if(P.is_investment(), -amount),
     }
-    kpis = by_customer(
-        recent.where(P.is_completed()) if completed_only else recent,
-        accounts,
-        sums={**flows, **products, "num_importi": F.count(amount)},
-        maxima={"data_ultimo_movimento": F.max("data_operazione")},
-    )
+
+
+def _last_day() -> dict[str, Column]:
+    return {"data_ultimo_movimento": F.max("data_operazione")}
+
+
+def _as_kpis(sums: DataFrame) -> DataFrame:
+    """The same columns, with the mean amount in place of the number of amounts."""
     mean = ratio("saldo_netto_12m", "num_importi").alias("importo_medio")
-    return kpis.select("cliente_id", *flows, mean, *products, "data_ultimo_movimento")
+    return sums.select([mean if name == "num_importi" else name for name in sums.columns])
 
 
 def complaint_totals(complaints: DataFrame) -> DataFrame:

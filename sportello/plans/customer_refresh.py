@@ -12,14 +12,12 @@ from sportello.operators.owners import held_by, owners_of
 from sportello.plans.rebuild import CUSTOMER_MART, Settings, rebuild, recompute
 from sportello.sources.arrivals import Arrivals
 from sportello.sources.raw import RawLayer
-from sportello.sources.schemas import EXTRACT_TABLES
+from sportello.sources.schemas import CHANGE_LOG, EXTRACT_TABLES
 from sportello.sources.scratch import materialize
-from sportello.sources.warehouse import Warehouse
+from sportello.sources.warehouse import StaleTableError, Warehouse
 
 log = logging.getLogger(__name__)
 
-CHANGE_LOG = "clienti_variazioni"
-
 
 def refresh_customer_360(
     raw: RawLayer, warehouse: Warehouse, until: datetime | None = None
@@ -32,6 +30,8 @@ def refresh_customer_360(
     """
     notes, tables = warehouse.notes(CUSTOMER_MART), (*EXTRACT_TABLES, CHANGE_LOG)
     settings = Settings.of(notes)
+    if "delivered" in notes:
+        raise StaleTableError(f"{CUSTOMER_MART} holds delivered lines that the raw tables lack")
     before = {name: Arrivals.load(raw, name, warehouse, notes["read"].get(name)) for name in tables}
     now = {name: Arrivals.now(raw, name, until if name == "movimenti" else None) for name in tables}
     if now == before:

@@ -67,7 +67,7 @@ def _start_from_extract(raw: RawLayer, warehouse: Warehouse, as_of: date) -> Non
     if not all(map(warehouse.exists, TABLES)):
         rebuild(raw, warehouse, Settings(as_of))
     extract = {name: Arrivals.now(raw, name).save(warehouse) for name in EXTRACT_TABLES}
-    start = {"extract": str(as_of), "read": extract}
+    start = {"read": extract}
     if not warehouse.exists(CUSTOMER_MONTHS):
         warehouse.replace(CURRENT_CUSTOMERS, raw.customers, notes=start)
         sums = flows.customer_month_sums(raw.transactions, raw.accounts)

@@ -16,11 +16,10 @@ from sportello.operators.owners import held_by
 from sportello.plans.rebuild import CUSTOMER_MART, ENRICHED, TABLES, Settings, rebuild
 from sportello.session import in_parallel
 from sportello.sources.raw import RawLayer
-from sportello.sources.schemas import EXTRACT_TABLES
+from sportello.sources.schemas import CHANGE_LOG, EXTRACT_TABLES
 from sportello.sources.scratch import materialize
 from sportello.sources.warehouse import Warehouse
 
-CHANGE_LOG = "clienti_variazioni"
 COPIED_TABLES = (*EXTRACT_TABLES, CHANGE_LOG)
 COUNTED_TABLES = ("clienti", "conti", "movimenti", "reclami", CHANGE_LOG, CUSTOMER_MART, ENRICHED)
 ERASURE_COUNTS = "cancellazioni"

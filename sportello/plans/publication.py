@@ -66,7 +66,9 @@ def run_warehouse_catalog_publish(
     `first_edition_until` on. Without a database, a new one is made.
     """
     raw, warehouse, settings = RawLayer(spark, source), Warehouse(spark, target), Settings(as_of)
-    database = database or f"sportello_{uuid4().hex[:12]}"
+    if database is None:
+        database, location = f"sportello_{uuid4().hex[:12]}", f"{warehouse.root}/_catalog"
+        spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
 
     def totals(edition: int) -> DataFrame:
         number = F.lit(edition).cast("long").alias("edizione")

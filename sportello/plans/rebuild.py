@@ -1,8 +1,9 @@
 """The full rebuild: five raw tables become seven staging tables and three marts."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -40,37 +41,32 @@ class Settings:
 
 
 class Table(NamedTuple):
-    """A builder, the raw and stored tables that it takes in order, and its keyword arguments."""
+    """A builder, the inputs and stored tables that it takes in order, and its keyword arguments.
+
+    An input is a raw table or one of the `SHARED_STEPS`.
+    """
 
     builder: Callable[..., DataFrame]
-    raw: Sequence[str] = ()
+    inputs: Sequence[str] = ()
     staging: Sequence[str] = ()
     keywords: Sequence[str] = ()
 
-    def build(
-        self, inputs: Mapping[str, DataFrame], settings: Settings, loaded_at: datetime
-    ) -> DataFrame:
-        offered = {**vars(settings), "loaded_at": loaded_at}
-        frames = [inputs[name] for name in (*self.raw, *self.staging)]
-        return self.builder(*frames, **{keyword: offered[keyword] for keyword in self.keywords})
-
 
 CUSTOMER_MART = customers.CUSTOMER_MART
 PACKAGE_MART = "dm_pacchetto_performance"
 FLOW_MART = "dm_movimenti_mensili_segmento"
 ENRICHED = "stg_movimenti_arricchiti"
 
+SHARED_STEPS = {
+    "activity": Table(
+        customers.customer_activity, ["movimenti", "conti"], keywords=["as_of", "completed_only"]
+    ),
+}
 TABLES = {
     "stg_cliente_conti": Table(customers.customer_account_kpis, ["conti"], keywords=["as_of"]),
-    "stg_cliente_movimenti": Table(
-        customers.customer_transaction_kpis,
-        ["movimenti", "conti"],
-        keywords=["as_of", "completed_only"],
-    ),
+    "stg_cliente_movimenti": Table(customers.transaction_kpis_of, ["activity"]),
     "stg_cliente_reclami": Table(customers.customer_complaint_kpis, ["reclami"]),
-    "stg_cliente_categoria_spesa": Table(
-        customers.customer_top_spend_category, ["movimenti", "conti"], keywords=["as_of"]
-    ),
+    "stg_cliente_categoria_spesa": Table(customers.top_spend_category_of, ["activity"]),
     "stg_pacchetto_clienti": Table(packages.package_customer_kpis, ["clienti"]),
     "stg_pacchetto_reclami": Table(packages.package_complaint_kpis, ["clienti", "reclami"]),
     ENRICHED: Table(flows.enriched_transactions, ["movimenti", "conti", "clienti"]),
@@ -99,6 +95,32 @@ TABLES = {
 }
 
 
+class _Builder:
+    """Gives the rows of tables from the same `raw` ones, and stores a shared step on first use."""
+
+    def __init__(self, raw: Mapping[str, DataFrame], settings: Settings, loaded_at: datetime):
+        self._raw, self._keywords = raw, {**vars(settings), "loaded_at": loaded_at}
+        self._steps, self._lock = {}, Lock()
+
+    def rows(self, table: Table, *staged: DataFrame) -> DataFrame:
+        keywords = {keyword: self._keywords[keyword] for keyword in table.keywords}
+        return table.builder(*map(self._input, table.inputs), *staged, **keywords)
+
+    def _input(self, name: str) -> DataFrame:
+        if name not in SHARED_STEPS:
+            return self._raw[name]
+        with self._lock:
+            if name not in self._steps:
+                self._steps[name] = materialize(self.rows(SHARED_STEPS[name]))
+            return self._steps[name]
+
+
+def _raw_tables(tables: Iterable[str]) -> list[str]:
+    inputs = {name for table in tables for name in TABLES[table].inputs}
+    behind = {name for step in inputs & SHARED_STEPS.keys() for name in SHARED_STEPS[step].inputs}
+    return sorted(inputs - SHARED_STEPS.keys() | behind)
+
+
 def rebuild(
     raw: RawLayer,
     warehouse: Warehouse,
@@ -127,7 +149,7 @@ def rebuild(
         rows = raw.conformed(source, ["registrato_il"], arrivals.files)
         return rows.where(recorded_before(arrivals.until)) if arrivals.until else rows
 
-    sources = sorted({source for name in pending for source in TABLES[name].raw})
+    sources = _raw_tables(pending)
     build_tables(dict(zip(sources, in_parallel(raw.spark, read, sources))), warehouse, pending, run)
     return pending
 
@@ -150,11 +172,11 @@ def build_tables(
     inputs: Mapping[str, DataFrame], warehouse: Warehouse, pending: Sequence[str], run: Notes
 ) -> None:
     """Replace the `pending` tables from raw `inputs`, each mart as soon as its staging is done."""
-    spark, loaded_at = warehouse.spark, datetime.fromisoformat(run["loaded_at"])
+    spark = warehouse.spark
+    builder = _Builder(inputs, Settings.of(run), datetime.fromisoformat(run["loaded_at"]))
 
     def build(name: str) -> None:
-        staged = {each: warehouse.read(each) for each in TABLES[name].staging}
-        rows = TABLES[name].build({**inputs, **staged}, Settings.of(run), loaded_at)
+        rows = builder.rows(TABLES[name], *map(warehouse.read, TABLES[name].staging))
         warehouse.replace(name, rows, notes=run)
 
     def build_mart(mart: str) -> None:
@@ -176,25 +198,22 @@ def recompute(
 
     `inputs` are the whole raw tables. Doing this again changes nothing but the load time.
     """
-    (key,), settings = touched.columns, Settings.of(warehouse.notes(mart))
-    sources = sorted({each for name in layer(mart) for each in TABLES[name].raw})
-    now = datetime.now(timezone.utc)
+    (key,), sources = touched.columns, _raw_tables(layer(mart))
 
     def narrow(name: str) -> DataFrame:
         rows = inputs[name]
         return measured(sharing_values(rows, touched, key)) if key in rows.columns else rows
 
     narrowed = dict(zip(sources, in_parallel(warehouse.spark, narrow, sources)))
+    builder = _Builder(narrowed, Settings.of(warehouse.notes(mart)), datetime.now(timezone.utc))
 
     def merge_staging(name: str) -> DataFrame:
-        rows = materialize(TABLES[name].build(narrowed, settings, now))
+        rows = materialize(builder.rows(TABLES[name]))
         CustomerTable(warehouse, name, key).merge(touched, rows)
         return rows
 
-    staging = TABLES[mart].staging
-    staged = dict(zip(staging, in_parallel(warehouse.spark, merge_staging, staging)))
-    rows = TABLES[mart].build({**narrowed, **staged}, settings, now)
-    CustomerTable(warehouse, mart, key).merge(touched, rows, notes)
+    staged = in_parallel(warehouse.spark, merge_staging, TABLES[mart].staging)
+    CustomerTable(warehouse, mart, key).merge(touched, builder.rows(TABLES[mart], *staged), notes)
 
 
 def _start_or_resume(

@@ -10,6 +10,7 @@ from sportello.functions import predicates as P
 from sportello.functions.aggregates import total
 from sportello.functions.dates import trailing_months
 from sportello.functions.rules import digital_share, engagement_status
+from sportello.marts.customers import top_spend
 from sportello.marts.flow_ledger import add_up, ledger_entries
 from sportello.operators.joins import sharing_values
 from sportello.operators.owners import by_customer, owned
@@ -91,14 +92,11 @@ def _per_category(activity: DataFrame) -> DataFrame:
 
 
 def _engagement(categories: DataFrame, as_of: date) -> DataFrame:
-    # Debits are negative, so the least struct has the largest spend, then the first name.
-    contender = F.struct("debits", F.isnull("categoria"), "categoria")
-    top_category = F.min(F.when(F.isnotnull("debits"), contender))["categoria"]
     return categories.groupBy("cliente_id").agg(
         F.sum("rows").alias("num_movimenti_12m"),
         total("net").alias("saldo_netto_12m"),
         F.max("latest").alias("data_ultimo_movimento"),
-        top_category.alias("categoria_spesa_top"),
+        top_spend("debits")["categoria"].alias("categoria_spesa_top"),
         engagement_status(F.max("latest"), F.sum("rows"), as_of).alias("engagement_status"),
     )
 
