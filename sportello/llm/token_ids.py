@@ -3,6 +3,8 @@
 import json
 import os
 import string
+from codecs import charmap_decode
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +18,7 @@ from sportello.llm.pretokens import TEXT_BYTES_AT_ONCE, PreTokenCache, cut
 from sportello.llm.tables import doc_id, spread, valid_text
 
 ID_TYPE = np.dtype("<u4")
+ID_LISTS = pa.list_(pa.uint32())
 # Every white space beyond ASCII starts with one of these bytes in UTF-8.
 WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 CUT_BEFORE, CUT_BETWEEN = 1, 2
@@ -36,11 +39,19 @@ def _byte_level_cuts() -> np.ndarray:
     return cuts.ravel()
 
 
+def _byte_alphabet() -> str:
+    """The character for each byte in a byte-level vocabulary; unprintable ones move past 255."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = count(0x100)
+    return "".join(chr(byte if byte in printable else next(spare)) for byte in range(256))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
     is_fixed = not definition.get("normalizer") and not definition["model"].get("dropout")
-    return splitter.get("type") == "ByteLevel" and splits_plainly and is_fixed
+    adds_words = any(each["content"].strip().isalpha() for each in definition["added_tokens"])
+    return splitter.get("type") == "ByteLevel" and splits_plainly and is_fixed and not adds_words
 
 
 class Encoder:
@@ -51,19 +62,26 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, by_parts: bool):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._cuts = _byte_level_cuts() if by_parts else None
-        self._cached = PreTokenCache(self._encode)
+        self._alphabet = _byte_alphabet()
+        self._cached = PreTokenCache(lambda parts: pa.array(map(self._part_ids, parts), ID_LISTS))
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([each.ids for each in encodings], pa.list_(pa.uint32()))
+    def _part_ids(self, part: str) -> list[int]:
+        """A plain word is one pre-token, so it can skip the splitting, which costs the most."""
+        if not part.removeprefix(" ").isalpha():
+            return self._text_ids(part)
+        spelling, _ = charmap_decode(part.encode(), "strict", self._alphabet)
+        return [token.id for token in self._model.tokenize(spelling)]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._cuts is None:
-            return ragged_list(self._encode(texts.to_pylist()))
+            return ragged_list(pa.array(map(self._text_ids, texts.to_pylist()), ID_LISTS))
         data, offsets = ragged_bytes(texts)
         cuts = self._cuts[data.astype(np.uint16) << 8 | np.roll(data, -1)]
         cuts[offsets[offsets > 0] - 1] = 0
