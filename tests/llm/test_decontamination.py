@@ -1,3 +1,6 @@
+import re
+from unittest.mock import Mock
+
 import pyarrow as pa
 
 from sportello.llm import decontamination
@@ -9,15 +12,19 @@ from sportello.llm.decontamination import (
     run_contamination_report,
 )
 from tests.llm.corpus import documents, frame, odd_rows, prose
-from tests.support import assert_same_rows, query, rows_of, sample_data
+from tests.support import assert_same_rows, physical_plan, query, rows_of, sample_data
 
 ITEM = {"item_id": pa.int64(), "text": pa.string()}
 
 
-def test_the_sample_matches_an_exhaustive_comparison(spark):
+def test_the_sample_matches_an_exhaustive_comparison_without_python(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "store", store := Mock(wraps=decontamination.store))
     expected = query(sample_data("sf0.01"), CONTAMINATION_REPORT_SQL)
     assert any(contaminated for _, contaminated, *_ in expected)
-    assert_same_rows(rows_of(run_contamination_report(spark, sample_data("sf0.01"))), expected)
+    report = run_contamination_report(spark, sample_data("sf0.01"))
+    assert_same_rows(rows_of(report), expected)
+    for step in (report, *(call.args[0] for call in store.call_args_list)):
+        assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", physical_plan(step))
 
 
 def test_items_at_the_threshold_are_found_in_documents_of_every_size(cluster_spark, monkeypatch):
