@@ -34,7 +34,7 @@ from sportello.sources.customer_table import CustomerTable
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import EXTRACT_TABLES, TRANSACTION_FIELDS
 from sportello.sources.scratch import materialize
-from sportello.sources.warehouse import StaleTableError, Warehouse
+from sportello.sources.warehouse import Notes, StaleTableError, Warehouse
 
 RECEIVED_CHANGES = "clienti_variazioni_ricevute"
 CUSTOMER_MONTHS = "stg_movimenti_cliente_mese"
@@ -57,10 +57,20 @@ def take_delivery(
 
     stored = {table: warehouse.read(table) for table in (LOADED, RECEIVED_CHANGES)}
     last = {table: rows.agg(F.max("consegna")).first()[0] or 0 for table, rows in stored.items()}
-    posting = _Posting(raw, warehouse, stored[LOADED], stored[RECEIVED_CHANGES], last)
-    posting.post(CURRENT_CUSTOMERS)
-    in_parallel(raw.spark, posting.post, [CUSTOMER_MART, PACKAGE_MART, ENRICHED, CUSTOMER_MONTHS])
-    posting.post(FLOW_MART)
+
+    def post(table: str) -> None:
+        notes = warehouse.notes(table)
+        held = notes.get("delivered", dict.fromkeys(last, 0))
+        if held == last:
+            return warehouse.publish(table)
+        new = {name: rows.where(F.col("consegna") > held[name]) for name, rows in stored.items()}
+        changed = new[RECEIVED_CHANGES].select("cliente_id").distinct()
+        backlog = _Backlog(raw, warehouse, new[LOADED], changed, {**notes, "delivered": last})
+        POSTINGS[table](backlog)
+
+    post(CURRENT_CUSTOMERS)
+    in_parallel(raw.spark, post, [CUSTOMER_MART, PACKAGE_MART, ENRICHED, CUSTOMER_MONTHS])
+    post(FLOW_MART)
 
 
 def _start_from_extract(raw: RawLayer, warehouse: Warehouse, as_of: date) -> None:
@@ -80,72 +90,75 @@ def _start_from_extract(raw: RawLayer, warehouse: Warehouse, as_of: date) -> Non
 
 
 @dataclass(frozen=True)
-class _Posting:
-    """All accepted `lines` and all `changes` so far, and the `last` delivery number of either."""
+class _Backlog:
+    """The accepted `lines` and `changed` customers that one table lacks, and its next `notes`."""
 
     raw: RawLayer
     warehouse: Warehouse
     lines: DataFrame
-    changes: DataFrame
-    last: dict[str, int]
-
-    def post(self, table: str) -> None:
-        notes = self.warehouse.notes(table)
-        held = notes.get("delivered", dict.fromkeys(self.last, 0))
-        if held == self.last:
-            return self.warehouse.publish(table)
-        lines = self.lines.where(F.col("consegna") > held[LOADED]).select(*TRANSACTION_FIELDS)
-        changes = self.changes.where(F.col("consegna") > held[RECEIVED_CHANGES])
-        step = {
-            CURRENT_CUSTOMERS: self._register,
-            CUSTOMER_MART: self._customer_mart,
-            PACKAGE_MART: self._package_mart,
-            ENRICHED: self._enriched,
-            CUSTOMER_MONTHS: self._customer_months,
-            FLOW_MART: self._flow_mart,
-        }[table]
-        step(lines, changes.select("cliente_id").distinct(), {**notes, "delivered": self.last})
-
-    def _inputs(self) -> dict[str, DataFrame]:
+    changed: DataFrame
+    notes: Notes
+
+    def inputs(self) -> dict[str, DataFrame]:
         """The five raw tables as a rebuild would find them now."""
         inputs = {name: self.raw.read(name) for name in ("conti", "reclami", "pacchetti")}
-        transactions = stack([self.raw.transactions, self.lines]).select(*TRANSACTION_FIELDS)
-        register = self.warehouse.read(CURRENT_CUSTOMERS)
-        return {**inputs, "movimenti": transactions, "clienti": register}
-
-    def _profiles(self, customers: DataFrame) -> DataFrame:
-        """Every state that these customers have been in since the extract."""
-        return stack(held_by(rows, customers) for rows in (self.raw.customers, self.changes))
-
-    def _register(self, lines: DataFrame, changed: DataFrame, notes: dict) -> None:
-        register = CustomerTable(self.warehouse, CURRENT_CUSTOMERS)
-        merge_changes(register, held_by(self.changes, changed), notes)
-
-    def _customer_mart(self, lines: DataFrame, changed: DataFrame, notes: dict) -> None:
-        touched = materialize(owners_of(lines, self.raw.accounts).union(changed).distinct())
-        recompute(self._inputs(), self.warehouse, CUSTOMER_MART, touched, notes)
-
-    def _package_mart(self, lines: DataFrame, changed: DataFrame, notes: dict) -> None:
-        touched = materialize(self._profiles(changed).select("pacchetto_id").distinct())
-        recompute(self._inputs(), self.warehouse, PACKAGE_MART, touched, notes)
-
-    def _enriched(self, lines: DataFrame, changed: DataFrame, notes: dict) -> None:
-        """A changed customer's whole history is labelled anew; other customers only gain rows."""
-        inputs, accounts = self._inputs(), self.raw.accounts
-        history = (inputs["movimenti"], measured(held_by(accounts, changed)))
-        news = (lines, lookup(accounts, changed, ["cliente_id"], "left_anti"))
-        rows = [flows.enriched_transactions(*each, inputs["clienti"]) for each in (history, news)]
-        self.warehouse.merge(ENRICHED, changed, stack(rows), notes)
-
-    def _customer_months(self, lines: DataFrame, changed: DataFrame, notes: dict) -> None:
-        sums = flows.customer_month_sums(lines, self.raw.accounts)
-        self.warehouse.append(CUSTOMER_MONTHS, sums, notes=notes)
-
-    def _flow_mart(self, lines: DataFrame, changed: DataFrame, notes: dict) -> None:
-        sums, register = map(self.warehouse.read, (CUSTOMER_MONTHS, CURRENT_CUSTOMERS))
-        now, grain = datetime.now(timezone.utc), Settings.of(notes).grain
-        mart = flows.monthly_flows_from_sums(sums, register, now, grain)
-        self.warehouse.replace(FLOW_MART, mart, notes=notes)
+        transactions = stack([self.raw.transactions, self.warehouse.read(LOADED)])
+        inputs["movimenti"] = transactions.select(*TRANSACTION_FIELDS)
+        inputs["clienti"] = self.warehouse.read(CURRENT_CUSTOMERS)
+        return inputs
+
+    def changes(self) -> DataFrame:
+        """All changes since the extract of the changed customers."""
+        return held_by(self.warehouse.read(RECEIVED_CHANGES), self.changed)
+
+
+def _post_register(backlog: _Backlog) -> None:
+    register = CustomerTable(backlog.warehouse, CURRENT_CUSTOMERS)
+    merge_changes(register, backlog.changes(), backlog.notes)
+
+
+def _post_customers(backlog: _Backlog) -> None:
+    active = owners_of(backlog.lines, backlog.raw.accounts)
+    touched = materialize(active.union(backlog.changed).distinct())
+    recompute(backlog.inputs(), backlog.warehouse, CUSTOMER_MART, touched, backlog.notes)
+
+
+def _post_packages(backlog: _Backlog) -> None:
+    """Any package that a changed customer has held since the extract may have changed."""
+    profiles = stack([held_by(backlog.raw.customers, backlog.changed), backlog.changes()])
+    touched = materialize(profiles.select("pacchetto_id").distinct())
+    recompute(backlog.inputs(), backlog.warehouse, PACKAGE_MART, touched, backlog.notes)
+
+
+def _post_enriched(backlog: _Backlog) -> None:
+    """A changed customer's whole history is labelled anew; other customers only gain rows."""
+    inputs, changed = backlog.inputs(), backlog.changed
+    history = (inputs["movimenti"], measured(held_by(inputs["conti"], changed)))
+    news = (backlog.lines, lookup(inputs["conti"], changed, ["cliente_id"], "left_anti"))
+    rows = [flows.enriched_transactions(*each, inputs["clienti"]) for each in (history, news)]
+    backlog.warehouse.merge(ENRICHED, changed, stack(rows), backlog.notes)
+
+
+def _post_customer_months(backlog: _Backlog) -> None:
+    sums = flows.customer_month_sums(backlog.lines, backlog.raw.accounts)
+    backlog.warehouse.append(CUSTOMER_MONTHS, sums, notes=backlog.notes)
+
+
+def _post_flows(backlog: _Backlog) -> None:
+    sums, register = map(backlog.warehouse.read, (CUSTOMER_MONTHS, CURRENT_CUSTOMERS))
+    now, grain = datetime.now(timezone.utc), Settings.of(backlog.notes).grain
+    mart = flows.monthly_flows_from_sums(sums, register, now, grain)
+    backlog.warehouse.replace(FLOW_MART, mart, notes=backlog.notes)
+
+
+POSTINGS = {
+    CURRENT_CUSTOMERS: _post_register,
+    CUSTOMER_MART: _post_customers,
+    PACKAGE_MART: _post_packages,
+    ENRICHED: _post_enriched,
+    CUSTOMER_MONTHS: _post_customer_months,
+    FLOW_MART: _post_flows,
+}
 
 
 def run_warehouse_delivery_load(

@@ -62,8 +62,8 @@ class RawLayer:
         if not self.path(table):
             return self.conformed(table, files=files)
         rows = self._scan(table, files, self.spark.read.schema(ddl(table)))
-        found = sorted(rows.inputFiles())
-        for file in {*found[:1], *found[-1:]}:
+        found = rows._jdf.inputFiles()
+        for file in {found[0], found[len(found) - 1]} if len(found) else ():
             held = [*parquet_columns(self.spark, file), *re.findall(r"/(\w+)=", file)]
             _require_columns(table, [name.lower() for name in held])
         return rows.select(*RAW_TABLES[table])
