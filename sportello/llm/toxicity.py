@@ -15,12 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportello.llm.arrays import owners, run_offsets, stretches
-from sportello.llm.batches import Batches, by_bytes, byte_offsets, list_column, ragged_list
+from sportello.llm.arrays import offsets_of, owners, run_offsets, stretches
+from sportello.llm.batches import Batches, binary_column, by_bytes, byte_offsets
 from sportello.llm.letters import TEXT_BYTES_AT_ONCE, distinct_words
 from sportello.llm.tables import doc_id, read_table, spread, store, valid_text
 
@@ -86,16 +85,14 @@ def fit_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("needs at least two folds and one category")
-    examples = _examples(documents, labels, categories, max_examples, max_example_words)
-    sample, examples = _by_word(examples["words"]), examples.drop_columns("words")
-    targets = ragged_list(examples["labels"].combine_chunks())[0].reshape(-1, len(categories))
-    fold = examples["lot"].to_numpy() % folds
-    chain, earlier = [], np.zeros((len(examples), 0))
+    examples = _examples(documents, labels, categories, max_examples)
+    lots, targets, sample = _gather(examples, len(categories), max_examples, max_example_words)
+    chain, earlier, fold = [], np.zeros((len(lots), 0)), lots % folds
     for category, target in zip(categories, targets.T):
         known, positive = ~np.isnan(target), target > 0
         options = (category, sample, earlier, positive, model_words, penalty)
         chain.append(_fit_link(known, *options)[0])
-        out_of_fold = np.zeros(len(examples))
+        out_of_fold = np.zeros(len(lots))
         for held_out in (fold == each for each in range(folds)):
             out_of_fold[held_out] = _fit_link(known & ~held_out, *options)[1][held_out]
         wrong = np.count_nonzero(((out_of_fold >= 0.5) != positive)[known])
@@ -109,11 +106,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(
-    documents: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, words: int
-) -> pa.Table:
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int
+) -> DataFrame:
     def hashed(batches: Batches) -> Batches:
         for batch in by_bytes(batches, "text", TEXT_BYTES_AT_ONCE):
-            hashes = list_column(*_features(batch["text"]))
+            hashes = binary_column(*_features(batch["text"]))
             yield batch.drop_columns("text").append_column("words", hashes)
 
     targets = F.array(*(F.max(F.col(name).cast("double")) for name in categories))
@@ -126,27 +123,34 @@ def _examples(
     )
     texts = spread(documents.select(doc_id(), "text")).join(F.broadcast(drawn), "doc_id")
     # Copies of a text count once, so that none is predicted by a model that saw its twin.
-    examples = store(
+    return store(
         texts.select(F.xxhash64("text").alias("lot"), "labels", valid_text())
-        .mapInArrow(hashed, "lot long, labels array<double>, words array<long>")
+        .mapInArrow(hashed, "lot long, labels array<double>, words binary")
         .groupBy("lot")
         .agg(F.max("labels").alias("labels"), F.first("words").alias("words"))
     )
-    sizes = examples.select("lot", F.size("words")).orderBy("lot").limit(rows).toArrow()
-    fitting = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= words]
-    last_lot = F.lit(int(fitting[-1]) if len(fitting) else None)
-    return examples.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
 
 
-def _by_word(texts: pa.ChunkedArray) -> _Sample:
-    row_bits, sizes = len(texts).bit_length(), pc.list_value_length(texts).to_numpy()
-    keys = pc.list_flatten(texts).to_numpy() << row_bits
-    keys |= np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+def _gather(
+    examples: DataFrame, categories: int, max_rows: int, max_words: int
+) -> tuple[np.ndarray, np.ndarray, _Sample]:
+    """The lots, labels and words of the examples that fit, streamed into a single array."""
+    sizes = examples.select("lot", F.length("words")).orderBy("lot").limit(max_rows).collect()
+    lots, sizes = np.array(sizes, np.int64).reshape(-1, 2).T
+    offsets = offsets_of(sizes // np.dtype(np.int64).itemsize)
+    lots, row_bits = lots[offsets[1:] <= max_words], len(lots).bit_length()
+    keys, targets = np.empty(offsets[len(lots)], np.int64), np.empty((len(lots), categories))
+    last_lot = F.lit(int(lots[-1]) if len(lots) else None)
+    for lot, labels, words in examples.where(F.col("lot") <= last_lot).toLocalIterator():
+        row = lots.searchsorted(lot)
+        keys[offsets[row] : offsets[row + 1]] = np.frombuffer(words, np.int64) << row_bits | row
+        targets[row] = labels
     keys.sort()
-    rows = keys.astype(np.int32) & ((1 << row_bits) - 1)
+    rows = keys.astype(np.min_scalar_type(len(offsets)))
+    rows &= (1 << row_bits) - 1
     keys >>= row_bits
     bounds = run_offsets(keys)
-    return _Sample(keys[bounds[:-1]], rows, bounds)
+    return lots, targets, _Sample(keys[bounds[:-1]], rows, bounds)
 
 
 def _fit_link(
@@ -195,12 +199,13 @@ def _telling_words(
         np.add.reduceat(flags[sample.rows], sample.offsets[:-1], dtype=np.int32)
         for flags in (train & positive, train)
     )
-    overall = positive[train].sum(), train.sum()
-    others = overall[0] - hits, overall[1] - rows
-    gain = log_likelihood(hits, rows) + log_likelihood(*others) - log_likelihood(*overall)
-    telling = np.flatnonzero(gain > CHANCE_SHARE * np.log(1 + np.count_nonzero(rows > 1)))
+    words = np.flatnonzero(rows > 1)
+    own, overall = (hits[words], rows[words]), (positive[train].sum(), train.sum())
+    others = overall[0] - own[0], overall[1] - own[1]
+    gain = log_likelihood(*own) + log_likelihood(*others) - log_likelihood(*overall)
+    telling = np.flatnonzero(gain > CHANCE_SHARE * np.log(1 + len(words)))
     best = telling[np.argsort(-gain[telling], kind="stable")][:most]
-    return best, np.where(2 * hits > rows, log_odds(hits, rows) - log_odds(*others), 0)[best]
+    return words[best], np.where(2 * own[0] > own[1], log_odds(*own) - log_odds(*others), 0)[best]
 
 
 def _logistic(
