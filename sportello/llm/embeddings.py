@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from sportello.llm.batches import Batches, group_offsets, list_column, numbers, whole_groups
 from sportello.llm.groups import local_roots, with_component_ids
 from sportello.llm.tables import read_table, store
+from sportello.operators.frames import stack
 from sportello.operators.joins import lookup
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 WINDOW_DEVIATIONS = 2.0
 # The share of the allowed misses that the count may cause; the cells may cause the rest.
 COUNT_MISS_SHARE = 0.1
+LAYOUTS_AT_ONCE = 3
 QUERIES_AT_ONCE = 128
 CROWD_SAMPLE = 2048
 NO_CROWD = -1
@@ -108,10 +110,9 @@ def embedding_groups(
     search = calibrate(total, threshold, recall, lines, cell_size, seed)
     centres = _crowd_centres(distinct, threshold, min_share=2 * cell_size / max(total, 1))
     placed = store(_place(distinct.drop(*VECTOR_KEY), search, centres))
-    tiles = _tiles(placed, 2 * cell_size).repartition(*TILE).sortWithinPartitions(*TILE, "chunk")
-    link = partial(_link_tiles, search=search)
-    found = tiles.mapInArrow(link, "node long, root long, links long")
-    found = store(found.unionByName(_crowd_links(placed)) if centres else found)
+    found = _link_layouts(_tiles(placed, 2 * cell_size), search)
+    if centres:
+        found = found.unionByName(store(_crowd_links(placed)))
 
     others = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -227,6 +228,16 @@ def _tiles(placed: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
+def _link_layouts(tiles: DataFrame, search: Search) -> DataFrame:
+    """Search a few layouts at a time, so that few copies of the vectors are ever on disk."""
+    link, found = partial(_link_tiles, search=search), []
+    for first in range(0, search.layouts, LAYOUTS_AT_ONCE):
+        some = tiles.where(F.col("layout").between(first, first + LAYOUTS_AT_ONCE - 1))
+        ordered = some.repartition(*TILE).sortWithinPartitions(*TILE, "chunk")
+        found.append(store(ordered.mapInArrow(link, "node long, root long, links long")))
+    return stack(found)
+
+
 def _link_tiles(batches: Batches, search: Search) -> Batches:
     for batch in whole_groups(batches, TILE):
         for first, end in pairwise(group_offsets(batch, TILE)):
