@@ -61,13 +61,17 @@ def fit_language_model(
     known = labelled.where(F.col("lang").isNotNull() & _has_letter())
     texts = spread(known.select(F.col("lang").cast("string"), valid_text()))
     most = MAX_CENTROIDS // centroids_per_language
-    sizes = dict(texts.groupBy("lang").count().limit(most + 1).collect())
+    counts = F.count("*").alias("texts"), F.approx_count_distinct("text").alias("distinct")
+    sizes = texts.groupBy("lang").agg(*counts).limit(most + 1).collect()
     if len(sizes) > most:
         raise ValueError(f"over {most} languages: lower centroids_per_language or merge labels")
     frequencies = _document_frequencies(texts, longest_ngram)
-    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    total = sum(size.texts for size in sizes)
+    idf = (np.log((1 + total) / (1 + frequencies)) + 1).astype(np.float32)
 
-    vectors = _sample(texts, texts_per_language).mapInArrow(
+    # A few more texts are drawn than are wanted, so that only those need to be ranked.
+    chances = {size.lang: (1.25 * texts_per_language + 50) / size.distinct for size in sizes}
+    vectors = _drawn(texts, chances).mapInArrow(
         partial(_vector_rows, idf=idf, longest=longest_ngram),
         "lang string, lot long, features array<int>, weights array<float>",
     )
@@ -79,8 +83,8 @@ def fit_language_model(
         found = spherical_kmeans(features, weights, offsets, centroids_per_language)
         return pa.table({"lang": rows["lang"][:1], "centroids": [found.T.tobytes()]})
 
-    clustered = vectors.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary")
-    found = sorted(clustered.collect())
+    sample = top_per_group(vectors, ["lang"], ["lot"], texts_per_language).groupBy("lang")
+    found = sorted(sample.applyInArrow(cluster, "lang string, centroids binary").collect())
     blocks = {lang: np.frombuffer(data, np.float32).reshape(-1, FEATURES) for lang, data in found}
     centroids = np.concatenate([np.zeros((0, FEATURES), np.float32), *blocks.values()])
     languages = [lang for lang, block in blocks.items() for _ in block]
@@ -104,13 +108,14 @@ def _document_frequencies(texts: DataFrame, longest: int) -> np.ndarray:
     return np.bincount(totals["feature"], totals["texts"], FEATURES)
 
 
-def _sample(texts: DataFrame, wanted: int) -> DataFrame:
-    """The `wanted` distinct texts of each language with the least hash; no other is shuffled."""
-    lots = texts.withColumn("lot", F.xxhash64("text"))
-    firsts = top_per_group(lots.select("lang", "lot").distinct(), ["lang"], ["lot"], wanted)
-    last_lots = firsts.groupBy("lang").agg(F.max("lot").alias("last_lot"))
-    drawn = lots.join(F.broadcast(last_lots), "lang").where(F.col("lot") <= F.col("last_lot"))
-    return drawn.dropDuplicates(["lang", "lot"]).select("lang", "lot", "text")
+def _drawn(texts: DataFrame, chances: dict[str, float]) -> DataFrame:
+    """Distinct texts, each drawn by its hash with the chance given for its language."""
+    chance = F.map_from_arrays(
+        F.lit(list(chances)).cast("array<string>"),
+        F.lit(list(chances.values())).cast("array<double>"),
+    )[F.col("lang")]
+    lots = texts.select("lang", F.xxhash64("text").alias("lot"), "text")
+    return lots.where(F.col("lot") / 2.0**64 + 0.5 <= chance).dropDuplicates(["lang", "lot"])
 
 
 def _unit_vectors(
