@@ -22,6 +22,8 @@ from sportello.llm.arrays import (
 # Features take some fifty bytes per character while they are made.
 TEXT_BYTES_AT_ONCE = 1 << 18
 WORD_HASH_BITS = 40
+# The last four bits of a hash hold the letters of a stem, or this for a whole word.
+WHOLE_WORD = 15
 NGRAM_HASH_BITS = 15
 GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -42,7 +44,8 @@ def distinct_words(
     """The hashes of each text's distinct words, and their offsets.
 
     For each number in `stems`, the first so many letters of a longer word count as one more word.
-    With `repeats`, so does the second occurrence of a word or stem.
+    With `repeats`, so does the second occurrence of a word or stem. `stem_letters` tells the kinds
+    apart, which holds for stems of under 15 letters.
     """
     codes, offsets = _folded(texts)
     is_letter = codes > 0
@@ -53,24 +56,30 @@ def distinct_words(
     sums = offsets_of(terms.view(np.int64))
     rows = owners(np.diff(np.searchsorted(starts, offsets))) << WORD_HASH_BITS
 
-    def keyed(hashes: np.ndarray) -> np.ndarray:
-        return (scramble(hashes.view(np.uint64)) >> (64 - WORD_HASH_BITS)).view(np.int64)
+    def keyed(hashes: np.ndarray, letters: int) -> np.ndarray:
+        mixed = (scramble(hashes.view(np.uint64)) >> (64 - WORD_HASH_BITS)).view(np.int64)
+        return mixed & ~WHOLE_WORD | letters
 
-    keys = [rows | keyed(np.diff(sums[bounds]))]
+    keys = [rows | keyed(np.diff(sums[bounds]), WHOLE_WORD)]
     for letters in stems:
         firsts = bounds[:-1][lengths > letters]
-        keys.append(rows[lengths > letters] | keyed(~(sums[firsts + letters] - sums[firsts])))
+        keys.append(rows[lengths > letters] | keyed(sums[firsts + letters] - sums[firsts], letters))
     keys = np.sort(np.concatenate(keys))
     is_first = run_starts(keys)
     if repeats:
         again = keys[~is_first & np.roll(is_first, 1)]
-        keys = np.sort(np.append(keys[is_first], again ^ ((1 << WORD_HASH_BITS) - 1)))
+        keys = np.sort(np.append(keys[is_first], again ^ ((1 << WORD_HASH_BITS) - 1 - WHOLE_WORD)))
         is_first = run_starts(keys)
     keys = keys[is_first]
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << WORD_HASH_BITS)
     return keys & ((1 << WORD_HASH_BITS) - 1), bounds
 
 
+def stem_letters(hashes: np.ndarray) -> np.ndarray:
+    """For each hash of `distinct_words`, the letters of its stem, or `WHOLE_WORD`."""
+    return hashes & WHOLE_WORD
+
+
 def ngram_counts(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's hashed n-grams of 1 to `longest` characters, their counts and their offsets.
 

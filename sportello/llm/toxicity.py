@@ -6,7 +6,9 @@ fold, from models that never saw the row. A later model thus learns how far the
 trusted on new text, and not how well they remember their labels.
 
 Abusive words come together, so a free fit would share their weight out and then miss a text with
-only one of them. Such a word's weight is therefore drawn towards its own log odds ratio.
+only one of them. Such a word's weight is therefore drawn towards its own log odds ratio. Ordinary
+words must not pass for abusive by the company they keep, so near copies of an example count once,
+and a word with little evidence has to explain examples that the surer words do not.
 """
 
 import logging
@@ -20,17 +22,24 @@ from pyspark.sql import functions as F
 
 from sportello.llm.arrays import offsets_of, owners, run_offsets, stretches
 from sportello.llm.batches import Batches, binary_column, by_bytes, byte_offsets
-from sportello.llm.letters import TEXT_BYTES_AT_ONCE, distinct_words
+from sportello.llm.letters import TEXT_BYTES_AT_ONCE, WORD_HASH_BITS, distinct_words, stem_letters
 from sportello.llm.tables import doc_id, read_table, spread, store, valid_text
 
 log = logging.getLogger(__name__)
 
-# Inflected forms of a word share its first letters.
-STEM_LETTERS = 6
+# Inflected forms of a word share its first letters. Unrelated words may share a shorter stem too.
+STEM_LETTERS = (3, 4, 5, 6, 7)
+SURE_STEM_LETTERS = 6
 MAX_SWEEPS = 30
 SETTLED_STEP = 0.01
 SMOOTHING = 0.1
+# The evidence that a word needs to be considered, and to be beyond doubt, as multiples of what
+# the best of all words would show by chance.
 CHANCE_SHARE = 0.75
+SURE_SHARE = 1.5
+# Examples are near copies if they agree in one of so many runs of their sorted word hashes.
+SKETCH_RUNS = 16
+SKETCH_RUN_WORDS = 16
 
 
 class Link(NamedTuple):
@@ -54,6 +63,32 @@ class _Sample(NamedTuple):
         return self.rows[self.offsets[word] : self.offsets[word + 1]]
 
 
+class _Counts(NamedTuple):
+    """The `rows` that hold each word and the positive `hits` among them, and both over all rows."""
+
+    hits: np.ndarray
+    rows: np.ndarray
+    all_hits: int
+    all_rows: int
+
+    def of(self, words: np.ndarray) -> "_Counts":
+        return self._replace(hits=self.hits[words], rows=self.rows[words])
+
+    def mostly_positive(self) -> np.ndarray:
+        return 2 * self.hits > self.rows
+
+    def gain(self) -> np.ndarray:
+        """The log likelihood that the labels gain if the rows with a word are told apart."""
+        apart = _log_likelihood(self.hits, self.rows) + _log_likelihood(*self._others())
+        return apart - _log_likelihood(self.all_hits, self.all_rows)
+
+    def log_odds_ratio(self) -> np.ndarray:
+        return _log_odds(self.hits, self.rows) - _log_odds(*self._others())
+
+    def _others(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.all_hits - self.hits, self.all_rows - self.rows
+
+
 class _Input(NamedTuple):
     """A sparse column, and the weight towards which its `penalty` draws."""
 
@@ -80,8 +115,8 @@ def fit_chain(
     link uses at most `model_words` of them, under an L2 `penalty`.
 
     A null label leaves a row out of that link, and the greatest of repeated labels counts. Labels
-    without a document and null ids are ignored. A category that has no positive example is never
-    predicted.
+    without a document and null ids are ignored, and near copies with equal labels count once. A
+    category that has no positive example is never predicted.
     """
     if folds < 2 or not categories:
         raise ValueError("needs at least two folds and one category")
@@ -102,7 +137,7 @@ def fit_chain(
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return distinct_words(texts, stems=[STEM_LETTERS], repeats=True)
+    return distinct_words(texts, stems=STEM_LETTERS, repeats=True)
 
 
 def _examples(
@@ -134,17 +169,22 @@ def _examples(
 def _gather(
     examples: DataFrame, categories: int, max_rows: int, max_words: int
 ) -> tuple[np.ndarray, np.ndarray, _Sample]:
-    """The lots, labels and words of the examples that fit, streamed into a single array."""
+    """The lots, labels and words of the examples that fit, streamed into a single array.
+
+    The labels of a near copy of an earlier example are unknown, so that no link learns from it.
+    """
     sizes = examples.select("lot", F.length("words")).orderBy("lot").limit(max_rows).collect()
     lots, sizes = np.array(sizes, np.int64).reshape(-1, 2).T
     offsets = offsets_of(sizes // np.dtype(np.int64).itemsize)
     lots, row_bits = lots[offsets[1:] <= max_words], len(lots).bit_length()
     keys, targets = np.empty(offsets[len(lots)], np.int64), np.empty((len(lots), categories))
+    sketches = np.empty((len(lots), SKETCH_RUNS), np.int64)
     last_lot = F.lit(int(lots[-1]) if len(lots) else None)
     for lot, labels, words in examples.where(F.col("lot") <= last_lot).toLocalIterator():
-        row = lots.searchsorted(lot)
-        keys[offsets[row] : offsets[row + 1]] = np.frombuffer(words, np.int64) << row_bits | row
-        targets[row] = labels
+        row, words = lots.searchsorted(lot), np.frombuffer(words, np.int64)
+        keys[offsets[row] : offsets[row + 1]] = words << row_bits | row
+        targets[row], sketches[row] = labels, _sketch(words)
+    targets[_near_copies(sketches, targets)] = np.nan
     keys.sort()
     rows = keys.astype(np.min_scalar_type(len(offsets)))
     rows &= (1 << row_bits) - 1
@@ -153,6 +193,22 @@ def _gather(
     return lots, targets, _Sample(keys[bounds[:-1]], rows, bounds)
 
 
+def _sketch(words: np.ndarray) -> np.ndarray:
+    """The sums of the ascending `words` that follow evenly spaced hashes; zeros without words."""
+    points = np.arange(SKETCH_RUNS) * ((1 << WORD_HASH_BITS) // SKETCH_RUNS)
+    places = words.searchsorted(points)[:, None] + np.arange(min(SKETCH_RUN_WORDS, len(words)))
+    return words.take(places, mode="wrap").sum(axis=1)
+
+
+def _near_copies(sketches: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Flags the rows that share their labels and a number of their sketch with an earlier row."""
+    labels, is_copy = np.nan_to_num(targets, nan=-1), np.zeros(len(targets), bool)
+    for sums in sketches.T:
+        _, firsts = np.unique(np.column_stack([sums, labels]), axis=0, return_index=True)
+        is_copy |= np.bincount(firsts, minlength=len(targets)) == 0
+    return is_copy
+
+
 def _fit_link(
     train: np.ndarray,
     category: str,
@@ -184,28 +240,61 @@ def _telling_words(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The words that say most about the label, with the weights that they are drawn towards.
 
-    A word must explain about as much as the best of so many words would by chance. It is drawn
-    towards its log odds ratio if most texts with it are positive, and otherwise towards 0.
+    A word is a *marker* if most texts with it are positive, and it is either beyond doubt or needed
+    to explain the positives. Markers are drawn towards their log odds ratio, other words towards 0.
+    A short stem is taken only if it is needed.
     """
-
-    def log_likelihood(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        counts = np.array([hits, rows - hits])
-        return (counts * np.log(np.maximum(counts, 1) / np.maximum(rows, 1))).sum(axis=0)
-
-    def log_odds(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.log((hits + SMOOTHING) / (rows - hits + SMOOTHING))
-
+    counts = _counts(sample, train, positive)
+    chance = np.log(1 + np.count_nonzero(counts.rows > 1))
+    words = _best_words(sample, counts, CHANCE_SHARE * chance)
+    words = words[stem_letters(sample.words[words]) >= SURE_STEM_LETTERS]
+    own = counts.of(words)
+    telling = words[(own.gain() > SURE_SHARE * chance) | ~own.mostly_positive()]
+    needed = _explaining_words(sample, train, positive, CHANCE_SHARE * chance, most)
+    chosen = np.concatenate([needed, telling[~np.isin(telling, needed)]])[:most]
+    own = counts.of(chosen)
+    return chosen, np.where(own.mostly_positive(), own.log_odds_ratio(), 0)
+
+
+def _explaining_words(
+    sample: _Sample, train: np.ndarray, positive: np.ndarray, least_gain: float, most: int
+) -> np.ndarray:
+    """Forward selection: words that mark positives among the rows that hold no word before them."""
+    left, chosen, before = train.copy(), [], -1
+    while before < len(chosen) < most:
+        counts, before = _counts(sample, left, positive), len(chosen)
+        words = _best_words(sample, counts, least_gain)
+        for word in words[counts.of(words).mostly_positive()][:most]:
+            rows, hits = sample.rows_with(word), left & positive
+            now = _Counts(hits[rows].sum(), left[rows].sum(), hits.sum(), left.sum())
+            if now.mostly_positive() and now.gain() > least_gain:
+                chosen.append(word)
+                left[rows] = False
+    return np.array(chosen, np.int64)
+
+
+def _best_words(sample: _Sample, counts: _Counts, least_gain: float) -> np.ndarray:
+    """The words of two rows or more that gain over `least_gain`; the best, then longest, first."""
+    words = np.flatnonzero(counts.rows > 1)
+    words = words[counts.of(words).gain() > least_gain]
+    return words[np.lexsort([-stem_letters(sample.words[words]), -counts.of(words).gain()])]
+
+
+def _counts(sample: _Sample, counted: np.ndarray, positive: np.ndarray) -> _Counts:
     hits, rows = (
         np.add.reduceat(flags[sample.rows], sample.offsets[:-1], dtype=np.int32)
-        for flags in (train & positive, train)
+        for flags in (counted & positive, counted)
     )
-    words = np.flatnonzero(rows > 1)
-    own, overall = (hits[words], rows[words]), (positive[train].sum(), train.sum())
-    others = overall[0] - own[0], overall[1] - own[1]
-    gain = log_likelihood(*own) + log_likelihood(*others) - log_likelihood(*overall)
-    telling = np.flatnonzero(gain > CHANCE_SHARE * np.log(1 + len(words)))
-    best = telling[np.argsort(-gain[telling], kind="stable")][:most]
-    return words[best], np.where(2 * own[0] > own[1], log_odds(*own) - log_odds(*others), 0)[best]
+    return _Counts(hits, rows, positive[counted].sum(), counted.sum())
+
+
+def _log_likelihood(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    counts = np.array([hits, rows - hits])
+    return (counts * np.log(np.maximum(counts, 1) / np.maximum(rows, 1))).sum(axis=0)
+
+
+def _log_odds(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.log((hits + SMOOTHING) / (rows - hits + SMOOTHING))
 
 
 def _logistic(

@@ -82,13 +82,35 @@ def test_held_out_accuracy_on_the_sample(spark):
     assert held_out.rejected[held_out.toxic == 0].mean() <= 0.005
 
 
+def test_a_few_hundred_labels_find_most_toxic_prose(spark):
+    corpus, labels = (read_table(spark, sample_data("sf0.1"), n) for n in ("documents", "labels"))
+    is_drawn = "pmod(xxhash64(doc_id), 10) = 0"
+    scores = score_toxicity(
+        corpus, fit_quality_toxicity_chain(corpus, labels.where(is_drawn)), ["toxic"]
+    )
+    held_out = scores.join(labels.where(f"NOT {is_drawn} AND quality = 1"), "doc_id").toPandas()
+    assert held_out.rejected[held_out.toxic == 1].mean() >= 0.9
+    assert held_out.rejected[held_out.toxic == 0].mean() <= 0.01
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
+    random, article = Random(4), prose(5, 600)
+    rows = [(n, ordinary(random) + " grobnik" * (n % 10 == 0)) for n in range(400)]
+    rows += [(n, f"{article} grobnik {prose(n, 3)}") for n in range(400, 600)]
+    labels = frame(spark, LABEL, [(n, int("grobnik" in text)) for n, text in rows])
+    chain = fit_chain(documents(spark, rows), labels, ["insult"])
+    verdicts = predict(chain, pa.array([article, f"{ordinary(random)} grobnik"])) >= 0.5
+    assert verdicts.tolist() == [[False], [True]]
+
+
 def test_the_sample_respects_both_bounds(spark, caplog):
     corpus = documents(spark, [(n, f"one two three {chr(0x4E00 + n)}") for n in range(40)])
     labels = frame(spark, LABEL, [(n, n % 2) for n in range(40)])
     with caplog.at_level("INFO", "sportello"):
         fit_chain(corpus, labels, ["insult"], max_examples=25)
         fit_chain(corpus, labels, ["insult"], max_example_words=43)
-    assert " of 25 examples" in caplog.text and " of 10 examples" in caplog.text
+    # Each text has four words and two stems of "three", so seven of them fit in 43.
+    assert " of 25 examples" in caplog.text and " of 7 examples" in caplog.text
 
 
 def test_without_labels_nothing_is_rejected(spark):
