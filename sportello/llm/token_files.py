@@ -63,22 +63,25 @@ def write_token_files(
     """Write the ``doc_id`` and ``ids`` of `encode_documents` into a new `folder`.
 
     Documents are coded before they are sorted, so only the codes are shuffled. Every row is
-    written, repeated ones too. Null ids come last, rows of one id are ordered by their codes, and
-    null ``ids`` are empty.
+    written, repeated ones too. Null ids come last, and null ``ids`` are empty. The rows of one id
+    are ordered by a hash of their codes, and fill as many files as they need.
     """
     spark = encoded.sparkSession
     folder = new_folder(spark, folder)
-    encoded = store(encoded.select(doc_id(), "ids"))
+    # A stored serial number lets a file end among equal rows, at the same row in every attempt.
+    serial = F.monotonically_increasing_id().alias("serial")
+    encoded = store(encoded.select(doc_id(), serial, "ids"))
     counts = _id_counts(encoded)
     lengths = code_lengths(counts, max_code_bits)
     files = max(ceil(counts @ lengths / 8 / file_bytes), spark.sparkContext.defaultParallelism)
     layout = {"lengths": lengths, "block_ids": block_ids}
     coded = encoded.mapInArrow(
         partial(_code_documents, **layout),
-        "doc_id long, n_tokens long, checkpoints array<long>, codes binary",
+        "doc_id long, serial long, n_tokens long, checkpoints array<long>, codes binary",
     )
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = coded.repartitionByRange(files, by_id).sortWithinPartitions(by_id, "codes")
+    order = F.asc_nulls_last("doc_id"), "content", "serial"
+    coded = coded.withColumn("content", F.xxhash64("n_tokens", "codes"))
+    ordered = coded.repartitionByRange(files, *order).sortWithinPartitions(*order)
     index = ordered.mapInArrow(
         partial(_write_file, folder=folder, **layout),
         "number long, file string, n_documents long, n_tokens long",
@@ -125,6 +128,7 @@ def _code_documents(batches: Batches, lengths: np.ndarray, block_ids: int) -> Ba
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "serial": batch["serial"],
                 "n_tokens": np.diff(offsets),
                 "checkpoints": list_column(checkpoints, offsets_of(blocks)),
                 "codes": binary_column(data, byte_offsets),

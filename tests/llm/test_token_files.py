@@ -103,6 +103,17 @@ def test_odd_rows_read_back_in_order(spark, tmp_path, name):
     assert [row.start for row in result] == starts.tolist()
 
 
+def test_a_much_repeated_row_is_spread_over_several_files(spark, tokenizer, tmp_path):
+    rows = [(n, "the same") for n in range(100)] + [(None, "the same")] * 4000
+    encoded = encode_documents(documents(spark, rows), tokenizer_file("byte_bpe_50k.json"))
+    write_token_files(encoded, str(tmp_path), file_bytes=300)
+    sizes = [row.n_documents for row in spark.read.parquet(f"{tmp_path}/_index/*").collect()]
+    assert max(sizes) < len(rows) / 4
+    result = sorted(rows_of(read_token_files(spark, str(tmp_path)).select("start", "doc_id")))
+    n_tokens = len(id_bytes(tokenizer, "the same")) // 4
+    assert result == [(place * n_tokens, doc_id) for place, (doc_id, _) in enumerate(rows)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_symbol_or_a_single_one(spark, tmp_path, rows):
     encoded = encode_documents(documents(spark, rows), tokenizer_file("byte_bpe_50k.json"))
