@@ -18,8 +18,10 @@ from sportello.functions.aggregates import or_zero
 from sportello.llm.tables import (
     KEY,
     doc_id,
+    greatest,
     keyed_rows,
     read_table,
+    repeated,
     row_key,
     spread,
     store,
@@ -235,7 +237,7 @@ def run_source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words that a mix of 150% of the corpus, with weights 5, 2, 1, takes of each document."""
     documents = read_table(spark, source, "documents")
     plan = plan_mix(documents, repeating_weights(documents))
-    rows = plan.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    rows = repeated(plan, "rows", *greatest(plan, "rows"))
     copies = F.call_function("div", F.col("copies") + F.col("turn"), F.col("rows"))
     taken = (copies * F.col("size")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"))

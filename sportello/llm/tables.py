@@ -17,6 +17,7 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 SMALL_BYTES_PER_CORE = 4 << 20
+COPIES_AT_ONCE = 4096
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -75,7 +76,27 @@ def keyed_rows(documents: DataFrame, *content: str) -> DataFrame:
 def take_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Unpack each `chosen` key of `keyed_rows`, which ``rows`` rows share, ``copies`` times."""
     chosen = chosen.where(F.col("copies") > 0)
-    taken = keyed.join(chosen.select(*KEY, "copies"), KEY)
-    if not chosen.where(F.col("rows") > 1).isEmpty():
-        taken = taken.dropDuplicates(KEY)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    most_rows, most_copies = greatest(chosen, "rows", "copies")
+    # Each task passes on one row per key, so a much repeated row does not flood the join.
+    distinct = keyed.dropDuplicates(KEY) if most_rows > 1 else keyed
+    taken = distinct.join(chosen.select(*KEY, "copies"), KEY)
+    return repeated(taken, "copies", most_copies).select("row.*")
+
+
+def greatest(frame: DataFrame, *counts: str) -> tuple[int, ...]:
+    """The greatest value in each column of `counts`; 0 if there are no rows."""
+    return tuple(most or 0 for most in frame.agg(*map(F.max, counts)).first())
+
+
+def repeated(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each keyed row as often as its column `times` says, from 1 to `most`, numbered by ``turn``.
+
+    If that can be over `COPIES_AT_ONCE`, the copies are shared out among tasks and made there.
+    """
+    firsts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_AT_ONCE))
+    shares = rows.withColumn("turn", F.explode(firsts))
+    if most > COPIES_AT_ONCE:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = shares.repartition(tasks, *KEY, "turn")
+    last = F.least(F.col("turn") + COPIES_AT_ONCE, F.col(times)) - 1
+    return shares.withColumn("turn", F.explode(F.sequence("turn", last)))

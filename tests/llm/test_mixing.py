@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sportello.llm.mixing import fly, land, mix_sources, plan_mix, repeating_weights, run_source_mix
 from tests.llm.corpus import documents, odd_rows, sample_rows
@@ -83,6 +84,19 @@ def test_the_mix_repeats_whole_rows_odd_ones_too(spark):
     assert Counter(rows_of(mixed)) == expected
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark, tmp_path):
+    corpus = documents(spark, [(7, "one two")] * 40_000 + [(8, "three four")] * 2)
+    mixed = mix_sources(corpus, repeating_weights(corpus))
+    shares = mixed.groupBy("doc_id", F.spark_partition_id()).count().collect()
+    made = [rows for doc_id, _, rows in shares if doc_id == 7]
+    assert sum(made) == 60_000 and max(made) < 30_000
+    assert [rows for doc_id, _, rows in shares if doc_id == 8] == [3]
+
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    report = run_source_mix(spark, str(tmp_path)).groupBy("doc_id", "taken").count()
+    assert sorted(rows_of(report)) == [(7, 2, 20_000), (7, 4, 20_000), (8, 2, 1), (8, 4, 1)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     corpus = documents(spark, [])
     assert mix_sources(corpus, repeating_weights(corpus)).collect() == []
