@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 PROBE_FRACTION = 0.02
 MAX_SALTED_KEYS = 256
 SALTS_PER_PARTITION = 4
+# Up to this size all rows are counted, since a sample of them would say little.
+MAX_COUNTED_BYTES = 1 << 20
 # Up to so many values are collected for a filter; more are joined. The rows are the same.
 MAX_LISTED_VALUES = 1000
 
@@ -23,7 +25,11 @@ MAX_LISTED_VALUES = 1000
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer's size of `frame` is within the session's broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(frame) <= limit
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -90,7 +96,9 @@ def sharing_values(stored: DataFrame, others: DataFrame, column: str) -> DataFra
 
 def hot_key_shares(facts: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
     """By their hash, the commonest keys that hold more than `min_share` of the rows."""
-    sample = facts.select(*keys).sample(PROBE_FRACTION, seed=0)
+    sample = facts.select(*keys)
+    if _estimated_bytes(facts) > MAX_COUNTED_BYTES:
+        sample = sample.sample(PROBE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     commonest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
     sampled = commonest.pop(None, 0)
