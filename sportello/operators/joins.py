@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sportello.operators.tasks import is_large, spread, tasks_for
 from sportello.sources.scratch import materialize, shared_folder
 
 log = logging.getLogger(__name__)
@@ -81,19 +82,30 @@ def sharing_values(stored: DataFrame, others: DataFrame, column: str) -> DataFra
 
     A few values become a filter and many a range, so files sorted by the column are mostly skipped.
     """
-    values, column_of = others.select(column).distinct(), F.col(column)
-    listed = [value for (value,) in values.limit(MAX_LISTED_VALUES + 1).collect()]
-    if len(listed) <= MAX_LISTED_VALUES:
+    values, column_of = others.select(column), F.col(column)
+    if (listed := _few_values(values)) is not None:
         is_listed = column_of.isin([value for value in listed if value is not None])
         return stored.where(is_listed | column_of.isNull() & F.lit(None in listed))
     least, greatest, has_null = values.agg(
         F.min(column), F.max(column), F.bool_or(column_of.isNull())
     ).first()
+    filled = values.where(column_of.isNotNull())
+    values = spread(filled, column, sized_by=[stored, others]).distinct()
     found = lookup(stored.where(column_of.between(least, greatest)), values, [column], "left_semi")
     nulls = stored.where(column_of.isNull() & F.lit(has_null))
     return nulls.unionByName(found)
 
 
+def _few_values(values: DataFrame) -> list | None:
+    """The distinct values of a single column, unless they are too many to list."""
+    if is_large(values):
+        (estimate,) = values.agg(F.approx_count_distinct(*values.columns)).first()
+        if estimate > 2 * MAX_LISTED_VALUES:
+            return None
+    listed = [value for (value,) in values.distinct().limit(MAX_LISTED_VALUES + 1).collect()]
+    return listed if len(listed) <= MAX_LISTED_VALUES else None
+
+
 def hot_key_shares(facts: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
     """By their hash, the commonest keys that hold more than `min_share` of the rows."""
     sample = facts.select(*keys)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sportello.functions.predicates import is_completed
 from sportello.marts.flows import enriched_transactions
 from sportello.operators.joins import sharing_values
+from sportello.operators.tasks import small_groups
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import TRANSACTION_FIELDS
@@ -46,7 +47,7 @@ def stream_transaction_dedup(transactions: DataFrame, warehouse: Warehouse) -> D
             days = unique.matching(batch, "data_operazione", layout.partitions_of(batch))
             same_ids = sharing_values(days, batch, "movimento_id")
             rows = rows.unionByName(same_ids.withColumn("stored", F.lit(True)))
-        copies = rows.groupBy(*batch.columns).agg(F.bool_or("stored").alias("stored"))
+        copies = small_groups(rows, *batch.columns).agg(F.bool_or("stored").alias("stored"))
         unique.append(copies.where(~F.col("stored")).drop("stored"), batch_id)
         batch.unpersist()
 
