@@ -13,6 +13,7 @@ from sportello.functions.dates import days_between, month_boundaries, month_of
 from sportello.marts.customers import churn_risk_label, complaint_totals
 from sportello.operators.ordered import top_per_group
 from sportello.operators.owners import by_customer, owned, with_owner
+from sportello.operators.tasks import small_groups, spread
 from sportello.sources.raw import RawLayer
 
 
@@ -120,15 +121,17 @@ def salary_interruptions(
 
 def dormant_reactivations(transactions: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Each return after more than six silent months, with the transactions of its first 90 days."""
+    taken = with_owner(transactions.where(F.col("data_operazione") <= as_of), owned(accounts))
     active_days = (
-        with_owner(transactions.where(F.col("data_operazione") <= as_of), owned(accounts))
-        .groupBy("cliente_id", F.col("data_operazione").alias("data_ritorno"))
+        small_groups(taken, "cliente_id", "data_operazione")
         .agg(F.count("*").alias("rows"))
+        .withColumnRenamed("data_operazione", "data_ritorno")
         .withColumn("day_number", F.unix_date("data_ritorno"))
     )
     in_order = Window.partitionBy("cliente_id").orderBy("day_number")
     previous = F.lag("data_ritorno").over(in_order)
-    return active_days.select(
+    timelines = spread(active_days, "cliente_id")
+    return timelines.select(
         "cliente_id",
         "data_ritorno",
         previous.alias("data_precedente"),

@@ -44,20 +44,30 @@ def measured(frame: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    narrow: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per key: inner, left, left_semi or left_anti.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, the rows of each hot key
     (null included) are spread over as many tasks as its share calls for, and its dimension row is
-    copied to all of them.
+    copied to all of them. A task holds its part of a `narrow` dimension in a hash table, if that
+    part is small enough, and the facts pass through without being sorted.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    slots = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = SALTS_PER_PARTITION * partitions
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.hint("shuffle_hash") if narrow and tasks_for(rows) <= partitions else rows
+
     hot = {} if fits_broadcast(facts) else hot_key_shares(facts, keys, min_share=1 / slots)
     if not hot:
-        return facts.join(dimension, list(keys), how)
+        return facts.join(held(dimension), list(keys), how)
 
     log.info("salting %d hot values of %s", len(hot), ", ".join(keys))
     hashed = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
@@ -69,7 +79,7 @@ def lookup(
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(mixed, F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("long")
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(held(copies), [*keys, "_salt"], how).drop("_salt")
 
 
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

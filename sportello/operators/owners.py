@@ -27,7 +27,7 @@ def owners_of(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions on known accounts, each with its account's ``cliente_id``."""
-    return lookup(transactions, _owners(accounts), ["conto_id"])
+    return lookup(transactions, _owners(accounts), ["conto_id"], narrow=True)
 
 
 def with_customer(
@@ -37,9 +37,9 @@ def with_customer(
     owners = _owners(accounts)
     profiles = customers.select("cliente_id", *profile)
     if fits_broadcast(owners):
-        return lookup(lookup(transactions, owners, ["conto_id"]), profiles, ["cliente_id"])
+        return lookup(with_owner(transactions, accounts), profiles, ["cliente_id"], narrow=True)
     # Joining the two smaller tables first moves the transactions once instead of twice.
-    return lookup(transactions, lookup(owners, profiles, ["cliente_id"]), ["conto_id"])
+    return lookup(transactions, lookup(owners, profiles, ["cliente_id"]), ["conto_id"], narrow=True)
 
 
 def by_customer(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sportello.jobs import all_jobs
 from sportello.operators import tasks
 from sportello.operators.joins import sharing_values
+from sportello.operators.owners import with_owner
 from sportello.session import session_with
 from tests.support import assert_matches_definition, assert_same_rows, rows_of
 
@@ -80,3 +81,16 @@ def test_resends_are_compared_in_tasks_sized_by_the_batch(plans_of):
     batches = [plan for plan in plans_of("stream_transaction_dedup") if "stored#" in plan]
     step = "functions=[partial_max("
     assert len(batches) > 1 and all(is_sized_by_input(plan, step) for plan in batches)
+
+
+def test_active_days_are_counted_and_ordered_in_tasks_sized_by_the_input(plans_of):
+    (plan,) = plans_of("dormant_reactivations")
+    assert is_sized_by_input(plan, "HashAggregate") and is_sized_by_input(plan, "Window ")
+
+
+def test_transactions_meet_their_owners_unsorted_unless_those_are_too_many(session):
+    def plan(accounts: int) -> str:
+        owners = session.range(accounts).selectExpr("id AS conto_id", "id AS cliente_id")
+        return plan_tree(with_owner(session.range(1000).toDF("conto_id"), owners))
+
+    assert "Sort" not in plan(10) and "SortMergeJoin" in plan(1_000_000)
