@@ -11,8 +11,10 @@ from sportello.functions import predicates as P
 from sportello.functions.aggregates import inflows, named, net_flow, outflows, ratio, summed_again
 from sportello.functions.dates import month_of
 from sportello.functions.rules import digital_share
-from sportello.operators.joins import lookup
+from sportello.operators.joins import fits_broadcast, lookup
+from sportello.operators.labels import TRANSACTION_LABELS, with_short_labels
 from sportello.operators.owners import by_customer, owned, with_customer
+from sportello.operators.tasks import is_large
 from sportello.sources.raw import RawLayer
 
 TYPE_COUNTS = {
@@ -32,7 +34,16 @@ def enriched_transactions(
 ) -> DataFrame:
     """Completed transactions of known customers, with today's segment, region and package."""
     profile = ("segmento", "regione", "pacchetto_id")
-    enriched = with_customer(transactions.where(P.is_completed()), accounts, customers, *profile)
+    completed = transactions.where(P.is_completed())
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        return with_customer(rows, accounts, customers, *profile)
+
+    register = (accounts.select("conto_id", "cliente_id"), customers.select("cliente_id", *profile))
+    if not is_large(completed) or all(map(fits_broadcast, register)):
+        enriched = enrich(completed)
+    else:
+        enriched = with_short_labels(completed, TRANSACTION_LABELS, enrich)
     return enriched.select(
         "movimento_id",
         "data_operazione",

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportello.functions.aggregates import net_flow
+from sportello.functions.aggregates import net_flow, or_zero
 from sportello.functions.dates import month_of
 from sportello.functions.predicates import recorded_before
 from sportello.marts.flows import enriched_transactions
@@ -61,15 +61,22 @@ def run_warehouse_storage_reclaim(
             warehouse.append(ENRICHED, enriched_transactions(delivery, *owners), notes=notes)
     reclaim(warehouse, ENRICHED)
 
-    current = warehouse.read(ENRICHED).withColumn("is_current", F.lit(True))
-    stored = rows_in_storage(warehouse, ENRICHED).select("data_operazione")
+    month = month_of("data_operazione").alias("mese")
+    current = warehouse.read(ENRICHED).groupBy(month)
+    stored = rows_in_storage(warehouse, ENRICHED).groupBy(month)
+    # Beside the distinct count, the other measures would be shuffled once for each customer.
+    measures = [
+        current.agg(F.count("*").alias("rows"), net_flow().alias("net")),
+        current.agg(F.count_distinct("cliente_id").alias("customers")),
+        stored.agg(F.count("*").alias("stored")),
+    ]
     return (
-        stack([current, stored])
-        .groupBy(month_of("data_operazione").alias("mese"))
+        stack(measures)
+        .groupBy("mese")
         .agg(
-            F.count("is_current").alias("num_movimenti"),
-            F.count_distinct("cliente_id").alias("num_clienti_attivi"),
-            net_flow().alias("flusso_netto"),
-            F.count_if(F.isnull("is_current")).alias("num_righe_su_disco"),
+            or_zero(F.max("rows")).alias("num_movimenti"),
+            or_zero(F.max("customers")).alias("num_clienti_attivi"),
+            F.max("net").alias("flusso_netto"),
+            or_zero(F.max("stored")).alias("num_righe_su_disco"),
         )
     )

@@ -231,7 +231,7 @@ class Warehouse:
                 if own_size < own_files * file_bytes * SMALL_FILE_SHARE:
                     small, files, size = small | {name}, files + own_files, size + own_size
             if files > (needed := ceil(size / file_bytes)):
-                rows = self._scan(table, base, small).repartition(needed)
+                rows = self._scan(table, base, small).coalesce(needed)
                 kept = {name: each for name, each in base.folders().items() if name not in small}
                 with self._writing(table, rows) as joined:
                     kept |= dict.fromkeys(joined, part)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sportello.jobs import all_jobs
 from sportello.operators import tasks
 from sportello.operators.joins import sharing_values
+from sportello.operators.labels import with_short_labels
 from sportello.operators.owners import with_owner
 from sportello.session import session_with
 from tests.support import assert_matches_definition, assert_same_rows, rows_of
@@ -94,3 +95,26 @@ def test_transactions_meet_their_owners_unsorted_unless_those_are_too_many(sessi
         return plan_tree(with_owner(session.range(1000).toDF("conto_id"), owners))
 
     assert "Sort" not in plan(10) and "SortMergeJoin" in plan(1_000_000)
+
+
+@pytest.mark.parametrize("size", [0, 2_000])
+def test_common_rare_long_and_missing_labels_survive_a_shuffle(session, size):
+    rows = session.range(size).selectExpr(
+        "id",
+        "element_at(array('A', 'a', ' A', '', NULL), int(id % 5) + 1) AS common",
+        "CASE id % 20 WHEN 0 THEN string(id) WHEN 1 THEN repeat('x', 500) ELSE 'B' END AS mixed",
+        "string(NULL) AS missing",
+    )
+
+    def shuffle(short: DataFrame) -> DataFrame:
+        assert short.columns == ["id", "_labels", "_rare"]
+        assert short.where(F.isnotnull("_rare")).count() <= size / 10
+        return short.repartition("id")
+
+    assert_same_rows(rows_of(with_short_labels(rows, rows.columns[1:], shuffle)), rows_of(rows))
+
+
+def test_builds_shuffle_labels_as_numbers_and_compaction_shuffles_nothing(plans_of):
+    *enrichments, compaction, _ = plans_of("warehouse_storage_reclaim")
+    assert "Exchange" not in compaction
+    assert len(enrichments) == 5 and all("_labels#" in plan for plan in enrichments)
