@@ -11,6 +11,7 @@ from sportello.functions import predicates as P
 from sportello.functions.aggregates import inflows, named, net_flow, outflows, ratio, summed_again
 from sportello.functions.dates import month_of
 from sportello.functions.rules import digital_share
+from sportello.operators.frames import stack
 from sportello.operators.joins import fits_broadcast, lookup
 from sportello.operators.labels import TRANSACTION_LABELS, with_short_labels
 from sportello.operators.owners import by_customer, owned, with_customer
@@ -78,13 +79,32 @@ def customer_month_sums(transactions: DataFrame, accounts: DataFrame) -> DataFra
 
 
 def monthly_flows_from_sums(
-    sums: DataFrame, customers: DataFrame, loaded_at: datetime, grain: Grain = "month_number"
+    sums: DataFrame,
+    customers: DataFrame,
+    loaded_at: datetime,
+    grain: Grain = "month_number",
+    settled: DataFrame | None = None,
 ) -> DataFrame:
-    """The same mart from any number of `customer_month_sums`, without reading a transaction."""
+    """The same mart from any number of `customer_month_sums`, without reading a transaction.
+
+    `settled` are further sums, of known customers, that hold their ``segmento`` already.
+    """
+    labelled = lookup(sums, customers.select("cliente_id", "segmento"), ["cliente_id"], narrow=True)
+    if settled is not None:
+        labelled = labelled.unionByName(settled)
+    totals = _per_segment(labelled, _month("mese", grain), summed_again(sums, _flow_sums()))
+    return _as_mart(totals, loaded_at)
+
+
+def _per_segment(rows: DataFrame, month: Column, sums: list[Column]) -> DataFrame:
+    """The `sums` and active customers per month and segment.
+
+    In one aggregation with the distinct count, all sums would be shuffled once for each customer.
+    """
+    groups = rows.groupBy(month, "segmento")
     active = F.count_distinct("cliente_id").alias("num_clienti_attivi")
-    labelled = lookup(sums, customers.select("cliente_id", "segmento"), ["cliente_id"])
-    groups = labelled.groupBy(_month("mese", grain), "segmento")
-    return _as_mart(groups.agg(*summed_again(sums, _flow_sums()), active), loaded_at)
+    halves = stack([groups.agg(*sums), groups.agg(active)])
+    return halves.groupBy("mese", "segmento").agg(*summed_again(halves, halves.columns[2:]))
 
 
 def _month(day: str, grain: Grain) -> Column:

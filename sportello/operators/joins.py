@@ -60,14 +60,20 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = SALTS_PER_PARTITION * partitions
+    facts, copies, join_keys = salt_hot_keys(facts, dimension, keys, partitions)
+    if narrow and tasks_for(dimension) <= partitions:
+        copies = copies.hint("shuffle_hash")
+    return facts.join(copies, join_keys, how).drop("_salt")
 
-    def held(rows: DataFrame) -> DataFrame:
-        return rows.hint("shuffle_hash") if narrow and tasks_for(rows) <= partitions else rows
 
+def salt_hot_keys(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], tasks: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join over so many `tasks` and its keys, with ``_salt`` if a key is hot."""
+    slots = SALTS_PER_PARTITION * tasks
     hot = {} if fits_broadcast(facts) else hot_key_shares(facts, keys, min_share=1 / slots)
     if not hot:
-        return facts.join(held(dimension), list(keys), how)
+        return facts, dimension, list(keys)
 
     log.info("salting %d hot values of %s", len(hot), ", ".join(keys))
     hashed = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
@@ -79,7 +85,7 @@ def lookup(
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(mixed, F.lit(salts))).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("long")
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(held(copies), [*keys, "_salt"], how).drop("_salt")
+    return salted, copies, [*keys, "_salt"]
 
 
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

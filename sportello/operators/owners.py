@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sportello.functions.aggregates import named, summed_again
 from sportello.functions.dates import month_of
-from sportello.operators.joins import fits_broadcast, lookup, sharing_keys
+from sportello.operators.joins import fits_broadcast, lookup, salt_hot_keys, sharing_keys
+from sportello.operators.labels import TRANSACTION_LABELS, with_short_labels
+from sportello.operators.tasks import is_large, spread, tasks_for
 
 
 def owned(accounts: DataFrame) -> DataFrame:
@@ -54,16 +56,24 @@ def by_customer(
     `sums` are aggregates that add up over a customer's accounts, such as counts and totals;
     `maxima` are those of which the greatest holds. When the accounts are too many to broadcast,
     each account is aggregated before the join, which leaves the busiest one no more rows than
-    `by` has values.
+    `by` has values. A large input has nearly as many such groups in a split as rows, so its rows
+    are first dealt out by account, those of a busy one to several tasks.
     """
     maxima = maxima or {}
     owners = _owners(accounts)
-    if fits_broadcast(owners):
+    has_many_groups = bool(by) and is_large(transactions)
+    if fits_broadcast(owners) and not has_many_groups:
         joined = transactions.join(F.broadcast(owners), "conto_id")
         return joined.groupBy("cliente_id", *by).agg(*named(sums), *named(maxima))
-    per_account = transactions.groupBy("conto_id", *by).agg(*named(sums), *named(maxima))
+    keys = ["conto_id"]
+    if has_many_groups:
+        salted, owners, keys = salt_hot_keys(transactions, owners, keys, tasks_for(transactions))
+        labels = [name for name in TRANSACTION_LABELS if name in salted.columns]
+        transactions = with_short_labels(salted, labels, lambda rows: spread(rows, *keys))
+    per_account = transactions.groupBy(*keys, *by).agg(*named(sums), *named(maxima))
+    joined = per_account.join(owners, keys)
     return (
-        per_account.join(owners, "conto_id")
+        (spread(joined, "cliente_id") if has_many_groups else joined)
         .groupBy("cliente_id", *by)
         .agg(*summed_again(per_account, sums), *(F.max(name).alias(name) for name in maxima))
     )

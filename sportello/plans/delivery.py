@@ -38,6 +38,8 @@ from sportello.sources.warehouse import Notes, StaleTableError, Warehouse
 
 RECEIVED_CHANGES = "clienti_variazioni_ricevute"
 CUSTOMER_MONTHS = "stg_movimenti_cliente_mese"
+# The column of that table with the owner's segment in the extract; null if it must be looked up.
+AT_EXTRACT = "profilo_estratto"
 
 
 def take_delivery(
@@ -81,7 +83,8 @@ def _start_from_extract(raw: RawLayer, warehouse: Warehouse, as_of: date) -> Non
     if not warehouse.exists(CUSTOMER_MONTHS):
         warehouse.replace(CURRENT_CUSTOMERS, raw.customers, notes=start)
         sums = flows.customer_month_sums(raw.transactions, raw.accounts)
-        warehouse.replace(CUSTOMER_MONTHS, sums, notes=start)
+        profiles = raw.customers.select("cliente_id", F.struct("segmento").alias(AT_EXTRACT))
+        warehouse.replace(CUSTOMER_MONTHS, sums.join(profiles, "cliente_id", "left"), notes=start)
     read = [warehouse.notes(table).get("read") for table in (*TABLES, CUSTOMER_MONTHS)]
     built_for = Settings.of(warehouse.notes(CUSTOMER_MART)).as_of
     if built_for != as_of or not all(each and each.items() <= extract.items() for each in read):
@@ -141,13 +144,25 @@ def _post_enriched(backlog: _Backlog) -> None:
 
 def _post_customer_months(backlog: _Backlog) -> None:
     sums = flows.customer_month_sums(backlog.lines, backlog.raw.accounts)
-    backlog.warehouse.append(CUSTOMER_MONTHS, sums, notes=backlog.notes)
+    backlog.warehouse.append(CUSTOMER_MONTHS, _with_profile_column(sums), notes=backlog.notes)
+
+
+def _with_profile_column(sums: DataFrame) -> DataFrame:
+    unknown = F.lit(None).cast("struct<segmento: string>")
+    return sums if AT_EXTRACT in sums.columns else sums.withColumn(AT_EXTRACT, unknown)
 
 
 def _post_flows(backlog: _Backlog) -> None:
+    """Only delivered sums and those of changed customers are joined with the register."""
     sums, register = map(backlog.warehouse.read, (CUSTOMER_MONTHS, CURRENT_CUSTOMERS))
+    changed = measured(backlog.warehouse.read(RECEIVED_CHANGES).select("cliente_id").distinct())
+    sums = _with_profile_column(sums)
+    labelled = sums.where(F.isnotnull(AT_EXTRACT))
+    settled = lookup(labelled, changed, ["cliente_id"], "left_anti", narrow=True)
+    settled = settled.select("*", f"{AT_EXTRACT}.segmento").drop(AT_EXTRACT)
+    others = stack([held_by(labelled, changed), sums.where(F.isnull(AT_EXTRACT))]).drop(AT_EXTRACT)
     now, grain = datetime.now(timezone.utc), Settings.of(backlog.notes).grain
-    mart = flows.monthly_flows_from_sums(sums, register, now, grain)
+    mart = flows.monthly_flows_from_sums(others, register, now, grain, settled)
     backlog.warehouse.replace(FLOW_MART, mart, notes=backlog.notes)
 
 

@@ -118,3 +118,10 @@ def test_builds_shuffle_labels_as_numbers_and_compaction_shuffles_nothing(plans_
     *enrichments, compaction, _ = plans_of("warehouse_storage_reclaim")
     assert "Exchange" not in compaction
     assert len(enrichments) == 5 and all("_labels#" in plan for plan in enrichments)
+
+
+def test_deliveries_leave_the_months_of_unchanged_customers_with_their_segment(plans_of):
+    plans = plans_of("warehouse_delivery_load")
+    months, *_ = [plan for plan in plans if "AS profilo_estratto#" in plan]
+    assert is_sized_by_input(months, "HashAggregate")
+    assert sum("pct_digitale" in plan and "profilo_estratto#" in plan for plan in plans) == 3
