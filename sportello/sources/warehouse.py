@@ -36,6 +36,8 @@ Notes = Mapping[str, Any]
 
 # The partition of the folders that `Warehouse.merge` writes.
 MERGED = -1
+# Every rebuild and erasure writes whole tables again, so they are stored tightly.
+COMPRESSION = "zstd"
 # A filter on a sorted file reads whole pages, here of so many rows.
 SORTED_PAGE_ROWS = 1000
 # Compaction makes files of this size, out of those with less than this share of it.
@@ -283,6 +285,7 @@ class Warehouse:
         """Write rows to new folders, for the caller to commit before leaving the block."""
         write = uuid4().hex
         path = f"{self.root}/{table}/{write}"
+        options.setdefault("compression", COMPRESSION)
         try:
             if layout is None:
                 rows.write.options(**options).parquet(path)

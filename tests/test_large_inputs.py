@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -125,3 +126,10 @@ def test_deliveries_leave_the_months_of_unchanged_customers_with_their_segment(p
     months, *_ = [plan for plan in plans if "AS profilo_estratto#" in plan]
     assert is_sized_by_input(months, "HashAggregate")
     assert sum("pct_digitale" in plan and "profilo_estratto#" in plan for plan in plans) == 3
+
+
+def test_an_erasure_stores_its_copies_and_tables_tightly(session, awkward, tmp_path):
+    counts = all_jobs()["customer_erasure"](session, awkward, str(tmp_path))
+    assert_matches_definition(counts, "customer_erasure", awkward)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
