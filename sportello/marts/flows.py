@@ -67,9 +67,8 @@ def monthly_segment_flows(
     By default ``mese`` is the month's number, which merges the years into a seasonal profile;
     with the grain ``year_month`` it is the first day of each calendar month.
     """
-    active = F.count_distinct("cliente_id").alias("num_clienti_attivi")
-    groups = enriched.groupBy(_month("data_operazione", grain), "segmento")
-    return _as_mart(groups.agg(*named(_flow_sums()), active), loaded_at)
+    totals = _per_segment(enriched, _month("data_operazione", grain), named(_flow_sums()))
+    return _as_mart(totals, loaded_at)
 
 
 def customer_month_sums(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -133,3 +133,10 @@ def test_an_erasure_stores_its_copies_and_tables_tightly(session, awkward, tmp_p
     assert_matches_definition(counts, "customer_erasure", awkward)
     files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_flow_mart_shuffles_no_sums_per_customer(plans_of):
+    _, mart, _ = plans_of("monthly_segment_flows_rebuild")
+    aggregates = [line.partition("functions=") for line in mart.splitlines() if "keys=" in line]
+    per_customer = [functions for keys, _, functions in aggregates if "cliente_id" in keys]
+    assert per_customer and all(functions.startswith("[]") for functions in per_customer)
