@@ -12,6 +12,7 @@ from sportello.functions.aggregates import inflows, money, outflows, ratio, tota
 from sportello.functions.dates import trailing_months
 from sportello.operators.joins import lookup, measured
 from sportello.operators.owners import by_customer, owned, with_owner
+from sportello.operators.tasks import spread
 from sportello.operators.timeline import DayRange, with_range_sums
 from sportello.sources.raw import RawLayer
 
@@ -27,10 +28,10 @@ def recurring_payments(
     day = F.col("data_operazione")
     previous = F.lag(day).over(Window.partitionBy(*series).orderBy(day))
     payments, monthly_gaps = F.col("num_pagamenti"), F.col("num_intervalli_mensili")
+    debits = transactions.where(P.is_spend() & F.isnotnull("conto_id") & (day <= as_of))
+    dates = spread(debits.select(*series, day), *series, "data_operazione").distinct()
     return (
-        transactions.where(P.is_spend() & F.isnotnull("conto_id") & (day <= as_of))
-        .select(*series, day)
-        .distinct()
+        spread(dates, *series)
         .withColumn("gap", F.datediff(day, previous))
         .groupBy(*series)
         .agg(

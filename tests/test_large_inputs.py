@@ -140,3 +140,8 @@ def test_the_flow_mart_shuffles_no_sums_per_customer(plans_of):
     aggregates = [line.partition("functions=") for line in mart.splitlines() if "keys=" in line]
     per_customer = [functions for keys, _, functions in aggregates if "cliente_id" in keys]
     assert per_customer and all(functions.startswith("[]") for functions in per_customer)
+
+
+def test_payment_series_are_built_in_tasks_sized_by_the_input(plans_of):
+    (plan,) = plans_of("recurring_payments")
+    assert is_sized_by_input(plan, "HashAggregate") and is_sized_by_input(plan, "Window ")
