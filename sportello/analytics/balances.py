@@ -11,6 +11,7 @@ from sportello.functions.aggregates import money, or_zero, ratio, total
 from sportello.functions.dates import days_between, month_of
 from sportello.functions.predicates import is_completed
 from sportello.operators.frames import stack
+from sportello.operators.tasks import small_groups, spread
 from sportello.sources.raw import RawLayer
 
 
@@ -24,20 +25,22 @@ def balance_spells(
     """
     first_day, day_after = min(cuts), last_day + timedelta(days=1)
     day = F.col("data_operazione")
+    later = transactions.where(is_completed() & (day > first_day) & (day <= as_of))
     daily_net = (
-        transactions.where(is_completed() & (day > first_day) & (day <= as_of))
-        .groupBy("conto_id", F.least(day, F.lit(day_after)).alias("day"))
+        small_groups(later, "conto_id", "data_operazione")
         .agg(total("importo").alias("net"))
+        .select("conto_id", F.least(day, F.lit(day_after)).alias("day"), "net")
     )
     known = accounts.where(F.isnotnull("saldo"))
     cut_days = known.select("conto_id", F.explode(F.lit(list(cuts))).alias("day"))
+    inputs = [transactions, *[accounts] * len(cuts)]
 
     # Latest day first. A cut precedes the transactions of its day, which then get an empty spell.
     backwards = Window.partitionBy("conto_id").orderBy(F.desc("day"), F.asc_nulls_first("net"))
     later_net = F.sum("net").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     next_day = F.coalesce(F.lag("day").over(backwards), F.lit(day_after))
     return (
-        stack([daily_net, cut_days])
+        spread(stack([daily_net, cut_days]), "conto_id", sized_by=inputs)
         .withColumns({"later_net": later_net, "days": days_between(next_day, "day")})
         .where(F.col("days") > 0)
         .join(known, "conto_id")

@@ -145,3 +145,9 @@ def test_the_flow_mart_shuffles_no_sums_per_customer(plans_of):
 def test_payment_series_are_built_in_tasks_sized_by_the_input(plans_of):
     (plan,) = plans_of("recurring_payments")
     assert is_sized_by_input(plan, "HashAggregate") and is_sized_by_input(plan, "Window ")
+
+
+@pytest.mark.parametrize("name", ["account_monthly_balances", "overdraft_episodes"])
+def test_balances_are_worked_back_in_tasks_sized_by_the_input(plans_of, name):
+    (plan,) = plans_of(name)
+    assert is_sized_by_input(plan, "HashAggregate") and is_sized_by_input(plan, "Window ")
