@@ -9,12 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sportello.functions.aggregates import inflows, net_flow, outflows, summed_again
+from sportello.functions.aggregates import inflows, named, net_flow, outflows, summed_again
 from sportello.functions.predicates import is_digital
 from sportello.operators.frames import stack
 from sportello.operators.joins import sharing_keys, sharing_values
-from sportello.operators.owners import by_customer
-from sportello.sources.scratch import materialize
+from sportello.operators.owners import owners_of, with_customer
+from sportello.operators.tasks import small_groups
 
 
 def ledger_entries(
@@ -30,20 +30,21 @@ def ledger_entries(
         "tot_entrate": inflows(),
         "tot_uscite": outflows(),
         "flusso_netto": net_flow(),
-        "num_digitali": F.count_if(is_digital()),
+        "num_digitali": F.count_if("is_digital"),
     }
-    sums = {"num_movimenti": F.count("*"), **flows}
-    entries = by_customer(completed, accounts, sums, by=[period]).join(customers, "cliente_id")
-    is_first = F.lit(True)
+    new = completed.select("conto_id", "importo", period, is_digital().alias("is_digital"))
+    rows = with_customer(new, accounts, customers, "segmento").withColumn("is_new", F.lit(True))
     if ledger is not None:
-        entries = materialize(entries.select(*keys, *sums))
-        firsts = sharing_values(ledger.where(F.col("num_clienti_attivi") == 1), entries, period)
-        firsts = sharing_keys(firsts, entries, ["cliente_id"])
-        counted = firsts.select(F.struct(*keys).alias("counted"))
-        same_group = [F.col(key).eqNullSafe(F.col(f"counted.{key}")) for key in keys]
-        entries, is_first = entries.join(counted, same_group, "left"), F.isnull("counted")
-    active = is_first.cast("long").alias("num_clienti_attivi")
-    return entries.select(*keys, "num_movimenti", active, *flows)
+        firsts = sharing_values(ledger.where(F.col("num_clienti_attivi") == 1), new, period)
+        firsts = sharing_keys(firsts, owners_of(new, accounts), ["cliente_id"])
+        # Earlier first entries join the groups as marks, which spares the entries a join.
+        rows = stack([rows, firsts.select(*keys, F.lit(False).alias("is_new"))])
+    entries = small_groups(rows, *keys).agg(
+        F.count_if("is_new").alias("num_movimenti"),
+        F.bool_and("is_new").cast("long").alias("num_clienti_attivi"),
+        *named(flows),
+    )
+    return entries.where(F.col("num_movimenti") > 0)
 
 
 def add_up(parts: Iterable[DataFrame], period: str) -> DataFrame:

@@ -151,3 +151,10 @@ def test_payment_series_are_built_in_tasks_sized_by_the_input(plans_of):
 def test_balances_are_worked_back_in_tasks_sized_by_the_input(plans_of, name):
     (plan,) = plans_of(name)
     assert is_sized_by_input(plan, "HashAggregate") and is_sized_by_input(plan, "Window ")
+
+
+def test_a_batch_writes_its_ledger_entries_once_and_joins_them_with_nothing(plans_of):
+    plans = plans_of("stream_daily_segment_flows")
+    entries = [plan for plan in plans if "Join" in plan and "cliente_id#" in plan]
+    assert len(entries) > 1 and not any("LeftOuter" in plan for plan in entries)
+    assert all(is_sized_by_input(plan, "HashAggregate(keys=[giorno#") for plan in entries)
