@@ -1,11 +1,14 @@
 """The latest version of each transaction, as settlements, reversals and corrections arrive."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sportello.operators.joins import hot_key_shares
 from sportello.operators.ordered import top_per_group
+from sportello.operators.tasks import is_large, spread, tasks_for
 from sportello.sources.arrivals import Arrivals
 from sportello.sources.layouts import by_month
 from sportello.sources.raw import RawLayer
@@ -27,9 +30,16 @@ TIE_BREAKERS = (
 
 
 def latest_versions(transactions: DataFrame) -> DataFrame:
-    """The last recorded row of each id. The order is total, so batches can come in any order."""
-    order = [F.desc("registrato_il"), *map(F.asc_nulls_last, TIE_BREAKERS)]
-    return top_per_group(transactions, ["movimento_id"], order)
+    """The last recorded row of each id. The order is total, so batches can come in any order.
+
+    Most ids have one row, so only those that would fill a task are reduced before the shuffle.
+    """
+    key, order = ["movimento_id"], [F.desc("registrato_il"), *map(F.asc_nulls_last, TIE_BREAKERS)]
+    rows = transactions
+    if is_large(rows) and (hot := hot_key_shares(rows, key, min_share=1 / tasks_for(rows))):
+        is_hot = F.xxhash64(*key).isin(*hot)
+        rows = rows.where(~is_hot).unionByName(top_per_group(rows.where(is_hot), key, order))
+    return top_per_group(spread(rows, *key, sized_by=[transactions], in_ranges=True), key, order)
 
 
 def merge_transactions(warehouse: Warehouse, batch: DataFrame, notes: Notes | None = None) -> None:
@@ -40,6 +50,8 @@ def merge_transactions(warehouse: Warehouse, batch: DataFrame, notes: Notes | No
     """
     layout = by_month("registrato_il")
     if not warehouse.exists(CURRENT_TRANSACTIONS):
+        # A large batch comes back in ranges of ids, which are written without a second shuffle.
+        layout = replace(layout, rebalance=not is_large(batch))
         warehouse.replace(CURRENT_TRANSACTIONS, latest_versions(batch), layout, notes)
         return
     incoming = materialize(latest_versions(batch))

@@ -32,14 +32,17 @@ def is_large(*frames: DataFrame) -> bool:
     return tasks_for(*frames) > min(spark.sparkContext.defaultParallelism, partitions)
 
 
-def spread(frame: DataFrame, *keys: str, sized_by: Sequence[DataFrame] = ()) -> DataFrame:
+def spread(
+    frame: DataFrame, *keys: str, sized_by: Sequence[DataFrame] = (), in_ranges: bool = False
+) -> DataFrame:
     """`frame` dealt out by `keys`, for the windows, groups and joins on them that follow.
 
     All rows of a key meet in one task, so no key may be hot. A small input is left as it is.
     The input is that of `frame` itself, or else of the frames that it is `sized_by`.
     """
     inputs = sized_by or [frame]
-    return frame.repartition(tasks_for(*inputs), *keys) if is_large(*inputs) else frame
+    deal = frame.repartitionByRange if in_ranges else frame.repartition
+    return deal(tasks_for(*inputs), *keys) if is_large(*inputs) else frame
 
 
 def small_groups(frame: DataFrame, *keys: str) -> GroupedData:

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from sportello.ingest.upsert import latest_versions
 from sportello.jobs import all_jobs
 from sportello.operators import tasks
 from sportello.operators.joins import sharing_values
 from sportello.operators.labels import with_short_labels
 from sportello.operators.owners import with_owner
 from sportello.session import session_with
-from tests.support import assert_matches_definition, assert_same_rows, rows_of
+from sportello.sources.raw import RawLayer
+from tests.support import assert_matches_definition, assert_same_rows, rows_of, write_bank
 
 TASKS = 3
 
@@ -158,3 +160,19 @@ def test_a_batch_writes_its_ledger_entries_once_and_joins_them_with_nothing(plan
     entries = [plan for plan in plans if "Join" in plan and "cliente_id#" in plan]
     assert len(entries) > 1 and not any("LeftOuter" in plan for plan in entries)
     assert all(is_sized_by_input(plan, "HashAggregate(keys=[giorno#") for plan in entries)
+
+
+def test_the_first_batch_of_an_upsert_is_shuffled_once_and_unsorted(plans_of):
+    first, *_ = plans_of("transaction_upsert")
+    assert first.count("Exchange ") == 1 and "Sort " not in first.partition("Exchange ")[2]
+
+
+def test_the_versions_of_a_hot_id_are_reduced_before_the_shuffle(session, tmp_path):
+    rows = [
+        dict(movimento_id=max(number, 1_900), registrato_il="2024-01-01", importo=number)
+        for number in range(2_000)
+    ]
+    latest = latest_versions(RawLayer(session, write_bank(tmp_path, movimenti=rows)).transactions)
+    assert "Partial" in plan_tree(latest).rpartition("Exchange ")[2]
+    expected = [(1_900, 0), *((number, number) for number in range(1_901, 2_000))]
+    assert_same_rows(rows_of(latest.select("movimento_id", "importo")), expected)
