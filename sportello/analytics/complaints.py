@@ -12,6 +12,7 @@ from sportello.functions.dates import days_between
 from sportello.operators.frames import stack
 from sportello.operators.joins import lookup
 from sportello.operators.owners import with_customer
+from sportello.operators.tasks import small_groups
 from sportello.operators.timeline import DayRange, with_range_sums
 from sportello.sources.raw import RawLayer
 
@@ -52,10 +53,11 @@ def complaint_activity_impact(
         F.count("*").alias("num_reclami"), (F.count_if(P.is_accepted()) > 0).alias("accolto")
     )
     completed = transactions.where(P.is_completed() & P.is_dated())
+    of_complainants = with_customer(completed, accounts, filed.select("cliente_id").distinct())
     active_days = (
-        with_customer(completed, accounts, filed.select("cliente_id").distinct())
-        .groupBy("cliente_id", F.col("data_operazione").alias("data_reclamo"))
+        small_groups(of_complainants, "cliente_id", "data_operazione")
         .agg(F.count("*").alias("rows"), total("importo").alias("net"))
+        .withColumnRenamed("data_operazione", "data_reclamo")
     )
     timeline = with_range_sums(
         stack([complaint_days, active_days]),

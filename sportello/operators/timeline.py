@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportello.functions.aggregates import or_zero
+from sportello.operators.tasks import spread
 
 
 class DayRange(NamedTuple):
@@ -32,4 +33,5 @@ def with_range_sums(days: DataFrame, key: str, day: str, **ranges: DayRange) ->
         name: (through(column, last) - through(column, first - 1)).cast(types[column])
         for name, (column, first, last) in ranges.items()
     }
-    return days.withColumn("_day_number", F.unix_date(day)).withColumns(sums).drop("_day_number")
+    numbered = spread(days, key).withColumn("_day_number", F.unix_date(day))
+    return numbered.withColumns(sums).drop("_day_number")

@@ -176,3 +176,8 @@ def test_the_versions_of_a_hot_id_are_reduced_before_the_shuffle(session, tmp_pa
     assert "Partial" in plan_tree(latest).rpartition("Exchange ")[2]
     expected = [(1_900, 0), *((number, number) for number in range(1_901, 2_000))]
     assert_same_rows(rows_of(latest.select("movimento_id", "importo")), expected)
+
+
+def test_days_around_complaints_are_summed_in_tasks_sized_by_the_input(plans_of):
+    (plan,) = plans_of("complaint_activity_impact")
+    assert is_sized_by_input(plan, "partial_sum(importo") and is_sized_by_input(plan, "Window ")
