@@ -17,6 +17,7 @@ from sportello.functions.dates import day_of, days_between, each_month, month_of
 from sportello.ingest.change_log import last_changes
 from sportello.operators.frames import stack
 from sportello.operators.owners import by_segment_and_month, with_owner
+from sportello.operators.tasks import small_groups, spread
 from sportello.sources.raw import RawLayer
 from sportello.sources.scratch import materialize
 
@@ -65,10 +66,11 @@ def flows_by_historic_segment(
     This is an as-of join without pairs: transactions and logged changes are each reduced to one
     row per customer and day, and the last logged segment is carried along that timeline.
     """
+    completed = with_owner(transactions.where(P.is_completed() & P.is_dated()), accounts)
     days = (
-        with_owner(transactions.where(P.is_completed() & P.is_dated()), accounts)
-        .groupBy("cliente_id", F.col("data_operazione").alias("day"))
+        small_groups(completed, "cliente_id", "data_operazione")
         .agg(F.count("*").alias("rows"), total("importo").alias("net"))
+        .withColumnRenamed("data_operazione", "day")
     )
     updates = changes.where(~P.is_deletion()).withColumn("day", day_of("variato_il"))
     # A struct tells a change to a null segment from no change at all.
@@ -78,7 +80,7 @@ def flows_by_historic_segment(
     timeline = Window.partitionBy("cliente_id").orderBy("day")
     historic = F.when(F.isnull("logged"), F.col("today")).otherwise(F.col("logged.segmento"))
     customer_months = (
-        stack([days, logged])
+        spread(stack([days, logged]), "cliente_id")
         .withColumn("logged", F.last("logged", ignorenulls=True).over(timeline))
         .where(F.isnotnull("rows"))
         .join(customers.select("cliente_id", F.col("segmento").alias("today")), "cliente_id")

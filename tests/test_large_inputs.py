@@ -181,3 +181,9 @@ def test_the_versions_of_a_hot_id_are_reduced_before_the_shuffle(session, tmp_pa
 def test_days_around_complaints_are_summed_in_tasks_sized_by_the_input(plans_of):
     (plan,) = plans_of("complaint_activity_impact")
     assert is_sized_by_input(plan, "partial_sum(importo") and is_sized_by_input(plan, "Window ")
+
+
+def test_historic_segments_are_carried_along_in_tasks_sized_by_the_input(plans_of):
+    (plan,) = plans_of("flows_by_historic_segment")
+    assert is_sized_by_input(plan, "partial_sum(importo")
+    assert is_sized_by_input(plan, "Window [last(logged")
