@@ -32,6 +32,7 @@ def segment_flow_time_series(
         customers,
         sums={"num_movimenti": F.count("*"), "tot_entrate": inflows(), "tot_uscite": outflows()},
         distinct={"num_clienti_attivi": F.count_distinct("cliente_id")},
+        exact=True,
     )
     observed = materialize(monthly)
     measures = ("num_movimenti", "num_clienti_attivi", "tot_entrate", "tot_uscite")

@@ -85,24 +85,18 @@ def by_segment_and_month(
     customers: DataFrame,
     sums: Mapping[str, Column],
     distinct: Mapping[str, Column] | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Aggregate the transactions of known customers per ``segmento`` and calendar month ``mese``.
 
     `sums` are as in `by_customer`; `distinct` are aggregates of ``cliente_id`` that ignore repeats.
+    If they are `exact`, they remember every customer, so the customers' months are dealt out first.
     """
-    distinct = distinct or {}
-    owners = _owners(accounts)
     dated = transactions.withColumn("mese", month_of("data_operazione"))
-    if fits_broadcast(owners):
-        joined = with_customer(dated, accounts, customers, "segmento")
-        return joined.groupBy("segmento", "mese").agg(*named(sums), *named(distinct))
-    per_account = dated.groupBy("conto_id", "mese").agg(*named(sums))
-    segments = lookup(owners, customers.select("cliente_id", "segmento"), ["cliente_id"])
-    return (
-        per_account.join(segments, "conto_id")
-        .groupBy("segmento", "mese")
-        .agg(*summed_again(per_account, sums), *named(distinct))
-    )
+    joined = with_customer(dated, accounts, customers, "segmento")
+    if exact:
+        joined = spread(joined, "cliente_id", "mese")
+    return joined.groupBy("segmento", "mese").agg(*named(sums), *named(distinct or {}))
 
 
 def _owners(accounts: DataFrame) -> DataFrame:

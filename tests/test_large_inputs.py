@@ -187,3 +187,8 @@ def test_historic_segments_are_carried_along_in_tasks_sized_by_the_input(plans_o
     (plan,) = plans_of("flows_by_historic_segment")
     assert is_sized_by_input(plan, "partial_sum(importo")
     assert is_sized_by_input(plan, "Window [last(logged")
+
+
+def test_active_customers_are_counted_in_tasks_sized_by_the_input(plans_of):
+    monthly, _ = plans_of("segment_flow_time_series")
+    assert is_sized_by_input(monthly, "partial_sum(")
