@@ -11,6 +11,12 @@ from sportello.llm.shards import create_file, new_folder, open_file
 from tests.llm.corpus import least_reachable
 
 
+@pytest.fixture(scope="module", autouse=True)
+def loaded_arrow() -> None:
+    """Arrow imports pandas for its first array, which would count against an example's deadline."""
+    pa.array([], pa.int64())
+
+
 @given(st.lists(st.integers(0, 6)), st.integers(1, 5))
 def test_groups_are_never_divided(keys, batch_rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
