@@ -28,6 +28,7 @@ from sportello.functions.dates import trailing_months, year_boundaries
 from sportello.operators.joins import lookup
 from sportello.operators.ordered import top_per_group
 from sportello.operators.owners import by_customer
+from sportello.operators.samples import Sample
 from sportello.sources.raw import RawLayer
 
 CUSTOMER_MART = "dm_cliente_360"
@@ -78,11 +79,12 @@ def customer_activity(
     as_of: date,
     months: int = 12,
     completed_only: bool = False,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """`customer_transaction_kpis` and, as ``top``, `customer_top_spend_category` from one scan."""
     sums, spend = _activity_sums(), {"spend": total(F.when(P.is_spend(), F.col("importo")))}
     recent = _recent(transactions, as_of, months, completed_only)
-    categories = by_customer(recent, accounts, sums | spend, _last_day(), by=["categoria"])
+    categories = by_customer(recent, accounts, sums | spend, _last_day(), ["categoria"], sample)
     customers = categories.groupBy("cliente_id").agg(
         *summed_again(categories, sums),
         F.max("data_ultimo_movimento").alias("data_ultimo_movimento"),

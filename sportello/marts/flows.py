@@ -15,6 +15,7 @@ from sportello.operators.frames import stack
 from sportello.operators.joins import fits_broadcast, lookup
 from sportello.operators.labels import TRANSACTION_LABELS, with_short_labels
 from sportello.operators.owners import by_customer, owned, with_customer
+from sportello.operators.samples import Sample
 from sportello.operators.tasks import is_large
 from sportello.sources.raw import RawLayer
 
@@ -26,25 +27,29 @@ TYPE_COUNTS = {
     "num_prelievi": codes.WITHDRAWAL,
 }
 CHANNEL_COUNTS = {f"num_ops_{channel.lower()}": channel for channel in codes.CHANNELS}
+# The columns of the register that an enriched transaction carries.
+PROFILE = ("segmento", "regione", "pacchetto_id")
 
 Grain = Literal["month_number", "year_month"]
 
 
 def enriched_transactions(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Completed transactions of known customers, with today's segment, region and package."""
-    profile = ("segmento", "regione", "pacchetto_id")
     completed = transactions.where(P.is_completed())
 
     def enrich(rows: DataFrame) -> DataFrame:
-        return with_customer(rows, accounts, customers, *profile)
+        return with_customer(rows, accounts, customers, *PROFILE, sample=sample)
 
-    register = (accounts.select("conto_id", "cliente_id"), customers.select("cliente_id", *profile))
+    register = (accounts.select("conto_id", "cliente_id"), customers.select("cliente_id", *PROFILE))
     if not is_large(completed) or all(map(fits_broadcast, register)):
         enriched = enrich(completed)
     else:
-        enriched = with_short_labels(completed, TRANSACTION_LABELS, enrich)
+        enriched = with_short_labels(completed, TRANSACTION_LABELS, enrich, sample)
     return enriched.select(
         "movimento_id",
         "data_operazione",
@@ -55,7 +60,7 @@ def enriched_transactions(
         "stato",
         "conto_id",
         "cliente_id",
-        *profile,
+        *PROFILE,
     )
 
 
@@ -71,10 +76,12 @@ def monthly_segment_flows(
     return _as_mart(totals, loaded_at)
 
 
-def customer_month_sums(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_month_sums(
+    transactions: DataFrame, accounts: DataFrame, sample: Sample | None = None
+) -> DataFrame:
     """The mart's sums per owner and calendar month, which no change of the register alters."""
     completed = transactions.where(P.is_completed()).withColumn("mese", month_of("data_operazione"))
-    return by_customer(completed, owned(accounts), _flow_sums(), by=["mese"])
+    return by_customer(completed, owned(accounts), _flow_sums(), by=["mese"], sample=sample)
 
 
 def monthly_flows_from_sums(

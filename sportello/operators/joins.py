@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Sequence
 from math import ceil
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sportello.operators.samples import Sample
 from sportello.operators.tasks import is_large, spread, tasks_for
 from sportello.sources.scratch import materialize, shared_folder
 
@@ -49,29 +51,35 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     narrow: bool = False,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per key: inner, left, left_semi or left_anti.
 
     A small dimension is broadcast. Otherwise both sides are shuffled, the rows of each hot key
     (null included) are spread over as many tasks as its share calls for, and its dimension row is
     copied to all of them. A task holds its part of a `narrow` dimension in a hash table, if that
-    part is small enough, and the facts pass through without being sorted.
+    part is small enough, and the facts pass through without being sorted. Given a `sample` of the
+    facts, they are not read a second time to find the hot keys.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    facts, copies, join_keys = salt_hot_keys(facts, dimension, keys, partitions)
+    facts, copies, join_keys = salt_hot_keys(facts, dimension, keys, partitions, sample)
     if narrow and tasks_for(dimension) <= partitions:
         copies = copies.hint("shuffle_hash")
     return facts.join(copies, join_keys, how).drop("_salt")
 
 
 def salt_hot_keys(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], tasks: int
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    tasks: int,
+    sample: Sample | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join over so many `tasks` and its keys, with ``_salt`` if a key is hot."""
     slots = SALTS_PER_PARTITION * tasks
-    hot = {} if fits_broadcast(facts) else hot_key_shares(facts, keys, min_share=1 / slots)
+    hot = {} if fits_broadcast(facts) else hot_key_shares(facts, keys, 1 / slots, sample)
     if not hot:
         return facts, dimension, list(keys)
 
@@ -93,18 +101,36 @@ def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def sharing_values(stored: DataFrame, others: DataFrame, column: str) -> DataFrame:
+class Extent(NamedTuple):
+    """The values of a column: `listed` if they are few, or else their range."""
+
+    listed: list | None
+    least: Any = None
+    greatest: Any = None
+    has_null: bool = False
+
+
+def extent_of(rows: DataFrame, column: str) -> Extent:
+    values = rows.select(column)
+    if (listed := _few_values(values)) is not None:
+        return Extent(listed, has_null=None in listed)
+    bounds = values.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column)))
+    return Extent(None, *bounds.first())
+
+
+def sharing_values(
+    stored: DataFrame, others: DataFrame, column: str, extent: Extent | None = None
+) -> DataFrame:
     """The `stored` rows whose `column` holds a value, or null, that it holds in `others`.
 
     A few values become a filter and many a range, so files sorted by the column are mostly skipped.
+    To narrow several tables by the same `others`, find their `extent` once and pass it.
     """
     values, column_of = others.select(column), F.col(column)
-    if (listed := _few_values(values)) is not None:
+    listed, least, greatest, has_null = extent or extent_of(others, column)
+    if listed is not None:
         is_listed = column_of.isin([value for value in listed if value is not None])
-        return stored.where(is_listed | column_of.isNull() & F.lit(None in listed))
-    least, greatest, has_null = values.agg(
-        F.min(column), F.max(column), F.bool_or(column_of.isNull())
-    ).first()
+        return stored.where(is_listed | column_of.isNull() & F.lit(has_null))
     filled = values.where(column_of.isNotNull())
     values = spread(filled, column, sized_by=[stored, others]).distinct()
     found = lookup(stored.where(column_of.between(least, greatest)), values, [column], "left_semi")
@@ -122,13 +148,23 @@ def _few_values(values: DataFrame) -> list | None:
     return listed if len(listed) <= MAX_LISTED_VALUES else None
 
 
-def hot_key_shares(facts: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
+def hot_key_shares(
+    facts: DataFrame, keys: Sequence[str], min_share: float, sample: Sample | None = None
+) -> dict[int, float]:
     """By their hash, the commonest keys that hold more than `min_share` of the rows."""
-    sample = facts.select(*keys)
-    if _estimated_bytes(facts) > MAX_COUNTED_BYTES:
-        sample = sample.sample(PROBE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    commonest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
+    if sample:
+        counts = sample.summary(_key_counts, keys)
+    elif _estimated_bytes(facts) > MAX_COUNTED_BYTES:
+        counts = _key_counts(facts.select(*keys).sample(PROBE_FRACTION, seed=0), keys)
+    else:
+        counts = _key_counts(facts, keys)
+    commonest = dict(counts)
     sampled = commonest.pop(None, 0)
     least = max(1, sampled * min_share)
     return {key: rows / sampled for key, rows in commonest.items() if rows > least}
+
+
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The hashes of the commonest keys with their counts, and null with the count of all rows."""
+    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    return counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sportello.operators.joins import MAX_LISTED_VALUES
+from sportello.operators.samples import Sample
 from sportello.operators.tasks import tasks_for
 
 # The commonest texts of each column are found in a sample and numbered from 1, in so many bits.
@@ -19,15 +20,18 @@ TRANSACTION_LABELS = ("tipo_operazione", "categoria", "canale", "stato")
 
 
 def with_short_labels(
-    rows: DataFrame, columns: Sequence[str], step: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    columns: Sequence[str],
+    step: Callable[[DataFrame], DataFrame],
+    sample: Sample | None = None,
 ) -> DataFrame:
     """``step(rows)``, for a step that shuffles up to twelve text `columns` but doesn't read them.
 
-    They are the last columns of the result.
+    They are the last columns of the result. Without a `sample` of the rows, one is drawn here.
     """
     if not columns:
         return step(rows)
-    commonest = _commonest(rows, columns)
+    commonest = sample.summary(_commonest, columns) if sample else _commonest(rows, columns)
     labels = {name: F.lit(commonest[name]).cast("array<string>") for name in columns}
     shifts = {name: place * LABEL_BITS for place, name in enumerate(columns)}
     code, is_rare = F.lit(0), F.lit(False)

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from sportello.functions.aggregates import named, summed_again
 from sportello.functions.dates import month_of
-from sportello.operators.joins import fits_broadcast, lookup, salt_hot_keys, sharing_keys
+from sportello.operators.joins import (
+    PROBE_FRACTION,
+    fits_broadcast,
+    lookup,
+    salt_hot_keys,
+    sharing_keys,
+)
 from sportello.operators.labels import TRANSACTION_LABELS, with_short_labels
+from sportello.operators.samples import Sample
 from sportello.operators.tasks import is_large, spread, tasks_for
 
 
@@ -27,13 +34,24 @@ def owners_of(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return sharing_keys(accounts, transactions, ["conto_id"]).select("cliente_id")
 
 
+def transaction_sample(transactions: DataFrame) -> Sample | None:
+    """A sample for several calls of `with_customer` and `by_customer`; none of a small table."""
+    if not is_large(transactions):
+        return None
+    return Sample(transactions.select("conto_id", *TRANSACTION_LABELS), PROBE_FRACTION)
+
+
 def with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions on known accounts, each with its account's ``cliente_id``."""
     return lookup(transactions, _owners(accounts), ["conto_id"], narrow=True)
 
 
 def with_customer(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, *profile: str
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    *profile: str,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Transactions of known customers, each with ``cliente_id`` and the `profile` columns."""
     owners = _owners(accounts)
@@ -41,7 +59,8 @@ def with_customer(
     if fits_broadcast(owners):
         return lookup(with_owner(transactions, accounts), profiles, ["cliente_id"], narrow=True)
     # Joining the two smaller tables first moves the transactions once instead of twice.
-    return lookup(transactions, lookup(owners, profiles, ["cliente_id"]), ["conto_id"], narrow=True)
+    known = lookup(owners, profiles, ["cliente_id"])
+    return lookup(transactions, known, ["conto_id"], narrow=True, sample=sample)
 
 
 def by_customer(
@@ -50,6 +69,7 @@ def by_customer(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
     by: Sequence[str] = (),
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Aggregate the transactions on `accounts` per ``cliente_id`` and the columns in `by`.
 
@@ -67,9 +87,10 @@ def by_customer(
         return joined.groupBy("cliente_id", *by).agg(*named(sums), *named(maxima))
     keys = ["conto_id"]
     if has_many_groups:
-        salted, owners, keys = salt_hot_keys(transactions, owners, keys, tasks_for(transactions))
+        tasks = tasks_for(transactions)
+        salted, owners, keys = salt_hot_keys(transactions, owners, keys, tasks, sample)
         labels = [name for name in TRANSACTION_LABELS if name in salted.columns]
-        transactions = with_short_labels(salted, labels, lambda rows: spread(rows, *keys))
+        transactions = with_short_labels(salted, labels, lambda rows: spread(rows, *keys), sample)
     per_account = transactions.groupBy(*keys, *by).agg(*named(sums), *named(maxima))
     joined = per_account.join(owners, keys)
     return (

@@ -5,8 +5,10 @@ and takes in what lies beyond them. So a run that stopped anywhere is finished b
 a delivery that comes again changes nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from sportello.ingest.file_load import LOADED, load_files, numbered
 from sportello.marts import flows
 from sportello.operators.frames import dealt, stack
 from sportello.operators.joins import lookup, measured
-from sportello.operators.owners import held_by, owners_of
+from sportello.operators.owners import held_by, owners_of, transaction_sample
+from sportello.operators.samples import Sample
 from sportello.plans.rebuild import (
     CUSTOMER_MART,
     ENRICHED,
@@ -43,14 +46,21 @@ AT_EXTRACT = "profilo_estratto"
 
 
 def take_delivery(
-    raw: RawLayer, warehouse: Warehouse, lines: DataFrame, changes: DataFrame, as_of: date
+    raw: RawLayer,
+    warehouse: Warehouse,
+    lines: DataFrame,
+    changes: DataFrame,
+    as_of: date,
+    sample: Sample | None = None,
 ) -> None:
     """Take in whichever of the file `lines` and register `changes` are new, whatever their dates.
 
     Afterwards all ten tables equal a rebuild from the extract in `raw`, the accepted lines and the
-    changed register. A warehouse without them is built first.
+    changed register. A warehouse without them is built first. Several deliveries can share one
+    `sample` of the extract's transactions.
     """
-    _start_from_extract(raw, warehouse, as_of)
+    sample = sample or transaction_sample(raw.transactions)
+    _start_from_extract(raw, warehouse, as_of, sample)
     load_files(warehouse, lines)
     changes = changes_after(changes, as_of).dropDuplicates(["variazione_id"])
     if warehouse.exists(RECEIVED_CHANGES):
@@ -60,29 +70,41 @@ def take_delivery(
     stored = {table: warehouse.read(table) for table in (LOADED, RECEIVED_CHANGES)}
     last = {table: rows.agg(F.max("consegna")).first()[0] or 0 for table, rows in stored.items()}
 
+    def since(table: str, delivery: int) -> DataFrame:
+        return stored[table].where(F.col("consegna") > delivery)
+
+    @cache
+    def changed_since(delivery: int) -> DataFrame:
+        return materialize(since(RECEIVED_CHANGES, delivery).select("cliente_id").distinct())
+
+    @cache
+    def profiles() -> DataFrame:
+        return materialize(warehouse.read(CURRENT_CUSTOMERS).select("cliente_id", *flows.PROFILE))
+
     def post(table: str) -> None:
         notes = warehouse.notes(table)
         held = notes.get("delivered", dict.fromkeys(last, 0))
         if held == last:
             return warehouse.publish(table)
-        new = {name: rows.where(F.col("consegna") > held[name]) for name, rows in stored.items()}
-        changed = new[RECEIVED_CHANGES].select("cliente_id").distinct()
-        backlog = _Backlog(raw, warehouse, new[LOADED], changed, {**notes, "delivered": last})
-        POSTINGS[table](backlog)
+        new, changed = since(LOADED, held[LOADED]), changed_since(held[RECEIVED_CHANGES])
+        notes = {**notes, "delivered": last}
+        POSTINGS[table](_Backlog(raw, warehouse, new, changed, notes, profiles, sample))
 
     post(CURRENT_CUSTOMERS)
     in_parallel(raw.spark, post, [CUSTOMER_MART, PACKAGE_MART, ENRICHED, CUSTOMER_MONTHS])
     post(FLOW_MART)
 
 
-def _start_from_extract(raw: RawLayer, warehouse: Warehouse, as_of: date) -> None:
+def _start_from_extract(
+    raw: RawLayer, warehouse: Warehouse, as_of: date, sample: Sample | None
+) -> None:
     if not all(map(warehouse.exists, TABLES)):
-        rebuild(raw, warehouse, Settings(as_of))
+        rebuild(raw, warehouse, Settings(as_of), sample=sample)
     extract = {name: Arrivals.now(raw, name).save(warehouse) for name in EXTRACT_TABLES}
     start = {"read": extract}
     if not warehouse.exists(CUSTOMER_MONTHS):
         warehouse.replace(CURRENT_CUSTOMERS, raw.customers, notes=start)
-        sums = flows.customer_month_sums(raw.transactions, raw.accounts)
+        sums = flows.customer_month_sums(raw.transactions, raw.accounts, sample)
         profiles = raw.customers.select("cliente_id", F.struct("segmento").alias(AT_EXTRACT))
         warehouse.replace(CUSTOMER_MONTHS, sums.join(profiles, "cliente_id", "left"), notes=start)
     read = [warehouse.notes(table).get("read") for table in (*TABLES, CUSTOMER_MONTHS)]
@@ -94,13 +116,18 @@ def _start_from_extract(raw: RawLayer, warehouse: Warehouse, as_of: date) -> Non
 
 @dataclass(frozen=True)
 class _Backlog:
-    """The accepted `lines` and `changed` customers that one table lacks, and its next `notes`."""
+    """The accepted `lines` and `changed` customers that one table lacks, and its next `notes`.
+
+    The register's `profiles` are read once per delivery, so ask for them only after it is posted.
+    """
 
     raw: RawLayer
     warehouse: Warehouse
     lines: DataFrame
     changed: DataFrame
     notes: Notes
+    profiles: Callable[[], DataFrame]
+    extract_sample: Sample | None
 
     def inputs(self) -> dict[str, DataFrame]:
         """The five raw tables as a rebuild would find them now."""
@@ -110,6 +137,10 @@ class _Backlog:
         inputs["clienti"] = self.warehouse.read(CURRENT_CUSTOMERS)
         return inputs
 
+    def sample(self) -> Sample | None:
+        """The sample of the transactions in `inputs`: a delivery can bring its own hot account."""
+        return self.extract_sample and self.extract_sample.including(self.warehouse.read(LOADED))
+
     def changes(self) -> DataFrame:
         """All changes since the extract of the changed customers."""
         return held_by(self.warehouse.read(RECEIVED_CHANGES), self.changed)
@@ -123,7 +154,8 @@ def _post_register(backlog: _Backlog) -> None:
 def _post_customers(backlog: _Backlog) -> None:
     active = owners_of(backlog.lines, backlog.raw.accounts)
     touched = materialize(active.union(backlog.changed).distinct())
-    recompute(backlog.inputs(), backlog.warehouse, CUSTOMER_MART, touched, backlog.notes)
+    inputs, sample = backlog.inputs(), backlog.sample()
+    recompute(inputs, backlog.warehouse, CUSTOMER_MART, touched, backlog.notes, sample)
 
 
 def _post_packages(backlog: _Backlog) -> None:
@@ -135,11 +167,13 @@ def _post_packages(backlog: _Backlog) -> None:
 
 def _post_enriched(backlog: _Backlog) -> None:
     """A changed customer's whole history is labelled anew; other customers only gain rows."""
-    inputs, changed = backlog.inputs(), backlog.changed
-    history = (inputs["movimenti"], measured(held_by(inputs["conti"], changed)))
-    news = (backlog.lines, lookup(inputs["conti"], changed, ["cliente_id"], "left_anti"))
-    rows = [flows.enriched_transactions(*each, inputs["clienti"]) for each in (history, news)]
-    backlog.warehouse.merge(ENRICHED, changed, stack(rows), backlog.notes)
+    inputs, changed, profiles = backlog.inputs(), backlog.changed, backlog.profiles()
+    accounts = measured(held_by(inputs["conti"].select("conto_id", "cliente_id"), changed))
+    owners = measured(held_by(profiles, changed))
+    history = flows.enriched_transactions(inputs["movimenti"], accounts, owners, backlog.sample())
+    other_accounts = lookup(inputs["conti"], changed, ["cliente_id"], "left_anti")
+    news = flows.enriched_transactions(backlog.lines, other_accounts, profiles)
+    backlog.warehouse.merge(ENRICHED, changed, stack([history, news]), backlog.notes)
 
 
 def _post_customer_months(backlog: _Backlog) -> None:
@@ -154,13 +188,15 @@ def _with_profile_column(sums: DataFrame) -> DataFrame:
 
 def _post_flows(backlog: _Backlog) -> None:
     """Only delivered sums and those of changed customers are joined with the register."""
-    sums, register = map(backlog.warehouse.read, (CUSTOMER_MONTHS, CURRENT_CUSTOMERS))
+    sums, register = backlog.warehouse.read(CUSTOMER_MONTHS), backlog.profiles()
     changed = measured(backlog.warehouse.read(RECEIVED_CHANGES).select("cliente_id").distinct())
-    sums = _with_profile_column(sums)
-    labelled = sums.where(F.isnotnull(AT_EXTRACT))
-    settled = lookup(labelled, changed, ["cliente_id"], "left_anti", narrow=True)
-    settled = settled.select("*", f"{AT_EXTRACT}.segmento").drop(AT_EXTRACT)
-    others = stack([held_by(labelled, changed), sums.where(F.isnull(AT_EXTRACT))]).drop(AT_EXTRACT)
+    marks = changed.withColumn("is_changed", F.lit(True))
+    marked = lookup(_with_profile_column(sums), marks, ["cliente_id"], "left", narrow=True)
+    is_settled = F.isnotnull(AT_EXTRACT) & F.isnull("is_changed")
+    columns = sums.drop(AT_EXTRACT).columns
+    settled = marked.where(is_settled).select(*columns, f"{AT_EXTRACT}.segmento")
+    # The mart reads these several times, and would pick them out of all the sums each time.
+    others = materialize(marked.where(~is_settled).select(columns))
     now, grain = datetime.now(timezone.utc), Settings.of(backlog.notes).grain
     mart = flows.monthly_flows_from_sums(others, register, now, grain, settled)
     backlog.warehouse.replace(FLOW_MART, mart, notes=backlog.notes)
@@ -189,8 +225,9 @@ def run_warehouse_delivery_load(
     """
     raw, warehouse = RawLayer(spark, source), Warehouse(spark, target)
     parts = 1 if warehouse.exists(LOADED) else deliveries
+    sample = transaction_sample(raw.transactions)
     files = dealt(raw.transaction_lines, "nome_file", parts)
     for lines, changes in zip(files, dealt(raw.customer_changes, "variazione_id", parts)):
-        take_delivery(raw, warehouse, lines, changes, as_of)
+        take_delivery(raw, warehouse, lines, changes, as_of, sample)
     columns = ["mese", "segmento", "num_movimenti", "num_clienti_attivi", "flusso_netto"]
     return warehouse.read(FLOW_MART).select(columns)

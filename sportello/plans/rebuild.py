@@ -13,7 +13,9 @@ from sportello.clock import EXTRACT_DATE
 from sportello.functions.predicates import recorded_before
 from sportello.marts import customers, flows, packages
 from sportello.marts.reports import table_row_counts
-from sportello.operators.joins import measured, sharing_values
+from sportello.operators.joins import extent_of, measured, sharing_values
+from sportello.operators.owners import transaction_sample
+from sportello.operators.samples import Sample
 from sportello.session import in_parallel
 from sportello.sources.arrivals import Arrivals
 from sportello.sources.customer_table import CustomerTable
@@ -59,7 +61,9 @@ ENRICHED = "stg_movimenti_arricchiti"
 
 SHARED_STEPS = {
     "activity": Table(
-        customers.customer_activity, ["movimenti", "conti"], keywords=["as_of", "completed_only"]
+        customers.customer_activity,
+        ["movimenti", "conti"],
+        keywords=["as_of", "completed_only", "sample"],
     ),
 }
 TABLES = {
@@ -69,7 +73,9 @@ TABLES = {
     "stg_cliente_categoria_spesa": Table(customers.top_spend_category_of, ["activity"]),
     "stg_pacchetto_clienti": Table(packages.package_customer_kpis, ["clienti"]),
     "stg_pacchetto_reclami": Table(packages.package_complaint_kpis, ["clienti", "reclami"]),
-    ENRICHED: Table(flows.enriched_transactions, ["movimenti", "conti", "clienti"]),
+    ENRICHED: Table(
+        flows.enriched_transactions, ["movimenti", "conti", "clienti"], keywords=["sample"]
+    ),
     CUSTOMER_MART: Table(
         customers.customer_360,
         ["clienti", "pacchetti"],
@@ -98,8 +104,15 @@ TABLES = {
 class _Builder:
     """Gives the rows of tables from the same `raw` ones, and stores a shared step on first use."""
 
-    def __init__(self, raw: Mapping[str, DataFrame], settings: Settings, loaded_at: datetime):
-        self._raw, self._keywords = raw, {**vars(settings), "loaded_at": loaded_at}
+    def __init__(
+        self,
+        raw: Mapping[str, DataFrame],
+        settings: Settings,
+        loaded_at: datetime,
+        sample: Sample | None,
+    ):
+        self._raw = raw
+        self._keywords = {**vars(settings), "loaded_at": loaded_at, "sample": sample}
         self._steps, self._lock = {}, Lock()
 
     def rows(self, table: Table, *staged: DataFrame) -> DataFrame:
@@ -128,12 +141,14 @@ def rebuild(
     tables: Sequence[str] = tuple(TABLES),
     run_id: str | None = None,
     until: datetime | None = None,
+    sample: Sample | None = None,
 ) -> list[str]:
     """Create or replace `tables` and the staging tables behind them; return those written.
 
     Each table's commit names the run that built it and the raw files that it read. Given the
     `run_id` of a rebuild that stopped, only its unfinished tables are built, with the load time and
     from the files that it started with. With `until`, later recorded transactions are left out.
+    A job that reads the transactions in further steps can share its `sample` of them.
     """
     run, finished = _start_or_resume(warehouse, run_id or uuid4().hex, settings)
     wanted = {needed for table in tables for needed in layer(table)}
@@ -150,7 +165,8 @@ def rebuild(
         return rows.where(recorded_before(arrivals.until)) if arrivals.until else rows
 
     sources = _raw_tables(pending)
-    build_tables(dict(zip(sources, in_parallel(raw.spark, read, sources))), warehouse, pending, run)
+    inputs = dict(zip(sources, in_parallel(raw.spark, read, sources)))
+    build_tables(inputs, warehouse, pending, run, sample)
     return pending
 
 
@@ -169,11 +185,18 @@ def new_run(settings: Settings, run_id: str | None = None) -> Notes:
 
 
 def build_tables(
-    inputs: Mapping[str, DataFrame], warehouse: Warehouse, pending: Sequence[str], run: Notes
+    inputs: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    pending: Sequence[str],
+    run: Notes,
+    sample: Sample | None = None,
 ) -> None:
     """Replace the `pending` tables from raw `inputs`, each mart as soon as its staging is done."""
     spark = warehouse.spark
-    builder = _Builder(inputs, Settings.of(run), datetime.fromisoformat(run["loaded_at"]))
+    # A step that alone reads the transactions is better off sampling just the rows that it takes.
+    if ENRICHED in pending and "movimenti" in _raw_tables(set(pending) - {ENRICHED}):
+        sample = sample or transaction_sample(inputs["movimenti"])
+    builder = _Builder(inputs, Settings.of(run), datetime.fromisoformat(run["loaded_at"]), sample)
 
     def build(name: str) -> None:
         rows = builder.rows(TABLES[name], *map(warehouse.read, TABLES[name].staging))
@@ -193,22 +216,28 @@ def recompute(
     mart: str,
     touched: DataFrame,
     notes: Notes,
+    sample: Sample | None = None,
 ) -> None:
     """Rebuild only the `touched` customers or packages, in a mart's staging and then in the mart.
 
     `inputs` are the whole raw tables. Doing this again changes nothing but the load time.
     """
     (key,), sources = touched.columns, _raw_tables(layer(mart))
+    extent = extent_of(touched, key)
 
     def narrow(name: str) -> DataFrame:
         rows = inputs[name]
-        return measured(sharing_values(rows, touched, key)) if key in rows.columns else rows
+        return measured(sharing_values(rows, touched, key, extent)) if key in rows.columns else rows
 
     narrowed = dict(zip(sources, in_parallel(warehouse.spark, narrow, sources)))
-    builder = _Builder(narrowed, Settings.of(warehouse.notes(mart)), datetime.now(timezone.utc))
+    settings = Settings.of(warehouse.notes(mart))
+    builder = _Builder(narrowed, settings, datetime.now(timezone.utc), sample)
 
     def merge_staging(name: str) -> DataFrame:
-        rows = materialize(builder.rows(TABLES[name]))
+        rows = builder.rows(TABLES[name])
+        # The rows are read twice, but those taken from a shared step are stored already.
+        if not SHARED_STEPS.keys() >= set(TABLES[name].inputs):
+            rows = materialize(rows)
         CustomerTable(warehouse, name, key).merge(touched, rows)
         return rows
 
