customer_erasure: drop erased rows instead of rebuilding every table

Symptom: After erasing from the stored copies, the job rebuilt all ten tables, which joined and summed the transactions of every remaining customer a second time.
Evidence: On 0.13 GB it read 134,402,964 rows in 93 scans and 144 stages, shuffled 621 MB and took 1,583 CPU seconds a GB; the second enrichment and activity step alone shuffled 232 MB.
Fix: The six per-customer tables just lose the erased customers' rows, and only the totals over customers are built anew. All ten are still rebuilt if they lag behind the copies or an erased account has a second owner.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2580 -> 2137 s, shuffle 6.30 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.36 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 10964 -> 8556 s, shuffle 39.43 -> 22.00 GB, spill 0.00 -> 0.00 GB, read 42.69 -> 37.09 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3468 -> 1943 s, shuffle 6.02 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.12 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -1,6 +1,7 @@
 """Erasing the customers deleted from the register from every layer that the warehouse stores."""
 
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,22 @@ from sportello.functions.predicates import is_deletion
 from sportello.ingest.change_log import last_changes
 from sportello.marts.reports import table_row_counts
 from sportello.operators.frames import stack
-from sportello.operators.joins import lookup
+from sportello.operators.joins import PROBE_FRACTION, fits_broadcast, lookup
+from sportello.operators.labels import TRANSACTION_LABELS, with_short_labels
 from sportello.operators.owners import held_by
-from sportello.plans.rebuild import CUSTOMER_MART, ENRICHED, TABLES, Settings, rebuild
+from sportello.operators.samples import Sample
+from sportello.operators.tasks import is_large
+from sportello.plans.rebuild import (
+    CUSTOMER_MART,
+    ENRICHED,
+    TABLES,
+    Settings,
+    layer,
+    matches_own_copies,
+    new_run,
+    rebuild,
+    versions_once_built,
+)
 from sportello.session import in_parallel
 from sportello.sources.raw import RawLayer
 from sportello.sources.schemas import CHANGE_LOG, EXTRACT_TABLES
@@ -23,6 +37,9 @@ from sportello.sources.warehouse import Warehouse
 COPIED_TABLES = (*EXTRACT_TABLES, CHANGE_LOG)
 COUNTED_TABLES = ("clienti", "conti", "movimenti", "reclami", CHANGE_LOG, CUSTOMER_MART, ENRICHED)
 ERASURE_COUNTS = "cancellazioni"
+# Each row of these rests on one customer's raw rows alone, so erasing others leaves it as it is.
+PER_CUSTOMER_TABLES = (ENRICHED, *layer(CUSTOMER_MART))
+LABELS = {"movimenti": TRANSACTION_LABELS, ENRICHED: (*TRANSACTION_LABELS, "segmento", "regione")}
 
 
 class IncompleteErasureError(RuntimeError):
@@ -36,6 +53,9 @@ def erase_deleted_customers(warehouse: Warehouse) -> DataFrame:
     go after their transactions and the log goes last, so a stopped erasure still knows whom it was
     erasing. No list of the erased is kept.
 
+    Tables of customers' own rows just lose those of the erased, and the totals over customers are
+    built anew. If the tables lag behind the copies, as after a stop, all ten are rebuilt.
+
     Superseded folders are removed if this process wrote them. Any others, and any tables of other
     jobs, are named in an `IncompleteErasureError`: remove them and run the erasure again.
     """
@@ -56,18 +76,25 @@ def erase_deleted_customers(warehouse: Warehouse) -> DataFrame:
             F.count_distinct("gone").alias("num_clienti_cancellati"),
         )
 
+    def remaining(table: str) -> DataFrame:
+        return _without(warehouse.read(table), *owners(table), LABELS.get(table, ()))
+
     def erase(table: str) -> None:
-        rows = warehouse.read(table)
-        warehouse.replace(table, lookup(rows, *owners(table), "left_anti").select(rows.columns))
+        warehouse.replace(table, remaining(table))
 
     this_erasure = {"log_version": warehouse.version(CHANGE_LOG)}
     if warehouse.notes(ERASURE_COUNTS) != this_erasure:
         warehouse.replace(ERASURE_COUNTS, stack(map(count, COUNTED_TABLES)), notes=this_erasure)
     if not erased.isEmpty():
+        is_current = matches_own_copies(warehouse)
         in_parallel(warehouse.spark, erase, ["movimenti", "reclami", "clienti"])
         erase("conti")
         settings = Settings.of(warehouse.notes(CUSTOMER_MART))
-        rebuild(RawLayer(warehouse.spark, warehouse.root), warehouse, settings)
+        # An account that is also listed under another owner has cost that owner transactions too.
+        shared = lookup(warehouse.read("conti"), accounts, ["conto_id"], "left_semi")
+        can_carry_over = is_current and shared.isEmpty()
+        run_id = _carry_over(warehouse, settings, remaining) if can_carry_over else None
+        rebuild(RawLayer(warehouse.spark, warehouse.root), warehouse, settings, run_id=run_id)
         erase(CHANGE_LOG)
 
     covered = {*COPIED_TABLES, *TABLES}
@@ -81,6 +108,35 @@ def erase_deleted_customers(warehouse: Warehouse) -> DataFrame:
     return counts.select("tbl", "num_prima", "num_dopo", "num_clienti_cancellati")
 
 
+def _without(rows: DataFrame, gone: DataFrame, key: list[str], labels: Sequence[str]) -> DataFrame:
+    """The `rows` whose `key` is not in `gone`. If many are shuffled, their `labels` go short."""
+    if fits_broadcast(gone) or not is_large(rows):
+        labels = ()
+    sample = Sample(rows.select(*key, *labels), PROBE_FRACTION) if labels else None
+
+    def drop_gone(short: DataFrame) -> DataFrame:
+        return lookup(short, gone, key, "left_anti", narrow=True, sample=sample)
+
+    return with_short_labels(rows, labels, drop_gone, sample).select(rows.columns)
+
+
+def _carry_over(
+    warehouse: Warehouse, settings: Settings, remaining: Callable[[str], DataFrame]
+) -> str:
+    """Start a run with the `remaining` rows of the per-customer tables, and return its id."""
+    versions = versions_once_built(warehouse, PER_CUSTOMER_TABLES)
+    run = {**new_run(settings), "read": {}, "versions": versions}
+
+    def carry(table: str) -> None:
+        rows = remaining(table)
+        if table == CUSTOMER_MART:
+            rows = rows.withColumn("etl_loaded_at", F.lit(datetime.fromisoformat(run["loaded_at"])))
+        warehouse.replace(table, rows, notes=run)
+
+    in_parallel(warehouse.spark, carry, PER_CUSTOMER_TABLES)
+    return run["run_id"]
+
+
 def run_customer_erasure(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:

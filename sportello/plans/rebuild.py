@@ -165,11 +165,30 @@ def rebuild(
         return rows.where(recorded_before(arrivals.until)) if arrivals.until else rows
 
     sources = _raw_tables(pending)
+    is_from_own_copies = raw.source == warehouse.root and until is None
+    run["versions"] = versions_once_built(warehouse, pending) if is_from_own_copies else {}
     inputs = dict(zip(sources, in_parallel(raw.spark, read, sources)))
     build_tables(inputs, warehouse, pending, run, sample)
     return pending
 
 
+def versions_once_built(warehouse: Warehouse, tables: Iterable[str]) -> dict[str, int]:
+    """The versions of a warehouse's own copies of the raw tables, and the next ones of `tables`."""
+    copies = {source: warehouse.version(source) for source in _raw_tables(TABLES)}
+    return copies | {table: warehouse.version(table) + 1 for table in tables}
+
+
+def matches_own_copies(warehouse: Warehouse) -> bool:
+    """Whether one run built all tables from the stored raw tables, and none was written since."""
+    recorded, copies = {table: warehouse.notes(table) for table in TABLES}, _raw_tables(TABLES)
+    now = {name: warehouse.version(name) for name in (*TABLES, *copies)}
+    return len({notes.get("run_id") for notes in recorded.values()}) == 1 and all(
+        notes.get("versions", {}).get(name) == now[name]
+        for table, notes in recorded.items()
+        for name in (table, *copies)
+    )
+
+
 def layer(table: str) -> list[str]:
     """A table after the staging tables behind it."""
     return [*TABLES[table].staging, table]

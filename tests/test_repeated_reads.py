@@ -1,6 +1,7 @@
 """How often jobs of many steps read their large tables, and that shared reads alter no row."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,15 @@ from sportello.operators import tasks
 from sportello.operators.joins import extent_of, lookup, salt_hot_keys, sharing_values
 from sportello.operators.labels import with_short_labels
 from sportello.operators.samples import Sample
-from sportello.plans import delivery
+from sportello.plans import delivery, erasure
+from sportello.plans.rebuild import (
+    CUSTOMER_MART,
+    FLOW_MART,
+    PACKAGE_MART,
+    Settings,
+    matches_own_copies,
+    rebuild,
+)
 from sportello.session import session_with
 from sportello.sources.raw import RawLayer
 from sportello.sources.warehouse import Warehouse
@@ -118,3 +127,49 @@ def test_one_extent_narrows_several_tables_without_another_scan(session, scans,
     narrowed = sharing_values(keys.union(keys), touched, "key", extent)
     assert len(scans) == before
     assert_same_rows(rows_of(narrowed), 2 * rows_of(touched))
+
+
+def bank_deleting(*customers: int) -> dict[str, list[dict]]:
+    deletions = [
+        dict(variazione_id=customer, variato_il="2024-09-01", operazione="D", cliente_id=customer)
+        for customer in customers
+    ]
+    return awkward_bank() | {erasure.CHANGE_LOG: 2 * deletions}
+
+
+def assert_equals_a_rebuild_of_its_copies(warehouse: Warehouse, folder: Path) -> None:
+    copies = {name: warehouse.read(name).toArrow().to_pylist() for name in erasure.COPIED_TABLES}
+    assert_equals_a_rebuild(warehouse, write_bank(folder, **copies))
+
+
+def test_an_erasure_does_not_rebuild_the_rows_of_other_customers(session, scans, tmp_path):
+    source = write_bank(tmp_path / "source", **bank_deleting(1, 5, 98))
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    counts = erasure.run_customer_erasure(session, source, warehouse.root)
+    # The copy, three scans for the first build, and then the count, a sample and the erasure.
+    assert scans.count("movimenti") == 1 + 3 + 3
+    assert_matches_definition(counts, "customer_erasure", source)
+    assert_equals_a_rebuild_of_its_copies(warehouse, tmp_path / "remaining")
+    marts = (CUSTOMER_MART, PACKAGE_MART, FLOW_MART)
+    assert len({warehouse.read(mart).first().etl_loaded_at for mart in marts}) == 1
+
+    assert matches_own_copies(warehouse)
+    mart = warehouse.read(CUSTOMER_MART)
+    warehouse.merge(CUSTOMER_MART, mart.select("cliente_id").limit(1), mart.limit(0))
+    assert not matches_own_copies(warehouse)
+
+
+@pytest.mark.parametrize("case", ["grown copy", "partial build", "account of two owners"])
+def test_an_erasure_rebuilds_all_where_dropping_rows_would_not_do(spark, warehouse, tmp_path, case):
+    bank = bank_deleting(1)
+    if case == "account of two owners":
+        bank["conti"].append(dict(conto_id=100, cliente_id=2))
+    raw = RawLayer(spark, write_bank(tmp_path / "source", **bank))
+    for table in erasure.COPIED_TABLES:
+        warehouse.replace(table, raw.read(table))
+    until = datetime(2024, 1, 1) if case == "partial build" else None
+    rebuild(RawLayer(spark, warehouse.root), warehouse, Settings(EXTRACT_DATE), until=until)
+    if case == "grown copy":
+        warehouse.append("movimenti", raw.transactions)
+    erasure.erase_deleted_customers(warehouse)
+    assert_equals_a_rebuild_of_its_copies(warehouse, tmp_path / "remaining")
