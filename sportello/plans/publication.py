@@ -11,6 +11,7 @@ from sportello.functions.aggregates import or_zero, total_or_zero
 from sportello.functions.predicates import recorded_before
 from sportello.marts.reports import top_customers_by_aum
 from sportello.operators.frames import stack
+from sportello.operators.owners import transaction_sample
 from sportello.plans.rebuild import (
     CUSTOMER_MART,
     FLOW_MART,
@@ -78,9 +79,10 @@ def run_warehouse_catalog_publish(
     is_later = (F.col("data_apertura") >= first_edition_until.date()).eqNullSafe(True)
     earlier["movimenti"] = earlier["movimenti"].where(recorded_before(first_edition_until))
     earlier["reclami"] = earlier["reclami"].where(~is_later)
-    build_tables(earlier, warehouse, list(TABLES), new_run(settings))
+    sample = transaction_sample(raw.transactions)
+    build_tables(earlier, warehouse, list(TABLES), new_run(settings), sample)
     for table in TABLES:
         warehouse.publish(table, database)
     first = totals(1)
-    rebuild(raw, warehouse, settings)
+    rebuild(raw, warehouse, settings, sample=sample)
     return first.unionByName(totals(2))

@@ -12,7 +12,7 @@ from sportello.operators import tasks
 from sportello.operators.joins import extent_of, lookup, salt_hot_keys, sharing_values
 from sportello.operators.labels import with_short_labels
 from sportello.operators.samples import Sample
-from sportello.plans import delivery, erasure
+from sportello.plans import delivery, erasure, publication
 from sportello.plans.rebuild import (
     CUSTOMER_MART,
     FLOW_MART,
@@ -173,3 +173,14 @@ def test_an_erasure_rebuilds_all_where_dropping_rows_would_not_do(spark, warehou
         warehouse.append("movimenti", raw.transactions)
     erasure.erase_deleted_customers(warehouse)
     assert_equals_a_rebuild_of_its_copies(warehouse, tmp_path / "remaining")
+
+
+@pytest.mark.parametrize("late", [{}, {"registrato_il": "2024-08-15"}], ids=["some", "all"])
+def test_both_editions_share_one_sample_however_many_rows_are_late(session, scans, tmp_path, late):
+    bank = awkward_bank()
+    bank["movimenti"] = [row | late for row in 2 * bank["movimenti"]]
+    source = write_bank(tmp_path, **bank)
+    totals = publication.run_warehouse_catalog_publish(session, source)
+    assert_matches_definition(totals, "warehouse_catalog_publish", source)
+    # The sample, and activity and enrichment for each edition.
+    assert scans.count("movimenti") == 1 + 2 * 2
